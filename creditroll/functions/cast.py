@@ -8,11 +8,12 @@ PLAYS = " as "
 
 # A mention is two capitalised ASCII words, "as" and two more; anything but ASCII letters and digits
 # separates words.
-_WORD = "[A-Z][A-Za-z]*+"
-_GAP = "[^A-Za-z0-9]++"
+_WORD = r"[A-Z]\p{Alpha}*+"
+_GAP = r"\P{Alnum}++"
 _MENTION = _GAP.join([_WORD, _WORD, "as", _WORD, _WORD])
-# Trying each run of letters once, from its first capital, keeps the search linear in the text.
-_FROM_FIRST_CAPITAL = "(?<![A-Za-z])[a-z]*+"
+# The way from one mention to the next. Trying each run of letters only once, from its first capital,
+# keeps the search linear in the text.
+_SKIPPED = r"\G(?>[^A-Z]*)(?>\p{Alpha}+[^A-Z]*)*?"
 
 _PAD = r"[ \t\r]*+"
 _CAST_HEADING = rf"^{_PAD}(==++){_PAD}cast{_PAD}==++{_PAD}$"
@@ -34,7 +35,7 @@ def ascii_words(text: str) -> str:
 
 def cast_mentions(text: str) -> str:
     """Every "Actor Name as Character Name" phrase of the whole page, in order and with repeats."""
-    phrases = find_all(text, f"{_FROM_FIRST_CAPITAL}({_MENTION})", 1)
+    phrases = find_all(text, f"{_SKIPPED}({_MENTION})", 1)
     return f"""transform(
         transform({phrases}, phrase -> {ascii_words("phrase")}),
         phrase -> named_struct(
@@ -48,7 +49,7 @@ def mentions_in_context(text: str, n_words: int) -> str:
     The prepared text holds only words and spaces, so line feeds can mark where phrases begin and end.
     The odd pieces are then the phrases. Each holds five words, which bounds how many pieces a context spans.
     """
-    marked = replace_all(ascii_words(text), f"({_FROM_FIRST_CAPITAL})({_MENTION})", "$1\n$2\n")
+    marked = replace_all(ascii_words(text), f"({_SKIPPED})({_MENTION})", "$1\n$2\n")
     reach = 2 * (n_words // 5 + 1) + 1
     lead = f"array_join(slice(pieces, greatest(1, place + 1 - {reach}), least(place, {reach})), '')"
     trail = f"array_join(slice(pieces, place + 2, {reach}), '')"

@@ -24,7 +24,9 @@ FILM_TEMPLATE = "film"
 LIST_TEMPLATES = ("plainlist", "ubl", "unbulleted list")
 
 _GAP = r"[ \t\r\n]*+"
-_UP_TO_PIPE_OUTSIDE_LINKS = r"((?:[^|\[]++|\[\[[^\[\]]*+\]\]|\[)*+)\|"
+# Taking templates without any nesting in one go spares the fold most of its steps.
+_FLAT_TEMPLATE = r"\{\{(?>[^{}\[]+|\[\[[^{}\[\]]*+\]\])*+\}\}"
+_UP_TO_PIPE_OUTSIDE_LINKS = rf"((?>[^|\[{{]+|\[\[[^\[\]]*+\]\]|{_FLAT_TEMPLATE}|[\[{{])*+)\|"
 _LINE_BREAK_TAG = r"(?i)<br *+/? *+>"
 _LIST_ITEM = r"[^* \t\r\n](?:[^\n]*[^ \t\r\n])?"
 

@@ -5,8 +5,9 @@ twice (optimal string alignment).
 """
 
 from itertools import combinations, product
+from typing import NamedTuple
 
-from creditroll.functions.sqltext import let, unpivot
+from creditroll.functions.sqltext import let
 
 MAX_EDITS = 2
 
@@ -14,22 +15,6 @@ MAX_EDITS = 2
 # replace, delete, insert, swap.
 _EDITS = "array(array(1, 1), array(1, 0), array(0, 1), array(2, 2))"
 
-# A term is cut into this many segments. Two edits spoil at most two of them, so the term with those
-# two blanked out is a key that it shares with every string within two edits.
-_SEGMENTS = 6
-_BLANKED = list(combinations(range(_SEGMENTS), 2))
-
-# A typed value cannot know where its errors are. It tries every pair of segments, with every change in
-# length (growth) and every shift of the part between them that two edits can cause.
-_PROBES = sorted(
-    {
-        (early, late, first + second, first if late > early + 1 else 0)
-        for early, late in _BLANKED
-        for first, second in product((-1, 0, 1), repeat=2)
-    }
-)
-PROBES_PER_VALUE = len(_PROBES)
-
 
 def common_prefix_length(a: str, b: str) -> str:
     """How many leading code points two strings share."""
@@ -71,34 +56,58 @@ def edit_distance(a: str, b: str) -> str:
     END"""
 
 
-def _layouts(rows: list[tuple[int, int, int, int]]) -> str:
-    return unpivot("early, late, growth, shift", rows)
+def similarity(edits: str, a: str, b: str) -> str:
+    """1 for equal strings, less the share of the longer one that was edited."""
+    return f"(1 - {edits} / greatest(length({a}), length({b})))"
 
 
-def term_layouts() -> str:
-    """A generator of the rows that :func:`blanked_key` needs for an indexed term."""
-    return _layouts([(early, late, 0, 0) for early, late in _BLANKED])
+class Layout(NamedTuple):
+    """Two blanked segments, how much longer than the term a text is, and how far its middle has moved."""
 
+    early: int
+    late: int
+    growth: int
+    shift: int
 
-def probe_layouts() -> str:
-    """A generator of the rows that :func:`blanked_key` needs for a typed value."""
-    return _layouts(_PROBES)
 
+class BlankedKeys(NamedTuple):
+    """Join keys that a term shares with every string within two edits of it.
 
-def blanked_key(text: str) -> str:
-    """A hash of ``text`` without the segments ``early`` and ``late``.
-
-    The code point after each of the two goes too, since a swap may reach across a segment's end.
+    The term is cut into ``segments``. Two edits spoil at most two of them, so one key is made for each
+    pair of segments, from all the others. More segments give more keys, but fewer false candidates.
+    With only two, all that is left of a term is its length.
     """
-    term_length = f"(length({text}) - growth)"
 
-    def start(segment: str) -> str:
-        return f"int(({segment}) * {term_length} div {_SEGMENTS})"
+    segments: int
+
+    def term_layouts(self) -> list[Layout]:
+        """The keys that an indexed term needs."""
+        return [Layout(early, late, 0, 0) for early, late in combinations(range(self.segments), 2)]
+
+    def value_layouts(self) -> list[Layout]:
+        """The keys that a typed value needs, as either edit may have made it longer or shorter."""
+        return sorted(
+            {
+                Layout(early, late, first + second, first if late > early + 1 else 0)
+                for early, late in combinations(range(self.segments), 2)
+                for first, second in product((-1, 0, 1), repeat=2)
+            }
+        )
+
+    def key(self, text: str) -> str:
+        """The key of ``text`` in a row that has the columns of a :class:`Layout`.
+
+        The code point after each blanked segment goes too, since a swap may reach across a segment's end.
+        """
+        term_length = f"(length({text}) - growth)"
+
+        def start(segment: str) -> str:
+            return f"int(({segment}) * {term_length} div {self.segments})"
 
-    head = f"left({text}, {start('early')})"
-    middle = f"substr({text}, {start('early + 1')} + 2 + shift, {start('late')} - {start('early + 1')} - 1)"
-    tail = f"right({text}, {term_length} - {start('late + 1')} - 1)"
-    return f"xxhash64({term_length}, early, late, {head}, {middle}, {tail})"
+        head = f"left({text}, {start('early')})"
+        middle = f"substr({text}, {start('early + 1')} + 2 + shift, {start('late')} - {start('early + 1')} - 1)"
+        tail = f"right({text}, {term_length} - {start('late + 1')} - 1)"
+        return f"xxhash64({term_length}, early, late, {head}, {middle}, {tail})"
 
 
 def deletion_key(text: str, position: str) -> str:

@@ -5,14 +5,19 @@ The patterns use possessive quantifiers so that long pages neither backtrack nor
 
 from collections.abc import Callable
 
-from creditroll.functions.sqltext import find_all, replace_all
+from creditroll.functions.sqltext import find_all, find_first, let, replace_all
 from creditroll.functions.text import before
 
 TEMPLATE_START = "{{"
 TEMPLATE_END = "}}"
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_REF = r"(?is)<ref(?=[ \t\r\n/>])[^>]*+>(?:(?<=/>)|.*?</ref>)"
+_REF_START = r"<ref(?=[ \t\r\n/>])[^>]*+"
+_REF = rf"(?is){_REF_START}>(?:(?<=/>)|.*?</ref>)"
+# After the last </ref> only self-closing tags go. Keeping the others as they are (group 1), instead of
+# searching the rest of the page for the end of each, is what keeps a page full of them linear.
+_THROUGH_LAST_REF_END = r"(?is)\A.*</ref>"
+_LONE_REF = rf"(?i){_REF_START}(?<=/)>|({_REF_START})"
 _LINK = r"\[\[([^\[\]]*+)\]\]"
 _LINK_WITH_LABEL = r"\[\[(?:[^\[\]|]*+\|)*+([^\[\]|]*+)\]\]"
 _REDIRECT = r"(?i)\A#redirect *+" + _LINK
@@ -26,8 +31,9 @@ def without_comments(text: str) -> str:
 
 def without_annotations(text: str) -> str:
     """``text`` without comments and ``<ref>`` footnotes; a ``<ref>`` that is never closed stays."""
-    stripped = replace_all(without_comments(text), _REF, "")
-    return f"if(contains({text}, '<'), {stripped}, {text})"
+    rest = replace_all("substr(uncommented, length(paired) + 1)", _LONE_REF, "$1")
+    stripped = let("paired", find_first("uncommented", _THROUGH_LAST_REF_END), f"{replace_all('paired', _REF, '')} || {rest}")
+    return f"if(contains({text}, '<'), {let('uncommented', without_comments(text), stripped)}, {text})"
 
 
 def with_link_labels(text: str) -> str:

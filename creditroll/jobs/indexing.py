@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditroll.operators.edits import PAGE_KEY, edit_versions, snapshot_versions
 from creditroll.operators.films import as_records, combine_records, parse_films, rejected_records, unpack_films
 from creditroll.operators.pages import filter_by_infobox
-from creditroll.operators.search import search_term
+from creditroll.operators.single_search import search_term
 from creditroll.plans.scratch import materialize, run_together
 from creditroll.plans.sizing import spread
 from creditroll.plans.versions import effective_changes

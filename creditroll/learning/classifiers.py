@@ -1,9 +1,10 @@
-"""Text classifiers: logistic regression over hashed tokens.
+"""Text classifiers: linear models over hashed tokens.
 
 Hashing fixes the model's size however large the vocabulary grows, so it is safe to ship to every task.
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -18,12 +19,16 @@ from creditroll.learning.holdout import Learned, is_held_out
 from creditroll.model import MENU_FIELDS
 from creditroll.operators.requests import chosen_requests, distinct_requests
 from creditroll.plans.scratch import materialize
+from creditroll.plans.sizing import spread
 
-N_FEATURES = 2**16
+# Prose and mentions are told apart by common words. The field of a search often hangs on one rare name.
+N_FEATURES = 2**13
+N_SEARCH_FEATURES = 2**16
 CONTEXT_WORDS = 5
 
 _ITERATIONS = 12
-_REGULARISATION = 0.001
+_PENALTY = 0.001
+_SMOOTHING = 0.2
 _WORD_OR_MARK = r"[\p{L}\p{M}\p{Nd}]++|==++|[#&:%*?]"
 
 
@@ -32,7 +37,7 @@ def _words_and_pairs(text: str) -> str:
     return let("said", find_all(f"lower({text})", _WORD_OR_MARK), f"concat(said, {pairs})")
 
 
-def _with_class_probabilities(examples: DataFrame, n_classes: int, n_features: int) -> DataFrame:
+def _with_class_probabilities(examples: DataFrame, learner: Estimator, n_classes: int, n_features: int) -> DataFrame:
     """Replace ``tokens`` by ``probabilities``, learned from the rows with a ``target`` and no ``is_test``."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
     hashed = materialize(hashing.transform(examples).drop("tokens"), "examples")
@@ -42,15 +47,17 @@ def _with_class_probabilities(examples: DataFrame, n_classes: int, n_features: i
         # Nothing can be told apart, so all that is known is how often each class was seen.
         shares = [(seen.get(target, 0) + 1) / (sum(seen.values()) + n_classes) for target in range(n_classes)]
         return hashed.withColumn("probabilities", F.lit(shares))
-    learner = LogisticRegression(labelCol="target", maxIter=_ITERATIONS, regParam=_REGULARISATION, standardization=False)
-    scored = learner.fit(training).transform(hashed)
-    return scored.select(*hashed.columns, vector_to_array("probability").alias("probabilities"))
+    scored = learner.fit(training).transform(hashed).withColumn("of_seen", vector_to_array("probability"))
+    # A model knows only the classes that it was trained on.
+    shares = (f"of_seen[{sorted(seen).index(target)}]" if target in seen else "0" for target in range(n_classes))
+    return scored.selectExpr(*hashed.columns, f"array({', '.join(shares)}) AS probabilities")
 
 
 def _learn_yes_or_no(examples: DataFrame, n_features: int) -> Learned:
     """Replace ``tokens`` by the ``probability`` that ``label`` is true."""
     kept = [column for column in examples.columns if column != "tokens"]
-    scored = _with_class_probabilities(examples.selectExpr("*", "int(label) AS target"), 2, n_features)
+    learner = LogisticRegression(labelCol="target", maxIter=_ITERATIONS, regParam=_PENALTY, standardization=False)
+    scored = _with_class_probabilities(examples.selectExpr("*", "int(label) AS target"), learner, 2, n_features)
     predictions = scored.selectExpr(*kept, "probabilities[1] AS probability")
     test = predictions.where("is_test AND label IS NOT NULL").selectExpr("double(label) AS label", "probability")
     n_rows, n_positive = test.selectExpr("count(*)", "count_if(label = 1)").first()
@@ -109,19 +116,20 @@ def classify_cast_mentions(film_pages: DataFrame, n_features: int = N_FEATURES)
     return _learn_yes_or_no(examples, n_features)
 
 
-def predict_search_field(requests: DataFrame, n_features: int = N_FEATURES) -> Learned:
+def predict_search_field(requests: DataFrame, n_features: int = N_SEARCH_FEATURES) -> Learned:
     """The field that each typed text is most likely meant for, learned from the menu options of the log."""
     fields = f"array({quote_all(MENU_FIELDS.values())})"
     # Word endings and the number of words let the model tell unseen names from unseen titles.
     shapes = "concat(terms, transform(terms, term -> '-' || right(term, 3)), array('terms ' || size(terms)))"
-    examples = chosen_requests(distinct_requests(requests).where("query_text IS NOT NULL")).selectExpr(
+    examples = chosen_requests(spread(distinct_requests(requests)).where("query_text IS NOT NULL")).selectExpr(
         "request_id",
         "field AS label",
         f"int(array_position({fields}, field) - 1) AS target",
         f"{is_held_out('session_id')} AS is_test",
         f"{let('terms', _words_and_pairs('query_text'), shapes)} AS tokens",
     )
-    predictions = _with_class_probabilities(examples, len(MENU_FIELDS), n_features).selectExpr(
+    learner = NaiveBayes(labelCol="target", smoothing=_SMOOTHING)
+    predictions = _with_class_probabilities(examples, learner, len(MENU_FIELDS), n_features).selectExpr(
         "request_id",
         "label",
         "is_test",

@@ -10,7 +10,7 @@ from functools import reduce
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.operators.people import appearances, count_films_per_person, film_people
@@ -105,6 +105,11 @@ def collaboration_distance(films: DataFrame, source: str | None = None) -> DataF
     return reduce(DataFrame.union, distances).groupBy("person").agg(F.expr("min(distance) AS distance"))
 
 
+def _send(edges: DataFrame, values: DataFrame, sender: list[str]) -> DataFrame:
+    """Put each node's value on its edges. A hash join spares the edges a sort in every iteration."""
+    return edges.join(values.hint("shuffle_hash"), sender)
+
+
 def credit_graph_pagerank(films: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Each film's PageRank in the graph of credits after an even number of ``iterations``.
 
@@ -115,31 +120,33 @@ def credit_graph_pagerank(films: DataFrame, iterations: int = ITERATIONS, dampin
     if iterations <= 0 or iterations % 2:
         raise ValueError("The number of iterations must be even and positive.")
     credits = _credits(films)
+    people = materialize(
+        count_films_per_person(credits).selectExpr("*", "monotonically_increasing_id() AS person_no"), "people"
+    )
     n_shares = f"ceil(n_films / {rows_per_task(films.sparkSession)})"
-    people = count_films_per_person(credits)
     edges = materialize(
         salted_join(credits, people, ["person"], salt_by="page_id").selectExpr(
-            "*", f"pmod(xxhash64(page_id), {n_shares}) AS share"
+            "* EXCEPT (person)", f"pmod(xxhash64(page_id), {n_shares}) AS share"
         ),
         "credit-edges",
     )
-    n_nodes = sum(credits.selectExpr("count(DISTINCT page_id)", "count(DISTINCT person)").first())
+    n_people, most_shares = people.selectExpr("count(*)", f"coalesce(max({n_shares}), 1)").first()
+    n_nodes = n_people + edges.select("page_id").distinct().count()
 
     # Values are kept as multiples of the start value, 1 / n_nodes.
-    def received(sender_degree: str) -> str:
-        return f"1 - {damping}D + {damping}D * sum(value / {sender_degree}) AS value"
+    def received(sender_degree: str) -> Column:
+        return F.expr(f"1 - {damping}D + {damping}D * sum(value / {sender_degree}) AS value")
 
-    sent_by_films = edges.selectExpr("*", "1.0D AS value")
+    from_films = edges.selectExpr("*", "1.0D AS value")
     for done in range(2, iterations + 1, 2):
-        person_values = (
-            sent_by_films.groupBy("person", "n_films")
-            .agg(F.expr(received("n_people")))
-            .selectExpr("person", "value", f"explode(sequence(0L, {n_shares} - 1)) AS share")
-        )
-        film_values = (
-            edges.join(person_values, ["person", "share"]).groupBy("page_id", "n_people").agg(F.expr(received("n_films")))
-        )
+        person_values = from_films.groupBy("person_no").agg(received("n_people"), F.expr(f"max({n_shares}) AS n_shares"))
+        if most_shares > 1:
+            copies = person_values.selectExpr("*", "explode(sequence(0L, n_shares - 1)) AS share")
+            from_people = _send(edges, copies, ["person_no", "share"])
+        else:
+            from_people = _send(edges, person_values, ["person_no"])
+        film_values = from_people.groupBy("page_id").agg(received("n_films"), F.expr("int(count(*)) AS n_edges"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             film_values = materialize(film_values, "film-values")
-        sent_by_films = edges.join(film_values.drop("n_people"), "page_id")
-    return film_values.selectExpr("page_id", "n_people", f"try_divide(value, {n_nodes}) AS score")
+        from_films = _send(edges, film_values, ["page_id"])
+    return film_values.selectExpr("page_id", "n_edges AS n_people", f"try_divide(value, {n_nodes}) AS score")

@@ -14,7 +14,7 @@ from creditroll.functions.scoring import K1, B, bm25
 from creditroll.functions.sqltext import quote, unpivot
 from creditroll.functions.text import distinct_lower, title_term
 from creditroll.model import INDEXED_FIELDS, INDEXED_ROLES, PEOPLE_FIELDS
-from creditroll.plans.scratch import materialize
+from creditroll.plans.scratch import materialize, reusable
 from creditroll.plans.skew import salted_join
 
 TERM_KEY = ("field", "term")
@@ -57,20 +57,15 @@ def filter_title_contains(documents: DataFrame, text: str) -> DataFrame:
     return documents.where(F.contains("title_term", F.lower(F.lit(text))))
 
 
-def _field_terms(documents: DataFrame, fields: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    by_field = unpivot("field, terms", ((quote(field), _TERMS[field]) for field in fields))
-    return (
-        documents.selectExpr(*carried, by_field)
-        .selectExpr("*", "size(terms) AS dl")
-        .where("dl > 0")
-    )
-
-
 def build_postings(
     documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, keys: Sequence[str] = ("page_id",)
 ) -> DataFrame:
     """One row per field, distinct term and document, which ``keys`` identify. Needs no shuffle."""
-    return _field_terms(documents, fields, keys).selectExpr("field", "explode(terms) AS term", *keys, "dl")
+    return (
+        documents.selectExpr(*keys, unpivot("field, terms", ((quote(field), _TERMS[field]) for field in fields)))
+        .selectExpr("*", "size(terms) AS dl")
+        .selectExpr("field", "explode(terms) AS term", *keys, "dl")
+    )
 
 
 def count_terms(postings: DataFrame) -> DataFrame:
@@ -78,29 +73,22 @@ def count_terms(postings: DataFrame) -> DataFrame:
     return postings.groupBy(*TERM_KEY).agg(F.expr("count(*) AS df"))
 
 
-def count_fields(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
-    """The ``field_stats`` of documents."""
-    return (
-        _field_terms(documents, fields, [])
-        .groupBy("field")
-        .agg(F.expr("count(*) AS n_docs"), F.expr("sum(dl) AS n_postings"))
-    )
-
-
-def index_documents(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """The index of documents that are cheap to read, since each of its tables reads them again."""
-    postings = build_postings(documents, fields)
-    return SearchIndex(documents, postings, count_terms(postings), count_fields(documents, fields))
+def count_fields(postings: DataFrame) -> DataFrame:
+    """The ``field_stats`` of postings. A film has ``dl`` postings, so films are counted without their ids."""
+    by_length = postings.groupBy("field", "dl").count()
+    return by_length.groupBy("field").agg(F.expr("sum(count div dl) AS n_docs"), F.expr("sum(count) AS n_postings"))
 
 
-def build_index(films: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """An index for use within this application. The films are decoded once."""
-    return index_documents(materialize(search_documents(films), "documents"), fields)
+def build_index(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
+    """An index of ``fields`` for use within this application. Only fetching hits reads ``documents`` again."""
+    postings = materialize(build_postings(documents, fields), "postings")
+    return SearchIndex(documents, postings, reusable(count_terms(postings), "term-stats"), count_fields(postings))
 
 
 def with_field_stats(rows: DataFrame, index: SearchIndex) -> DataFrame:
     """Add ``n_docs`` and ``avgdl`` to rows that have a ``field``."""
-    return rows.join(F.broadcast(index.field_stats.selectExpr("field", "n_docs", "n_postings / n_docs AS avgdl")), "field")
+    per_field = index.field_stats.selectExpr("field", "n_docs", "n_postings / n_docs AS avgdl")
+    return rows.join(F.broadcast(per_field), "field")
 
 
 def index_stats(index: SearchIndex) -> DataFrame:
@@ -109,13 +97,18 @@ def index_stats(index: SearchIndex) -> DataFrame:
 
 
 def postings_of(terms: DataFrame, index: SearchIndex) -> DataFrame:
-    """The postings of ``terms``, each with that row's other columns and its field's statistics."""
-    return with_field_stats(salted_join(index.postings, terms, TERM_KEY, salt_by="page_id"), index)
+    """The postings of each row of ``terms``, with that row's other columns."""
+    return salted_join(index.postings, terms, TERM_KEY, salt_by="page_id")
+
+
+def postings_with_stats(index: SearchIndex) -> DataFrame:
+    """Every posting with the statistics of its term and its field."""
+    return with_field_stats(postings_of(index.term_stats, index), index)
 
 
 def score_bm25(index: SearchIndex, k1: float = K1, b: float = B) -> DataFrame:
     """Every posting with its relevance score."""
-    return postings_of(index.term_stats, index).selectExpr(*TERM_KEY, "page_id", f"{bm25(k1=k1, b=b)} AS score")
+    return postings_with_stats(index).selectExpr(*TERM_KEY, "page_id", f"{bm25(k1=k1, b=b)} AS score")
 
 
 def approx_distinct_terms(postings: DataFrame) -> DataFrame:
@@ -123,11 +116,8 @@ def approx_distinct_terms(postings: DataFrame) -> DataFrame:
 
     Only HyperLogLog sketches are shuffled. With 2**14 registers their standard error is 0.8 percent.
     """
-    return (
-        postings.groupBy("field")
-        .agg(F.expr("count(*) AS n_postings"), F.expr("hll_sketch_agg(xxhash64(term), 14) AS terms"))
-        .union(postings.sparkSession.sql("SELECT NULL, 0L, NULL"))
-        .selectExpr("explode(array_compact(array(field, 'all'))) AS field", "n_postings", "terms")
-        .groupBy("field")
-        .agg(F.expr("sum(n_postings) AS n_postings"), F.expr("hll_sketch_estimate(hll_union_agg(terms)) AS approx_terms"))
+    sketches = postings.groupBy("field").agg(
+        F.expr("count(*) AS n_postings"), F.expr("hll_sketch_agg(xxhash64(term), 14) AS terms")
     )
+    merged = sketches.selectExpr("'all'", "coalesce(sum(n_postings), 0)", "hll_union_agg(terms)")
+    return sketches.union(merged).selectExpr("field", "n_postings", "hll_sketch_estimate(terms) AS approx_terms")

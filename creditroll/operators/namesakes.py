@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditroll.functions.text import distinct_lower
 from creditroll.model import ROLES
-from creditroll.operators.people import count_films_per_person, name_variants, roles_per_film
+from creditroll.operators.people import count_films_per_person, name_variants, role_names, roles_per_film
 from creditroll.plans.components import connected_components, relabel
 from creditroll.plans.ordering import first_per_group
 from creditroll.plans.scratch import materialize
@@ -54,7 +54,7 @@ def _with_careers(credits: DataFrame) -> DataFrame:
 
 def _describe(credits: DataFrame) -> DataFrame:
     """Each career's commonest spelling, first film under that spelling, length and roles."""
-    all_roles = "array_distinct(flatten(collect_set(roles))) AS roles"
+    all_roles = "bit_or(roles) AS roles"
     return (
         credits.groupBy("career", "person")
         .agg(F.expr("count(*) AS n_films"), F.expr("min(page_id) AS first_page_id"), F.expr(all_roles))
@@ -73,7 +73,7 @@ def _identify(careers: DataFrame) -> DataFrame:
         "person", "struct(first_page_id, n_films, roles) AS longest"
     )
     someone_else = (
-        "NOT arrays_overlap(roles, longest.roles) "
+        "roles & longest.roles = 0 "
         f"OR n_films >= greatest({_OWN_CAREER_FILMS}, {_OWN_CAREER_SHARE} * longest.n_films)"
     )
     return salted_join(careers, longest, ["person"], salt_by="career").selectExpr(
@@ -95,5 +95,5 @@ def separate_namesakes(films: DataFrame) -> DataFrame:
     credits = materialize(_with_careers(materialize(numbered, "credits")), "career-credits")
     identities = _identify(materialize(_describe(credits), "careers"))
     return salted_join(credits.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id").selectExpr(
-        "page_id", "name", "array_join(roles, ',') AS roles", "person", "person_id"
+        "page_id", "name", f"{role_names('roles')} AS roles", "person", "person_id"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.spelling import deletion_key, edit_distance
-from creditroll.functions.sqltext import quote, unpivot
+from creditroll.functions.sqltext import quote, quote_all, unpivot
 from creditroll.functions.text import distinct_lower
 from creditroll.model import CAST_ROLE, ROLES
 from creditroll.plans.ordering import top_per_group
@@ -15,6 +15,7 @@ from creditroll.plans.skew import salted_join
 TOP_PEOPLE = 50
 
 _NAMES_BY_ROLE = {role: role for role in ROLES} | {CAST_ROLE: "movie_cast.actor"}
+_ROLES_BY_BIT = sorted(_NAMES_BY_ROLE)
 EVERYONE = distinct_lower(f"concat({', '.join(_NAMES_BY_ROLE.values())})")
 
 # Sketches of 2**12 registers: exact for small circles, with a standard error of 1.6 percent beyond.
@@ -49,19 +50,22 @@ def person_roles(films: DataFrame, *carried: str) -> DataFrame:
 
 
 def roles_per_film(films: DataFrame, *carried: str) -> DataFrame:
-    """One row per film and person, with the sorted array of the person's ``roles`` in it."""
-    return (
-        person_roles(films, "page_id", *carried)
-        .groupBy("page_id", *carried, "person")
-        .agg(F.expr("sort_array(collect_list(role)) AS roles"))
-    )
+    """One row per film and person. ``roles`` has a bit for each role that the person has in the film."""
+    bit = f"shiftleft(1, int(array_position(array({quote_all(_ROLES_BY_BIT)}), role)) - 1)"
+    return person_roles(films, "page_id", *carried).groupBy("page_id", *carried, "person").agg(F.expr(f"bit_or({bit}) AS roles"))
+
+
+def role_names(roles: str) -> str:
+    """An expression that spells out the bits of :func:`roles_per_film`, alphabetically and joined by commas."""
+    names = (f"if(bit_get({roles}, {bit}) = 1, '{role}', NULL)" for bit, role in enumerate(_ROLES_BY_BIT))
+    return f"concat_ws(',', {', '.join(names)})"
 
 
 def person_filmography(films: DataFrame) -> DataFrame:
     """Every person's films with their roles in each. Lists stay rows, so their length does not matter."""
     credits = reusable(roles_per_film(films, "title"), "filmographies")
     return salted_join(credits, count_films_per_person(credits), ["person"], salt_by="page_id").selectExpr(
-        "person", "page_id", "title", "array_join(roles, ',') AS roles", "n_films"
+        "person", "page_id", "title", f"{role_names('roles')} AS roles", "n_films"
     )
 
 

@@ -1,31 +1,28 @@
-"""Matching, scoring and ranking films, for one search or a whole table of them."""
+"""Matching, scoring and ranking films, for whole tables of searches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.functions.scoring import HIT_ORDER, bm25
+from creditroll.functions.scoring import HIT_ORDER, IDF, bm25
 from creditroll.model import MAX_HITS, PEOPLE_FIELDS
 from creditroll.operators.films import with_lists_as_text
 from creditroll.operators.index import TERM_KEY, SearchIndex, build_postings, postings_of, with_field_stats
 from creditroll.operators.terms import matching_terms
-from creditroll.plans.ordering import sort_columns, top_per_group
+from creditroll.plans.ordering import top_per_group
 from creditroll.plans.scratch import reusable
+from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 
 FACETS_PER_FIELD = 10
 
-_POSTING_SCORE = f"if(ranked, {bm25()}, 1.0D)"
-
-# Over the clauses of one search that a film matches: whether the film matches the search. With no
-# must clause the film is only in the group because it matched a should clause.
-SATISFIES_CLAUSES = "count_if(occur = 'must') = max(n_must) AND count_if(occur = 'must_not') = 0"
+_POSTING_SCORE = f"coalesce({bm25('idf')}, 1.0D)"
 
 
 def _scored_postings(index: SearchIndex, clauses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per clause and posting that it accepts. A film can occur once for each of its terms."""
-    terms = matching_terms(index.term_stats, clauses, keys)
+    terms = matching_terms(index, clauses, keys)
     return postings_of(terms, index).selectExpr(*keys, "page_id", f"weight * {_POSTING_SCORE} AS score")
 
 
@@ -43,23 +40,30 @@ def match_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence[str] =
     return _best_per_film(_scored_postings(index, clauses, keys), keys)
 
 
+def satisfying(clause_matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge a film's matches of one search's clauses, which have ``occur`` and the search's ``n_must``.
+
+    A film needs every must clause and no must_not clause, and scores the sum of its matches. If there is
+    no must clause, it has matched one of the others, or it would not be here.
+    """
+    satisfied = "count_if(occur = 'must') = max(n_must) AND count_if(occur = 'must_not') = 0"
+    return (
+        clause_matches.groupBy(*keys)
+        .agg(F.expr("sum(score) AS score"), F.expr(f"{satisfied} AS satisfied"))
+        .where("satisfied")
+        .drop("satisfied")
+    )
+
+
 def match_boolean(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     """The films that each search matches, where a search is the clauses with one ``query_id``.
 
-    A film needs every must clause and no must_not clause, and at least one of the others if there is no
-    must clause. It scores the sum of the clauses that it matches. Intersection, union and difference
-    all happen in one shuffle on search and film.
+    Intersection, union and difference all happen in one shuffle on search and film.
     """
     required = clauses.groupBy("query_id").agg(F.expr("count_if(occur = 'must') AS n_must"))
     keys = ("query_id", "clause_id", "occur", "n_must")
     scored = _scored_postings(index, salted_join(clauses, required, ["query_id"], salt_by="clause_id"), keys)
-    return (
-        _best_per_film(scored.repartition("query_id", "page_id"), keys)
-        .groupBy("query_id", "page_id")
-        .agg(F.expr("sum(score) AS score"), F.expr(f"{SATISFIES_CLAUSES} AS satisfied"))
-        .where("satisfied")
-        .drop("satisfied")
-    )
+    return satisfying(_best_per_film(scored.repartition("query_id", "page_id"), keys), ["query_id", "page_id"])
 
 
 def top_k_per_query(matches: DataFrame, keys: Sequence[str] = ("query_id",), k: int = MAX_HITS) -> DataFrame:
@@ -67,37 +71,19 @@ def top_k_per_query(matches: DataFrame, keys: Sequence[str] = ("query_id",), k:
     return top_per_group(matches, keys, HIT_ORDER, k).select(*keys, "rank", "page_id", "score")
 
 
-def top_k(matches: DataFrame, k: int = MAX_HITS) -> DataFrame:
-    """The ``k`` best matches of a single search. Each partition keeps its best, so nothing is sorted in full."""
-    best = matches.orderBy(*sort_columns(HIT_ORDER)).limit(k)
-    return best.selectExpr(f"row_number() OVER (ORDER BY {', '.join(HIT_ORDER)}) AS rank", "page_id", "score")
-
-
 def fetch_hits(hits: DataFrame, index: SearchIndex) -> DataFrame:
     """Add the stored title, director, producer, screenplay and cast. Do this last: the fields are wide."""
     fetched = hits.join(index.documents, "page_id").select(*hits.columns, "title", *PEOPLE_FIELDS)
     return with_lists_as_text(fetched)
 
 
-def search_term(index: SearchIndex, field: str, value: str, k: int = MAX_HITS) -> DataFrame:
-    """The ``k`` best films that have exactly ``value``, in any case, in ``field``, with their stored fields.
-
-    The test is a literal, so a saved index reads only the row groups that can hold the term.
-    """
-    is_term = (F.col("field") == field) & (F.col("term") == F.lower(F.lit(value)))
-    # The statistics have one row for the term.
-    postings = index.postings.where(is_term).join(F.broadcast(index.term_stats.where(is_term)), list(TERM_KEY))
-    matches = with_field_stats(postings, index).selectExpr("page_id", f"{bm25()} AS score")
-    return fetch_hits(top_k(matches, k), index)
-
-
 def search_batch(index: SearchIndex, clauses: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """The ``k`` best films of every search in ``clauses``, with their stored fields."""
     return fetch_hits(reusable(top_k_per_query(match_boolean(index, clauses), k=k), "hits"), index)
 
 
 def _best_postings(index: SearchIndex, terms: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best postings for each distinct row of ``terms`` (field, term, df, ranked)."""
+    """The ``k`` best postings for each distinct row of ``terms`` (field, term, ranked, idf, avgdl)."""
     scored = postings_of(terms, index).selectExpr(*TERM_KEY, "ranked", "page_id", f"{_POSTING_SCORE} AS score")
     return top_k_per_query(scored, [*TERM_KEY, "ranked"], k)
 
@@ -105,7 +91,8 @@ def _best_postings(index: SearchIndex, terms: DataFrame, k: int) -> DataFrame:
 def search_terms(index: SearchIndex, terms: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """The ``k`` best films for each distinct ``field, term`` of ``terms``, however often it is listed."""
     known = index.term_stats.join(terms.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
-    return _best_postings(index, known.selectExpr("*", "true AS ranked"), k).drop("ranked")
+    weighted = with_field_stats(known, index).selectExpr(*TERM_KEY, "true AS ranked", f"{IDF} AS idf", "avgdl")
+    return _best_postings(index, weighted, k).drop("ranked")
 
 
 def search_single_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence[str], k: int = MAX_HITS) -> DataFrame:
@@ -114,8 +101,8 @@ def search_single_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence
     A film can only be among a clause's best if it is among the best of its best term. So each term is
     cut to ``k`` postings first, and a thousand patterns that all fit one prolific name stay cheap.
     """
-    terms = matching_terms(index.term_stats, clauses, keys)
-    best = _best_postings(index, terms.select(*TERM_KEY, "df", "ranked").distinct(), k)
+    terms = matching_terms(index, clauses, keys).selectExpr("*", "idf IS NOT NULL AS ranked")
+    best = _best_postings(index, terms.select(*TERM_KEY, "ranked", "idf", "avgdl").distinct(), k)
     scored = salted_join(terms, best, [*TERM_KEY, "ranked"], salt_by=", ".join(keys), fan_out=k).selectExpr(
         *keys, "page_id", "weight * score AS score"
     )
@@ -134,7 +121,7 @@ def count_hits(clauses: DataFrame, matches: DataFrame, k: int = MAX_HITS) -> Dat
 
 def search_facets(index: SearchIndex, matches: DataFrame, per_field: int = FACETS_PER_FIELD) -> DataFrame:
     """The most frequent people in each field among all the matches of each search."""
-    matched_documents = matches.select("query_id", "page_id").join(index.documents, "page_id")
+    matched_documents = spread(matches.select("query_id", "page_id")).join(index.documents, "page_id")
     counts = (
         build_postings(matched_documents, PEOPLE_FIELDS, ["query_id"])
         .groupBy("query_id", *TERM_KEY)

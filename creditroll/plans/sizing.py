@@ -1,5 +1,6 @@
 """Size checks that decide between the plan for a small input and the plan for a large one."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.creditroll.rowsPerTask"
@@ -16,14 +17,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is computed from is below the broadcast limit.
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
-    This looks at file sizes only and runs no job. An input of unknown size counts as large.
+
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether every table that ``rows`` is computed from is below ``share`` of the broadcast limit.
+
+    This looks at file sizes only and runs no job. A stream, or an input of unknown size, is not small.
     """
-    limit = broadcast_limit(rows.sparkSession)
+    if rows.isStreaming:
+        return False
+    limit = share * broadcast_limit(rows.sparkSession)
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(tables.apply(i).stats().sizeInBytes())) <= limit for i in range(tables.size()))
+    return all(_bytes(tables.apply(i)) <= limit for i in range(tables.size()))
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` passes Spark's own size check for the small side of a join."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
 
 
 def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:

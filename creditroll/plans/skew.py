@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.plans.sizing import is_small, rows_per_task
+from creditroll.plans.sizing import is_small, rows_per_task, will_be_broadcast
 
 # Any key beyond this many hot ones holds under a thousandth of the rows and is joined as it is.
 _MOST_HOT_KEYS = 1_000
@@ -14,6 +14,8 @@ _MOST_HOT_KEYS = 1_000
 _SALTS_PER_PARTITION = 4
 # The keys of a stream cannot be counted in advance, so all of them are split.
 _STREAM_SALTS = 16
+# Below this share of the broadcast limit, even a whole input is less work for a task than a count of its keys.
+_HARMLESS_SHARE = 0.25
 
 
 def _key_hash(keys: Sequence[str]) -> str:
@@ -22,7 +24,7 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
     """Row counts of the most frequent keys that have more than ``above`` rows, by key hash."""
-    if is_small(rows):
+    if is_small(rows, _HARMLESS_SHARE):
         return {}
     counts = rows.groupBy(F.expr(_key_hash(keys))).count().where(f"count > {above}")
     return dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
@@ -51,6 +53,7 @@ def salted_join(
     how: str = "inner",
     fan_out: int = 1,
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, which may repeat a key very often, to ``lookup``, which has few rows per key.
 
@@ -58,12 +61,16 @@ def salted_join(
     in ``salt_by``, and only that key's lookup rows are copied to every share. ``how`` is an inner or
     left-sided join type, and ``fan_out`` the number of lookup rows to expect per key.
 
-    A small lookup needs none of this, as Spark broadcasts it. Otherwise the keys of a large ``rows``
-    are counted first, so it should be cheap to read twice, or ``keys_from`` a cheaper source of its keys.
+    A lookup that Spark broadcasts needs none of this. ``may_broadcast=False`` rules that out for sides
+    that are far larger than Spark's estimate. The keys of a large ``rows`` are counted first, so it
+    should be cheap to read twice, or ``keys_from`` a cheaper source of the same keys.
     """
-    salts = None if is_small(lookup) else _salts_per_key(keys_from or rows, keys, fan_out)
-    if salts is None:
-        return rows.join(lookup, list(keys), how)
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    if is_small(rows, _HARMLESS_SHARE) or may_broadcast and will_be_broadcast(lookup):
+        salts = None
+    else:
+        salts = _salts_per_key(keys_from or rows, keys, fan_out)
+    if salts:
+        rows = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+        keys = [*keys, "_salt"]
+    return rows.join(lookup if may_broadcast else lookup.hint("merge"), list(keys), how).drop("_salt")

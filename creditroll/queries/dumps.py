@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.functions.text import title_key
 from creditroll.jobs import end_to_end, parsing
-from creditroll.plans.scratch import reusable, scratch_path
+from creditroll.plans.scratch import scratch_path
 from creditroll.plans.skew import salted_join
 from creditroll.sources.directories import read_title_directory
 from creditroll.sources.packed_csv import read_packed_csv
@@ -47,7 +47,7 @@ def export_credit_report(spark: SparkSession, tables: str) -> DataFrame:
     parsing.export_credit_report(spark, _dump_folder(spark, tables), output)
     blocks = read_report_blocks(spark, f"{output}/{parsing.REPORT}").selectExpr("*", f"{title_key('title')} AS title_key")
     directory = read_title_directory(spark, f"{output}/{parsing.DIRECTORY}")
-    listed = salted_join(reusable(blocks, "blocks"), directory, ["title_key"], salt_by="file_id, block_no", how="left")
+    listed = salted_join(blocks, directory, ["title_key"], salt_by="file_id, block_no", how="left")
     return listed.selectExpr("title", "block", "page_id AS directory_page_id")
 
 

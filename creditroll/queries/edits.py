@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.jobs import indexing, snapshots
 from creditroll.operators import edits
-from creditroll.operators.index import postings_of
+from creditroll.operators.index import postings_with_stats
 from creditroll.plans.scratch import scratch_path
 from creditroll.plans.sizing import spread
 from creditroll.sources.index_store import load_index
@@ -24,8 +24,7 @@ def refresh_index(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "index")
     indexing.index_snapshot(read_table(spark, tables, "wiki_pages"), path)
     indexing.refresh_index(read_table(spark, tables, "page_edits"), path)
-    index = load_index(spark, path)
-    return postings_of(index.term_stats, index).select("field", "term", "page_id", "dl", "df", "n_docs")
+    return postings_with_stats(load_index(spark, path)).select("field", "term", "page_id", "dl", "df", "n_docs")
 
 
 def credit_changes(spark: SparkSession, tables: str) -> DataFrame:

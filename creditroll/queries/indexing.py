@@ -25,7 +25,7 @@ def index_packed_csv(spark: SparkSession, tables: str) -> DataFrame:
     indexing.index_packed_csv(spark, [stage_records(read_table(spark, tables, "packed_films"))], path)
     indexing.check_index(spark, path)
     saved = load_index(spark, path)
-    titled = index.postings_of(saved.term_stats, saved).join(saved.documents, "page_id")
+    titled = index.postings_with_stats(saved).join(saved.documents, "page_id")
     return titled.select("field", "term", "page_id", "dl", "df", "n_docs", "title")
 
 

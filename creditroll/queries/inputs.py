@@ -9,7 +9,7 @@ from creditroll.operators import pages
 from creditroll.operators.films import combine_records, unpack_films
 from creditroll.operators.index import SearchIndex, build_index, build_postings, count_terms, search_documents
 from creditroll.operators.requests import resolve_requests
-from creditroll.plans.scratch import scratch_path
+from creditroll.plans.scratch import materialize, scratch_path
 from creditroll.sources.index_store import load_index, save_index
 from creditroll.sources.tables import read_table
 
@@ -39,9 +39,14 @@ def vocabulary(spark: SparkSession, tables: str, fields: Sequence[str] = INDEXED
     return count_terms(postings(spark, tables, fields))
 
 
-def index(spark: SparkSession, tables: str, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """The catalogue's index."""
-    return build_index(catalogue(spark, tables), fields)
+def index(spark: SparkSession, tables: str) -> SearchIndex:
+    """The catalogue's index, for queries that need no stored fields."""
+    return build_index(search_documents(catalogue(spark, tables)))
+
+
+def index_with_documents(spark: SparkSession, tables: str, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
+    """The catalogue's index with its documents at hand, so that the records are decoded only once."""
+    return build_index(materialize(search_documents(catalogue(spark, tables)), "documents"), fields)
 
 
 def saved_index(spark: SparkSession, tables: str) -> str:

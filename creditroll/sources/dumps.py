@@ -26,8 +26,8 @@ PAGE_SCHEMA = "id string, title string, revision array<struct<text: string>>"
 STATUSES = ("truncated", "malformed", "incomplete", "usable")
 DAMAGED = "status IN ('truncated', 'malformed')"
 
-# What precedes the first page: nothing, or the root tag after any declarations and comments.
-_PROLOG = r"\A(?:\z|[^<]*+(?:<[?!][^>]*+>[^<]*+)*+<mediawiki)"
+# What precedes the first page: blank space, or the root tag after any declarations and comments.
+_PROLOG = r"\A(?:\s*+\z|[^<]*+(?:<[?!][^>]*+>[^<]*+)*+<mediawiki)"
 _EPILOG = r"</mediawiki>\s*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -71,7 +71,11 @@ def _records_of_text(text: DataFrame) -> DataFrame:
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The page records of the dump files at ``path``, plain or compressed, each with its ``file``."""
+    """The page records of the dump files at ``path``, plain or compressed, each with its ``file``.
+
+    A bare ``<page>`` tag that breaks off before any content gives no row, since a task cannot tell it
+    from blank space at the start of a file.
+    """
     return _records_of_text(spark.read.text(path, lineSep=PAGE_START))
 
 

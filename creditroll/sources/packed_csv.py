@@ -20,6 +20,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark reads a quoted empty cell as null unless null has another spelling. This one is no valid character.
+_READING = {**_DIALECT, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False}
 
 
 def write_packed_csv(records: DataFrame, path: str, parts: int | None = DEFAULT_PARTS) -> None:
@@ -49,5 +51,5 @@ def read_packed_csv(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each path may order its columns as it likes. Files within one folder must agree, or reading fails.
     """
-    parts = (spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT) for path in paths)
+    parts = (spark.read.csv(path, **_READING) for path in paths)
     return reduce(DataFrame.union, (part.select(*COLUMNS) for part in parts))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditroll.functions.sqltext import find_first, quote
 from creditroll.model import ROLES
 from creditroll.plans.ordering import FIRST, SUM, with_preceding
+from creditroll.plans.scratch import reusable
 
 # The fixed parts of a title line and of a credit line.
 TITLE_PREFIX = "MOVIE NAME: "
@@ -67,7 +68,7 @@ def read_report_blocks(spark: SparkSession, path: str) -> DataFrame:
         "value AS piece",
         r"'\n' AS line_end",
     )
-    return _blocks(pieces, ["file_id", "file"], ["split_start", "read_order"])
+    return _blocks(reusable(pieces, "report-pieces"), ["file_id", "file"], ["split_start", "read_order"])
 
 
 def blocks_of_values(report_files: DataFrame) -> DataFrame:
