@@ -33,6 +33,11 @@ def dump_records(xml):
     return [_record(piece) for piece in (xml or "").split("<page>")[1:]]
 
 
+def records_with_content(xml):
+    """What a reader of files sees: all records but the bare tags."""
+    return [_record(piece) for piece in (xml or "").split("<page>")[1:] if piece.strip()]
+
+
 @cache
 def _records(tables):
     return {file["file_id"]: dump_records(file["xml"]) for file in tables["dump_files"]}

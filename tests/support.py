@@ -1,20 +1,17 @@
-"""Helpers for comparing DataFrames with expected rows."""
+"""Helpers for building DataFrames and comparing them with expected rows."""
 
-import inspect
+import io
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from creditroll.queries import dumps, edits, indexing, models, pages, people, reports, search_log, searches, streams
-
-QUERIES: dict[str, Callable] = {
-    name: function
-    for module in (dumps, pages, reports, indexing, searches, search_log, edits, people, streams, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from creditroll.operators.films import unpack_films
 
 
 def schema_of(result: DataFrame) -> str:
@@ -41,3 +38,30 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
         assert len(found_row) == len(wanted_row), f"{found_row} instead of {wanted_row}"
         assert all(map(_same, found_row, wanted_row)), f"{found_row} instead of {wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Going through Arrow needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table)
+
+
+def films_of(spark: SparkSession, records: Iterable[tuple[str, str]]) -> DataFrame:
+    """Typed films from (title, packed text) pairs, with page ids from 1."""
+    rows = [(page_id, *record) for page_id, record in enumerate(records, 1)]
+    return unpack_films(frame(spark, "page_id bigint, title string, text string", rows))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop(*_arguments: object, **_options: object) -> None:
+    raise Stop
