@@ -15,6 +15,7 @@ from creditroll.operators.single_search import search_term, search_text
 from creditroll.queries.listing import QUERIES
 from creditroll.session import create_session
 from creditroll.sources.dumps import stream_dump
+from creditroll.sources.files import replace_table
 from creditroll.sources.index_store import load_index
 from creditroll.sources.packed_csv import DEFAULT_PARTS
 from creditroll.sources.tables import read_as, stream_as
@@ -111,7 +112,7 @@ def search_batch(spark: SparkSession, index: str, clauses: str, output: str) ->
 def answer_log(spark: SparkSession, index: str, requests: str, output: str) -> None:
     """Answer a Parquet log of menu searches. The output gets the tables "hits" and "requests"."""
     hits = searching.answer_menu_searches(read_as(spark, requests, "search_requests"), index, f"{output}/requests")
-    hits.write.parquet(f"{output}/hits", mode="overwrite")
+    replace_table(hits, f"{output}/hits")
 
 
 @_command
@@ -125,7 +126,7 @@ def lookup(spark: SparkSession, reports: str, title: str) -> None:
 def lookup_batch(spark: SparkSession, reports: str, requests: str, output: str) -> None:
     """Answer a Parquet table of title requests from saved reports."""
     answers = searching.lookup_report_titles(read_as(spark, requests, "title_requests"), reports)
-    answers.write.parquet(output, mode="overwrite")
+    replace_table(answers, output)
 
 
 @_command

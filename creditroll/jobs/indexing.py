@@ -12,7 +12,7 @@ from creditroll.operators.single_search import search_term
 from creditroll.plans.scratch import materialize, run_together
 from creditroll.plans.sizing import spread
 from creditroll.plans.versions import effective_changes
-from creditroll.sources.files import check_apart
+from creditroll.sources.files import check_apart, replacing
 from creditroll.sources.index_store import indexed_versions, load_index, save_index, update_index
 from creditroll.sources.packed_csv import read_packed_csv, write_packed_csv
 
@@ -22,7 +22,8 @@ REJECTED = "_rejected"
 
 
 def _set_rejected_aside(records: DataFrame, output_path: str) -> None:
-    rejected_records(records).write.parquet(f"{output_path}/{REJECTED}", mode="overwrite")
+    path = f"{output_path}/{REJECTED}"
+    replacing(rejected_records(records), path).parquet(path)
 
 
 def combine_packed_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str) -> None:

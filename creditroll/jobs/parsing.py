@@ -10,10 +10,9 @@ from creditroll.operators.dump_health import dump_health
 from creditroll.operators.films import as_records, pack_films, parse_films, summarize_films
 from creditroll.operators.titles import title_directory
 from creditroll.plans.scratch import cached, materialize, run_together
-from creditroll.plans.sizing import spread
 from creditroll.sources.directories import write_title_directory
 from creditroll.sources.dumps import DAMAGED, cut_dump_values, parse_records, read_dump
-from creditroll.sources.files import check_apart
+from creditroll.sources.files import check_apart, replace_table, replacing
 from creditroll.sources.packed_csv import DEFAULT_PARTS, write_packed_csv
 from creditroll.sources.reports import write_credit_report
 
@@ -33,28 +32,27 @@ def films_and_damage(records: DataFrame) -> DataFrame:
 
 
 def _write_quarantine(records: DataFrame, path: str) -> None:
-    records.where(DAMAGED).selectExpr("file", "status AS reason", "record").write.parquet(path, mode="overwrite")
+    replacing(records.where(DAMAGED).selectExpr("file", "status AS reason", "record"), path).parquet(path)
 
 
 def load_dump(spark: SparkSession, dump_path: str, table_path: str) -> DataFrame:
     """Load dumps into a Parquet table with one partition per record status, and return its readable pages."""
     check_apart(spark, dump_path, table_path)
     records = read_dump(spark, dump_path).selectExpr("* EXCEPT (record)", f"if({DAMAGED}, record, NULL) AS record")
-    records.write.parquet(table_path, mode="overwrite", partitionBy="status")
-    table = spark.read.schema(records.schema).parquet(table_path)
+    table = replace_table(records, table_path, "status")
     return table.where(f"NOT {DAMAGED}").select("page_id", "title", "n_revisions", "text")
 
 
 def validate_dumps(dump_files: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the unusable records of a table of dumps to a quarantine, and return each file's health."""
     records = materialize(
-        parse_records(spread(cut_dump_values(dump_files))).selectExpr(
+        parse_records(cut_dump_values(dump_files)).selectExpr(
             "file_id", "file_name", "status", "page_id", "if(status = 'usable', NULL, record) AS record"
         ),
         "record-statuses",
     )
     unusable = records.where("status != 'usable'").selectExpr("file_id", "file_name", "status AS reason", "record")
-    unusable.write.parquet(quarantine_path, mode="overwrite")
+    replace_table(unusable, quarantine_path)
     return dump_health(dump_files, records)
 
 

@@ -6,14 +6,13 @@ from creditroll.operators.edits import PAGE_KEY, PAGE_VERSION_SCHEMA, edit_versi
 from creditroll.operators.films import parse_films
 from creditroll.operators.pages import film_pages
 from creditroll.plans.versions import newest
+from creditroll.sources.files import replace_table
 from creditroll.sources.versioned_table import VersionedTable
 
 
 def load_film_table(snapshot: DataFrame, table_path: str, cast_from: str = "mentions") -> DataFrame:
     """Replace the table at ``table_path`` by the snapshot's films with typed lists, and return it."""
-    films = parse_films(film_pages(snapshot), cast_from)
-    films.write.parquet(table_path, mode="overwrite")
-    return snapshot.sparkSession.read.schema(films.schema).parquet(table_path)
+    return replace_table(parse_films(film_pages(snapshot), cast_from), table_path)
 
 
 def page_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -98,7 +98,8 @@ def index_stats(index: SearchIndex) -> DataFrame:
 
 def postings_of(terms: DataFrame, index: SearchIndex) -> DataFrame:
     """The postings of each row of ``terms``, with that row's other columns."""
-    return salted_join(index.postings, terms, TERM_KEY, salt_by="page_id")
+    sizes = index.term_stats.withColumnRenamed("df", "count")
+    return salted_join(index.postings, terms, TERM_KEY, salt_by="page_id", key_counts=sizes)
 
 
 def postings_with_stats(index: SearchIndex) -> DataFrame:

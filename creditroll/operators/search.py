@@ -88,11 +88,23 @@ def _best_postings(index: SearchIndex, terms: DataFrame, k: int) -> DataFrame:
     return top_k_per_query(scored, [*TERM_KEY, "ranked"], k)
 
 
+def _best_by_score(index: SearchIndex, term_stats: DataFrame, k: int) -> DataFrame:
+    weighted = with_field_stats(term_stats, index).selectExpr(*TERM_KEY, "true AS ranked", f"{IDF} AS idf", "avgdl")
+    return _best_postings(index, weighted, k).drop("ranked")
+
+
 def search_terms(index: SearchIndex, terms: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """The ``k`` best films for each distinct ``field, term`` of ``terms``, however often it is listed."""
     known = index.term_stats.join(terms.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
-    weighted = with_field_stats(known, index).selectExpr(*TERM_KEY, "true AS ranked", f"{IDF} AS idf", "avgdl")
-    return _best_postings(index, weighted, k).drop("ranked")
+    return _best_by_score(index, known, k)
+
+
+def short_answers(index: SearchIndex, k: int = MAX_HITS) -> DataFrame:
+    """For every term of the index, the number of hits and the best film of a search for it."""
+    best = _best_by_score(index, index.term_stats, 1).join(index.term_stats, list(TERM_KEY))
+    return best.join(index.documents, "page_id").selectExpr(
+        *TERM_KEY, f"int(least(df, {k})) AS n_hits", "page_id AS best_page_id", "title AS best_title"
+    )
 
 
 def search_single_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence[str], k: int = MAX_HITS) -> DataFrame:

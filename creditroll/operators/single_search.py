@@ -36,8 +36,8 @@ def _constant(films: DataFrame, boost: float) -> DataFrame:
     return films.select("page_id").distinct().withColumn("score", F.lit(float(boost)))
 
 
-def _fitting(postings: DataFrame, start: str, regex: str) -> DataFrame:
-    return postings.where(f"startswith(term, {start}) AND rlike(term, {patterns.covering(regex)})")
+def _fitting(postings: DataFrame, runs: str, regex: str) -> DataFrame:
+    return postings.where(f"startswith(term, {runs}[0]) AND rlike(term, {patterns.covering(regex)})")
 
 
 def match_term(index: SearchIndex, field: str, value: str, boost: float = 1.0) -> DataFrame:
@@ -56,13 +56,13 @@ def match_prefix(index: SearchIndex, field: str, value: str, boost: float = 1.0)
 def match_wildcard(index: SearchIndex, field: str, value: str, boost: float = 1.0) -> DataFrame:
     """The films with a term that fits a pattern in which ``*`` is any text and ``?`` any one character."""
     postings = _postings(index, field).withColumn("value", _lower(value))
-    return _constant(_fitting(postings, patterns.wildcard_start("value"), patterns.wildcard_as_regex("value")), boost)
+    return _constant(_fitting(postings, patterns.wildcard_runs("value"), patterns.wildcard_as_regex("value")), boost)
 
 
 def match_regex(index: SearchIndex, field: str, value: str, boost: float = 1.0) -> DataFrame:
     """The films with a term that a Java regular expression covers. An invalid one is an error."""
     postings = _postings(index, field).withColumn("value", F.lit(value))
-    return _constant(_fitting(postings, patterns.regex_start("value"), "value"), boost)
+    return _constant(_fitting(postings, patterns.regex_runs("value"), "value"), boost)
 
 
 def match_range(

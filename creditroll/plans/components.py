@@ -27,9 +27,9 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
-    half = salted_join(edges, names.toDF("a", "new_a"), ["a"], salt_by="b", how="left")
-    both = salted_join(half, names.toDF("b", "new_b"), ["b"], salt_by="a", how="left", keys_from=edges)
-    return both.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    half = salted_join(edges, names.toDF("a", "new_a"), ["a"], salt_by="b")
+    both = salted_join(half, names.toDF("b", "new_b"), ["b"], salt_by="a", key_counts=edges.groupBy("b").count())
+    return both.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
 
 
 def _finish(edges: DataFrame) -> DataFrame:

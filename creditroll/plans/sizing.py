@@ -12,6 +12,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -38,12 +43,17 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
 
 
-def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks should share ``rows``: one per core for a small input, else as many as in a shuffle."""
+    spark = rows.sparkSession
+    return spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hand a small input to all cores before costly row-level work.
 
     Spark reads a few megabytes as one split. A large input already has many, and is not shuffled.
-    A stream has no size of its own, so it is judged by ``sized_like``.
     """
-    if not is_small(sized_like or rows):
+    if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

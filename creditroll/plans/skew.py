@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.plans.sizing import is_small, rows_per_task, will_be_broadcast
+from creditroll.plans.sizing import is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 
 # Any key beyond this many hot ones holds under a thousandth of the rows and is joined as it is.
 _MOST_HOT_KEYS = 1_000
@@ -22,25 +22,28 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
-    """Row counts of the most frequent keys that have more than ``above`` rows, by key hash."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], above: int, key_counts: DataFrame | None = None) -> dict[int, int]:
+    """Row counts of the most frequent keys that have more than ``above`` rows, by key hash.
+
+    This takes a pass over a large ``rows``, unless ``key_counts`` has the keys with their ``count``.
+    """
     if is_small(rows, _HARMLESS_SHARE):
         return {}
-    counts = rows.groupBy(F.expr(_key_hash(keys))).count().where(f"count > {above}")
-    return dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    key = F.expr(_key_hash(keys))
+    counts = key_counts.select(key, "count") if key_counts else rows.groupBy(key).count()
+    return dict(counts.where(f"count > {above}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], fan_out: int) -> str | None:
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], fan_out: int, key_counts: DataFrame | None) -> str | None:
     """An expression for the number of shares that a key is split into, or None if no key needs any."""
     if rows.isStreaming:
         return str(_STREAM_SALTS)
     spark = rows.sparkSession
     share = max(1, rows_per_task(spark) // fan_out)
-    hot = hot_keys(rows, keys, share)
+    hot = hot_keys(rows, keys, share, key_counts)
     if not hot:
         return None
-    most_salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = min(math.ceil(max(hot.values()) / share), most_salts)
+    n_salts = min(math.ceil(max(hot.values()) / share), _SALTS_PER_PARTITION * shuffle_partitions(spark))
     return f"if({_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
 
 
@@ -52,7 +55,7 @@ def salted_join(
     salt_by: str,
     how: str = "inner",
     fan_out: int = 1,
-    keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, which may repeat a key very often, to ``lookup``, which has few rows per key.
@@ -62,13 +65,13 @@ def salted_join(
     left-sided join type, and ``fan_out`` the number of lookup rows to expect per key.
 
     A lookup that Spark broadcasts needs none of this. ``may_broadcast=False`` rules that out for sides
-    that are far larger than Spark's estimate. The keys of a large ``rows`` are counted first, so it
-    should be cheap to read twice, or ``keys_from`` a cheaper source of the same keys.
+    that are far larger than Spark's estimate. Without ``key_counts`` (see :func:`hot_keys`), a large
+    ``rows`` is read twice and should be cheap to read.
     """
     if is_small(rows, _HARMLESS_SHARE) or may_broadcast and will_be_broadcast(lookup):
         salts = None
     else:
-        salts = _salts_per_key(keys_from or rows, keys, fan_out)
+        salts = _salts_per_key(rows, keys, fan_out, key_counts)
     if salts:
         rows = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
         lookup = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.model import MENU_FIELDS
 from creditroll.plans.scratch import materialize, scratch_path
-from creditroll.plans.sizing import spread
 from creditroll.queries import inputs
 from creditroll.sources.dumps import cut_dump_values, parse_records
 from creditroll.sources.tables import read_table, stream_table
@@ -14,9 +13,8 @@ from creditroll.streaming import dumps, edits, searches
 def stream_parse_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The packed film records of the arriving dump files, each with its file."""
     path = scratch_path(spark, "dump-stream")
-    pieces = cut_dump_values(stream_table(spark, tables, "dump_files"))
-    records = parse_records(spread(pieces, sized_like=read_table(spark, tables, "dump_files")))
-    dumps.start_dump_parsing(records, path).awaitTermination()
+    pieces = cut_dump_values(stream_table(spark, tables, "dump_files"), read_table(spark, tables, "dump_files"))
+    dumps.start_dump_parsing(parse_records(pieces), path).awaitTermination()
     return dumps.parsed_records(spark, path, origin="file_id bigint")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.functions.sqltext import let, matches, replace_all
+from creditroll.sources.files import replacing
 
 DIRECTORY_SCHEMA = "title_key string, page_id bigint"
 
@@ -18,7 +19,7 @@ _INTEGER = r"\A-?[0-9]+\z"
 
 def write_title_directory(directory: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by the directory."""
-    directory.select("title_key", "page_id").write.json(path, mode="overwrite")
+    replacing(directory.select("title_key", "page_id"), path).json(path)
 
 
 def read_title_directory(spark: SparkSession, path: str) -> DataFrame:

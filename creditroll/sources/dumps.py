@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.functions.sqltext import matches, once
 from creditroll.functions.text import before
+from creditroll.plans.sizing import task_count
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -84,10 +85,12 @@ def stream_dump(spark: SparkSession, path: str) -> DataFrame:
     return _records_of_text(spark.readStream.text(path, lineSep=PAGE_START))
 
 
-def cut_dump_values(dump_files: DataFrame) -> DataFrame:
-    """Cut a table with one dump per ``xml`` value into the pieces that :func:`parse_records` takes."""
-    return (
-        dump_files.selectExpr("* EXCEPT (xml)", f"posexplode(split(xml, '{PAGE_START}')) AS (record_no, piece)")
-        .where("record_no > 0")
-        .drop("record_no")
-    )
+def cut_dump_values(dump_files: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Cut a table with one dump per ``xml`` value into the pieces that :func:`parse_records` takes.
+
+    The pieces are dealt out evenly, so that one huge dump is not parsed by one task. A stream has no size
+    of its own, and is taken for large unless ``sized_like`` says otherwise.
+    """
+    pieces = dump_files.selectExpr("* EXCEPT (xml)", f"posexplode(split(xml, '{PAGE_START}')) AS (record_no, piece)")
+    n_tasks = task_count(sized_like or dump_files)
+    return pieces.where("record_no > 0").repartition(n_tasks, "file_id", "record_no").drop("record_no")

@@ -1,13 +1,17 @@
 """Folder listings and marker files on whatever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Everything that a finished or stopped job leaves in its folder.
+_WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,status=*}"
 
 
 class HadoopPath:
     """A path on a local disk, HDFS or an object store. Only for metadata: Spark moves the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
@@ -27,6 +31,11 @@ class HadoopPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is a folder in which every name fits a glob pattern."""
+        fitting = self._files.globStatus(self._new_path(self._path, pattern)) or ()
+        return len(fitting) >= len(self._files.listStatus(self._path))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -51,6 +60,20 @@ class HadoopPath:
         self._files.deleteOnExit(self._path)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier Spark output at ``path``. Anything else there is an error."""
+    folder = HadoopPath(rows.sparkSession, path)
+    if folder.exists() and not folder.holds_only(_WRITTEN_BY_SPARK):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
+    return rows.write.mode("overwrite")
+
+
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of an earlier output, and return them as written."""
+    replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def check_apart(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse outputs whose replacement would take the job's own input with it."""
     qualified = f"{HadoopPath(spark, source)}/"

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.sources.files import HadoopPath
+from creditroll.sources.files import HadoopPath, replacing
 
 COLUMNS = ("id", "title", "text")
 DEFAULT_PARTS = 10
@@ -33,7 +33,7 @@ def write_packed_csv(records: DataFrame, path: str, parts: int | None = DEFAULT_
     rows = records.select(*COLUMNS)
     if parts:
         rows = rows.repartition(parts)
-    rows.write.csv(path, mode="overwrite", **_DIALECT)
+    replacing(rows, path).csv(path, **_DIALECT)
     if parts:
         _add_empty_parts(records.sparkSession, path, parts)
 

@@ -17,6 +17,7 @@ from creditroll.functions.sqltext import find_first, quote
 from creditroll.model import ROLES
 from creditroll.plans.ordering import FIRST, SUM, with_preceding
 from creditroll.plans.scratch import reusable
+from creditroll.sources.files import replacing
 
 # The fixed parts of a title line and of a credit line.
 TITLE_PREFIX = "MOVIE NAME: "
@@ -31,7 +32,7 @@ def write_credit_report(films: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by a report on ``films``. A block never spans two files."""
     credits = ", ".join(f"transform({role}, name -> '{role}{CREDIT_SEPARATOR}' || name)" for role in ROLES)
     blocks = films.selectExpr(rf"concat_ws('\n', '{TITLE_PREFIX}' || title, {credits})")
-    blocks.write.mode("overwrite").text(path, lineSep="\n\n")
+    replacing(blocks, path).text(path, lineSep="\n\n")
 
 
 def _blocks(pieces: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:

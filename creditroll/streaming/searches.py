@@ -1,13 +1,17 @@
 """Following the stream of search requests: their answers, and hourly counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from creditroll.operators.index import SearchIndex
-from creditroll.operators.requests import chosen_requests, hits_by_term, summarize_answers
-from creditroll.plans.scratch import cached
-from creditroll.sources.files import HadoopPath
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from creditroll.operators.index import TERM_KEY, SearchIndex
+from creditroll.operators.requests import chosen_requests
+from creditroll.operators.search import short_answers
+from creditroll.plans.scratch import cached, materialize
+from creditroll.plans.skew import salted_join
+from creditroll.sources.files import HadoopPath, replace_table
 from creditroll.sources.versioned_table import VersionedTable
 from creditroll.streaming.control import output_folder, start
 
@@ -19,21 +23,36 @@ _VOLUME_SCHEMA = (
 
 
 def _first_arrivals(requests: DataFrame, *columns: str) -> DataFrame:
-    return chosen_requests(requests).select("request_id", "field", "value", *columns).dropDuplicates(["request_id"])
+    asked = chosen_requests(requests).selectExpr("request_id", "field", "value AS term", *columns)
+    return asked.dropDuplicates(["request_id"])
+
+
+def _each_batch(requests: DataFrame, per_term: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``handle`` with every batch of requests, joined to the row that ``per_term`` has for each, if any."""
+
+    def look_up(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Once counted, a batch has a known size. If it is small, the large table is scanned but not shuffled.
+            if batch.count():
+                asked_for = per_term.join(batch.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
+                handle(salted_join(batch, asked_for, TERM_KEY, salt_by="request_id", how="left"), batch_id)
+
+    return requests.writeStream.foreachBatch(look_up)
 
 
 def start_answers(requests: DataFrame, index: SearchIndex, path: str, interval: str | None = None) -> StreamingQuery:
     """Write the number of hits and the best film of each request whose menu option selects a field.
 
-    Every batch has a partition of its own, which a repeat of that batch replaces.
+    The index stands still, so the answer for each of its terms is worked out once, at the start. Every
+    batch has a partition of the output to itself, which a repeat of that batch replaces.
     """
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            answers = summarize_answers(batch, hits_by_term(index, batch))
-            answers.write.parquet(f"{output_folder(path)}/batch={batch_id}", mode="overwrite")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        answers = batch.selectExpr("request_id", "field", "coalesce(n_hits, 0) AS n_hits", "best_page_id", "best_title")
+        replace_table(answers, f"{output_folder(path)}/batch={batch_id}")
 
-    return start(requests.sparkSession, _first_arrivals(requests).writeStream.foreachBatch(answer), path, interval)
+    writer = _each_batch(_first_arrivals(requests), materialize(short_answers(index), "short-answers"), write)
+    return start(requests.sparkSession, writer, path, interval)
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -48,15 +67,10 @@ def volume_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, output_folder(path), _VOLUME_KEY, _VOLUME_SCHEMA)
 
 
-def _hourly_counts(requests: DataFrame, term_stats: DataFrame) -> DataFrame:
-    """Equal searches are counted up before the join, so a popular one is a single row per hour."""
+def _hourly_counts(requests: DataFrame) -> DataFrame:
     utc_hour = "timestamp_seconds(unix_seconds(asked_at) - pmod(unix_seconds(asked_at), 3600))"
-    return (
-        requests.groupBy(F.expr(f"{utc_hour} AS hour_start"), "field", F.expr("value AS term"))
-        .count()
-        .join(term_stats, ["field", "term"], "left")
-        .groupBy(*_VOLUME_KEY)
-        .agg(F.expr("sum(count) AS new_requests"), F.expr("sum(if(df IS NULL, count, 0)) AS new_unanswered"))
+    return requests.groupBy(F.expr(f"{utc_hour} AS hour_start"), "field").agg(
+        F.expr("count(*) AS new_requests"), F.expr("count_if(df IS NULL) AS new_unanswered")
     )
 
 
@@ -69,7 +83,7 @@ def start_volume(requests: DataFrame, term_stats: DataFrame, path: str, interval
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.merge(
-            _hourly_counts(batch, term_stats)
+            _hourly_counts(batch)
             .join(table.versions(), _VOLUME_KEY, "left")
             .where(f"version IS NULL OR version < {batch_id}")
             .selectExpr(
@@ -81,5 +95,5 @@ def start_volume(requests: DataFrame, term_stats: DataFrame, path: str, interval
             )
         )
 
-    writer = _first_arrivals(requests, "asked_at").writeStream.foreachBatch(add)
+    writer = _each_batch(_first_arrivals(requests, "asked_at"), term_stats, add)
     return start(requests.sparkSession, writer, path, interval)

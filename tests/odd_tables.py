@@ -214,8 +214,8 @@ def _search_clauses(chance: random.Random) -> list[tuple]:
     values = {
         "term": [*NAMES, *TITLES, *[PROLIFIC] * 10],
         "prefix": _choices("¦a¦Ada A¦100%¦red moon¦(¦orvel tandris¦lo 🌙"),
-        "wildcard": _choices("¦*¦?¦a*¦*R¦a.c¦*\\¦*_*¦1%*¦lo ?¦*a*a*r**¦(9)*¦*da archer¦ada ar?her*"),
-        "regex": _choices(r"¦.*¦a.c¦a\.c¦al|bo¦ala?¦alx*¦[a-¦a)(b¦Ada.*¦ada (archer|acrher)¦b(o)|al¦[^ ]{2}¦red[ |]moons?¦lo ."),
+        "wildcard": _choices("¦*¦?¦a*¦*R¦a.c¦*\\¦*_*¦1%*¦lo ?¦*a*a*r**¦(9)*¦*da archer¦ada ar?her*¦*ndt*¦?* arche*"),
+        "regex": _choices(r"¦.*¦a.c¦a\.c¦al|bo¦ala?¦alx*¦[a-¦a)(b¦Ada.*¦ada (archer|acrher)¦b(o)|al¦[^ ]{2}¦red[ |]moons?¦lo .¦.* bra.{2,3}¦.*x{0}cher¦.*moon+s?¦lo 🌙?.*"),
         "range": _choices("¦a¦Ada Archer¦al¦red¦z¦lo 🌙"),
         "fuzzy": _choices("¦a¦la¦ADA ARCHRE¦daa archre¦red mono¦ca¦lo 🌜¦rovel tandirsk"),
         "all": [""],
