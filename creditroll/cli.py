@@ -19,6 +19,7 @@ from creditroll.sources.files import replace_table
 from creditroll.sources.index_store import load_index
 from creditroll.sources.packed_csv import DEFAULT_PARTS
 from creditroll.sources.tables import read_as, stream_as
+from creditroll.streaming.control import Stream
 from creditroll.streaming.dumps import start_dump_parsing
 from creditroll.streaming.edits import start_alerts, start_film_upserts
 from creditroll.streaming.searches import start_answers, start_volume
@@ -96,7 +97,8 @@ def search(spark: SparkSession, index: str, field: str, text: str, hits: int = M
     field = MENU_FIELDS.get(field, field)
     if field not in INDEXED_FIELDS:
         raise ValueError(f"The field must be one of {', '.join([*INDEXED_FIELDS, *MENU_FIELDS])}.")
-    found = (search_term if exact else search_text)(load_index(spark, index), field, text, hits).orderBy("rank").take(hits)
+    find = search_term if exact else search_text
+    found = find(load_index(spark, index), field, text, hits).orderBy("rank").take(hits)
     print(f"{len(found)} films")
     for film in found:
         print("".join(f"\n{column}: {value}" for column, value in film.asDict().items() if value is not None))
@@ -138,35 +140,35 @@ def run(spark: SparkSession, dump: str, clauses: str, work: str) -> None:
 @_command
 def follow_dumps(spark: SparkSession, dumps: str, folder: str, interval: str = "") -> None:
     """Parse the XML files that arrive in a folder."""
-    start_dump_parsing(stream_dump(spark, dumps), folder, interval).awaitTermination()
+    start_dump_parsing(stream_dump(spark, dumps), Stream(folder, interval)).awaitTermination()
 
 
 @_command
 def follow_edits(spark: SparkSession, snapshot: str, edits: str, folder: str, interval: str = "") -> None:
     """Keep a film table current from arriving page edits."""
     pages = read_as(spark, snapshot, "wiki_pages")
-    start_film_upserts(stream_as(spark, edits, "page_edits"), pages, folder, interval).awaitTermination()
+    start_film_upserts(stream_as(spark, edits, "page_edits"), pages, Stream(folder, interval)).awaitTermination()
 
 
 @_command
 def follow_alerts(spark: SparkSession, clauses: str, edits: str, folder: str, interval: str = "") -> None:
     """Keep alerts for saved searches from arriving page edits."""
     watched = read_as(spark, clauses, "search_clauses")
-    start_alerts(stream_as(spark, edits, "page_edits"), watched, folder, interval).awaitTermination()
+    start_alerts(stream_as(spark, edits, "page_edits"), watched, Stream(folder, interval)).awaitTermination()
 
 
 @_command
 def follow_searches(spark: SparkSession, index: str, requests: str, folder: str, interval: str = "") -> None:
     """Answer arriving search requests from a saved index."""
     arriving = stream_as(spark, requests, "search_requests")
-    start_answers(arriving, load_index(spark, index), folder, interval).awaitTermination()
+    start_answers(arriving, load_index(spark, index), Stream(folder, interval)).awaitTermination()
 
 
 @_command
 def follow_volume(spark: SparkSession, index: str, requests: str, folder: str, interval: str = "") -> None:
     """Count arriving search requests per hour and field."""
     arriving = stream_as(spark, requests, "search_requests")
-    start_volume(arriving, load_index(spark, index).term_stats, folder, interval).awaitTermination()
+    start_volume(arriving, load_index(spark, index).term_stats, Stream(folder, interval)).awaitTermination()
 
 
 @_command

@@ -32,7 +32,8 @@ def without_comments(text: str) -> str:
 def without_annotations(text: str) -> str:
     """``text`` without comments and ``<ref>`` footnotes; a ``<ref>`` that is never closed stays."""
     rest = replace_all("substr(uncommented, length(paired) + 1)", _LONE_REF, "$1")
-    stripped = let("paired", find_first("uncommented", _THROUGH_LAST_REF_END), f"{replace_all('paired', _REF, '')} || {rest}")
+    both_parts = f"{replace_all('paired', _REF, '')} || {rest}"
+    stripped = let("paired", find_first("uncommented", _THROUGH_LAST_REF_END), both_parts)
     return f"if(contains({text}, '<'), {let('uncommented', without_comments(text), stripped)}, {text})"
 
 

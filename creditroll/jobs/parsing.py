@@ -70,7 +70,9 @@ def parse_dump_to_csv(spark: SparkSession, dump_path: str, csv_path: str, parts:
     _dump_to_csv(spark, dump_path, csv_path, parts, lambda pages: pack_films(parse_films(pages)))
 
 
-def summarize_dump_to_csv(spark: SparkSession, dump_path: str, csv_path: str, parts: int | None = DEFAULT_PARTS) -> None:
+def summarize_dump_to_csv(
+    spark: SparkSession, dump_path: str, csv_path: str, parts: int | None = DEFAULT_PARTS
+) -> None:
     """Write one CSV record with a normalised production line and the cast for every film page of the dumps."""
     _dump_to_csv(spark, dump_path, csv_path, parts, summarize_films)
 

@@ -34,13 +34,15 @@ def film_circles(credits: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     votes = credits.selectExpr("person", "page_id AS circle")
     for _ in range(sweeps):
         people = _commonest_circle(votes, "person")
-        films = materialize(_commonest_circle(salted_join(credits, people, ["person"], salt_by="page_id"), "page_id"), "circles")
+        replies = salted_join(credits, people, ["person"], salt_by="page_id")
+        films = materialize(_commonest_circle(replies, "page_id"), "circles")
         votes = credits.join(films, "page_id")
     return films
 
 
 def _directed(films: DataFrame, actors: str = "actors") -> DataFrame:
-    return films.selectExpr("explode(directors) AS director", "actors").selectExpr("director", f"explode({actors}) AS actor")
+    by_director = films.selectExpr("explode(directors) AS director", "actors")
+    return by_director.selectExpr("director", f"explode({actors}) AS actor")
 
 
 def _in_both_pools(rows: DataFrame) -> DataFrame:
@@ -104,5 +106,5 @@ def recommend_actors(films: DataFrame, k: int = RECOMMENDATIONS) -> Learned:
         "casts",
     )
     offers = materialize(_offers(casts.where(f"NOT {is_held_out('page_id')}"), k), "offers")
-    recommended = _best(offers, k)
-    return Learned(recommended, _quality(recommended, _best(offers.where("NOT is_circle"), k), casts.where(is_held_out("page_id"))))
+    recommended, popular = _best(offers, k), _best(offers.where("NOT is_circle"), k)
+    return Learned(recommended, _quality(recommended, popular, casts.where(is_held_out("page_id"))))

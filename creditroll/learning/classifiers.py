@@ -61,12 +61,13 @@ def _learn_yes_or_no(examples: DataFrame, n_features: int) -> Learned:
     predictions = scored.selectExpr(*kept, "probabilities[1] AS probability")
     test = predictions.where("is_test AND label IS NOT NULL").selectExpr("double(label) AS label", "probability")
     n_rows, n_positive = test.selectExpr("count(*)", "count_if(label = 1)").first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(test) if 0 < n_positive < n_rows else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(test) if 0 < n_positive < n_rows else None
     return Learned(predictions, {"test_rows": n_rows, "test_positives": n_positive, "area_under_roc": area})
 
 
 def classify_film_pages(pages: DataFrame, n_features: int = N_FEATURES) -> Learned:
-    """How likely each page is about a film, judged by its prose alone.
+    """How likely each page is about a film, going by its prose alone.
 
     The infobox gives the label, and the model never sees a template, so it also finds the film pages
     that have no infobox.
@@ -88,7 +89,7 @@ def _placed_words(part: str, words: str) -> str:
 
 
 def classify_cast_mentions(film_pages: DataFrame, n_features: int = N_FEATURES) -> Learned:
-    """How likely each cast mention names a real cast member, judged by the words around it.
+    """How likely each cast mention names a real cast member, going by the words around it.
 
     A page's Cast section labels its mentions. Pages without one get a probability but no label.
     """

@@ -17,7 +17,8 @@ def dump_health(dump_files: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.expr("sum(n_copies) AS n_repeated"))
     )
     by_status = records.groupBy("file_id").agg(
-        F.expr("count(*) AS n_records"), *(F.expr(f"count_if(status = '{status}') AS n_{status}") for status in STATUSES)
+        F.expr("count(*) AS n_records"),
+        *(F.expr(f"count_if(status = '{status}') AS n_{status}") for status in STATUSES),
     )
     return (
         dump_files.selectExpr("file_id", f"{closes_dump('xml')} AS closed")

@@ -69,7 +69,8 @@ def _credit_set(text: str, deleted: str) -> str:
 def _differences(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per credit that is in only one of the arrays ``before`` and ``after``."""
     sides = [("'added'", "array_except(after, before)"), ("'removed'", "array_except(before, after)")]
-    return rows.selectExpr(*carried, unpivot("change, credits", sides)).selectExpr(*carried, "inline(credits)", "change")
+    by_change = rows.selectExpr(*carried, unpivot("change, credits", sides))
+    return by_change.selectExpr(*carried, "inline(credits)", "change")
 
 
 def credit_changes(snapshot: DataFrame, edits: DataFrame) -> DataFrame:

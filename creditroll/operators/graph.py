@@ -105,8 +105,25 @@ def collaboration_distance(films: DataFrame, source: str | None = None) -> DataF
     return reduce(DataFrame.union, distances).groupBy("person").agg(F.expr("min(distance) AS distance"))
 
 
+def _numbered_edges(films: DataFrame) -> DataFrame:
+    """The credits with integers for people. A prolific person's credits are split into ``n_shares`` shares."""
+    credits = _credits(films)
+    # The numbers are arbitrary, but unique and fixed once the table is written.
+    numbered = count_films_per_person(credits).selectExpr(
+        "*",
+        "monotonically_increasing_id() AS person_no",
+        f"ceil(n_films / {rows_per_task(films.sparkSession)}) AS n_shares",
+    )
+    people = materialize(numbered, "people")
+    sizes = people.withColumnRenamed("n_films", "count")
+    edges = salted_join(credits, people, ["person"], salt_by="page_id", key_counts=sizes)
+    return materialize(edges.selectExpr("* EXCEPT (person)", "pmod(xxhash64(page_id), n_shares) AS share"), "edges")
+
+
 def _send(edges: DataFrame, values: DataFrame, sender: list[str]) -> DataFrame:
     """Put each node's value on its edges. A hash join spares the edges a sort in every iteration."""
+    if "share" in sender:
+        values = values.selectExpr("*", "explode(sequence(0L, n_copies - 1)) AS share")
     return edges.join(values.hint("shuffle_hash"), sender)
 
 
@@ -114,24 +131,15 @@ def credit_graph_pagerank(films: DataFrame, iterations: int = ITERATIONS, dampin
     """Each film's PageRank in the graph of credits after an even number of ``iterations``.
 
     Films hear only from people and people only from films. So the films' final values depend on just
-    one side in each iteration, and the other side is never computed. The credits of a prolific person
-    are split into shares, each of which gets a copy of that person's value.
+    one side in each iteration, and the other side is never computed. Unless someone's credits are split,
+    values are summed up in the partitions from which they are sent on, and an iteration is one shuffle.
     """
     if iterations <= 0 or iterations % 2:
         raise ValueError("The number of iterations must be even and positive.")
-    credits = _credits(films)
-    people = materialize(
-        count_films_per_person(credits).selectExpr("*", "monotonically_increasing_id() AS person_no"), "people"
-    )
-    n_shares = f"ceil(n_films / {rows_per_task(films.sparkSession)})"
-    edges = materialize(
-        salted_join(credits, people, ["person"], salt_by="page_id").selectExpr(
-            "* EXCEPT (person)", f"pmod(xxhash64(page_id), {n_shares}) AS share"
-        ),
-        "credit-edges",
-    )
-    n_people, most_shares = people.selectExpr("count(*)", f"coalesce(max({n_shares}), 1)").first()
-    n_nodes = n_people + edges.select("page_id").distinct().count()
+    edges = _numbered_edges(films)
+    shape = edges.selectExpr("count(DISTINCT page_id) + count(DISTINCT person_no)", "max(share) > 0")
+    n_nodes, any_split = shape.first()
+    person = ["person_no", "share"] if any_split else ["person_no"]
 
     # Values are kept as multiples of the start value, 1 / n_nodes.
     def received(sender_degree: str) -> Column:
@@ -139,12 +147,8 @@ def credit_graph_pagerank(films: DataFrame, iterations: int = ITERATIONS, dampin
 
     from_films = edges.selectExpr("*", "1.0D AS value")
     for done in range(2, iterations + 1, 2):
-        person_values = from_films.groupBy("person_no").agg(received("n_people"), F.expr(f"max({n_shares}) AS n_shares"))
-        if most_shares > 1:
-            copies = person_values.selectExpr("*", "explode(sequence(0L, n_shares - 1)) AS share")
-            from_people = _send(edges, copies, ["person_no", "share"])
-        else:
-            from_people = _send(edges, person_values, ["person_no"])
+        person_values = from_films.groupBy("person_no").agg(received("n_people"), F.expr("max(n_shares) AS n_copies"))
+        from_people = _send(edges, person_values, person)
         film_values = from_people.groupBy("page_id").agg(received("n_films"), F.expr("int(count(*)) AS n_edges"))
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             film_values = materialize(film_values, "film-values")

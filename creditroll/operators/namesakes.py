@@ -9,6 +9,7 @@ no role in common with the longest, or is too long to be a few jobs away from th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions.sqltext import unpivot
 from creditroll.functions.text import distinct_lower
 from creditroll.model import ROLES
 from creditroll.operators.people import count_films_per_person, name_variants, role_names, roles_per_film
@@ -26,29 +27,31 @@ _OWN_CAREER_SHARE = 0.25
 
 def _usual_spellings(credits: DataFrame) -> DataFrame:
     """``person, usual``: the much more common name that a spelling may stand for."""
-    directed = (
+    a, b = ("person_a", "n_films_a"), ("person_b", "n_films_b")
+    likely = (
         name_variants(count_films_per_person(credits))
-        .selectExpr(
-            """stack(2,
-                person_a, n_films_a, person_b, n_films_b,
-                person_b, n_films_b, person_a, n_films_a) AS (person, n_films, usual, n_usual)"""
-        )
+        .selectExpr(unpivot("person, n_films, usual, n_usual", [a + b, b + a]))
         .where(f"n_usual >= {_USUAL_SPELLING_RATIO} * n_films")
     )
-    return first_per_group(directed, ["person"], ["n_usual DESC", "usual"]).select("person", "usual")
+    return first_per_group(likely, ["person"], ["n_usual DESC", "usual"]).select("person", "usual")
 
 
 def _with_careers(credits: DataFrame) -> DataFrame:
     """Tie each credit to the first one with the same name and colleague, and follow the ties."""
+    spellings = materialize(_usual_spellings(credits), "usual-spellings")
     evidence = materialize(
-        salted_join(credits, _usual_spellings(credits), ["person"], salt_by="page_id", how="left")
-        .selectExpr("credit", "person", "crew", "explode(array_compact(array(person, usual))) AS name")
-        .selectExpr("credit", "name", "explode(array_except(crew, array(person, name))) AS colleague"),
-        "colleagues",
+        salted_join(credits, spellings, ["person"], salt_by="page_id", how="left")
+        .selectExpr("credit", "person", "crew", "explode(nvl2(usual, array(person, usual), array(person))) AS name")
+        .selectExpr("credit", "person", "name", "explode(crew) AS colleague")
+        .where("colleague NOT IN (person, name)")
+        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team"),
+        "teams",
+    )
+    firsts = materialize(
+        evidence.groupBy("team").agg(F.expr("min(b) AS a"), F.expr("count(*) AS count")).where("count > 1"), "firsts"
     )
-    firsts = evidence.groupBy("name", "colleague").agg(F.expr("min(credit) AS a"), F.expr("count(*) AS n")).where("n > 1")
-    ties = salted_join(evidence, firsts, ["name", "colleague"], salt_by="credit").where("credit != a")
-    careers = connected_components(ties.selectExpr("a", "credit AS b").distinct())
+    ties = salted_join(evidence, firsts, ["team"], salt_by="b", key_counts=firsts).where("a != b")
+    careers = connected_components(ties.select("a", "b").distinct())
     return relabel(credits.selectExpr("page_id", "person", "roles", "credit AS career"), "career", careers, "page_id")
 
 
@@ -94,6 +97,5 @@ def separate_namesakes(films: DataFrame) -> DataFrame:
     )
     credits = materialize(_with_careers(materialize(numbered, "credits")), "career-credits")
     identities = _identify(materialize(_describe(credits), "careers"))
-    return salted_join(credits.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id").selectExpr(
-        "page_id", "name", f"{role_names('roles')} AS roles", "person", "person_id"
-    )
+    identified = salted_join(credits.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id")
+    return identified.selectExpr("page_id", "name", f"{role_names('roles')} AS roles", "person", "person_id")

@@ -52,7 +52,8 @@ def person_roles(films: DataFrame, *carried: str) -> DataFrame:
 def roles_per_film(films: DataFrame, *carried: str) -> DataFrame:
     """One row per film and person. ``roles`` has a bit for each role that the person has in the film."""
     bit = f"shiftleft(1, int(array_position(array({quote_all(_ROLES_BY_BIT)}), role)) - 1)"
-    return person_roles(films, "page_id", *carried).groupBy("page_id", *carried, "person").agg(F.expr(f"bit_or({bit}) AS roles"))
+    credits = person_roles(films, "page_id", *carried)
+    return credits.groupBy("page_id", *carried, "person").agg(F.expr(f"bit_or({bit}) AS roles"))
 
 
 def role_names(roles: str) -> str:
@@ -117,7 +118,10 @@ def approx_collaborator_counts(films: DataFrame) -> DataFrame:
     sketches = (
         appearances(film_people(films))
         .groupBy("page_id")
-        .agg(F.expr("collect_list(person) AS people"), F.expr(f"hll_sketch_agg(xxhash64(person), {_SKETCH_BITS}) AS met"))
+        .agg(
+            F.expr("collect_list(person) AS people"),
+            F.expr(f"hll_sketch_agg(xxhash64(person), {_SKETCH_BITS}) AS met"),
+        )
     )
     return (
         sketches.selectExpr("explode(people) AS person", "met")

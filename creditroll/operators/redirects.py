@@ -10,9 +10,14 @@ from creditroll.functions.infobox import has_infobox, infobox_body, infobox_entr
 from creditroll.functions.sqltext import quote_all
 from creditroll.model import ROLES
 from creditroll.plans.scratch import materialize
+from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 
-_TARGET = f"{wikitext.redirect_target('text')} AS target"
+
+def page_outline(pages: DataFrame, *more: str) -> DataFrame:
+    """The pages without their texts: ``page_id, title``, a redirect's ``target``, and ``more`` select items."""
+    target = f"{wikitext.redirect_target('text')} AS target"
+    return materialize(pages.selectExpr("page_id", "title", target, *more), "page-outline")
 
 
 def _pages_by_title(outline: DataFrame) -> DataFrame:
@@ -30,8 +35,8 @@ def _jump(under_way: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _follow(outline: DataFrame) -> DataFrame:
-    """Resolve the redirects of ``outline`` (page_id, title, target) by pointer jumping.
+def follow_redirects(outline: DataFrame) -> DataFrame:
+    """Resolve the redirects of a :func:`page_outline` by pointer jumping.
 
     Every pass doubles the length of the unfinished ways, so a chain of n hops takes log n passes.
     While any unfinished way has an end, the shortest of them ends in the next pass. So once a pass
@@ -65,7 +70,7 @@ def _follow(outline: DataFrame) -> DataFrame:
 
 def resolve_redirects(pages: DataFrame) -> DataFrame:
     """For each redirect, the article it finally leads to, or whether its way breaks off or loops."""
-    return _follow(materialize(pages.selectExpr("page_id", "title", _TARGET), "page-outline"))
+    return follow_redirects(page_outline(pages))
 
 
 def _crew_links(text: str) -> str:
@@ -78,10 +83,8 @@ def _crew_links(text: str) -> str:
 
 def credits_by_person_page(pages: DataFrame) -> DataFrame:
     """Films per linked article and crew role, whatever the link's label or the redirects in between."""
-    outline = materialize(
-        pages.selectExpr("page_id", "title", _TARGET, f"{_crew_links('text')} AS crew_links"), "page-outline"
-    )
-    ends = _follow(outline).selectExpr("page_id AS reached", "final_page_id")
+    outline = page_outline(spread(pages), f"{_crew_links('text')} AS crew_links")
+    ends = follow_redirects(outline).selectExpr("page_id AS reached", "final_page_id")
     articles = (
         _pages_by_title(outline)
         .join(ends, "reached", "left")

@@ -49,7 +49,9 @@ def _join_keys(ordered: DataFrame, share: float, min_shared: int) -> DataFrame:
         .selectExpr(
             "*", f"explode(if(careers[place] > {_MOST_FILMS_FOR_SINGLE_KEY}, {second_places}, array(place))) AS second"
         )
-        .selectExpr("xxhash64(people[place], people[second]) AS key", "page_id", "n_people", "size(people) - place AS room")
+        .selectExpr(
+            "xxhash64(people[place], people[second]) AS key", "page_id", "n_people", "size(people) - place AS room"
+        )
     )
 
 

@@ -57,7 +57,7 @@ def _finish(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, components: DataFrame, salt_by: str) -> DataFrame:
     """Replace the node in ``column`` by its component. A node without edges is its own."""
     labelled = salted_join(rows, components.toDF(column, "_label"), [column], salt_by=salt_by, how="left")
-    return labelled.selectExpr(*(f"coalesce(_label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

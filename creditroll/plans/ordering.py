@@ -70,7 +70,9 @@ def with_preceding(
     if hot_keys(rows, keys, rows_per_task(rows.sparkSession)):
         return _with_preceding_in_slices(rows, keys, order, columns)
     window = _over(keys, order, _EARLIER_ROWS)
-    added = (f"{how.over_window.format(value=value, window=window)} AS {name}" for name, (how, value) in columns.items())
+    added = (
+        f"{how.over_window.format(value=value, window=window)} AS {name}" for name, (how, value) in columns.items()
+    )
     return rows.selectExpr("*", *added)
 
 

@@ -43,12 +43,6 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many tasks should share ``rows``: one per core for a small input, else as many as in a shuffle."""
-    spark = rows.sparkSession
-    return spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hand a small input to all cores before costly row-level work.
 

@@ -45,7 +45,8 @@ def export_credit_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each block of the exported credit report, with the page that the exported directory gives its title."""
     output = scratch_path(spark, "export")
     parsing.export_credit_report(spark, _dump_folder(spark, tables), output)
-    blocks = read_report_blocks(spark, f"{output}/{parsing.REPORT}").selectExpr("*", f"{title_key('title')} AS title_key")
+    report = read_report_blocks(spark, f"{output}/{parsing.REPORT}")
+    blocks = report.selectExpr("*", f"{title_key('title')} AS title_key")
     directory = read_title_directory(spark, f"{output}/{parsing.DIRECTORY}")
     listed = salted_join(blocks, directory, ["title_key"], salt_by="file_id, block_no", how="left")
     return listed.selectExpr("title", "block", "page_id AS directory_page_id")

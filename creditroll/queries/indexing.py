@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.jobs import indexing
-from creditroll.operators import films, index
+from creditroll.operators import films, index, repairs
 from creditroll.plans.scratch import scratch_path
 from creditroll.queries import inputs
 from creditroll.sources.index_store import load_index
@@ -34,6 +34,11 @@ def unpack_records(spark: SparkSession, tables: str) -> DataFrame:
     return films.credit_rows(inputs.catalogue(spark, tables))
 
 
+def recover_glued_casts(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole cast of the older records, of which plain unpacking finds only the first actor."""
+    return repairs.recover_glued_casts(films.combine_records(read_table(spark, tables, "packed_films")))
+
+
 def search_documents(spark: SparkSession, tables: str) -> DataFrame:
     """What the index stores of each film."""
     return films.with_lists_as_text(index.search_documents(inputs.catalogue(spark, tables)))

@@ -20,7 +20,8 @@ def _reported(model: str, learned: Learned) -> DataFrame:
 
 def classify_film_pages(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each page is a film article, from its prose alone."""
-    return _reported("film page classifier", classifiers.classify_film_pages(spread(inputs.complete_pages(spark, tables))))
+    pages = spread(inputs.complete_pages(spark, tables))
+    return _reported("film page classifier", classifiers.classify_film_pages(pages))
 
 
 def classify_cast_mentions(spark: SparkSession, tables: str) -> DataFrame:

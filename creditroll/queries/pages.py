@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.jobs.snapshots import load_film_table
-from creditroll.operators import cast, films, infoboxes, pages, redirects, titles
+from creditroll.operators import cast, films, infoboxes, pages, redirects, repairs, titles
 from creditroll.plans.scratch import scratch_path
+from creditroll.plans.sizing import spread
 from creditroll.queries import inputs
 from creditroll.sources import directories
 from creditroll.sources.tables import read_table
@@ -32,7 +33,7 @@ def resolve_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_text(spark: SparkSession, tables: str) -> DataFrame:
     """Each page's text as lower-case ASCII words and field punctuation."""
-    return pages.normalize_text(inputs.complete_pages(spark, tables))
+    return pages.normalize_text(spread(inputs.complete_pages(spark, tables)))
 
 
 def normalize_titles(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,7 +93,8 @@ def cast_method_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_films(spark: SparkSession, tables: str) -> DataFrame:
     """The written film table, with its crew and cast lists joined for display."""
-    return films.with_lists_as_text(load_film_table(read_table(spark, tables, "wiki_pages"), scratch_path(spark, "films")))
+    table = load_film_table(read_table(spark, tables, "wiki_pages"), scratch_path(spark, "films"))
+    return films.with_lists_as_text(table)
 
 
 def production_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,6 +126,12 @@ def missing_titles(spark: SparkSession, tables: str) -> DataFrame:
     return titles.missing_titles(read_table(spark, tables, "title_requests"), directory)
 
 
+def rescue_missing_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """The film that each unknown title probably meant, despite typing errors, a missing suffix or another name."""
+    requests = read_table(spark, tables, "title_requests")
+    return repairs.rescue_missing_titles(requests, inputs.complete_pages(spark, tables))
+
+
 def resolve_redirects(spark: SparkSession, tables: str) -> DataFrame:
     """The article that each redirect finally leads to, if any."""
     return redirects.resolve_redirects(inputs.complete_pages(spark, tables))

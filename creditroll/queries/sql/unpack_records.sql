@@ -9,7 +9,8 @@ crews AS (
 entries AS (
     SELECT page_id, role, list_transform(
         string_split(
-            regexp_extract(crew, '(?s)(?:^|\|)' || role || '=(.*?)(?:\|(?:' || array_to_string(known, '|') || ')=|\z)', 1),
+            regexp_extract(
+                crew, '(?s)(?:^|\|)' || role || '=(.*?)(?:\|(?:' || array_to_string(known, '|') || ')=|\z)', 1),
             ','),
         lambda piece: {name: trim(string_split(rtrim(piece, E'| \t'), '|')[-1], E' \t'), plays: NULL::VARCHAR}) AS found
     FROM crews

@@ -4,47 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.model import MENU_FIELDS
 from creditroll.plans.scratch import materialize, scratch_path
+from creditroll.plans.sizing import is_small
 from creditroll.queries import inputs
 from creditroll.sources.dumps import cut_dump_values, parse_records
 from creditroll.sources.tables import read_table, stream_table
 from creditroll.streaming import dumps, edits, searches
+from creditroll.streaming.control import Stream
+
+
+def _follow(spark: SparkSession, tables: str, name: str) -> tuple[DataFrame, Stream]:
+    """A table's rows as they arrive, and a new stream for them. A small table gets one partition per core."""
+    partitions = spark.sparkContext.defaultParallelism if is_small(read_table(spark, tables, name)) else None
+    return stream_table(spark, tables, name), Stream(scratch_path(spark, "stream"), partitions=partitions)
 
 
 def stream_parse_dump(spark: SparkSession, tables: str) -> DataFrame:
     """The packed film records of the arriving dump files, each with its file."""
-    path = scratch_path(spark, "dump-stream")
-    pieces = cut_dump_values(stream_table(spark, tables, "dump_files"), read_table(spark, tables, "dump_files"))
-    dumps.start_dump_parsing(parse_records(pieces), path).awaitTermination()
-    return dumps.parsed_records(spark, path, origin="file_id bigint")
+    arriving, stream = _follow(spark, tables, "dump_files")
+    dumps.start_dump_parsing(parse_records(cut_dump_values(arriving)), stream).awaitTermination()
+    return dumps.parsed_records(spark, stream, origin="file_id bigint")
 
 
 def stream_film_upserts(spark: SparkSession, tables: str) -> DataFrame:
     """The table of packed films after the stream of page edits."""
-    path = scratch_path(spark, "film-stream")
-    snapshot = read_table(spark, tables, "wiki_pages")
-    edits.start_film_upserts(stream_table(spark, tables, "page_edits"), snapshot, path).awaitTermination()
-    return edits.film_table(spark, path).read()
+    arriving, stream = _follow(spark, tables, "page_edits")
+    edits.start_film_upserts(arriving, read_table(spark, tables, "wiki_pages"), stream).awaitTermination()
+    return edits.film_table(spark, stream).read()
 
 
 def stream_saved_search_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert for each watched title or name and each film page that an edit gave it."""
-    path = scratch_path(spark, "alert-stream")
-    clauses = read_table(spark, tables, "search_clauses")
-    edits.start_alerts(stream_table(spark, tables, "page_edits"), clauses, path).awaitTermination()
-    return edits.alert_table(spark, path).read()
+    arriving, stream = _follow(spark, tables, "page_edits")
+    edits.start_alerts(arriving, read_table(spark, tables, "search_clauses"), stream).awaitTermination()
+    return edits.alert_table(spark, stream).read()
 
 
 def stream_search_answers(spark: SparkSession, tables: str) -> DataFrame:
     """The number of hits and the best film of each arriving search request."""
-    path = scratch_path(spark, "answer-stream")
-    index = inputs.reopened_index(spark, tables)
-    searches.start_answers(stream_table(spark, tables, "search_requests"), index, path).awaitTermination()
-    return searches.read_answers(spark, path)
+    arriving, stream = _follow(spark, tables, "search_requests")
+    searches.start_answers(arriving, inputs.reopened_index(spark, tables), stream).awaitTermination()
+    return searches.read_answers(spark, stream)
 
 
 def stream_search_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Searches and unanswered searches per hour and field."""
-    path = scratch_path(spark, "volume-stream")
+    arriving, stream = _follow(spark, tables, "search_requests")
     vocabulary = materialize(inputs.vocabulary(spark, tables, list(MENU_FIELDS.values())), "vocabulary")
-    searches.start_volume(stream_table(spark, tables, "search_requests"), vocabulary, path).awaitTermination()
-    return searches.volume_table(spark, path).read()
+    searches.start_volume(arriving, vocabulary, stream).awaitTermination()
+    return searches.volume_table(spark, stream).read()

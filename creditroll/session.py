@@ -11,4 +11,5 @@ def create_session(master: str | None = None, **settings: str) -> SparkSession:
     builder = SparkSession.builder.appName("creditroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **settings}).getOrCreate()
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    return builder.config(map=defaults | settings).getOrCreate()

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.functions.sqltext import matches, once
 from creditroll.functions.text import before
-from creditroll.plans.sizing import task_count
+from creditroll.plans.sizing import is_small, spread
+from creditroll.sources.files import bounded_stream
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -82,15 +83,14 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_dump(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_dump`, for the files that arrive in a folder."""
-    return _records_of_text(spark.readStream.text(path, lineSep=PAGE_START))
+    return _records_of_text(bounded_stream(spark).text(path, lineSep=PAGE_START))
 
 
-def cut_dump_values(dump_files: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def cut_dump_values(dump_files: DataFrame) -> DataFrame:
     """Cut a table with one dump per ``xml`` value into the pieces that :func:`parse_records` takes.
 
-    The pieces are dealt out evenly, so that one huge dump is not parsed by one task. A stream has no size
-    of its own, and is taken for large unless ``sized_like`` says otherwise.
+    The pieces are dealt out evenly, so that one huge dump is not parsed by one task.
     """
     pieces = dump_files.selectExpr("* EXCEPT (xml)", f"posexplode(split(xml, '{PAGE_START}')) AS (record_no, piece)")
-    n_tasks = task_count(sized_like or dump_files)
-    return pieces.where("record_no > 0").repartition(n_tasks, "file_id", "record_no").drop("record_no")
+    deal_out = spread if is_small(dump_files) else DataFrame.repartition
+    return deal_out(pieces.where("record_no > 0"), "file_id", "record_no").drop("record_no")

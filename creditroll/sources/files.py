@@ -1,9 +1,11 @@
-"""Folder listings and marker files on whatever file system Spark is configured for."""
+"""Folders, marker files and replaced outputs, on whatever file system Spark is configured for."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Everything that a finished or stopped job leaves in its folder.
 _WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,status=*}"
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 class HadoopPath:
@@ -17,10 +19,6 @@ class HadoopPath:
     def __str__(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
-    def uri(self) -> str:
-        """The absolute path as a URI, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
-
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
@@ -60,6 +58,11 @@ class HadoopPath:
         self._files.deleteOnExit(self._path)
 
 
+def bounded_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches, so that a stop loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that may replace an earlier Spark output at ``path``. Anything else there is an error."""
     folder = HadoopPath(rows.sparkSession, path)

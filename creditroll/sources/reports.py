@@ -24,8 +24,8 @@ TITLE_PREFIX = "MOVIE NAME: "
 CREDIT_SEPARATOR = " = "
 
 _BEFORE_TITLE = "\n" + TITLE_PREFIX
-# The first number in a file's name. A hyphen after a word is a separator, not a sign.
-_FILE_NUMBER = r"(?:(?<![A-Za-z0-9])-)?[0-9]+"
+# The number of a folder "file_id=7", or else the first one in a file name such as "report-7.txt".
+_FILE_NUMBER = r"(?<=/file_id=)-?[0-9]+(?=/[^/]*\z)|(?:(?<![A-Za-z0-9])-)?[0-9]+(?=[^/]*\z)"
 
 
 def write_credit_report(films: DataFrame, path: str) -> None:
@@ -60,10 +60,10 @@ def _blocks(pieces: DataFrame, file: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def read_report_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks of the report files at ``path``. ``file_id`` is the first number in a file's name, or 0."""
+    """The blocks of the report files at ``path``. ``file_id`` is the file's number, or 0 without one."""
     pieces = spark.read.text(path, lineSep=_BEFORE_TITLE).selectExpr(
         "_metadata.file_path AS file",
-        f"coalesce(try_cast({find_first('_metadata.file_name', _FILE_NUMBER)} AS bigint), 0) AS file_id",
+        f"coalesce(try_cast({find_first('_metadata.file_path', _FILE_NUMBER)} AS bigint), 0) AS file_id",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS piece",

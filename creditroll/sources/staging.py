@@ -2,9 +2,9 @@
 
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from creditroll.plans.scratch import scratch_path
@@ -14,6 +14,8 @@ from creditroll.sources.packed_csv import write_packed_csv
 
 # XML forbids the form feed, so a record that breaks off can never be completed by the next dump.
 _BETWEEN_DUMPS = "\n\f\n"
+# This ends a report's last line without changing it, even if that line breaks off after a carriage return.
+_REPORT_END = "\r\n"
 
 
 def stage_dumps(dump_files: DataFrame) -> str:
@@ -33,29 +35,40 @@ def stage_records(packed_films: DataFrame) -> str:
     return folder
 
 
-def stage_reports(report_files: DataFrame) -> str:
-    """Write each ``report`` value to a file ``report-<file_id>.txt`` of a new folder and return that.
+def write_report_folders(reports: DataFrame, folder: str) -> None:
+    """Write each ``report`` into a subfolder ``file_id=<file_id>``, on any file system."""
+    reports.write.mode("append").partitionBy("file_id").text(folder, lineSep=_REPORT_END)
+
 
-    Spark's writer cannot name files, and a folder per report costs many times more to commit and
-    list. So the tasks write the files themselves, under a hidden name that is renamed when complete.
-    A task that runs again only replaces its files by equal ones. Every file gets a final CRLF, which
-    ends its last line without changing it.
+def _write_report_files(reports: DataFrame, folder: str) -> None:
+    """Write each ``report`` to ``report-<file_id>.txt`` in a folder that every executor has mounted.
+
+    A file gets its name only when it is complete, so a task that runs again replaces files by equal ones.
     """
-    spark = report_files.sparkSession
-    folder = HadoopPath(spark, scratch_path(spark, "reports"))
-    folder.create_temporary_folder()
-    uri = folder.uri().replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, report in zip(*batch.columns, strict=True):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(unfinished) as stream:
-                    stream.write(report.as_buffer())
-                files.move(unfinished, f"{root}/report-{file_id}.txt")
+                unfinished = Path(folder, f".{uuid.uuid4().hex}")
+                unfinished.write_bytes((report.as_py() + _REPORT_END).encode())
+                unfinished.replace(Path(folder, f"report-{file_id}.txt"))
             yield batch.select(["file_id"])
 
-    reports = report_files.where("report IS NOT NULL").selectExpr("file_id", r"report || '\r\n' AS report")
     reports.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
+
+
+def stage_reports(report_files: DataFrame) -> str:
+    """Write each ``report`` value to a text file of its own in a new folder, and return the folder.
+
+    On a mounted file system, Hadoop may start several processes for every file that it creates. There the
+    tasks write the files themselves, which is many times faster.
+    """
+    spark = report_files.sparkSession
+    folder = HadoopPath(spark, scratch_path(spark, "reports"))
+    folder.create_temporary_folder()
+    reports = report_files.where("report IS NOT NULL").select("file_id", "report")
+    if str(folder).startswith("file:"):
+        _write_report_files(reports, str(folder).removeprefix("file:"))
+    else:
+        write_report_folders(reports, str(folder))
     return str(folder)

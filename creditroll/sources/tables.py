@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditroll.sources.files import bounded_stream
+
 SCHEMAS = {
     "wiki_pages": "id bigint, title string, revision array<struct<timestamp: timestamp, text: string>>",
     "page_edits": "rev_id bigint, page_id bigint, edited_at timestamp, deleted boolean, title string, text string",
@@ -29,12 +31,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, f"{folder}/{name}.parquet", name)
 
 
-def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Follow the Parquet files that arrive at ``path``, with the declared schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return bounded_stream(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

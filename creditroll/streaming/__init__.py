@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each ``start_*`` function takes a streaming DataFrame and one folder, in which it keeps both its output
-and its checkpoint, and returns the running query. Started again with the same folder, it goes on where it
-stopped, and loses or doubles nothing. Without an ``interval`` it handles what has arrived and then ends.
+Each ``start_*`` function takes a streaming DataFrame and a :class:`~creditroll.streaming.control.Stream`,
+and returns the running query. Started again with the same folder, it goes on where it stopped, and
+loses or doubles nothing.
 """

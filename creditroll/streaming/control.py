@@ -1,5 +1,8 @@
 """Starting a stream with this package's defaults."""
 
+import threading
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,24 +14,45 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
-def output_folder(path: str) -> str:
-    """Where the stream that lives in ``path`` keeps its results."""
-    return f"{path}/output"
+class Stream(NamedTuple):
+    """Where a stream lives and how it runs.
 
+    ``folder`` gets both the output and the checkpoint. With an ``interval`` such as "1 minute" the stream
+    keeps running; without, it handles what has arrived and ends. ``partitions`` replaces the session's
+    number of shuffle partitions, which a stream with state keeps for life.
+    """
 
-def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
-    """Start ``writer``, with a batch every ``interval`` (such as "1 minute") or until the input is used up.
+    folder: str
+    interval: str | None = None
+    partitions: int | None = None
 
-    State settings of the session win over the defaults, and the session is left as it was.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [setting for setting in _STATE_DEFAULTS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_DEFAULTS[setting])
-    try:
-        return writer.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger).start()
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+    @property
+    def output(self) -> str:
+        """The folder of the stream's results."""
+        return f"{self.folder}/output"
+
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start ``writer``. A query copies its settings as it starts, so the session gets its own back."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        with _ONE_START_AT_A_TIME:
+            settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+            if self.partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+            before = {name: spark.conf.get(name, None) for name in settings}
+            _configure(spark, settings)
+            try:
+                return writer.start()
+            finally:
+                _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

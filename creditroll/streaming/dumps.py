@@ -6,30 +6,30 @@ from pyspark.sql.streaming import StreamingQuery
 from creditroll.jobs.parsing import films_and_damage
 from creditroll.operators.films import as_records, pack_films, parse_films
 from creditroll.sources.dumps import DAMAGED
-from creditroll.streaming.control import output_folder, start
+from creditroll.streaming.control import Stream
 
 
-def start_dump_parsing(records: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_dump_parsing(records: DataFrame, stream: Stream) -> StreamingQuery:
     """Append the packed film record of every film page in a stream of dump records.
 
     Damaged records go to their own partitions of the same output, so Spark's file sink commits both
     together and exactly once.
     """
     parsed = as_records(pack_films(parse_films(films_and_damage(records))))
-    writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", output_folder(path))
-    return start(records.sparkSession, writer, path, interval)
+    writer = parsed.writeStream.format("parquet").partitionBy("status").option("path", stream.output)
+    return stream.start(records.sparkSession, writer)
 
 
-def _output(spark: SparkSession, path: str, origin: str) -> DataFrame:
+def _output(spark: SparkSession, stream: Stream, origin: str) -> DataFrame:
     schema = f"{origin}, id string, title string, text string, record string, status string"
-    return spark.read.schema(schema).parquet(output_folder(path))
+    return spark.read.schema(schema).parquet(stream.output)
 
 
-def parsed_records(spark: SparkSession, path: str, origin: str = "file string") -> DataFrame:
+def parsed_records(spark: SparkSession, stream: Stream, origin: str = "file string") -> DataFrame:
     """The film records so far. ``origin`` declares the column that names each record's file."""
-    return _output(spark, path, origin).where("status = 'usable'").drop("record", "status")
+    return _output(spark, stream, origin).where("status = 'usable'").drop("record", "status")
 
 
-def damaged_records(spark: SparkSession, path: str, origin: str = "file string") -> DataFrame:
+def damaged_records(spark: SparkSession, stream: Stream, origin: str = "file string") -> DataFrame:
     """The truncated and malformed records so far, with their XML."""
-    return _output(spark, path, origin).where(DAMAGED).drop("id", "title", "text")
+    return _output(spark, stream, origin).where(DAMAGED).drop("id", "title", "text")

@@ -18,7 +18,7 @@ from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 from creditroll.plans.versions import newest
 from creditroll.sources.versioned_table import VersionedTable
-from creditroll.streaming.control import output_folder, start
+from creditroll.streaming.control import Stream
 
 _ALERT_KEY = ("clause_id", "page_id")
 _ALERT_SCHEMA = (
@@ -26,29 +26,29 @@ _ALERT_SCHEMA = (
 )
 
 
-def film_table(spark: SparkSession, path: str) -> VersionedTable:
+def film_table(spark: SparkSession, stream: Stream) -> VersionedTable:
     """The table that :func:`start_film_upserts` keeps: ``page_id, title, rev_id`` and the packed ``text``."""
-    return VersionedTable(spark, output_folder(path), PAGE_KEY, PAGE_VERSION_SCHEMA)
+    return VersionedTable(spark, stream.output, PAGE_KEY, PAGE_VERSION_SCHEMA)
 
 
-def start_film_upserts(edits: DataFrame, snapshot: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_film_upserts(edits: DataFrame, snapshot: DataFrame, stream: Stream) -> StreamingQuery:
     """Keep a table of packed films current. It starts from ``snapshot``, which is read only the first time.
 
     The table itself decides by edit time which version counts, so the stream needs no state.
     """
-    table = film_table(edits.sparkSession, path)
+    table = film_table(edits.sparkSession, stream)
     if not table.exists():
         table.replace(packed_film_versions(spread(snapshot_versions(snapshot))))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table.merge(packed_film_versions(newest(spread(edit_versions(batch), *PAGE_KEY), PAGE_KEY)))
 
-    return start(edits.sparkSession, edits.writeStream.foreachBatch(upsert), path, interval)
+    return stream.start(edits.sparkSession, edits.writeStream.foreachBatch(upsert))
 
 
-def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+def alert_table(spark: SparkSession, stream: Stream) -> VersionedTable:
     """The table that :func:`start_alerts` keeps: ``clause_id, page_id, first_edited_at, n_edits``."""
-    return VersionedTable(spark, output_folder(path), _ALERT_KEY, _ALERT_SCHEMA)
+    return VersionedTable(spark, stream.output, _ALERT_KEY, _ALERT_SCHEMA)
 
 
 def _triggers(edits: DataFrame, clauses: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _triggers(edits: DataFrame, clauses: DataFrame) -> DataFrame:
     return salted_join(terms, watched, TERM_KEY, salt_by="rev_id").select(*_ALERT_KEY, "rev_id", "edited_at")
 
 
-def start_alerts(edits: DataFrame, clauses: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_alerts(edits: DataFrame, clauses: DataFrame, stream: Stream) -> StreamingQuery:
     """Keep one alert for each watched term clause and each film page that an edit gave that term.
 
     An alert's count of edits only grows, so it serves as the version that makes a repeated batch harmless.
@@ -74,6 +74,6 @@ def start_alerts(edits: DataFrame, clauses: DataFrame, path: str, interval: str
         .agg(F.expr("min(edited_at) AS first_edited_at"), F.expr("count(*) AS n_edits"))
         .selectExpr("*", "n_edits AS version", "false AS deleted")
     )
-    table = alert_table(spark, path)
+    table = alert_table(spark, stream)
     writer = alerts.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: table.merge(batch))
-    return start(spark, writer, path, interval)
+    return stream.start(spark, writer)

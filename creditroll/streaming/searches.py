@@ -13,7 +13,7 @@ from creditroll.plans.scratch import cached, materialize
 from creditroll.plans.skew import salted_join
 from creditroll.sources.files import HadoopPath, replace_table
 from creditroll.sources.versioned_table import VersionedTable
-from creditroll.streaming.control import output_folder, start
+from creditroll.streaming.control import Stream
 
 _ANSWER_SCHEMA = "request_id bigint, field string, n_hits int, best_page_id bigint, best_title string"
 _VOLUME_KEY = ["hour_start", "field"]
@@ -40,7 +40,7 @@ def _each_batch(requests: DataFrame, per_term: DataFrame, handle: Callable[[Data
     return requests.writeStream.foreachBatch(look_up)
 
 
-def start_answers(requests: DataFrame, index: SearchIndex, path: str, interval: str | None = None) -> StreamingQuery:
+def start_answers(requests: DataFrame, index: SearchIndex, stream: Stream) -> StreamingQuery:
     """Write the number of hits and the best film of each request whose menu option selects a field.
 
     The index stands still, so the answer for each of its terms is worked out once, at the start. Every
@@ -49,22 +49,22 @@ def start_answers(requests: DataFrame, index: SearchIndex, path: str, interval:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         answers = batch.selectExpr("request_id", "field", "coalesce(n_hits, 0) AS n_hits", "best_page_id", "best_title")
-        replace_table(answers, f"{output_folder(path)}/batch={batch_id}")
+        replace_table(answers, f"{stream.output}/batch={batch_id}")
 
     writer = _each_batch(_first_arrivals(requests), materialize(short_answers(index), "short-answers"), write)
-    return start(requests.sparkSession, writer, path, interval)
+    return stream.start(requests.sparkSession, writer)
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
+def read_answers(spark: SparkSession, stream: Stream) -> DataFrame:
     """The answers that :func:`start_answers` has written so far."""
-    if not HadoopPath(spark, output_folder(path)).exists():
+    if not HadoopPath(spark, stream.output).exists():
         return spark.createDataFrame([], _ANSWER_SCHEMA)
-    return spark.read.schema(_ANSWER_SCHEMA).parquet(output_folder(path)).drop("batch")
+    return spark.read.schema(_ANSWER_SCHEMA).parquet(stream.output).drop("batch")
 
 
-def volume_table(spark: SparkSession, path: str) -> VersionedTable:
+def volume_table(spark: SparkSession, stream: Stream) -> VersionedTable:
     """The table that :func:`start_volume` keeps: ``hour_start, field, n_requests, n_unanswered``."""
-    return VersionedTable(spark, output_folder(path), _VOLUME_KEY, _VOLUME_SCHEMA)
+    return VersionedTable(spark, stream.output, _VOLUME_KEY, _VOLUME_SCHEMA)
 
 
 def _hourly_counts(requests: DataFrame) -> DataFrame:
@@ -74,12 +74,12 @@ def _hourly_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_volume(requests: DataFrame, term_stats: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_volume(requests: DataFrame, term_stats: DataFrame, stream: Stream) -> StreamingQuery:
     """Count requests, and those that find nothing, per UTC hour and field. Late ones count in their own hour.
 
     A stored count remembers the last batch that went into it, so a repeated batch is not added twice.
     """
-    table = volume_table(requests.sparkSession, path)
+    table = volume_table(requests.sparkSession, stream)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.merge(
@@ -96,4 +96,4 @@ def start_volume(requests: DataFrame, term_stats: DataFrame, path: str, interval
         )
 
     writer = _each_batch(_first_arrivals(requests, "asked_at"), term_stats, add)
-    return start(requests.sparkSession, writer, path, interval)
+    return stream.start(requests.sparkSession, writer)

@@ -63,7 +63,8 @@ class Catalogue:
     """The films of packed records, and their index."""
 
     def __init__(self, records):
-        usable = [(text, title, int(key)) for key, title, text in records if re.fullmatch("[0-9]{1,18}", key or "") and title and text]
+        filled = [record for record in records if all(record)]
+        usable = [(text, title, int(key)) for key, title, text in filled if re.fullmatch("[0-9]{1,18}", key)]
         self.records = {page_id: (title, text) for text, title, page_id in sorted(usable)}
         self.titles = {page_id: title for page_id, (title, _) in self.records.items()}
         self.credits = {page_id: unpack(text) for page_id, (_, text) in self.records.items()}
@@ -84,8 +85,8 @@ class Catalogue:
             for field, terms in self.terms[page_id].items():
                 for term in terms:
                     self.postings[field][term][page_id] = len(terms)
-        lengths = {field: [len(terms[field]) for terms in self.terms.values() if terms[field]] for field in self.postings}
-        self.field_stats = {field: (len(sizes), sum(sizes) / len(sizes)) for field, sizes in lengths.items()}
+        n_docs = {field: sum(bool(terms[field]) for terms in self.terms.values()) for field in self.postings}
+        self.field_stats = {field: (n, sum(map(len, self.postings[field].values())) / n) for field, n in n_docs.items()}
 
     def scores(self, field, term):
         films = self.postings.get(field, {}).get(term, {})
@@ -119,7 +120,8 @@ def bm25(df, dl, n_docs, avgdl):
 
 def most_frequent(counts, k):
     """(rank, key, count) for the ``k`` highest counts; ties go to the smaller key."""
-    return [(rank, key, counts[key]) for rank, key in enumerate(sorted(counts, key=lambda key: (-counts[key], key))[:k], 1)]
+    best = sorted(counts, key=lambda key: (-counts[key], key))[:k]
+    return [(rank, key, counts[key]) for rank, key in enumerate(best, 1)]
 
 
 @cache

@@ -1,10 +1,10 @@
 """Expected results over the snapshot and its edits."""
 
-import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
 from tests.brute_force import ROLE_COLUMNS, ROLES, expects, markup
+from tests.brute_force.catalogue import within_edits
 
 CAST_COLUMNS = "page_id bigint, pos int, actor string, character_name string"
 
@@ -185,7 +185,9 @@ def credits_by_person_page(tables):
         for link in markup.LINK.findall(value):
             reached = by_title.get(markup.link_target(link))
             films[ends.get(reached, reached), key].add(page_id)
-    return [(page, key, titles[page], len(ids)) for (page, key), ids in films.items() if page in titles and key != "name"]
+    for (page_id, key), linking in films.items():
+        if page_id in titles and key != "name":
+            yield page_id, key, titles[page_id], len(linking)
 
 
 @expects("page_id bigint, title string, text string, rev_id bigint")
@@ -270,3 +272,22 @@ def stream_saved_search_alerts(tables):
             if clause["value"] is not None and clause["value"].lower() in terms.get(clause["field"], ()):
                 times[clause["clause_id"], edit["page_id"]].append(edit["edited_at"])
     return [(*key, min(found), len(found)) for key, found in times.items()]
+
+
+@expects("request_id bigint, page_id bigint, title string, matched string, edits int")
+def rescue_missing_titles(tables):
+    films = {page_id: title for page_id, title, _ in filter_by_infobox(tables)}
+    ends = {page_id: final for page_id, _, final, _ in resolve_redirects(tables) if final in films}
+    aliases = defaultdict(list)
+    for page_id, title, _ in flatten_pages(tables):
+        if page_id in films:
+            aliases[title.lower()].append((0, -page_id, "title"))
+            aliases[markup.title_term(title)].append((2, -page_id, "short_title"))
+        if page_id in ends:
+            aliases[title.lower()].append((1, -ends[page_id], "redirect"))
+    for request_id, title in missing_titles(tables):
+        typed = (title or "").strip(" \t").lower()
+        near = within_edits(typed, aliases, 2).items()
+        if options := [(edits, *film) for alias, edits in near for film in aliases[alias] if len(typed) > 3 * edits]:
+            edits, _, negated_id, kind = min(options)
+            yield request_id, -negated_id, films[-negated_id], kind, edits

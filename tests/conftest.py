@@ -11,7 +11,11 @@ from tests.odd_tables import odd_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = create_session("local[*]", **settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

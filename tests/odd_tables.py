@@ -58,7 +58,8 @@ TITLES = _choices(
     "Terminator II¦Sun (terminator)¦Луна 🌙¦ΟΔΟΣ¦Who?¦*¦The Moon & the Sun¦#1¦MOVIE NAME: x¦a = b¦null¦1984¦"
 )
 MARKUP = _choices(
-    "{{¦}}¦}}¦{¦}¦[[¦]]¦[¦|¦|¦=¦\n¦\r\n¦ ¦\t¦*¦\n* ¦,¦<br>¦<BR />¦<br/ >¦<ref>¦</REF>¦<ref name=a/>¦<references/>¦<!-- x | y -->¦"
+    "{{¦}}¦}}¦{¦}¦[[¦]]¦[¦|¦|¦=¦\n¦\r\n¦ ¦\t¦*¦\n* ¦,¦<br>¦<BR />¦<br/ >¦<ref>¦</REF>¦"
+    "<ref name=a/>¦<references/>¦<!-- x | y -->¦"
     "{{ubl|¦{{ Plainlist |¦{{unbulleted list}}¦{{efn|a=b}}¦|director=¦\n| Producer = ¦|music=¦|name=¦|storyboard=¦"
     "[[Red Moon]]¦[[Ada Archer|Ada]]¦[[Hop_3#Life|x]]¦[[ Loop 1 ]]¦ as ¦ as ¦7¦mcCoy¦Old Man of the Far Hills¦"
     "\n== Cast ==\n¦\n=== cast ==\r\n¦\n===More===\n¦\n== Plot ==\n¦\n==\n¦\n* Ada Archer as ¦Émile"
@@ -81,8 +82,10 @@ PAGE_TEXTS = [
     "#REDIRECT [[Nowhere]]",
     " #REDIRECT [[Red Moon]]",
 ]
+MISTYPED = _choices("red moon ¦cut\r¦Late¦Gone¦sun¦Red Mono¦crimson mon¦who")
 TYPED = _choices(
-    '¦ ¦"¦""¦*:*¦title:*:*¦red*¦*moon¦r?d m*n*¦/red.*/¦/[a-/¦/a.c|al/¦/¦//¦[a TO c]¦[ TO ]¦[ada TO ada b TO c]¦red mono~1¦'
+    '¦ ¦"¦""¦*:*¦title:*:*¦red*¦*moon¦r?d m*n*¦/red.*/¦/[a-/¦/a.c|al/¦/¦//¦'
+    '[a TO c]¦[ TO ]¦[ada TO ada b TO c]¦red mono~1¦'
     'ada acrher~¦al~2¦~¦al~3¦director:ada archer¦movie_cast:"Al"¦director:¦Title:red moon¦moon red¦the¦the, the!¦'
     'orvel tandrsk~¦orvel*¦"red moon" AND director:al¦(al OR bo) NOT title:red*¦lo 🌜¦rd mon'
 )
@@ -118,6 +121,7 @@ def page_text(chance: random.Random) -> str:
 def _wiki_pages(chance: random.Random) -> list[tuple]:
     pages = [(chance.choice(TITLES), text) for text in PAGE_TEXTS + [page_text(chance) for _ in range(250)]]
     pages += [("Ada Archer", "A person."), ("Hop 0", "#REDIRECT [[Ada Archer]]"), ("Self", "#REDIRECT [[Self]]")]
+    pages += [("Crimson Moon", "#REDIRECT [[Moon]]"), ("Moon", "{{Infobox film}}")]
     pages += [(f"Hop {n + 1}", f"#REDIRECT [[Hop {n}]]") for n in range(8)]
     pages += [(f"Loop {n}", f"#REDIRECT [[Loop {(n + 1) % 3}]]") for n in range(5)]
     pages += [(f"Alias {n}", "#REDIRECT [[Hop 1]]") for n in range(40)]
@@ -152,9 +156,11 @@ def _dump_files(chance: random.Random) -> list[tuple]:
 
     odd_pages = _choices(
         "<page></page>¦<page>¦</page>¦<page><title>a & b</title></page>¦<page><id>1</id><minor></page>¦"
-        "<page><title/><id> 012 </id><pagelanguage>en</pagelanguage><revision><text>{{Infobox film}}</text></revision></page>¦"
+        "<page><title/><id> 012 </id><pagelanguage>en</pagelanguage>"
+        "<revision><text>{{Infobox film}}</text></revision></page>¦"
         "<page><title>&amp;lt; &#xE9;</title><id>n/a</id><revision><text/></revision></page>¦"
-        "<page><title>x</title><revision><contributor><id>5</id></contributor><text>x</text></revision><revision/></page>¦"
+        "<page><title>x</title><revision><contributor><id>5</id></contributor>"
+        "<text>x</text></revision><revision/></page>¦"
         "<page><title>Whole but open</title><id>3</id><revision><text>{{Infobox film}}</text></revision>"
     )
     dumps = [None, "", "<mediawiki/>", "<mediawiki></mediawiki> \n", page(), f"<mediawiki>{''.join(odd_pages)}"]
@@ -166,7 +172,8 @@ def _dump_files(chance: random.Random) -> list[tuple]:
 
 
 def _packed_films(chance: random.Random) -> list[tuple]:
-    pieces = _choices("[¦]¦|¦|¦,¦, ¦;¦; ¦ as ¦ as ¦ ¦\t¦\r\n¦\r¦\"¦\\¦director=¦|director=¦|producer=¦|Music=¦|story=¦|movie cast|")
+    pieces = _choices("[¦]¦|¦|¦,¦, ¦;¦; ¦ as ¦ as ¦ ¦\t¦\r\n¦\r¦\"¦\\")
+    pieces += _choices("director=¦|director=¦|producer=¦|Music=¦|story=¦|movie cast|")
     texts = ["".join(chance.choices(pieces + NAMES, k=chance.randrange(20))) for _ in range(80)]
     for _ in range(160):
         director = chance.choice([PROLIFIC, f"{PROLIFIC}, {chance.choice(NAMES)}", chance.choice(NAMES)])
@@ -190,9 +197,11 @@ def _report_files(chance: random.Random) -> list[tuple]:
     reports += ["x\nMOVIE NAME: "]
     offsets = [
         json.dumps({title.lower(): 0 for title in TITLES}),
-        '{"cut": 1, "late": 5, "late": 1, "a": "7", "b": 1.0, "c": 1e2, "d": 99999999999999999999, "e": {"f": 1}, "g": true}',
+        '{"cut": 1, "late": 5, "late": 1, "a": "7", "b": 1.0, "c": 1e2, '
+        '"d": 99999999999999999999, "e": {"f": 1}, "g": true}',
     ]
-    offsets += [None, "", "{}", '{"late": 1', '{"a": 1} x', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", '{"a": 1}, null']
+    offsets += [None, "", "{}", '{"late": 1', '{"a": 1} x', '[{"a": 1}]']
+    offsets += ["{'a': 1}", '{"a": NaN}', "null", '{"a": 1}, null']
     return [(file_id, report, offsets[(file_id - 1) % 12]) for file_id, report in enumerate(reports + reports[1:], -1)]
 
 
@@ -203,7 +212,9 @@ def _search_requests(chance: random.Random) -> list[tuple]:
             chance.choice([1, chance.randrange(60), chance.randrange(60)]),
             at(chance.randrange(0, 200, 7)),
             chance.choice(["1", "1", "2", "2", "2", "3", "4", "q", "Q", " 1", None]),
-            chance.choice([PROLIFIC, f' "{chance.choice(NAMES)}"\t', chance.choice([None, *TITLES]), chance.choice(TYPED)]),
+            chance.choice(
+                [PROLIFIC, f' "{chance.choice(NAMES)}"\t', chance.choice([None, *TITLES]), chance.choice(TYPED)]
+            ),
         )
         for request_id in range(700)
     ]
@@ -215,16 +226,19 @@ def _search_clauses(chance: random.Random) -> list[tuple]:
         "term": [*NAMES, *TITLES, *[PROLIFIC] * 10],
         "prefix": _choices("¦a¦Ada A¦100%¦red moon¦(¦orvel tandris¦lo 🌙"),
         "wildcard": _choices("¦*¦?¦a*¦*R¦a.c¦*\\¦*_*¦1%*¦lo ?¦*a*a*r**¦(9)*¦*da archer¦ada ar?her*¦*ndt*¦?* arche*"),
-        "regex": _choices(r"¦.*¦a.c¦a\.c¦al|bo¦ala?¦alx*¦[a-¦a)(b¦Ada.*¦ada (archer|acrher)¦b(o)|al¦[^ ]{2}¦red[ |]moons?¦lo .¦.* bra.{2,3}¦.*x{0}cher¦.*moon+s?¦lo 🌙?.*"),
+        "regex": _choices(
+            r"¦.*¦a.c¦a\.c¦al|bo¦ala?¦alx*¦[a-¦a)(b¦Ada.*¦ada (archer|acrher)¦b(o)|al¦[^ ]{2}¦"
+            r"red[ |]moons?¦lo .¦.* bra.{2,3}¦.*x{0}cher¦.*moon+s?¦lo 🌙?.*"
+        ),
         "range": _choices("¦a¦Ada Archer¦al¦red¦z¦lo 🌙"),
         "fuzzy": _choices("¦a¦la¦ADA ARCHRE¦daa archre¦red mono¦ca¦lo 🌜¦rovel tandirsk"),
         "all": [""],
         "phrase": ["red moon"],
     }
-    clauses = []
+    clauses, rare_fields = [], ["screenplay", "music", "Title", None]
     for clause_id in range(400):
         kind = chance.choice([*values, "term", "term", None])
-        field = chance.choice(["title", "director", "producer", "movie_cast"] * 3 + ["screenplay", "music", "Title", None])
+        field = chance.choice(["title", "director", "producer", "movie_cast"] * 3 + rare_fields)
         value, value_to = (chance.choice([None, *values.get(kind, NAMES)]) for _ in range(2))
         flags = chance.choices([None, True, False], k=2)
         edits, boost = chance.choice([None, -1, 0, 1, 2, 5]), chance.choice([None, 1.0, 0.5, 2.0, 0.0, -1.0])
@@ -242,7 +256,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "dump_files": _dump_files(chance),
         "packed_films": _packed_films(chance),
         "report_files": _report_files(chance),
-        "title_requests": list(enumerate([None, "red moon ", "cut\r", "Late", "Gone", *TITLES, *["red MOON"] * 30])),
+        "title_requests": list(enumerate([None, *MISTYPED, *TITLES, *["red MOON"] * 30])),
         "search_requests": _search_requests(chance),
         "search_clauses": _search_clauses(chance),
     }

@@ -26,7 +26,8 @@ def test_distinct_terms(spark, tables):
 
 def test_frequent_searches(spark, tables):
     counts = Counter((r["field"], r["value"]) for r in requests(tables) if r["status"] == "chosen" and r["value"])
-    found = {(field, value): n for field, value, n in rows_of(search_log.approx_frequent_searches(spark, tables.folder))}
+    rows = rows_of(search_log.approx_frequent_searches(spark, tables.folder))
+    found = {(field, value): estimate for field, value, estimate in rows}
     assert found.keys() >= {search for search, n in counts.items() if n >= 0.002 * counts.total()}
     for search, estimate in found.items():
         assert counts[search] >= 0.001 * counts.total()

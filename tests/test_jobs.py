@@ -76,7 +76,8 @@ def test_validation_quarantines_every_unusable_record(spark, odd, tmp_path):
 
 def test_every_logged_request_is_reported_with_its_number_of_hits(spark, odd, tmp_path):
     save_index(films_of(spark, [("Red Moon", "director=Orvel Tandrisk")] * 60), str(tmp_path / "index"))
-    assert main(["answer-log", str(tmp_path / "index"), f"{odd.folder}/search_requests.parquet", str(tmp_path)], spark) == 0
+    logged = f"{odd.folder}/search_requests.parquet"
+    assert main(["answer-log", str(tmp_path / "index"), logged, str(tmp_path)], spark) == 0
     n_hits = Counter(hit[0] for hit in rows_of(spark.read.parquet(str(tmp_path / "hits"))))
     assert set(n_hits.values()) == {50}
     assert_rows(

@@ -25,7 +25,7 @@ def pages_with(spark, *texts):
         ("{{Infobox film\n| writer = [[Ada]]<br />[[Boris]]\n}}", "writer Ada, writer Boris"),
         ("{{Infobox film| based_on = {{based on|x|writer=Ada}}| storyboard = Ada| story =}}", ""),
         ("{{Infobox film awards\n| director = Ada\n}}", ""),
-        ("{{ infobox  Film\n| Director = Zoé<ref>{{cite|a=b}}</ref>\n\n| music = Hugo\n}}", "director Zoé, music Hugo"),
+        ("{{ infobox  Film\n| Director = Zoé<ref>{{cite|a=b}}</ref>\n\n|music=Hugo}}", "director Zoé, music Hugo"),
         ("{{Infobox film|director=Ada}}\n{{Infobox film|director=Boris}}", "director Ada"),
         ("{{Infobox film|story=Ada|story={{ubl|Ada{{efn|{{ubl|x}}}}|Boris}}}}", "story Ada, story Ada, story Boris"),
         ("{{Infobox film|director=[[Ada|music=Hugo}}", "director [[Ada, music Hugo"),

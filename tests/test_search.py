@@ -115,7 +115,7 @@ def random_search(chance, films, depth):
         return text, clause_scores(films, CLAUSES[text])
     signs = chance.choices(["", "", "+", "-"], k=chance.randint(1, 3))
     texts, scores = zip(*(random_search(chance, films, chance.randrange(depth)) for _ in signs), strict=True)
-    combined = combine([({"+": "must", "-": "must_not"}.get(sign), part) for sign, part in zip(signs, scores, strict=True)])
+    combined = combine(list(zip(map({"+": "must", "-": "must_not"}.get, signs), scores, strict=True)))
     boost = chance.choice([1, 2, 0.5])
     operands = " ".join(sign + text for sign, text in zip(signs, texts, strict=True))
     return f"({operands})^{boost}", {page_id: boost * score for page_id, score in combined.items()}

@@ -6,6 +6,7 @@ from creditroll.queries import inputs
 from creditroll.sources.dumps import stream_dump
 from creditroll.sources.tables import read_table, stream_as
 from creditroll.streaming import dumps, edits, searches
+from creditroll.streaming.control import Stream
 from tests.brute_force import expectations
 from tests.brute_force.files import records_with_content
 from tests.odd_tables import odd_rows, write_rows
@@ -29,50 +30,50 @@ def run_with_stops(spark, tmp_path):
     """Feed a table to a stream in three parts. The stream stops after each, and redoes its second batch."""
 
     def run(table, start):
-        rows = odd_rows()[table]
+        rows, stream = odd_rows()[table], Stream(str(tmp_path / "stream"), partitions=2)
         for part in range(3):
             write_rows(tmp_path / "input" / f"{part}.parquet", table, rows[part::3])
-            start(stream_as(spark, str(tmp_path / "input"), table), str(tmp_path / "stream")).awaitTermination()
+            start(stream_as(spark, str(tmp_path / "input"), table), stream).awaitTermination()
             if part == 1:
                 forget_last_commit(tmp_path / "stream")
-        return str(tmp_path / "stream")
+        return stream
 
     return run
 
 
 def test_dump_files(spark, odd, tmp_path):
     (tmp_path / "input").mkdir()
-    path = str(tmp_path / "stream")
+    stream = Stream(str(tmp_path / "stream"), partitions=2)
     for part in range(2):
         for file in odd["dump_files"][part::2]:
             (tmp_path / "input" / f"export{file['file_id']}.xml").write_bytes((file["xml"] or "").encode())
-        dumps.start_dump_parsing(stream_dump(spark, str(tmp_path / "input")), path).awaitTermination()
+        dumps.start_dump_parsing(stream_dump(spark, str(tmp_path / "input")), stream).awaitTermination()
         forget_last_commit(tmp_path / "stream")
-    assert_rows(dumps.parsed_records(spark, path).drop("file"), expected("parse_dump_to_csv", odd))
+    assert_rows(dumps.parsed_records(spark, stream).drop("file"), expected("parse_dump_to_csv", odd))
     damaged = [(status,) for file in odd["dump_files"] for status, row in records_with_content(file["xml"]) if not row]
-    assert_rows(dumps.damaged_records(spark, path).select("status"), damaged)
+    assert_rows(dumps.damaged_records(spark, stream).select("status"), damaged)
 
 
 def test_film_upserts(spark, odd, run_with_stops):
     snapshot = read_table(spark, odd.folder, "wiki_pages")
-    path = run_with_stops("page_edits", lambda stream, path: edits.start_film_upserts(stream, snapshot, path))
-    assert_rows(edits.film_table(spark, path).read(), expected("stream_film_upserts", odd))
+    stream = run_with_stops("page_edits", lambda rows, stream: edits.start_film_upserts(rows, snapshot, stream))
+    assert_rows(edits.film_table(spark, stream).read(), expected("stream_film_upserts", odd))
 
 
 def test_alerts(spark, odd, run_with_stops):
     clauses = read_table(spark, odd.folder, "search_clauses")
-    path = run_with_stops("page_edits", lambda stream, path: edits.start_alerts(stream, clauses, path))
-    assert_rows(edits.alert_table(spark, path).read(), expected("stream_saved_search_alerts", odd))
+    stream = run_with_stops("page_edits", lambda rows, stream: edits.start_alerts(rows, clauses, stream))
+    assert_rows(edits.alert_table(spark, stream).read(), expected("stream_saved_search_alerts", odd))
 
 
 def test_answers(spark, odd, run_with_stops):
     index = inputs.reopened_index(spark, odd.folder)
-    path = run_with_stops("search_requests", lambda stream, path: searches.start_answers(stream, index, path))
-    assert_rows(searches.read_answers(spark, path), expected("stream_search_answers", odd))
+    stream = run_with_stops("search_requests", lambda rows, stream: searches.start_answers(rows, index, stream))
+    assert_rows(searches.read_answers(spark, stream), expected("stream_search_answers", odd))
 
 
 def test_hourly_volume_leaves_the_session_settings_alone(spark, odd, run_with_stops):
     terms, settings = inputs.index(spark, odd.folder).term_stats, spark.conf.getAll
-    path = run_with_stops("search_requests", lambda stream, path: searches.start_volume(stream, terms, path))
-    assert_rows(searches.volume_table(spark, path).read(), expected("stream_search_volume", odd))
+    stream = run_with_stops("search_requests", lambda rows, stream: searches.start_volume(rows, terms, stream))
+    assert_rows(searches.volume_table(spark, stream).read(), expected("stream_search_volume", odd))
     assert spark.conf.getAll == settings
