@@ -24,9 +24,8 @@ FILM_TEMPLATE = "film"
 LIST_TEMPLATES = ("plainlist", "ubl", "unbulleted list")
 
 _GAP = r"[ \t\r\n]*+"
-# Taking templates without any nesting in one go spares the fold most of its steps.
-_FLAT_TEMPLATE = r"\{\{(?>[^{}\[]+|\[\[[^{}\[\]]*+\]\])*+\}\}"
-_UP_TO_PIPE_OUTSIDE_LINKS = rf"((?>[^|\[{{]+|\[\[[^\[\]]*+\]\]|{_FLAT_TEMPLATE}|[\[{{])*+)\|"
+_UP_TO_BRACES = r"(?>[^{}]+|\{(?!\{)|\}(?!\}))*+(?:\{\{|\}\})?"
+_UP_TO_PIPE_OUTSIDE_LINKS = r"((?>[^|\[]+|\[\[[^\[\]]*+\]\]|\[)*+)\|"
 _LINE_BREAK_TAG = r"(?i)<br *+/? *+>"
 _LIST_ITEM = r"[^* \t\r\n](?:[^\n]*[^ \t\r\n])?"
 
@@ -56,31 +55,30 @@ def infobox_body(text: str, template: str = FILM_TEMPLATE) -> str:
     return let("spans", f"split({from_opener}, {quote(re.escape(TEMPLATE_END))})", body)
 
 
-def _arguments(body: str) -> str:
-    """The pieces of ``body`` between the pipes that lie outside links and nested templates."""
-    parts = find_all(f"concat({body}, '|')", _UP_TO_PIPE_OUTSIDE_LINKS, 1)
-    opened = f"{occurrences('part', TEMPLATE_START)} - {occurrences('part', TEMPLATE_END)}"
+def _with_inner_pipes_hidden(body: str) -> str:
+    """``body`` with the pipes of nested templates written as "~p", and its own tildes as "~t"."""
+    stretches = find_all(f"replace({body}, '~', '~t')", _UP_TO_BRACES)
     return f"""aggregate(
-        {parts},
-        named_struct('depth', 0L, 'pieces', CAST(array() AS array<string>)),
-        (cut, part) -> named_struct(
-            'depth', cut.depth + {opened},
-            'pieces', if(
-                cut.depth = 0,
-                concat(cut.pieces, array(part)),
-                concat(
-                    slice(cut.pieces, 1, size(cut.pieces) - 1),
-                    array(element_at(cut.pieces, -1) || '|' || part)))),
-        cut -> cut.pieces)"""
+        {stretches},
+        named_struct('depth', 0, 'text', ''),
+        (walk, stretch) -> named_struct(
+            'depth', walk.depth + int(endswith(stretch, '{TEMPLATE_START}')) - int(endswith(stretch, '{TEMPLATE_END}')),
+            'text', walk.text || if(walk.depth > 0, replace(stretch, '|', '~p'), stretch)),
+        walk -> walk.text)"""
+
+
+def _restored(piece: str) -> str:
+    return f"replace(replace({trim(piece, WHITE_SPACE)}, '~p', '|'), '~t', '~')"
 
 
 def infobox_entries(body: str) -> str:
     """The top-level ``key = value`` fields of an infobox body, as an array of (key, value) in order."""
+    pieces = find_all(f"{_with_inner_pipes_hidden(body)} || '|'", _UP_TO_PIPE_OUTSIDE_LINKS, 1)
     return f"""transform(
-        filter({_arguments(body)}, (piece, piece_no) -> piece_no > 0 AND contains(piece, '=')),
+        filter({pieces}, (piece, piece_no) -> piece_no > 0 AND contains(piece, '=')),
         piece -> named_struct(
-            'key', lower({trim(before("piece", "="), WHITE_SPACE)}),
-            'value', {trim(after("piece", "="), WHITE_SPACE)}))"""
+            'key', lower({_restored(before("piece", "="))}),
+            'value', {_restored(after("piece", "="))}))"""
 
 
 def _list_template_as_lines(template: str) -> str:

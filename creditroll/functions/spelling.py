@@ -14,6 +14,8 @@ MAX_EDITS = 2
 # How many code points each kind of edit covers in the first and in the second string:
 # replace, delete, insert, swap.
 _EDITS = "array(array(1, 1), array(1, 0), array(0, 1), array(2, 2))"
+# Spark's levenshtein takes quadratic time, even with a threshold.
+_LONGEST_FOR_LEVENSHTEIN = 200
 
 
 def common_prefix_length(a: str, b: str) -> str:
@@ -32,13 +34,18 @@ def _differing_cores(a: str, b: str) -> str:
     return let("head", common_prefix_length(a, b), let("tail", tail, cores))
 
 
+def may_be_close(a: str, b: str) -> str:
+    """A quick test that every pair of strings within two edits passes. ``levenshtein`` counts a swap twice."""
+    return f"(length({a}) > {_LONGEST_FOR_LEVENSHTEIN} OR levenshtein({a}, {b}, {2 * MAX_EDITS}) >= 0)"
+
+
 def edit_distance(a: str, b: str) -> str:
     """The number of edits between two strings if it is at most two, else null.
 
-    Spark's ``levenshtein`` settles most pairs but counts a swap twice. For the rest, the cores in
-    which the strings differ must be one swap, or be equal apart from one edit at each end.
+    The cores in which the strings differ must be a single edit, or be equal apart from one edit at each end.
     """
     by_cores = f"""CASE
+        WHEN greatest(length(core.a), length(core.b)) < 2 THEN int(core.a != core.b)
         WHEN length(core.a) = 2 AND core.a = reverse(core.b) THEN 1
         WHEN exists({_EDITS}, front -> exists({_EDITS}, back ->
             length(core.a) >= front[0] + back[0]
@@ -48,12 +55,7 @@ def edit_distance(a: str, b: str) -> str:
             AND substr(core.a, front[0] + 1, length(core.a) - front[0] - back[0])
                 = substr(core.b, front[1] + 1, length(core.b) - front[1] - back[1]))) THEN 2
     END"""
-    return f"""CASE
-        WHEN levenshtein({a}, {b}, {2 * MAX_EDITS}) < 0 THEN NULL
-        WHEN {a} = {b} THEN 0
-        WHEN levenshtein({a}, {b}, 1) = 1 THEN 1
-        ELSE {let("core", _differing_cores(a, b), by_cores)}
-    END"""
+    return f"if({may_be_close(a, b)}, {let('core', _differing_cores(a, b), by_cores)}, NULL)"
 
 
 def similarity(edits: str, a: str, b: str) -> str:

@@ -21,7 +21,7 @@ _LONE_REF = rf"(?i){_REF_START}(?<=/)>|({_REF_START})"
 _LINK = r"\[\[([^\[\]]*+)\]\]"
 _LINK_WITH_LABEL = r"\[\[(?:[^\[\]|]*+\|)*+([^\[\]|]*+)\]\]"
 _REDIRECT = r"(?i)\A#redirect *+" + _LINK
-_BRACE_TOKEN = r"\{\{|\}\}|[^{}]++|[{}]"
+_BRACE_TOKEN = r"\{\{|\}\}|[^{}]+|[{}]"
 
 
 def without_comments(text: str) -> str:
@@ -62,18 +62,20 @@ def rewrite_templates(text: str, rewrite: Callable[[str], str]) -> str:
     """Replace every closed ``{{...}}`` template, innermost first and at any depth.
 
     ``rewrite`` maps an expression for what stands between the braces to one for its replacement.
-    Braces without a partner stay. The fold keeps one string per open template, innermost first.
+    Braces without a partner stay. The fold keeps the text of the innermost open template, and a stack
+    of the texts around it.
     """
     return f"""aggregate(
         {find_all(text, _BRACE_TOKEN)},
-        array(''),
-        (levels, token) -> CASE
-            WHEN token = '{TEMPLATE_START}' THEN concat(array(''), levels)
-            WHEN token = '{TEMPLATE_END}' AND size(levels) > 1
-                THEN concat(array(levels[1] || {rewrite("levels[0]")}), slice(levels, 3, size(levels)))
-            ELSE concat(array(levels[0] || token), slice(levels, 2, size(levels)))
+        named_struct('text', '', 'around', CAST(array() AS array<string>)),
+        (open, token) -> CASE
+            WHEN token = '{TEMPLATE_START}' THEN named_struct('text', '', 'around', array(open.text) || open.around)
+            WHEN token = '{TEMPLATE_END}' AND size(open.around) > 0 THEN named_struct(
+                'text', open.around[0] || {rewrite("open.text")},
+                'around', slice(open.around, 2, size(open.around)))
+            ELSE named_struct('text', open.text || token, 'around', open.around)
         END,
-        levels -> array_join(reverse(levels), '{TEMPLATE_START}'))"""
+        open -> concat_ws('{TEMPLATE_START}', reverse(open.around), open.text))"""
 
 
 def prose(text: str) -> str:

@@ -137,11 +137,12 @@ def name_variants(people: DataFrame) -> DataFrame:
     """All pairs of ``people`` (person, n_films) whose names are exactly one edit apart.
 
     Names meet only if deleting at most one character from each makes them equal, so the candidates stay
-    within a name's length times the pairs that are returned.
+    within a name's length times the pairs that are returned. Of a doubled letter only the first is deleted.
     """
     keyed = (
         spread(people)
         .selectExpr("*", "explode(sequence(0, length(person))) AS position")
+        .where("position < 2 OR substr(person, position, 1) != substr(person, position - 1, 1)")
         .selectExpr(f"{deletion_key('person', 'position')} AS shortened", "person", "n_films")
     )
     a, b = (keyed.toDF("shortened", f"person_{side}", f"n_films_{side}") for side in "ab")

@@ -18,8 +18,10 @@ _STREAM_SALTS = 16
 _HARMLESS_SHARE = 0.25
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the keys as ``rows`` types them, so that an int and a bigint that join also hash alike."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above: int, key_counts: DataFrame | None = None) -> dict[int, int]:
@@ -29,7 +31,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], above: int, key_counts: DataF
     """
     if is_small(rows, _HARMLESS_SHARE):
         return {}
-    key = F.expr(_key_hash(keys))
+    key = F.expr(_key_hash(rows, keys))
     counts = key_counts.select(key, "count") if key_counts else rows.groupBy(key).count()
     return dict(counts.where(f"count > {above}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
 
@@ -44,7 +46,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str], fan_out: int, key_count
     if not hot:
         return None
     n_salts = min(math.ceil(max(hot.values()) / share), _SALTS_PER_PARTITION * shuffle_partitions(spark))
-    return f"if({_key_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
+    return f"if({_key_hash(rows, keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
 
 
 def salted_join(

@@ -24,7 +24,7 @@ def _unless_outranked(rows: DataFrame, rivals: DataFrame, keys: Sequence[str], c
 
 
 def effective_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest change of each key, unless ``base``, which has one row per key, is at least as new."""
+    """The newest change of each key, unless ``base`` has a version that is at least as new."""
     return _unless_outranked(newest(changes, keys), base, keys, ">=")
 
 

@@ -59,7 +59,7 @@ TITLES = _choices(
 )
 MARKUP = _choices(
     "{{¦}}¦}}¦{¦}¦[[¦]]¦[¦|¦|¦=¦\n¦\r\n¦ ¦\t¦*¦\n* ¦,¦<br>¦<BR />¦<br/ >¦<ref>¦</REF>¦"
-    "<ref name=a/>¦<references/>¦<!-- x | y -->¦"
+    "<ref name=a/>¦~p¦~t¦~¦<references/>¦<!-- x | y -->¦"
     "{{ubl|¦{{ Plainlist |¦{{unbulleted list}}¦{{efn|a=b}}¦|director=¦\n| Producer = ¦|music=¦|name=¦|storyboard=¦"
     "[[Red Moon]]¦[[Ada Archer|Ada]]¦[[Hop_3#Life|x]]¦[[ Loop 1 ]]¦ as ¦ as ¦7¦mcCoy¦Old Man of the Far Hills¦"
     "\n== Cast ==\n¦\n=== cast ==\r\n¦\n===More===\n¦\n== Plot ==\n¦\n==\n¦\n* Ada Archer as ¦Émile"

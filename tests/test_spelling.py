@@ -18,6 +18,12 @@ def test_distance_of_all_short_strings(spark):
     assert_rows(found, [(*pair, edits if edits <= 2 else None) for pair, edits in distances.items()])
 
 
+def test_distance_of_long_strings(spark):
+    middle = "xy" * 10_000
+    pairs = [(f"ab{middle}c", f"ba{middle}"), (f"a{middle}b{middle}c", middle * 2)]
+    assert_rows(frame(spark, "a string, b string", pairs).selectExpr(spelling.edit_distance("a", "b")), [(2,), (None,)])
+
+
 def one_edit_away(text):
     for place in range(len(text) + 1):
         head, tail = text[:place], text[place:]
