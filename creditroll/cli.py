@@ -40,6 +40,13 @@ def load_dump(spark: SparkSession, dump: str, table: str) -> None:
     parsing.load_dump(spark, dump, table)
 
 
+@_command
+def validate(spark: SparkSession, dump_table: str, output: str) -> None:
+    """Check a Parquet table of dump files. The output gets the tables "health" and "quarantine"."""
+    health = parsing.validate_dumps(read_as(spark, dump_table, "dump_files"), f"{output}/quarantine")
+    replace_table(health, f"{output}/health")
+
+
 @_command
 def parse(spark: SparkSession, dump: str, csv: str, parts: int = DEFAULT_PARTS) -> None:
     """Parse XML dumps into the film CSV. With --parts 0 every task writes its own part."""
@@ -59,15 +66,15 @@ def export_report(spark: SparkSession, dump: str, output: str) -> None:
 
 
 @_command
-def combine(spark: SparkSession, parts: list[str], csv: str) -> None:
-    """Merge the film CSVs of several runs into one with one record per page."""
-    indexing.combine_packed_csv(spark, parts, csv)
+def combine(spark: SparkSession, parts: list[str], csv: str, split: bool = False) -> None:
+    """Merge the film CSVs of several runs into one with one record per page. For --split see index-csv."""
+    indexing.combine_packed_csv(spark, parts, csv, split)
 
 
 @_command
-def index_csv(spark: SparkSession, csv: list[str], index: str) -> None:
-    """Build the keyword index from film CSVs, in place of any earlier one."""
-    indexing.index_packed_csv(spark, csv, index)
+def index_csv(spark: SparkSession, csv: list[str], index: str, split: bool = False) -> None:
+    """Build the keyword index from film CSVs. If no cell spans lines, --split lets many tasks share a file."""
+    indexing.index_packed_csv(spark, csv, index, split)
     indexing.check_index(spark, index)
 
 

@@ -1,4 +1,7 @@
-"""Jobs that build the saved index and keep it up to date."""
+"""Jobs that build the saved index and keep it up to date.
+
+``split`` promises that no CSV cell holds a line break, so that many tasks can share one huge file.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -26,11 +29,11 @@ def _set_rejected_aside(records: DataFrame, output_path: str) -> None:
     replacing(rejected_records(records), path).parquet(path)
 
 
-def combine_packed_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str) -> None:
+def combine_packed_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str, split: bool = False) -> None:
     """Merge the CSV output of several parse runs into one CSV folder with one record per page."""
     for path in part_paths:
         check_apart(spark, path, csv_path)
-    records = read_packed_csv(spark, *part_paths)
+    records = read_packed_csv(spark, *part_paths, split=split)
     write_packed_csv(as_records(combine_records(records)), csv_path, parts=None)
     _set_rejected_aside(records, csv_path)
 
@@ -45,9 +48,9 @@ def check_index(spark: SparkSession, index_path: str) -> None:
         log.info("The index at %s has %d hits for the title %r", index_path, n_hits, document.title_term)
 
 
-def index_packed_csv(spark: SparkSession, csv_paths: Sequence[str], index_path: str) -> None:
+def index_packed_csv(spark: SparkSession, csv_paths: Sequence[str], index_path: str, split: bool = False) -> None:
     """Index the films of all CSV parts and save the index in place of any earlier one."""
-    records = read_packed_csv(spark, *csv_paths)
+    records = read_packed_csv(spark, *csv_paths, split=split)
     run_together(
         spark,
         lambda: save_index(unpack_films(combine_records(records)), index_path),

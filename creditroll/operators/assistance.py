@@ -10,6 +10,7 @@ from creditroll.operators.search import top_k_per_query
 from creditroll.operators.terms import near_terms
 from creditroll.plans.ordering import first_per_group, top_per_group
 from creditroll.plans.scratch import materialize, reusable
+from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 
 COMPLETIONS = 10
@@ -60,7 +61,8 @@ def suggest_spelling(term_stats: DataFrame, resolved: DataFrame) -> DataFrame:
     known = term_stats.selectExpr("field", "term AS value")
     asked = _with_value(resolved).select(*_SEARCH).distinct()
     unknown = materialize(asked.join(known, _SEARCH, "left_anti"), "unknown-values")
-    nearest = first_per_group(near_terms(unknown, term_stats), _SEARCH, ["edits", "df DESC", "term"])
+    near = near_terms(spread(unknown), spread(term_stats))
+    nearest = first_per_group(near, _SEARCH, ["edits", "df DESC", "term"])
     return unknown.join(nearest, _SEARCH, "left").selectExpr(*_SEARCH, "term AS suggestion", "edits", "df")
 
 

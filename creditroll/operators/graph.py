@@ -25,25 +25,37 @@ ITERATIONS = 20
 _ITERATIONS_PER_CHECKPOINT = 10
 # The first steps of a search sweep most of a network. Only the thin tail after them may be finished at once.
 _STEPS_BEFORE_FINISH = 3
+# A search that takes longer than this is following a chain, and stops dragging the unreachable along.
+_STEPS_BEFORE_PRUNING = 12
 
 
 def _credits(films: DataFrame) -> DataFrame:
     return materialize(appearances(film_people(films)), "credits")
 
 
-def collaboration_components(films: DataFrame) -> DataFrame:
-    """Each person's network, named after its alphabetically first member, and that network's size.
+def _first_films(credits: DataFrame) -> DataFrame:
+    firsts = credits.groupBy("person").agg(F.expr("min(page_id) AS film"), F.expr("count(*) AS count"))
+    return materialize(firsts, "first-films")
+
+
+def _networks(credits: DataFrame) -> DataFrame:
+    """``person, network``, where a network is named after one of its films.
 
     Every film is tied to the first film of each of its people, which connects the same films as the
     credits do with a far smaller graph of integers.
     """
-    credits = _credits(films)
-    people = materialize(credits.groupBy("person").agg(F.expr("min(page_id) AS film")), "first-films")
-    ties = salted_join(credits, people, ["person"], salt_by="page_id").where("page_id != film")
-    networks = connected_components(ties.selectExpr("film AS a", "page_id AS b"))
-    members = materialize(relabel(people, "film", networks, salt_by="person"), "network-members")
-    sizes = members.groupBy("film").agg(F.expr("min(person) AS component"), F.expr("count(*) AS n_people"))
-    return salted_join(members, sizes, ["film"], salt_by="person").drop("film")
+    people = _first_films(credits)
+    ties = salted_join(credits, people, ["person"], salt_by="page_id", key_counts=people).where("page_id != film")
+    components = connected_components(ties.selectExpr("film AS a", "page_id AS b"))
+    members = relabel(people.selectExpr("person", "film AS network"), "network", components, salt_by="person")
+    return materialize(members, "network-members")
+
+
+def collaboration_components(films: DataFrame) -> DataFrame:
+    """Each person's network, named after its alphabetically first member, and that network's size."""
+    members = _networks(_credits(films))
+    sizes = members.groupBy("network").agg(F.expr("min(person) AS component"), F.expr("count(*) AS n_people"))
+    return salted_join(members, sizes, ["network"], salt_by="person").drop("network")
 
 
 def _step(credits: DataFrame) -> DataFrame:
@@ -59,6 +71,14 @@ def _step(credits: DataFrame) -> DataFrame:
     )
 
 
+def _still_reachable(credits: DataFrame) -> DataFrame:
+    """The credits in the networks that the search has entered."""
+    members = _networks(credits)
+    entered = members.join(credits.where("reached").select("person").distinct(), "person").select("network").distinct()
+    reachable = salted_join(members, entered, ["network"], salt_by="person").select("person")
+    return salted_join(credits, reachable, ["person"], salt_by="page_id")
+
+
 def _finish_search(credits: DataFrame, steps_taken: int) -> DataFrame:
     """Take all further steps in a remainder that has been counted and fits one task.
 
@@ -102,6 +122,8 @@ def collaboration_distance(films: DataFrame, source: str | None = None) -> DataF
             break
         distances.append(remaining.where("reached").selectExpr("person", f"{distance} AS distance"))
         remaining = materialize(_step(remaining), "credits-ahead")
+        if distance == _STEPS_BEFORE_PRUNING:
+            remaining = materialize(_still_reachable(remaining), "credits-ahead")
     return reduce(DataFrame.union, distances).groupBy("person").agg(F.expr("min(distance) AS distance"))
 
 

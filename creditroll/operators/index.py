@@ -14,7 +14,8 @@ from creditroll.functions.scoring import K1, B, bm25
 from creditroll.functions.sqltext import quote, unpivot
 from creditroll.functions.text import distinct_lower, title_term
 from creditroll.model import INDEXED_FIELDS, INDEXED_ROLES, PEOPLE_FIELDS
-from creditroll.plans.scratch import materialize, reusable
+from creditroll.plans.scratch import materialize, run_together
+from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 
 TERM_KEY = ("field", "term")
@@ -79,10 +80,21 @@ def count_fields(postings: DataFrame) -> DataFrame:
     return by_length.groupBy("field").agg(F.expr("sum(count div dl) AS n_docs"), F.expr("sum(count) AS n_postings"))
 
 
-def build_index(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """An index of ``fields`` for use within this application. Only fetching hits reads ``documents`` again."""
-    postings = materialize(build_postings(documents, fields), "postings")
-    return SearchIndex(documents, postings, reusable(count_terms(postings), "term-stats"), count_fields(postings))
+def index_view(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
+    """An index of ``fields`` that is computed as far as a search asks. It suits one search, not many."""
+    postings = build_postings(documents, fields)
+    return SearchIndex(documents, postings, count_terms(postings), count_fields(postings))
+
+
+def build_index(documents: DataFrame) -> SearchIndex:
+    """An index for many searches within this application. Only fetching hits reads ``documents`` again."""
+    postings = materialize(build_postings(documents), "postings")
+    term_stats, field_stats = run_together(
+        documents.sparkSession,
+        lambda: materialize(count_terms(spread(postings, *TERM_KEY)), "term-stats"),
+        lambda: materialize(count_fields(postings), "field-stats"),
+    )
+    return SearchIndex(documents, postings, term_stats, field_stats)
 
 
 def with_field_stats(rows: DataFrame, index: SearchIndex) -> DataFrame:

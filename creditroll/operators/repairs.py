@@ -15,6 +15,7 @@ from creditroll.operators.terms import near_terms
 from creditroll.operators.titles import missing_titles, title_directory
 from creditroll.plans.ordering import first_per_group
 from creditroll.plans.scratch import materialize
+from creditroll.plans.sizing import spread
 from creditroll.plans.skew import salted_join
 
 # The other names of a film, from the most to the least telling.
@@ -48,7 +49,8 @@ def rescue_missing_titles(requests: DataFrame, pages: DataFrame) -> DataFrame:
     missing = missing_titles(requests, title_directory(outline.where("is_film")))
     asked = materialize(missing.selectExpr("request_id", f"{title_key(trim('title', BLANKS))} AS value"), "missing")
     aliases = materialize(_film_aliases(outline).selectExpr("'title' AS field", "*"), "film-aliases")
-    near = near_terms(asked.where("value != ''").selectExpr("'title' AS field", "value").distinct(), aliases)
+    values = asked.where("value != ''").selectExpr("'title' AS field", "value")
+    near = near_terms(spread(values, "value").distinct(), spread(aliases))
     plausible = near.where(f"length(value) > {_CHARACTERS_PER_EDIT} * edits")
     best = first_per_group(plausible, ["value"], ["edits", "kind", "page_id DESC"])
     return salted_join(asked, best, ["value"], salt_by="request_id").selectExpr(

@@ -12,7 +12,7 @@ from creditroll.operators.index import TERM_KEY, SearchIndex, build_postings, po
 from creditroll.operators.terms import matching_terms
 from creditroll.plans.ordering import top_per_group
 from creditroll.plans.scratch import reusable
-from creditroll.plans.sizing import spread
+from creditroll.plans.sizing import partition_by
 from creditroll.plans.skew import salted_join
 
 FACETS_PER_FIELD = 10
@@ -63,7 +63,7 @@ def match_boolean(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     required = clauses.groupBy("query_id").agg(F.expr("count_if(occur = 'must') AS n_must"))
     keys = ("query_id", "clause_id", "occur", "n_must")
     scored = _scored_postings(index, salted_join(clauses, required, ["query_id"], salt_by="clause_id"), keys)
-    return satisfying(_best_per_film(scored.repartition("query_id", "page_id"), keys), ["query_id", "page_id"])
+    return satisfying(_best_per_film(partition_by(scored, "query_id", "page_id"), keys), ["query_id", "page_id"])
 
 
 def top_k_per_query(matches: DataFrame, keys: Sequence[str] = ("query_id",), k: int = MAX_HITS) -> DataFrame:
@@ -133,7 +133,7 @@ def count_hits(clauses: DataFrame, matches: DataFrame, k: int = MAX_HITS) -> Dat
 
 def search_facets(index: SearchIndex, matches: DataFrame, per_field: int = FACETS_PER_FIELD) -> DataFrame:
     """The most frequent people in each field among all the matches of each search."""
-    matched_documents = spread(matches.select("query_id", "page_id")).join(index.documents, "page_id")
+    matched_documents = matches.select("query_id", "page_id").join(index.documents, "page_id")
     counts = (
         build_postings(matched_documents, PEOPLE_FIELDS, ["query_id"])
         .groupBy("query_id", *TERM_KEY)

@@ -51,3 +51,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys``. A small input keeps all cores busy, where Spark would merge its partitions."""
+    return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)

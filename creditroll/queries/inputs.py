@@ -44,9 +44,9 @@ def index(spark: SparkSession, tables: str) -> SearchIndex:
     return build_index(search_documents(catalogue(spark, tables)))
 
 
-def index_with_documents(spark: SparkSession, tables: str, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """The catalogue's index with its documents at hand, so that the records are decoded only once."""
-    return build_index(materialize(search_documents(catalogue(spark, tables)), "documents"), fields)
+def stored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalogue's documents, decoded once for queries that both index them and show them."""
+    return materialize(search_documents(catalogue(spark, tables)), "documents")
 
 
 def saved_index(spark: SparkSession, tables: str) -> str:

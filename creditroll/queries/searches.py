@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators import search, single_search
+from creditroll.operators.index import build_index, index_view
 from creditroll.queries import inputs
 from creditroll.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def match_boolean(spark: SparkSession, tables: str) -> DataFrame:
 
 def search_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 best films of each search, with their stored fields."""
-    return search.search_batch(inputs.index_with_documents(spark, tables), _clauses(spark, tables))
+    return search.search_batch(build_index(inputs.stored_documents(spark, tables)), _clauses(spark, tables))
 
 
 def count_hits(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,10 +68,11 @@ def count_hits(spark: SparkSession, tables: str) -> DataFrame:
 
 def search_facets(spark: SparkSession, tables: str) -> DataFrame:
     """The most frequent directors, producers, screenwriters and actors among each search's matches."""
-    index = inputs.index_with_documents(spark, tables)
+    index = build_index(inputs.stored_documents(spark, tables))
     return search.search_facets(index, search.match_boolean(index, _clauses(spark, tables)))
 
 
 def top_films_of_director(spark: SparkSession, tables: str, director: str = "Orvel Tandrisk") -> DataFrame:
     """The 50 best films of one director, those directed alone first."""
-    return single_search.search_term(inputs.index_with_documents(spark, tables, ["director"]), "director", director)
+    index = index_view(inputs.stored_documents(spark, tables), ["director"])
+    return single_search.search_term(index, "director", director)

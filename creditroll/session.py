@@ -2,14 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark describes the whole plan after every stage, and the markup rules make for long plans.
+    "spark.sql.ui.explainMode": "simple",
+    # One search generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(master: str | None = None, **settings: str) -> SparkSession:
-    """A session in UTC and without the web page. Without ``master`` it goes wherever ``spark-submit`` says.
+    """A session with this package's defaults. Without ``master`` it goes wherever ``spark-submit`` says.
 
     Nothing in this package depends on it: every function works with the session of its arguments.
     """
     builder = SparkSession.builder.appName("creditroll")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map=defaults | settings).getOrCreate()
+    return builder.config(map=_DEFAULTS | settings).getOrCreate()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.functions.sqltext import matches, once
 from creditroll.functions.text import before
-from creditroll.plans.sizing import is_small, spread
+from creditroll.plans.sizing import partition_by
 from creditroll.sources.files import bounded_stream
 
 PAGE_START = "<page>"
@@ -92,5 +92,4 @@ def cut_dump_values(dump_files: DataFrame) -> DataFrame:
     The pieces are dealt out evenly, so that one huge dump is not parsed by one task.
     """
     pieces = dump_files.selectExpr("* EXCEPT (xml)", f"posexplode(split(xml, '{PAGE_START}')) AS (record_no, piece)")
-    deal_out = spread if is_small(dump_files) else DataFrame.repartition
-    return deal_out(pieces.where("record_no > 0"), "file_id", "record_no").drop("record_no")
+    return partition_by(pieces.where("record_no > 0"), "file_id", "record_no").drop("record_no")

@@ -21,7 +21,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads a quoted empty cell as null unless null has another spelling. This one is no valid character.
-_READING = {**_DIALECT, "nullValue": "\uffff", "multiLine": True, "enforceSchema": False}
+_READING = {**_DIALECT, "nullValue": "\uffff", "enforceSchema": False}
 
 
 def write_packed_csv(records: DataFrame, path: str, parts: int | None = DEFAULT_PARTS) -> None:
@@ -46,10 +46,11 @@ def _add_empty_parts(spark: SparkSession, path: str, parts: int) -> None:
             HadoopPath(spark, f"{path}/{prefix}empty.csv").write_text(",".join(COLUMNS) + "\n")
 
 
-def read_packed_csv(spark: SparkSession, *paths: str) -> DataFrame:
+def read_packed_csv(spark: SparkSession, *paths: str, split: bool = False) -> DataFrame:
     """The records of all CSV files or folders in ``paths``, by column name.
 
     Each path may order its columns as it likes. Files within one folder must agree, or reading fails.
+    A cell may span lines, so one task reads each file. If no cell does, ``split`` lets many share a file.
     """
-    parts = (spark.read.csv(path, **_READING) for path in paths)
+    parts = (spark.read.csv(path, multiLine=not split, **_READING) for path in paths)
     return reduce(DataFrame.union, (part.select(*COLUMNS) for part in parts))

@@ -7,14 +7,18 @@ import pytest
 from creditroll.operators.graph import collaboration_distance, credit_graph_pagerank
 from creditroll.operators.namesakes import separate_namesakes
 from creditroll.operators.similarity import similar_films
+from creditroll.plans.sizing import ROWS_PER_TASK_SETTING
 from creditroll.queries import people
 from tests.brute_force.catalogue import Catalogue, person_filmography
 from tests.support import assert_rows, films_of, rows_of
 
 
-def test_a_long_chain_is_followed_to_its_end(spark):
-    films = films_of(spark, [("Film", f"music=P{n}, P{n + 1}") for n in range(200)] + [("Film", "music=Hermit")])
-    assert_rows(collaboration_distance(films, source="P0"), [*((f"p{n}", n) for n in range(201)), ("hermit", None)])
+def test_a_long_chain_is_followed_to_its_end_beside_many_unreachable_people(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "2000")
+    texts = [f"music=P{n}, P{n + 1}" for n in range(900)] + [f"music=Hermit {n}" for n in range(3_000)]
+    found = collaboration_distance(films_of(session, [("Film", text) for text in texts]), source="P0")
+    assert_rows(found, [(f"p{n}", n) for n in range(901)] + [(f"hermit {n}", None) for n in range(3_000)])
 
 
 def test_pagerank_needs_an_even_number_of_iterations(spark):
