@@ -24,7 +24,7 @@ _POOL = ["is_circle", "circle"]
 
 def _commonest_circle(votes: DataFrame, voter: str) -> DataFrame:
     """Ties go by a hash of the circle, which favours none but is the same for all voters."""
-    tie_break = "hash(circle) / 1e10D"
+    tie_break = "xxhash64(circle) / 1e20D"
     counts = votes.groupBy(voter, "circle").count()
     return counts.groupBy(voter).agg(F.expr(f"max_by(circle, count + {tie_break}) AS circle"))
 

@@ -36,7 +36,12 @@ def search_title_words(films: DataFrame, resolved: DataFrame, k: int = MAX_HITS)
     rarest = (
         salted_join(wanted_words, word_stats, ["word"], salt_by="wanted")
         .groupBy("wanted")
-        .agg(F.expr("min_by(word, df) AS word"), F.expr(f"sum({IDF}) AS idf"), F.expr("count(*) AS n_known"))
+        .agg(
+            # The word becomes a shuffle key, so a task that runs again has to break ties the same way.
+            F.expr("min(struct(df, word)).word AS word"),
+            F.expr(f"sum({IDF}) AS idf"),
+            F.expr("count(*) AS n_known"),
+        )
         .where("n_known = size(wanted)")
     )
     matches = (

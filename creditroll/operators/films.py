@@ -4,6 +4,8 @@ The operators that turn ``text`` into film columns or back keep every other colu
 revision id can travel along. Extraction never fails: broken markup gives a film with empty lists.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,15 +66,17 @@ def as_records(packed_films: DataFrame) -> DataFrame:
     return packed_films.selectExpr("string(page_id) AS id", "* EXCEPT (page_id)")
 
 
-def combine_records(*parts: DataFrame) -> DataFrame:
+def combine_parts(*parts: DataFrame) -> DataFrame:
+    """All records of several parts, repeats included. Columns are matched by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def combine_records(records: DataFrame) -> DataFrame:
     """One packed film per page id from the records of any number of parse runs.
 
     Of several records for a page the greatest text wins, so a whole record beats its cut-off copy
     and the result does not depend on the order of the parts.
     """
-    records = parts[0]
-    for part in parts[1:]:
-        records = records.unionByName(part)
     usable = records.where(f"{REJECTION} IS NULL").selectExpr("try_cast(id AS bigint) AS page_id", "title", "text")
     return (
         spread(usable, "page_id")

@@ -2,8 +2,9 @@
 
 Credits under one name belong to the same *career* when their films have another crew member in common,
 directly or through further films. A rare spelling joins a career of a name one typing error away on the
-same evidence. Each name's longest career is one person. Any other career is a second person if it has
-no role in common with the longest, or is too long to be a few jobs away from the usual colleagues.
+same evidence. Each name's longest career is one person. Another career is a second person if it holds a
+fair share of the name's films, and either has several films or no role in common with the longest. Anything
+less is taken for a few jobs away from the usual colleagues.
 """
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ from creditroll.plans.skew import salted_join
 
 # A spelling may be a typing error if a name one edit away has at least this many times its films.
 _USUAL_SPELLING_RATIO = 2
-# A second career in the same role is a second person from this many films and this share of the longest.
+# What a second career needs to be a second person: this share of all films under the name and, if it
+# is in the same role, this many films.
+_OWN_CAREER_SHARE = 0.2
 _OWN_CAREER_FILMS = 3
-_OWN_CAREER_SHARE = 0.25
 
 
 def _usual_spellings(credits: DataFrame) -> DataFrame:
@@ -72,14 +74,14 @@ def _describe(credits: DataFrame) -> DataFrame:
 
 
 def _identify(careers: DataFrame) -> DataFrame:
-    longest = first_per_group(careers, ["person"], ["n_films DESC", "first_page_id"]).selectExpr(
-        "person", "struct(first_page_id, n_films, roles) AS longest"
+    names = careers.groupBy("person").agg(
+        F.expr("min(struct(-n_films, first_page_id, roles)) AS longest"), F.expr("sum(n_films) AS n_under_name")
     )
     someone_else = (
-        "roles & longest.roles = 0 "
-        f"OR n_films >= greatest({_OWN_CAREER_FILMS}, {_OWN_CAREER_SHARE} * longest.n_films)"
+        f"n_films >= {_OWN_CAREER_SHARE} * n_under_name "
+        f"AND (n_films >= {_OWN_CAREER_FILMS} OR roles & longest.roles = 0)"
     )
-    return salted_join(careers, longest, ["person"], salt_by="career").selectExpr(
+    return salted_join(careers, names, ["person"], salt_by="career").selectExpr(
         "career", "person", f"person || '#' || if({someone_else}, first_page_id, longest.first_page_id) AS person_id"
     )
 

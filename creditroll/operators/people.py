@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.spelling import deletion_key, edit_distance
-from creditroll.functions.sqltext import quote, quote_all, unpivot
+from creditroll.functions.sqltext import once, quote, quote_all, unpivot
 from creditroll.functions.text import distinct_lower
 from creditroll.model import CAST_ROLE, ROLES
 from creditroll.plans.ordering import top_per_group
@@ -29,6 +29,7 @@ def film_people(films: DataFrame) -> DataFrame:
 
 def appearances(casts: DataFrame) -> DataFrame:
     """One row per film and ``person`` of :func:`film_people`, with the film's ``n_people``."""
+    # Before a plain explode, Spark would compute the array once more, just to filter out empty ones.
     return (
         casts.selectExpr("page_id", "size(people) AS n_people", "people")
         .selectExpr("page_id", "n_people", "explode_outer(people) AS person")
@@ -148,7 +149,9 @@ def name_variants(people: DataFrame) -> DataFrame:
     a, b = (keyed.toDF("shortened", f"person_{side}", f"n_films_{side}") for side in "ab")
     return (
         a.join(b.hint("merge"), "shortened")
-        .where(f"person_a < person_b AND {edit_distance('person_a', 'person_b')} = 1")
+        .where("person_a < person_b")
+        .selectExpr("*", f"{once(edit_distance('person_a', 'person_b'))} AS edits")
+        .where("edits = 1")
         .select("person_a", "person_b", "n_films_a", "n_films_b")
         .distinct()
     )

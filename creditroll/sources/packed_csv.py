@@ -4,10 +4,9 @@ Quotes are doubled, as RFC 4180 has it, so that readers other than Spark get who
 backslashes, line breaks and outer spaces are kept.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
+from creditroll.operators.films import combine_parts
 from creditroll.sources.files import HadoopPath, replacing
 
 COLUMNS = ("id", "title", "text")
@@ -53,4 +52,4 @@ def read_packed_csv(spark: SparkSession, *paths: str, split: bool = False) -> Da
     A cell may span lines, so one task reads each file. If no cell does, ``split`` lets many share a file.
     """
     parts = (spark.read.csv(path, multiLine=not split, **_READING) for path in paths)
-    return reduce(DataFrame.union, (part.select(*COLUMNS) for part in parts))
+    return combine_parts(*(part.select(*COLUMNS) for part in parts))

@@ -44,13 +44,14 @@ def test_namesakes_are_split_and_misspellings_joined(spark):
         "director=Walter West|music=Sam Stone",
         "director=Erik East|movie cast|Sam Stone as Cook",
         "director=Ulla Under|music=Pam Stone",
+        "director=Otto Over|movie cast|Pam Stone as Pilot",
     ]
     found = separate_namesakes(films_of(spark, [("Film", text) for text in texts])).where("name LIKE '%am st%'")
     assert dict(rows_of(found.select("page_id", "person_id"))) == {
-        **dict.fromkeys([1, 2, 3, 4, 8, 9], "sam stone#1"),
+        **dict.fromkeys([1, 2, 3, 4, 8, 9, 10], "sam stone#1"),
         **dict.fromkeys([5, 6, 7], "sam stone#5"),
-        10: "sam stone#10",
         11: "pam stone#11",
+        12: "pam stone#12",
     }
 
 
