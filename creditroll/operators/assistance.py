@@ -88,9 +88,10 @@ def unanswered_searches(term_stats: DataFrame, resolved: DataFrame) -> DataFrame
         .groupBy(*_SEARCH)
         .agg(F.expr("count(*) AS n_requests"), F.expr("count(DISTINCT session_id) AS n_sessions"))
     )
-    homes = term_stats.groupBy(F.expr("term AS value")).agg(F.expr("sort_array(collect_set(field)) AS fields"))
     return (
-        asked.join(homes, "value", "left")
-        .where("fields IS NULL OR NOT array_contains(fields, field)")
-        .selectExpr(*_SEARCH, "n_requests", "n_sessions", "concat_ws(',', fields) AS other_fields")
+        asked.join(term_stats.selectExpr("term AS value", "field AS home"), "value", "left")
+        .groupBy(*asked.columns)
+        .agg(F.expr("sort_array(collect_list(home)) AS homes"))
+        .where("NOT array_contains(homes, field)")
+        .selectExpr(*asked.columns, "array_join(homes, ',') AS other_fields")
     )

@@ -75,7 +75,8 @@ def combine_records(records: DataFrame) -> DataFrame:
     """One packed film per page id from the records of any number of parse runs.
 
     Of several records for a page the greatest text wins, so a whole record beats its cut-off copy
-    and the result does not depend on the order of the parts.
+    and the result does not depend on the order of the parts. In a large input each task keeps only its
+    best record of a page, so any number of copies is thinned out before the shuffle.
     """
     usable = records.where(f"{REJECTION} IS NULL").selectExpr("try_cast(id AS bigint) AS page_id", "title", "text")
     return (

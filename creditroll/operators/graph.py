@@ -158,7 +158,8 @@ def credit_graph_pagerank(films: DataFrame, iterations: int = ITERATIONS, dampin
     """
     if iterations <= 0 or iterations % 2:
         raise ValueError("The number of iterations must be even and positive.")
-    edges = _numbered_edges(films)
+    # Spark adds these tests to some joins only. With them on all, every iteration reuses the same shuffled edges.
+    edges = _numbered_edges(films).where("page_id IS NOT NULL AND person_no IS NOT NULL")
     shape = edges.selectExpr("count(DISTINCT page_id) + count(DISTINCT person_no)", "max(share) > 0")
     n_nodes, any_split = shape.first()
     person = ["person_no", "share"] if any_split else ["person_no"]

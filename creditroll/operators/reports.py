@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions.sqltext import let
 from creditroll.functions.text import LINE_SPACE, after, before, title_key, trim
 from creditroll.model import ROLES
 from creditroll.operators.titles import join_requests
@@ -11,22 +12,28 @@ from creditroll.sources.reports import CREDIT_SEPARATOR
 
 _TITLE_KEY = f"{title_key('title')} AS title_key"
 
-# The (role, name) pairs of a block. A line without the separator has no name and is dropped with the blank ones.
-_CREDITS = rf"""filter(
-    transform(split(block, '\n'), line -> named_struct(
+# The credits of a block, by role and line. A line without the separator has no name and goes with the blank ones.
+_SORTED_CREDITS = rf"""sort_array(filter(
+    transform(split(block, '\n'), (line, line_no) -> named_struct(
         'role', {trim(before("line", CREDIT_SEPARATOR), LINE_SPACE)},
+        'line_no', line_no,
         'name', {trim(after("line", CREDIT_SEPARATOR), LINE_SPACE)})),
-    (credit, line_no) -> line_no > 0 AND credit.name != '')"""
+    credit -> credit.line_no > 0 AND credit.name != ''))"""
 
 
 def report_credits(blocks: DataFrame) -> DataFrame:
-    """One row per credit line, numbered within its block and role. Names keep any leftover markup."""
-    by_role = """transform(array_distinct(credits.role), role -> named_struct(
-        'role', role, 'names', filter(credits, credit -> credit.role = role).name))"""
+    """One row per credit line, numbered within its block and role. Names keep any leftover markup.
+
+    The lines are grouped by role inside the block's row, which spares the credits a shuffle.
+    """
+    starts = "array_compact(transform(credits, (credit, at) -> if(credit.role = get(credits, at - 1).role, NULL, at)))"
+    groups = """transform(starts, (at, role_no) -> named_struct(
+        'role', credits[at].role,
+        'names', slice(credits, at + 1, coalesce(get(starts, role_no + 1), size(credits)) - at).name))"""
+    by_role = let("credits", _SORTED_CREDITS, let("starts", starts, groups))
     return (
-        blocks.selectExpr("file_id", "block_no", "title", f"{_CREDITS} AS credits")
-        .selectExpr("file_id", "block_no", "title", f"inline({by_role})")
-        .selectExpr("file_id", "block_no", "title", "role", "posexplode(names) AS (pos, name)")
+        blocks.selectExpr("file_id", "block_no", "title", f"inline({by_role})")
+        .selectExpr("*", "posexplode(names) AS (pos, name)")
         .select("file_id", "block_no", "role", "pos", "title", "name")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.scoring import HIT_ORDER, IDF, bm25
 from creditroll.model import MAX_HITS, PEOPLE_FIELDS
 from creditroll.operators.films import with_lists_as_text
-from creditroll.operators.index import TERM_KEY, SearchIndex, build_postings, postings_of, with_field_stats
+from creditroll.operators.index import TERM_KEY, SearchIndex, postings_of, with_field_stats
 from creditroll.operators.terms import matching_terms
 from creditroll.plans.ordering import top_per_group
 from creditroll.plans.scratch import reusable
@@ -133,12 +133,8 @@ def count_hits(clauses: DataFrame, matches: DataFrame, k: int = MAX_HITS) -> Dat
 
 def search_facets(index: SearchIndex, matches: DataFrame, per_field: int = FACETS_PER_FIELD) -> DataFrame:
     """The most frequent people in each field among all the matches of each search."""
-    matched_documents = matches.select("query_id", "page_id").join(index.documents, "page_id")
-    counts = (
-        build_postings(matched_documents, PEOPLE_FIELDS, ["query_id"])
-        .groupBy("query_id", *TERM_KEY)
-        .agg(F.expr("count(*) AS n_films"))
-    )
+    people = index.postings.where("field != 'title'")
+    counts = matches.join(people, "page_id").groupBy("query_id", *TERM_KEY).agg(F.expr("count(*) AS n_films"))
     return top_per_group(counts, ["query_id", "field"], ["n_films DESC", "term"], per_field).select(
         "query_id", "field", "rank", "term", "n_films"
     )
