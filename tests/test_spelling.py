@@ -41,7 +41,7 @@ def test_keys_miss_no_pair_however_many_segments_are_used(spark, n_values):
     found = near_terms(
         frame(spark, "field string, value string", [("title", value) for value in values]),
         frame(spark, "field string, term string", [(field, term) for term in terms for field in ("title", "director")]),
-        Demand(n_rows=n_values, n_bytes=n_values),
+        Demand(n_rows=n_values, n_bytes=100 * n_values),
     )
     expected = [(value, *near) for value in values for near in within_edits(value, terms, 2).items()]
     assert_rows(found.select("value", "term", "edits"), expected)
