@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Rows count however late they come, so the ids seen are never forgotten. That state belongs on disk,
-# not on the heap, and only its changes need uploading after a batch.
+# The ids that a stream has seen belong on disk, not on the heap, and only new ones need uploading after a batch.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

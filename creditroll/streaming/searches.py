@@ -1,4 +1,8 @@
-"""Following the stream of search requests: their answers, and hourly counts."""
+"""Following the stream of search requests: their answers, and hourly counts.
+
+By default a request counts once however late it comes, which means remembering every id. A ``lateness``
+such as "3 days" bounds that state: older ids are forgotten, and requests that arrive later still are dropped.
+"""
 
 from collections.abc import Callable
 
@@ -22,8 +26,10 @@ _VOLUME_SCHEMA = (
 )
 
 
-def _first_arrivals(requests: DataFrame, *columns: str) -> DataFrame:
-    asked = chosen_requests(requests).selectExpr("request_id", "field", "value AS term", *columns)
+def _first_arrivals(requests: DataFrame, lateness: str | None) -> DataFrame:
+    asked = chosen_requests(requests).selectExpr("request_id", "asked_at", "field", "value AS term")
+    if lateness:
+        return asked.withWatermark("asked_at", lateness).dropDuplicates(["request_id", "asked_at"])
     return asked.dropDuplicates(["request_id"])
 
 
@@ -40,7 +46,9 @@ def _each_batch(requests: DataFrame, per_term: DataFrame, handle: Callable[[Data
     return requests.writeStream.foreachBatch(look_up)
 
 
-def start_answers(requests: DataFrame, index: SearchIndex, stream: Stream) -> StreamingQuery:
+def start_answers(
+    requests: DataFrame, index: SearchIndex, stream: Stream, lateness: str | None = None
+) -> StreamingQuery:
     """Write the number of hits and the best film of each request whose menu option selects a field.
 
     The index stands still, so the answer for each of its terms is worked out once, at the start. Every
@@ -51,7 +59,8 @@ def start_answers(requests: DataFrame, index: SearchIndex, stream: Stream) -> St
         answers = batch.selectExpr("request_id", "field", "coalesce(n_hits, 0) AS n_hits", "best_page_id", "best_title")
         replace_table(answers, f"{stream.output}/batch={batch_id}")
 
-    writer = _each_batch(_first_arrivals(requests), materialize(short_answers(index), "short-answers"), write)
+    per_term = materialize(short_answers(index), "short-answers")
+    writer = _each_batch(_first_arrivals(requests, lateness), per_term, write)
     return stream.start(requests.sparkSession, writer)
 
 
@@ -74,7 +83,9 @@ def _hourly_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_volume(requests: DataFrame, term_stats: DataFrame, stream: Stream) -> StreamingQuery:
+def start_volume(
+    requests: DataFrame, term_stats: DataFrame, stream: Stream, lateness: str | None = None
+) -> StreamingQuery:
     """Count requests, and those that find nothing, per UTC hour and field. Late ones count in their own hour.
 
     A stored count remembers the last batch that went into it, so a repeated batch is not added twice.
@@ -95,5 +106,5 @@ def start_volume(requests: DataFrame, term_stats: DataFrame, stream: Stream) ->
             )
         )
 
-    writer = _each_batch(_first_arrivals(requests, "asked_at"), term_stats, add)
+    writer = _each_batch(_first_arrivals(requests, lateness), term_stats, add)
     return stream.start(requests.sparkSession, writer)

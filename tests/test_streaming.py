@@ -9,8 +9,8 @@ from creditroll.streaming import dumps, edits, searches
 from creditroll.streaming.control import Stream
 from tests.brute_force import expectations
 from tests.brute_force.files import records_with_content
-from tests.odd_tables import odd_rows, write_rows
-from tests.support import assert_rows
+from tests.odd_tables import at, odd_rows, write_rows
+from tests.support import assert_rows, frame
 
 
 def expected(name, tables):
@@ -77,3 +77,14 @@ def test_hourly_volume_leaves_the_session_settings_alone(spark, odd, run_with_st
     stream = run_with_stops("search_requests", lambda rows, stream: searches.start_volume(rows, terms, stream))
     assert_rows(searches.volume_table(spark, stream).read(), expected("stream_search_volume", odd))
     assert spark.conf.getAll == settings
+
+
+def test_a_lateness_forgets_old_requests(spark, tmp_path):
+    stream = Stream(str(tmp_path / "stream"), partitions=1)
+    terms = frame(spark, "field string, term string, df bigint", [("title", "red moon", 1)])
+    for part, minutes in enumerate([[0, 300], [0, 1, 290, 300]]):
+        rows = [(minute, 1, at(minute), "1", "Red Moon") for minute in minutes]
+        write_rows(tmp_path / "input" / f"{part}.parquet", "search_requests", rows)
+        arriving = stream_as(spark, str(tmp_path / "input"), "search_requests")
+        searches.start_volume(arriving, terms, stream, lateness="1 hour").awaitTermination()
+    assert_rows(searches.volume_table(spark, stream).read(), [(at(minute), "title", 1, 0) for minute in (0, 240, 300)])
