@@ -6,7 +6,7 @@ The patterns use possessive quantifiers so that long pages neither backtrack nor
 from collections.abc import Callable
 
 from creditroll.functions.sqltext import find_all, find_first, let, replace_all
-from creditroll.functions.text import before
+from creditroll.functions.text import before, occurrences
 
 TEMPLATE_START = "{{"
 TEMPLATE_END = "}}"
@@ -14,8 +14,7 @@ TEMPLATE_END = "}}"
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _REF_START = r"<ref(?=[ \t\r\n/>])[^>]*+"
 _REF = rf"(?is){_REF_START}>(?:(?<=/>)|.*?</ref>)"
-# After the last </ref> only self-closing tags go. Keeping the others as they are (group 1), instead of
-# searching the rest of the page for the end of each, is what keeps a page full of them linear.
+# After the last </ref> only self-closing tags go. The others are matched as group 1 and put back.
 _THROUGH_LAST_REF_END = r"(?is)\A.*</ref>"
 _LONE_REF = rf"(?i){_REF_START}(?<=/)>|({_REF_START})"
 _LINK = r"\[\[([^\[\]]*+)\]\]"
@@ -23,18 +22,26 @@ _LINK_WITH_LABEL = r"\[\[(?:[^\[\]|]*+\|)*+([^\[\]|]*+)\]\]"
 _REDIRECT = r"(?i)\A#redirect *+" + _LINK
 _BRACE_TOKEN = r"\{\{|\}\}|[^{}]+|[{}]"
 
+_FEW_TAGS = 100
+
 
 def without_comments(text: str) -> str:
     """``text`` without ``<!-- -->`` comments; an unclosed comment runs to the end."""
     return f"if(contains({text}, '<!--'), {replace_all(text, _COMMENT, '')}, {text})"
 
 
+def _without_refs(text: str) -> str:
+    """Looking for the end of every unclosed tag is quadratic, so a page with many tags is cut in two first."""
+    rest = replace_all(f"substr({text}, length(paired) + 1)", _LONE_REF, "$1")
+    both_parts = f"{replace_all('paired', _REF, '')} || {rest}"
+    in_two = let("paired", find_first(text, _THROUGH_LAST_REF_END), both_parts)
+    return f"if({occurrences(text, '<')} <= {_FEW_TAGS}, {replace_all(text, _REF, '')}, {in_two})"
+
+
 def without_annotations(text: str) -> str:
     """``text`` without comments and ``<ref>`` footnotes; a ``<ref>`` that is never closed stays."""
-    rest = replace_all("substr(uncommented, length(paired) + 1)", _LONE_REF, "$1")
-    both_parts = f"{replace_all('paired', _REF, '')} || {rest}"
-    stripped = let("paired", find_first("uncommented", _THROUGH_LAST_REF_END), both_parts)
-    return f"if(contains({text}, '<'), {let('uncommented', without_comments(text), stripped)}, {text})"
+    stripped = let("uncommented", without_comments(text), _without_refs("uncommented"))
+    return f"if(contains({text}, '<'), {stripped}, {text})"
 
 
 def with_link_labels(text: str) -> str:

@@ -1,20 +1,26 @@
-"""Queries that train a model, log its quality on held-out data and return its predictions."""
+"""Queries that train a model, report its quality on held-out data and return its predictions."""
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.learning import casting, classifiers
 from creditroll.learning.holdout import Learned
+from creditroll.plans.scratch import scratch_path
 from creditroll.plans.sizing import spread
 from creditroll.queries import inputs
+from creditroll.sources.files import HadoopPath
 from creditroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
 def _reported(model: str, learned: Learned) -> DataFrame:
-    log.info("Held-out quality of the %s: %s", model, learned.quality)
+    spark = learned.predictions.sparkSession
+    path = scratch_path(spark, "quality") + ".json"
+    HadoopPath(spark, path).write_text(json.dumps({"model": model, **learned.quality}))
+    log.info("Held-out quality of the %s, also in %s: %s", model, path, learned.quality)
     return learned.predictions
 
 

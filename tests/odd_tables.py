@@ -75,6 +75,7 @@ PAGE_TEXTS = [
     "{{Infobox film|director=Ada Archer " + "x {{a}} " * 2_000,
     "{{Infobox film|story=" + "{{ubl|Al|" * 60 + "Bo" + "}}" * 60 + "|music=Hugo Hale}}",
     "{{Infobox film|director=Ada<ref>open|music=Al" + "<ref>" * 500 + "<ref />}}",
+    "<br>" * 200 + "{{Infobox film|story=Al<ref/><REF a>x|</ref>|music=Bo<ref>y</REF><ref>z<ref />}}",
     "{{Infobox film}} " + "A" * 40_000 + " Ada Archer as Boris Brandt2Clara Castro as Hugo Hale" * 8,
     "#redirect[[Red Moon]]",
     "#REDIRECT [[ Red_Moons#Plot|label]] {{Infobox film}}",
@@ -168,6 +169,8 @@ def _dump_files(chance: random.Random) -> list[tuple]:
         pages = "".join(chance.choice([page(), page(), chance.choice(odd_pages)]) for _ in range(12))
         whole = f'<?xml version="1.0"?>\n<mediawiki xml:lang="en">{pages}</mediawiki>\n'
         dumps.append(chance.choice([whole, whole[: chance.randrange(len(whole))]]))
+    sound = "<title>Green Star (film)</title><id>500</id><revision><text>{{Infobox film|music=Al}}</text></revision>"
+    dumps.append(f"<mediawiki><page>{sound}</page></mediawiki>")
     return [(file_id, "same-name.xml", xml) for file_id, xml in enumerate(dumps, -1)]
 
 

@@ -52,8 +52,8 @@ def test_from_dump_to_answers_on_the_command_line(spark, odd, dumps, tmp_path, c
 def test_an_exported_report_answers_title_lookups(spark, odd, dumps, tmp_path, capsys):
     assert main(["export-report", dumps, str(tmp_path)], spark) == 0
     assert capsys.readouterr().out == f"{len(files.export_credit_report(odd))} films\n"
-    assert main(["lookup", str(tmp_path / parsing.REPORT), "terminator ii"], spark) == 0
-    assert capsys.readouterr().out.startswith("MOVIE NAME: Terminator II\n")
+    assert main(["lookup", str(tmp_path / parsing.REPORT), "GREEN STAR (FILM)"], spark) == 0
+    assert capsys.readouterr().out == "MOVIE NAME: Green Star (film)\nmusic = Al\n"
 
 
 def test_a_failed_write_ends_with_a_failure_status(spark, dumps, tmp_path):

@@ -98,5 +98,6 @@ JUMBLES = st.lists(st.sampled_from(MARKUP + NAMES), max_size=40).map("".join)
 @given(st.lists(st.tuples(JUMBLES, JUMBLES), min_size=20, max_size=20))
 def test_any_markup_is_read_like_the_plain_scan_reads_it(spark, jumbles):
     texts = ["{{Infobox film|story=" + inside + "}}" + outside for inside, outside in jumbles]
+    texts += ["<br>" * 200 + text for text in texts]
     packed = films.pack_films(films.parse_films(pages_with(spark, *texts))).drop("title")
     assert_rows(packed, enumerate(map(markup.pack, texts)))
