@@ -1,57 +1,39 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node takes the name of the neighbour, or itself, with the lowest hash. Nodes with
-the same name merge, which shrinks every component by a constant factor on average. So the number of
-passes grows with the logarithm of a component's size, not with its diameter.
+In each pass every node takes the name of the neighbour, or itself, that comes first in some order. Nodes
+with the same name merge, until no edge is left. A random order shrinks every component by a constant factor
+on average, so the number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.plans.scratch import materialize
-from creditroll.plans.sizing import rows_per_task
+from creditroll.plans.scratch import materialize, materialize_counted
 from creditroll.plans.skew import salted_join
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _order(node: str, pass_no: int) -> str:
+    """Each order serves two passes, which finishes a star. The first is by id, as edges often lead to a lowest id."""
+    return f"xxhash64({pass_no // 2}, {node})" if pass_no >= 2 else node
+
+
+def _new_names(edges: DataFrame, pass_no: int) -> DataFrame:
+    """``node, component, count``: each node's name after this pass, and its number of edges."""
+    first_end = f"if({_order('a', pass_no)} < {_order('b', pass_no)}, a, b)"
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS component")
+        edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS component")
         .groupBy("node")
-        .agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component"))
+        .agg(F.expr(f"min_by(component, {_order('component', pass_no)}) AS component"), F.count("*").alias("count"))
     )
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
-    half = salted_join(edges, names.toDF("a", "new_a"), ["a"], salt_by="b")
-    both = salted_join(half, names.toDF("b", "new_b"), ["b"], salt_by="a", key_counts=edges.groupBy("b").count())
-    return both.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a remainder that has been counted and fits one task, which saves the last small passes."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+    for end, other in ("ab", "ba"):
+        of_end = names.toDF(end, f"new_{end}", "count")
+        edges = salted_join(edges, of_end.drop("count"), [end], salt_by=other, key_counts=of_end)
+    return edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame, salt_by: str) -> DataFrame:
@@ -63,16 +45,16 @@ def relabel(rows: DataFrame, column: str, components: DataFrame, salt_by: str) -
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of undirected edges between the integers ``a`` and ``b``.
 
-    A component is named after one of its nodes, which one being arbitrary.
+    A component is named after one of its nodes, which one being arbitrary. ``edges`` is read twice.
     """
-    remaining = materialize(edges.select("a", "b"), "edges")
-    passes = []
-    for seed in count():
-        passes.append(materialize(_new_names(remaining, seed), "node-names"))
-        remaining = materialize(_contracted(remaining, passes[-1]), "edges")
-        if remaining.count() <= rows_per_task(edges.sparkSession):
+    remaining, passes = edges.select("a", "b"), []
+    for pass_no in count():
+        names = materialize(_new_names(remaining, pass_no), "node-names")
+        passes.append(names.drop("count"))
+        remaining, n_edges = materialize_counted(_contracted(remaining, names), "edges")
+        if not n_edges:
             break
-    components = _finish(remaining)
+    components = passes.pop()
     for names in reversed(passes):
         components = relabel(names, "component", components, salt_by="node")
-    return components
+    return materialize(components, "components") if passes else components

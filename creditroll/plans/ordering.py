@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.plans.scratch import materialize
-from creditroll.plans.sizing import rows_per_task
-from creditroll.plans.skew import hot_keys
+from creditroll.plans.skew import has_hot_key
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -67,8 +66,8 @@ def with_preceding(
     ``offset=(SUM, "size")`` adds up an expression; ``FIRST`` and ``LAST`` pick its earliest or latest
     non-null value. This is a plain window unless a group is too large for one task.
     """
-    if hot_keys(rows, keys, rows_per_task(rows.sparkSession)):
-        return _with_preceding_in_slices(rows, keys, order, columns)
+    if has_hot_key(rows, keys):
+        return with_preceding_in_slices(rows, keys, order, **columns)
     window = _over(keys, order, _EARLIER_ROWS)
     added = (
         f"{how.over_window.format(value=value, window=window)} AS {name}" for name, (how, value) in columns.items()
@@ -76,10 +75,15 @@ def with_preceding(
     return rows.selectExpr("*", *added)
 
 
-def _with_preceding_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, tuple[Running, str]]
+def with_preceding_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: tuple[Running, str]
 ) -> DataFrame:
-    """Cut the sorted rows into even slices, scan each on its own and hand its outcome on to the next."""
+    """:func:`with_preceding` for groups known to be large. Without ``keys`` all rows are one group.
+
+    The sorted rows are cut into even slices. Each is scanned on its own and hands its outcome on to the next.
+    """
+    if not keys:
+        return with_preceding_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, **columns).drop("_all")
     in_order = sort_columns([*keys, *order])
     sliced = materialize(
         rows.repartitionByRange(*in_order)

@@ -5,7 +5,6 @@ blocks held by executors it survives their loss, later steps read only the colum
 Spark plans joins with its true size.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -22,15 +21,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder. Only a single-machine session may leave it unset, and uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditroll-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
 
 
 @lru_cache(maxsize=16)
@@ -54,6 +52,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """:func:`materialize` for the step of a loop, with the number of rows written."""
+    written = materialize(rows, purpose)
+    return written, written.count()
+
+
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` in a form that is cheap to read again: a small input is recomputed, a large one written."""
     return rows if is_small(rows) else materialize(rows, purpose)

@@ -1,19 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.plans.scratch import materialize
 from creditroll.plans.sizing import is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 
-# Any key beyond this many hot ones holds under a thousandth of the rows and is joined as it is.
-_MOST_HOT_KEYS = 1_000
 # More salts than partitions, so that hashing the salts still fills the partitions evenly.
 _SALTS_PER_PARTITION = 4
-# The keys of a stream cannot be counted in advance, so all of them are split.
-_STREAM_SALTS = 16
+# A table of salts up to this length is broadcast; a longer one is joined like any other table.
+_MOST_BROADCAST_ROWS = 1_000_000
 # Below this share of the broadcast limit, even a whole input is less work for a task than a count of its keys.
 _HARMLESS_SHARE = 0.25
 
@@ -21,32 +19,45 @@ _HARMLESS_SHARE = 0.25
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """A hash of the keys as ``rows`` types them, so that an int and a bigint that join also hash alike."""
     types = dict(rows.dtypes)
-    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _key"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], above: int, key_counts: DataFrame | None = None) -> dict[int, int]:
-    """Row counts of the most frequent keys that have more than ``above`` rows, by key hash.
+def _counts(rows: DataFrame, key: str, key_counts: DataFrame | None = None) -> DataFrame:
+    return key_counts.selectExpr(key, "count") if key_counts else rows.groupBy(F.expr(key)).count()
 
-    This takes a pass over a large ``rows``, unless ``key_counts`` has the keys with their ``count``.
-    """
-    if is_small(rows, _HARMLESS_SHARE):
-        return {}
-    key = F.expr(_key_hash(rows, keys))
-    counts = key_counts.select(key, "count") if key_counts else rows.groupBy(key).count()
-    return dict(counts.where(f"count > {above}").orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
 
+def _most_salts(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], fan_out: int, key_counts: DataFrame | None) -> str | None:
-    """An expression for the number of shares that a key is split into, or None if no key needs any."""
-    if rows.isStreaming:
-        return str(_STREAM_SALTS)
-    spark = rows.sparkSession
-    share = max(1, rows_per_task(spark) // fan_out)
-    hot = hot_keys(rows, keys, share, key_counts)
-    if not hot:
+
+def _salt_table(hot: DataFrame) -> DataFrame | None:
+    """``hot`` ready to be joined to both sides, or None if it has no rows."""
+    n_hot = hot.count()
+    if not n_hot:
         return None
-    n_salts = min(math.ceil(max(hot.values()) / share), _SALTS_PER_PARTITION * shuffle_partitions(spark))
-    return f"if({_key_hash(rows, keys)} IN ({', '.join(f'{key}L' for key in hot)}), {n_salts}, 1)"
+    salts = materialize(hot, "salts")
+    return F.broadcast(salts) if n_hot <= _MOST_BROADCAST_ROWS else salts
+
+
+def _with_salt_counts(rows: DataFrame, key: str, salts: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", key).join(salts, "_key", "left").drop("_key").fillna(1, salts.columns[1:])
+
+
+def _deal(rows: DataFrame, salt: str, by: str) -> DataFrame:
+    """Replace the number of shares in column ``salt`` by one share for each row."""
+    return rows.withColumn(salt, F.expr(f"pmod(xxhash64({by}), {salt})"))
+
+
+def _copy(rows: DataFrame, salt: str) -> DataFrame:
+    """Replace the number of shares in column ``salt`` by a copy of the row for each share."""
+    return rows.withColumn(salt, F.expr(f"explode(sequence(0L, {salt} - 1))"))
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has more rows than one task should get. This takes a pass over a large ``rows``."""
+    if is_small(rows, _HARMLESS_SHARE):
+        return False
+    return _counts(rows, _key_hash(rows, keys)).where(f"count > {rows_per_task(rows.sparkSession)}").count() > 0
 
 
 def salted_join(
@@ -58,24 +69,53 @@ def salted_join(
     how: str = "inner",
     fan_out: int = 1,
     key_counts: DataFrame | None = None,
-    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, which may repeat a key very often, to ``lookup``, which has few rows per key.
 
-    The result is that of a plain join. Rows of a hot key are dealt out by the hash of the columns
-    in ``salt_by``, and only that key's lookup rows are copied to every share. ``how`` is an inner or
-    left-sided join type, and ``fan_out`` the number of lookup rows to expect per key.
+    The result is that of a plain join. Every hot key is split into as many shares as its own count asks
+    for. Its rows are dealt out by the hash of the columns in ``salt_by``, and only its lookup rows are
+    copied to each share. ``how`` is an inner or left-sided join type, and ``fan_out`` the most lookup rows per key.
 
-    A lookup that Spark broadcasts needs none of this. ``may_broadcast=False`` rules that out for sides
-    that are far larger than Spark's estimate. Without ``key_counts`` (see :func:`hot_keys`), a large
-    ``rows`` is read twice and should be cheap to read.
+    A lookup that Spark broadcasts needs none of this. The keys of a stream cannot be counted, so each is split
+    over all shuffle partitions. Unless ``key_counts`` has the keys with their ``count``, a large ``rows`` is
+    read more than once and should be cheap to read.
     """
-    if is_small(rows, _HARMLESS_SHARE) or may_broadcast and will_be_broadcast(lookup):
-        salts = None
+    spark, keys = rows.sparkSession, list(keys)
+    if is_small(rows, _HARMLESS_SHARE) or will_be_broadcast(lookup):
+        return rows.join(lookup, keys, how)
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salt", F.lit(shuffle_partitions(spark))) for side in (rows, lookup))
     else:
-        salts = _salts_per_key(rows, keys, fan_out, key_counts)
-    if salts:
-        rows = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-        keys = [*keys, "_salt"]
-    return rows.join(lookup if may_broadcast else lookup.hint("merge"), list(keys), how).drop("_salt")
+        key, share = _key_hash(rows, keys), max(1, rows_per_task(spark) // fan_out)
+        hot = _counts(rows, key, key_counts).where(f"count > {share}")
+        salts = _salt_table(hot.selectExpr("_key", f"least(ceil(count / {share}), {_most_salts(rows)}) AS _salt"))
+        if salts is None:
+            return rows.join(lookup, keys, how)
+        rows, lookup = (_with_salt_counts(side, key, salts) for side in (rows, lookup))
+    return _deal(rows, "_salt", salt_by).join(_copy(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_by: str, right_by: str) -> DataFrame:
+    """An inner join in which both sides may repeat a key very often.
+
+    A key that makes more pairs than one task should get is cut into near-square tiles. Each side is dealt out
+    along its own axis, by the hash of ``left_by`` or ``right_by``, and copied along the other. Neither side is
+    broadcast, as exploded rows can be far larger than Spark's estimate. Large sides are read more than once.
+    """
+    keys, salts = list(keys), None
+    key, share = _key_hash(left, keys), rows_per_task(left.sparkSession)
+    if not (is_small(left, _HARMLESS_SHARE) and is_small(right, _HARMLESS_SHARE)):
+        salts = _salt_table(
+            _counts(left, key)
+            .selectExpr("_key", "double(count) AS n_left")
+            .join(_counts(right, key).withColumnRenamed("count", "n_right").hint("merge"), "_key")
+            .where(f"n_left * n_right > {share}")
+            .selectExpr("*", f"least(ceil(n_left * n_right / {share}), {_most_salts(left)}) AS tiles")
+            .selectExpr("*", "least(ceil(sqrt(tiles * n_left / n_right)), tiles) AS _row")
+            .selectExpr("_key", "_row", "ceil(tiles / _row) AS _column")
+        )
+    if salts is not None:
+        left = _copy(_deal(_with_salt_counts(left, key, salts), "_row", left_by), "_column")
+        right = _copy(_deal(_with_salt_counts(right, key, salts), "_column", right_by), "_row")
+        keys += ["_row", "_column"]
+    return left.join(right.hint("merge"), keys).drop("_row", "_column")
