@@ -1,22 +1,23 @@
-"""Encoding texts word by word, so that a task encodes each distinct word once."""
+"""Encoding texts word by word, so that a worker encodes each distinct word once."""
 
 import os
-from collections.abc import Callable
-from functools import partial
-from itertools import batched, chain
+from collections.abc import Callable, Iterable
+from itertools import batched, repeat
 from pathlib import Path
 from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from creditroll.llm.arrays import Kernel, bytes_of, lengths_of, lists_of, numbered, strings_of
 
-# Large slices, since each is compared with all words that the task remembers.
+# Large slices, since the distinct words of each are looked up one by one.
 ENCODING_SLICE = 2**22
 
-_WORDS_PER_CALL = 200
+_WORDS_PER_LINE = 200
 _OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
 _BYTE_KINDS[list(ascii_letters.encode())] = _LETTER
@@ -51,38 +52,60 @@ def joined_lists(lists: pa.ListArray, per_row: np.ndarray) -> pa.ListArray:
 class WordCache:
     """Turns texts into lists of ids, and calls ``encode_words`` only for words that it has not met.
 
-    Beyond ``capacity`` it forgets the words that it met last, as frequent words turn up early.
+    Beyond ``capacity`` bytes of words it remembers no more; by then it has met the frequent ones.
     """
 
-    def __init__(self, encode_words: Kernel, capacity: int = 400_000) -> None:
-        self._encode_words, self._capacity = encode_words, capacity
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_words: Kernel, capacity: int = 12 * 2**20) -> None:
+        self._encode_words, self._room = encode_words, capacity
+        self._places: dict[bytes, int] = {}
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, n_known = cut_words(texts), len(self._words)
-        codes, distinct = numbered(pa.concat_arrays([self._words, words.values]))
-        ids = self._ids
-        if len(distinct) > n_known:
-            ids = pa.concat_arrays([ids, self._encode_words(distinct[n_known:])])
-        self._words, self._ids = distinct[: self._capacity], ids[: self._capacity]
-        return joined_lists(ids.take(codes[n_known:]), lengths_of(words))
+        words, ids = cut_words(texts), self._ids
+        codes, distinct = numbered(words.values)
+        spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int32, len(spelled))
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, self._encode_words(distinct.take(new))])
+            if (size := lengths_of(distinct)[new].sum()) <= self._room:
+                self._places.update(zip(spelled[new], places[new].tolist(), strict=True))
+                self._ids, self._room = ids, self._room - size
+        return joined_lists(ids.take(places).take(codes), lengths_of(words))
+
+
+def once_per_worker(spark: SparkSession, start: Callable[[], Kernel]) -> Callable[[], Kernel]:
+    """Let the tasks of a Python worker share what ``start`` makes. A worker keeps a broadcast while tasks use it."""
+    slot = spark.sparkContext.broadcast([])
+
+    def start_task() -> Kernel:
+        if not slot.value:
+            slot.value.append(start())
+        return slot.value[0]
+
+    return start_task
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    ids = (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
-    return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
+    ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32) for text in texts]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Encode many words per call with a special token after each, which halves the time, unless a word holds it."""
-    for end_id, end in list(tokenizer.get_added_tokens_decoder().items())[:1]:
-        lines = (end.content.join([*some, ""]) for some in batched(words.to_numpy(False), _WORDS_PER_CALL))
-        encoded = (tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        ends = np.flatnonzero(ids == end_id)
-        if len(ends) == len(words):
-            return lists_of(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
-    return _encode_each(tokenizer, words)
+def _word_encoder(tokenizer: Tokenizer) -> Kernel:
+    """Plain words are encoded many to a line, in half the time, if the tokens show where each of them ends."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    word_ends = np.array([number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        strings, is_plain = np.asarray(words), np.asarray(pc.match_substring_regex(words, r"^\s*\pL+$")) & bool(suffix)
+        ids = _encode_each(tokenizer, map(" ".join, batched(strings[is_plain], _WORDS_PER_LINE))).values
+        lengths = np.diff(np.flatnonzero(np.isin(ids, word_ends)), prepend=-1)
+        if len(lengths) != is_plain.sum():
+            return _encode_each(tokenizer, strings)
+        encoded = pa.concat_arrays([lists_of(ids, lengths), _encode_each(tokenizer, strings[~is_plain])])
+        return encoded.take(np.where(is_plain, np.cumsum(is_plain), len(lengths) + np.cumsum(~is_plain)) - 1)
+
+    return encode
 
 
 def library_encoder(path: str, by_words: bool = False) -> Callable[[], Kernel]:
@@ -93,12 +116,14 @@ def library_encoder(path: str, by_words: bool = False) -> Callable[[], Kernel]:
     """
     definition = Path(path).read_text(encoding="utf-8")
 
-    def start_task() -> Kernel:
+    def start() -> Kernel:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return WordCache(partial(_encode_together, tokenizer)) if by_words else partial(_encode_each, tokenizer)
+        if by_words:
+            return WordCache(_word_encoder(tokenizer))
+        return lambda texts: _encode_each(tokenizer, texts.to_pylist())
 
-    return start_task
+    return start

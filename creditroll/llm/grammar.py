@@ -7,6 +7,8 @@ once; where two overlap the more frequent one goes first, as it would one pair a
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from creditroll.llm.arrays import numbered, offsets_of
 
@@ -47,18 +49,24 @@ class Grammar(NamedTuple):
         return ids
 
 
+def _frequent_pairs(keys: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur at least ``min_uses`` times, rarest first, and each place's number among them from 1, or 0."""
+    in_order = np.sort(keys)
+    repeated = in_order[min_uses - 1 :].compress(in_order[min_uses - 1 :] == in_order[: len(keys) - min_uses + 1])
+    frequent, counts = np.unique(repeated, return_counts=True)
+    # Scattered tie-breaks let every third pair of a repeated passage win, where ordered ones might let one.
+    frequent = frequent[np.argsort(counts + np.random.default_rng(0).random(len(counts)))]
+    return frequent, pc.index_in(keys, pa.array(frequent)).fill_null(-1).to_numpy() + 1
+
+
 def _places_to_replace(pairs: np.ndarray, min_uses: int) -> np.ndarray:
     """The places whose numbered pair outranks both overlapping pairs, if it does so often enough."""
-    counts = np.bincount(pairs)
-    # Scattered tie-breaks let every third pair of a repeated passage win, where ordered ones would let one.
-    tie_breaks = np.arange(len(counts), dtype=np.uint32) * np.uint32(0x9E3779B1) >> 22
-    priorities = np.where(counts < min_uses, 0, np.minimum(counts, 2**21).astype(np.uint32) << 10 | tie_breaks)
-    priority = np.pad(priorities.take(pairs), 1)
+    priority = np.pad(pairs, 1)
     # In a run of one symbol, every second pair gives way.
-    repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & (pairs[1:] > 0)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     priority[repeats[(repeats - run_starts) % 2 == 0] + 1] = 0
-    places = np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] >= priority[2:]))
+    places = np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]))
     winners = pairs[places]
     return places[np.bincount(winners).take(winners) >= min_uses]
 
@@ -70,11 +78,10 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GA
     lefts = rights = sequence[:0]
     while len(sequence) > min_uses:
         keys = sequence[:-1].astype(np.uint32 if len(lengths) < 2**16 else np.uint64) * len(lengths) + sequence[1:]
-        pairs, distinct = numbered(keys)
+        frequent, pairs = _frequent_pairs(keys, min_uses)
         places = _places_to_replace(pairs, min_uses)
-        is_rule = np.zeros(len(distinct), bool)
-        is_rule[pairs[places]] = True
-        left, right = np.divmod(distinct.to_numpy()[is_rule], len(lengths))
+        is_rule = np.bincount(pairs[places], minlength=len(frequent) + 1) > 0
+        left, right = np.divmod(frequent[is_rule[1:]], len(lengths))
         sequence[places] = (len(lengths) - 1 + np.cumsum(is_rule)).take(pairs[places])
         lefts, rights = np.concatenate([lefts, left]), np.concatenate([rights, right])
         lengths = np.concatenate([lengths, lengths[left] + lengths[right]])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm.arrays import Kernel, lengths_of, offsets_of, slices, strings_of
-from creditroll.llm.encoding import ENCODING_SLICE
+from creditroll.llm.encoding import ENCODING_SLICE, once_per_worker
 from creditroll.llm.grammar import Grammar, compress
 from creditroll.llm.tables import whole_text
 
@@ -64,6 +64,7 @@ def write_tokens(
     empty text is just its end id. Null ids come first, rows with the same id are all written, in order of their
     texts, and an empty table gives an empty store.
     """
+    encoder = once_per_worker(docs.sparkSession, encoder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, offset = encoder(), 0
