@@ -17,12 +17,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from creditroll.llm.arrays import Kernel, array_function, bytes_of, lengths_of, lists_of, offsets_of, strings_of
-from creditroll.llm.encoding import ENCODING_SLICE, WordCache, joined_lists
+from creditroll.llm.encoding import ENCODING_SLICE, WordCache, joined_lists, once_per_worker
 from creditroll.llm.tables import whole_text
 
 # Scanning takes time by the square of a word's bytes. Longer words find the same minima through a heap.
@@ -161,24 +161,25 @@ class ByteBpe:
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _from_ids(tokenizer: ByteBpe, finish: Kernel, returns: str) -> Column:
-    """Encode the column ``text``, and hand only what ``finish`` makes of the ids back to Spark."""
+def _encoded(docs: DataFrame, tokenizer: ByteBpe, finish: Kernel, column: str, kind: str) -> DataFrame:
+    """Encode each text, and hand only what ``finish`` makes of the ids back to Spark."""
 
-    def start_task() -> Kernel:
+    def start() -> Kernel:
         cache = WordCache(tokenizer.encode)
         return lambda texts: finish(cache(texts))
 
-    return array_function(start_task, returns, ENCODING_SLICE)(whole_text())
+    function = array_function(once_per_worker(docs.sparkSession, start), kind, ENCODING_SLICE)
+    return docs.withColumn(column, function(whole_text()))
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole text, without a shuffle. A null or empty text has none."""
-    return docs.withColumn("token_ids", _from_ids(tokenizer, lambda ids: ids, "array<int>"))
+    return _encoded(docs, tokenizer, lambda ids: ids, "token_ids", "array<int>")
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``docs`` with ``n_tokens``, the number of ids that :func:`encode` gives."""
-    return docs.withColumn("n_tokens", _from_ids(tokenizer, lambda ids: pa.array(lengths_of(ids), "int64"), "bigint"))
+    return _encoded(docs, tokenizer, lambda ids: pa.array(lengths_of(ids), pa.int64()), "n_tokens", "bigint")
 
 
 def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
@@ -192,5 +193,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     def with_text(ids: pa.ListArray) -> pa.StructArray:
         return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "text"])
 
-    both = docs.withColumn("decoded", _from_ids(tokenizer, with_text, "ids array<int>, text string"))
+    both = _encoded(docs, tokenizer, with_text, "decoded", "ids array<int>, text string")
     return both.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")})
