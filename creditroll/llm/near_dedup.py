@@ -15,7 +15,6 @@ one shingle. A null text or one without words is linked with nothing, not even i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.llm.arrays import array_function
 from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.linking import BLOCK_BYTES, spanning_links
 from creditroll.llm.signatures import MinHash
@@ -38,9 +37,9 @@ def _digest() -> Column:
 
 def _distinct_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """One ``node`` for each text that has words, with its ``digest``, ``count`` of rows and ``first_id``."""
-    sign = array_function(lambda: minhash.sign, "n_shingles bigint, signature array<bigint>")
+    signed = minhash.of_text(whole_text()).alias("signed")
     texts = (
-        docs.select("doc_id", _digest(), F.octet_length("text").alias("length"), sign(whole_text()).alias("signed"))
+        docs.select("doc_id", _digest(), F.octet_length("text").alias("length"), signed)
         .where("signed.n_shingles > 0")
         .groupBy("digest", "length", "signed.n_shingles", "signed.signature")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))

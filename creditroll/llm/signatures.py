@@ -6,8 +6,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-
-from creditroll.llm.arrays import Items, count_pairs, lengths_of, lists_of, numbered, offsets_of, words_of
+from pyspark.sql import Column
+
+from creditroll.llm.arrays import (
+    Items,
+    array_function,
+    count_pairs,
+    lengths_of,
+    lists_of,
+    numbered,
+    offsets_of,
+    words_of,
+)
 
 # Given the place of one member and the places of others, it tells which of the others are linked with it.
 Test = Callable[[int, np.ndarray], np.ndarray]
@@ -95,6 +105,10 @@ class MinHash:
         signatures = lists_of(chunks.ravel(), (counts > 0) * self.n_chunks)
         return pa.StructArray.from_arrays([sizes, signatures], ["n_shingles", "signature"])
 
+    def of_text(self, text: Column) -> Column:
+        """:meth:`sign` as a column function."""
+        return array_function(lambda: self.sign, "n_shingles bigint, signature array<bigint>")(text)
+
     def signature_test(self, members: pa.StructArray) -> Test:
         """Links members whose ``signature`` is within :attr:`max_distance`, unless their ``n_shingles`` rule it out."""
         sizes = members.field("n_shingles").to_numpy()

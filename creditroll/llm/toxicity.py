@@ -40,6 +40,7 @@ from creditroll.llm.arrays import (
 from creditroll.llm.encoding import ENCODING_SLICE, joined_lists
 from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
+from creditroll.llm.signatures import MinHash
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize
 
@@ -55,6 +56,8 @@ _MIN_LIFT = 4
 _UNKNOWN = 0
 # The log-odds of the score rise by 1 for this much margin.
 _MARGIN_PER_LOGIT = 0.01
+# Texts with one label belong to a family if any of these few minimum hashes is the same.
+_FAMILIES = MinHash(n_chunks=5, chunk_symbols=1, chunk_errors=0, bits=32)
 _COUNTS = "n_0 bigint, n_1 bigint, docs_0 bigint, docs_1 bigint"
 
 
@@ -199,6 +202,20 @@ def _margin(pair: KneserNeyPair) -> Column:
     return array_function(lambda: pair.margins, "double", ENCODING_SLICE // 2)(whole_text())
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``label, text`` of the labelled documents, with one for each family of look-alike texts.
+
+    Otherwise every word of a much-copied toxic text would seem telling.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = KeyFilter(labels, doc_id).possible(docs.select("doc_id", "text"), doc_id).withColumn("text", whole_text())
+    families = texts.select("doc_id", F.posexplode_outer(_FAMILIES.of_text(F.col("text")).signature))
+    families = materialize(families.join(labels, "doc_id"), "families")
+    firsts = families.groupBy("label", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    chosen = firsts.groupBy("doc_id", "label").count().where(f"count >= {_FAMILIES.n_chunks}")
+    return materialize(texts.join(materialize(chosen, "chosen"), "doc_id").select("label", "text"), "examples")
+
+
 class ToxicityModel(NamedTuple):
     """The two language models, and the margin from which a text is toxic."""
 
@@ -213,16 +230,13 @@ def fit_toxicity(
     max_tokens: int = MAX_TOKENS,
     max_bigrams: int = MAX_BIGRAMS,
 ) -> ToxicityModel:
-    """Count the n-grams of all labelled documents, and choose the margin that separates their labels best.
+    """Count the n-grams of the labelled documents, copies once, and choose the margin that separates them best.
 
     The model lists at most ``max_tokens`` tokens and ``max_bigrams`` bigrams, telling ones first and then by
     frequency, which bounds what is collected and sent to the tasks. Other tokens count as one unknown token, and
     the counts of other bigrams go to the backoff. Without any toxic label, no text is toxic.
     """
-    usable = materialize(binary_labels(labels, column), "labels")
-    labelled = KeyFilter(usable, F.col("doc_id").cast("bigint"))
-    texts = labelled.possible(docs.select("doc_id", "text"), F.col("doc_id").cast("bigint"))
-    examples = materialize(texts.join(usable, "doc_id").select("label", whole_text().alias("text")), "examples")
+    examples = _examples(docs, materialize(binary_labels(labels, column), "labels"))
     n_docs = tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     pair = _fit_pair(examples, _is_telling(n_docs) if all(n_docs) else F.lit(False), max_tokens, max_bigrams)
     cut = histogram_of(examples.select("label", _margin(pair).alias("raw")).dropna()).best_cut()
