@@ -10,10 +10,16 @@ from collections.abc import Iterable
 from creditroll.functions.sqltext import find_all, find_first, let, matches, quote, quote_all, replace_all
 from creditroll.functions.text import WHITE_SPACE, after, before, occurrences, trim
 from creditroll.functions.wikitext import (
+    CLOSE_MARK,
+    OPEN_MARK,
     TEMPLATE_END,
     TEMPLATE_START,
+    UNMARKED,
+    USUAL_DEPTH,
     rewrite_templates,
+    with_braces,
     with_link_labels,
+    with_marks,
     without_annotations,
     without_comments,
 )
@@ -24,7 +30,8 @@ FILM_TEMPLATE = "film"
 LIST_TEMPLATES = ("plainlist", "ubl", "unbulleted list")
 
 _GAP = r"[ \t\r\n]*+"
-_UP_TO_BRACES = r"(?>[^{}]+|\{(?!\{)|\}(?!\}))*+(?:\{\{|\}\})?"
+_USUAL_TEMPLATE = f"{OPEN_MARK}(?:{UNMARKED}|" * USUAL_DEPTH + "(?!)" + f")*+{CLOSE_MARK}" * USUAL_DEPTH
+_UP_TO_MARK = f"(?:{UNMARKED})*+(?:{OPEN_MARK}|{CLOSE_MARK})?"
 _UP_TO_PIPE_OUTSIDE_LINKS = r"((?>[^|\[]+|\[\[[^\[\]]*+\]\]|\[)*+)\|"
 _LINE_BREAK_TAG = r"(?i)<br *+/? *+>"
 _LIST_ITEM = r"[^* \t\r\n](?:[^\n]*[^ \t\r\n])?"
@@ -57,14 +64,16 @@ def infobox_body(text: str, template: str = FILM_TEMPLATE) -> str:
 
 def _with_inner_pipes_hidden(body: str) -> str:
     """``body`` with the pipes of nested templates written as "~p", and its own tildes as "~t"."""
-    stretches = find_all(f"replace({body}, '~', '~t')", _UP_TO_BRACES)
+    tokens = find_all(with_marks(body), f"{_USUAL_TEMPLATE}|(?:{UNMARKED})++|{OPEN_MARK}|{CLOSE_MARK}")
+    is_template = f"startswith(token, '{OPEN_MARK}') AND token != '{OPEN_MARK}'"
+    usual_hidden = f"transform({tokens}, token -> if({is_template}, replace({with_braces('token')}, '|', '~p'), token))"
     return f"""aggregate(
-        {stretches},
+        {find_all(f"array_join({usual_hidden}, '')", _UP_TO_MARK)},
         named_struct('depth', 0, 'text', ''),
         (walk, stretch) -> named_struct(
-            'depth', walk.depth + int(endswith(stretch, '{TEMPLATE_START}')) - int(endswith(stretch, '{TEMPLATE_END}')),
+            'depth', walk.depth + int(endswith(stretch, '{OPEN_MARK}')) - int(endswith(stretch, '{CLOSE_MARK}')),
             'text', walk.text || if(walk.depth > 0, replace(stretch, '|', '~p'), stretch)),
-        walk -> walk.text)"""
+        walk -> {with_braces("walk.text")})"""
 
 
 def _restored(piece: str) -> str:
@@ -81,10 +90,8 @@ def infobox_entries(body: str) -> str:
             'value', {_restored(after("piece", "="))}))"""
 
 
-def _list_template_as_lines(template: str) -> str:
-    name = f"lower({trim(before(template, '|'), WHITE_SPACE)})"
-    lines = rf"'\n' || replace({after(template, '|')}, '|', '\n') || '\n'"
-    return f"if({name} IN ({quote_all(LIST_TEMPLATES)}), {lines}, '')"
+def _as_lines(arguments: str) -> str:
+    return rf"'\n' || replace({arguments}, '|', '\n') || '\n'"
 
 
 def list_items(value: str) -> str:
@@ -94,7 +101,7 @@ def list_items(value: str) -> str:
     because names contain them.
     """
     labelled = with_link_labels(value)
-    expanded = rewrite_templates(labelled, _list_template_as_lines)
+    expanded = rewrite_templates(labelled, LIST_TEMPLATES, _as_lines)
     lines = f"if(contains({value}, '{TEMPLATE_START[0]}'), {expanded}, {labelled})"
     return find_all(replace_all(lines, _LINE_BREAK_TAG, "\n"), _LIST_ITEM)
 

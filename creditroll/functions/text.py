@@ -7,7 +7,7 @@ LINE_SPACE = " \t\r"
 WHITE_SPACE = " \t\r\n"
 
 # What normalised text loses: everything but ASCII words and the punctuation of infobox fields.
-# Java tests listed characters against one bit table, several times faster than ranges such as a-z0-9.
+# Java tests listed characters against one bit table, about twice as fast as ranges such as a-z0-9.
 _NOISE = "[^abcdefghijklmnopqrstuvwxyz0123456789()*=|]+"
 
 

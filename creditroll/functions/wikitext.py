@@ -3,10 +3,10 @@
 The patterns use possessive quantifiers so that long pages neither backtrack nor grow the JVM stack.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from creditroll.functions.sqltext import find_all, find_first, let, replace_all
-from creditroll.functions.text import before, occurrences
+from creditroll.functions.sqltext import find_all, find_first, let, matches, replace_all
+from creditroll.functions.text import after, before, occurrences
 
 TEMPLATE_START = "{{"
 TEMPLATE_END = "}}"
@@ -20,7 +20,13 @@ _LONE_REF = rf"(?i){_REF_START}(?<=/)>|({_REF_START})"
 _LINK = r"\[\[([^\[\]]*+)\]\]"
 _LINK_WITH_LABEL = r"\[\[(?:[^\[\]|]*+\|)*+([^\[\]|]*+)\]\]"
 _REDIRECT = r"(?i)\A#redirect *+" + _LINK
-_BRACE_TOKEN = r"\{\{|\}\}|[^{}]+|[{}]"
+
+# In marked text these stand for a template's braces, so that taking a template out cannot pair up lone ones.
+OPEN_MARK = "~o"
+CLOSE_MARK = "~c"
+UNMARKED = "[^~]++|~[^oc]"
+# A fold copies all its text at every step. So templates up to this depth are left to patterns, which take linear time.
+USUAL_DEPTH = 4
 
 _FEW_TAGS = 100
 
@@ -65,26 +71,43 @@ def redirect_target(text: str) -> str:
     return f"if(startswith({text}, '#'), {target}, NULL)"
 
 
-def rewrite_templates(text: str, rewrite: Callable[[str], str]) -> str:
-    """Replace every closed ``{{...}}`` template, innermost first and at any depth.
+def with_marks(text: str) -> str:
+    """``text`` with marks for its pairs of braces, and its own tildes written as "~t"."""
+    escaped = f"replace({text}, '~', '~t')"
+    return f"replace(replace({escaped}, '{TEMPLATE_START}', '{OPEN_MARK}'), '{TEMPLATE_END}', '{CLOSE_MARK}')"
+
+
+def with_braces(marked: str) -> str:
+    """Marked text with its braces back. Its tildes stay escaped."""
+    return f"replace(replace({marked}, '{OPEN_MARK}', '{TEMPLATE_START}'), '{CLOSE_MARK}', '{TEMPLATE_END}')"
+
+
+def rewrite_templates(text: str, names: Sequence[str], rewrite: Callable[[str], str]) -> str:
+    """Replace the closed ``{{...}}`` templates with these lower-case ``names`` and drop all others, innermost first.
 
-    ``rewrite`` maps an expression for what stands between the braces to one for its replacement.
-    Braces without a partner stay. The fold keeps the text of the innermost open template, and a stack
-    of the texts around it.
+    ``rewrite`` maps an expression for a template's arguments to one for its replacement. Braces without a partner
+    stay. What patterns cannot remove goes through a fold, which keeps the text of the innermost open template and
+    a stack of the texts around it.
     """
-    return f"""aggregate(
-        {find_all(text, _BRACE_TOKEN)},
+    named = rf"[ \t\r\n]*+(?i:{'|'.join(names) or '(?!)'})[ \t\r\n]*+(?:\||{CLOSE_MARK}|\z)"
+    marked = with_marks(text)
+    for _ in range(USUAL_DEPTH):
+        marked = replace_all(marked, f"{OPEN_MARK}(?!{named})(?:{UNMARKED})*+{CLOSE_MARK}", "")
+    replacement = f"if({matches('open.text', '^' + named)}, {rewrite(after('open.text', '|'))}, '')"
+    rewritten = f"""aggregate(
+        {find_all(marked, f"{OPEN_MARK}|{CLOSE_MARK}|(?:{UNMARKED})++")},
         named_struct('text', '', 'around', CAST(array() AS array<string>)),
         (open, token) -> CASE
-            WHEN token = '{TEMPLATE_START}' THEN named_struct('text', '', 'around', array(open.text) || open.around)
-            WHEN token = '{TEMPLATE_END}' AND size(open.around) > 0 THEN named_struct(
-                'text', open.around[0] || {rewrite("open.text")},
+            WHEN token = '{OPEN_MARK}' THEN named_struct('text', '', 'around', array(open.text) || open.around)
+            WHEN token = '{CLOSE_MARK}' AND size(open.around) > 0 THEN named_struct(
+                'text', open.around[0] || {replacement},
                 'around', slice(open.around, 2, size(open.around)))
             ELSE named_struct('text', open.text || token, 'around', open.around)
         END,
-        open -> concat_ws('{TEMPLATE_START}', reverse(open.around), open.text))"""
+        open -> concat_ws('{OPEN_MARK}', reverse(open.around), open.text))"""
+    return f"replace({with_braces(rewritten)}, '~t', '~')"
 
 
 def prose(text: str) -> str:
     """What is left of a page once its comments and closed templates are gone."""
-    return rewrite_templates(without_comments(text), lambda template: "''")
+    return rewrite_templates(without_comments(text), [], lambda arguments: "''")

@@ -1,10 +1,12 @@
 """The extraction rules on single pages. The pages, broken ones included, are made up."""
 
+import timeit
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditroll.functions import cast, wikitext
+from creditroll.functions import cast, infobox, wikitext
 from creditroll.operators import films, infoboxes, pages
 from creditroll.operators.cast import extract_cast_mentions, extract_cast_section
 from tests.brute_force import markup
@@ -75,6 +77,21 @@ def test_prose_keeps_unclosed_templates(spark):
     assert rows_of(page.selectExpr(wikitext.prose("text"))) == [("ad{{f h",)]
 
 
+@pytest.mark.parametrize("rule", [wikitext.prose, infobox.infobox_entries])
+def test_templates_take_time_in_proportion_to_the_page(spark, rule):
+    def seconds(n_templates):
+        page = spark.range(1).selectExpr(f"repeat('{'word ' * 10}{{{{a|{{{{b}}}}}}}}', int(id) + {n_templates}) AS text")
+        return min(timeit.repeat(lambda: page.selectExpr(f"hash({rule('text')})").collect(), number=1, repeat=3))
+
+    assert seconds(40_000) < 20 * seconds(4_000)
+
+
+def test_long_prose_loses_nothing_but_its_templates(spark):
+    text = "".join(f"{number} {{{{a|{{{{b}}}}}}}}" for number in range(5_000))
+    page = pages_with(spark, text + "{{" + text + "}}{{" + text)
+    assert page.selectExpr(wikitext.prose("text")).first()[0] == "{{".join([text.replace("{{a|{{b}}}}", "")] * 2)
+
+
 @pytest.mark.parametrize("filler", ["A", "Ab", "x {{a}} ", "[[", "{{", "<ref>", "<ref ", "\n* a", "|a=b", " "])
 def test_huge_pages_neither_fail_nor_lose_their_end(spark, filler):
     text = filler * 200_000 + "{{Infobox film|director=Ada Archer}} Ada Archer as Boris Brandt"
