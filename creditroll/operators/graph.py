@@ -4,18 +4,14 @@ It is kept as the graph between people and films, with one edge per credit. Edge
 grow with the square of a cast.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.operators.people import appearances, count_films_per_person, film_people
 from creditroll.plans.components import connected_components, relabel
-from creditroll.plans.scratch import materialize
+from creditroll.plans.scratch import materialize, materialize_counted
 from creditroll.plans.sizing import rows_per_task
 from creditroll.plans.skew import salted_join
 
@@ -23,10 +19,6 @@ DAMPING = 0.85
 ITERATIONS = 20
 
 _ITERATIONS_PER_CHECKPOINT = 10
-# The first steps of a search sweep most of a network. Only the thin tail after them may be finished at once.
-_STEPS_BEFORE_FINISH = 3
-# A search that takes longer than this is following a chain, and stops dragging the unreachable along.
-_STEPS_BEFORE_PRUNING = 12
 
 
 def _credits(films: DataFrame) -> DataFrame:
@@ -58,73 +50,68 @@ def collaboration_components(films: DataFrame) -> DataFrame:
     return salted_join(members, sizes, ["network"], salt_by="person").drop("network")
 
 
-def _step(credits: DataFrame) -> DataFrame:
-    """Move the search on by one step. ``reached`` marks the credits of the people found last.
+def _shortcuts(credits: DataFrame, source: Column) -> DataFrame:
+    """``start, person, length``: the way from either end of an unbranched chain to each person within it.
 
-    Those credits are used up, so the table shrinks with every step.
+    Such a person has just two films, with one other person in each. Their ways are followed by pointer jumping,
+    which doubles their length in every pass, so a long chain does not cost the search a step per link.
     """
-    films = credits.where("reached").select("page_id").distinct()
-    ahead = credits.where("NOT reached").select("page_id", "person")
-    found = ahead.join(films, "page_id", "left_semi").select("person").distinct().selectExpr("person", "true AS found")
-    return salted_join(ahead, found, ["person"], salt_by="page_id", how="left").selectExpr(
-        "page_id", "person", "found IS NOT NULL AS reached"
+    inner = credits.groupBy("person").agg(F.expr("count(*) = 2 AND every(n_people = 2) AS is_inner"))
+    pairs = credits.where("n_people = 2").select("page_id", "person")
+    ways = (
+        pairs.join(inner.where("is_inner").where(F.col("person") != source), "person", "left_semi")
+        .join(pairs.toDF("page_id", "start"), "page_id")
+        .where("start != person")
+        .selectExpr("person", "page_id AS first_film", "start", "page_id AS last_film", "1 AS length")
     )
+    ways, n_ways = materialize_counted(ways, "chains")
+    # The ways around a closed ring never end, but those of every chain have after this many passes.
+    for done in range(n_ways.bit_length()):
+        if ways.where(f"length = {2**done}").isEmpty():
+            break
+        onward = ways.toDF("via", "via_film", "next_start", "next_film", "next_length")
+        jumped = ways.join(onward, F.expr("start = via AND last_film != via_film"), "left").selectExpr(
+            "person",
+            "first_film",
+            "nvl(next_start, start) AS start",
+            "nvl(next_film, last_film) AS last_film",
+            "length + nvl(next_length, 0) AS length",
+        )
+        ways = materialize(jumped, "chains")
+    return ways.select("start", "person", "length")
 
 
-def _still_reachable(credits: DataFrame) -> DataFrame:
-    """The credits in the networks that the search has entered."""
-    members = _networks(credits)
-    entered = members.join(credits.where("reached").select("person").distinct(), "person").select("network").distinct()
-    reachable = salted_join(members, entered, ["network"], salt_by="person").select("person")
-    return salted_join(credits, reachable, ["person"], salt_by="page_id")
-
-
-def _finish_search(credits: DataFrame, steps_taken: int) -> DataFrame:
-    """Take all further steps in a remainder that has been counted and fits one task.
-
-    A long chain of people would otherwise cost one Spark job per link.
-    """
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        films_of, people_of, frontier = defaultdict(list), defaultdict(list), set()
-        for credit in (row for batch in batches for row in batch.to_pylist()):
-            films_of[credit["person"]].append(credit["page_id"])
-            people_of[credit["page_id"]].append(credit["person"])
-            if credit["reached"]:
-                frontier.add(credit["person"])
-        for distance in count(steps_taken):
-            if not frontier:
-                return
-            yield pa.record_batch({"person": list(frontier), "distance": pa.array([distance] * len(frontier), "int32")})
-            films = {film for person in frontier for film in films_of.pop(person)}
-            frontier = {person for film in films for person in people_of.pop(film, ()) if person in films_of}
-
-    return credits.coalesce(1).mapInArrow(search, "person string, distance int")
+def _nearest(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.expr("min(distance) AS distance"))
 
 
 def collaboration_distance(films: DataFrame, source: str | None = None) -> DataFrame:
     """Each person's degrees of separation from ``source``, by default the person with the most films.
 
-    This is a breadth-first search without a limit on its steps. Unreachable people get null.
+    Every step joins the people whose distance has just dropped with the unchanging credits, and writes only
+    those that it brings nearer. There is no limit on the steps. Unreachable people get null.
     """
     credits = _credits(films)
+    people = materialize(credits.groupBy("person").count(), "people")
     if source is None:
-        busiest = count_films_per_person(credits).orderBy(F.desc("n_films"), "person").first()
+        busiest = people.orderBy(F.desc("count"), "person").first()
         source = busiest.person if busiest else ""
-    remaining = credits.select("page_id", "person", (F.col("person") == F.lower(F.lit(source))).alias("reached"))
-    distances = [credits.selectExpr("person", "int(NULL) AS distance")]
-    for distance in count():
-        n_credits, n_reached = remaining.selectExpr("count(*)", "count_if(reached)").first()
-        if not n_reached:
-            break
-        if distance >= _STEPS_BEFORE_FINISH and n_credits <= rows_per_task(films.sparkSession):
-            distances.append(_finish_search(remaining, distance))
+    start = F.lower(F.lit(source))
+    shortcuts = _shortcuts(credits, start)
+    reached = frontier = people.where(F.col("person") == start).selectExpr("person", "0 AS distance")
+    for step in count(1):
+        entered = _nearest(salted_join(credits, frontier, ["person"], salt_by="page_id", key_counts=people), "page_id")
+        by_film = credits.join(entered, "page_id").selectExpr("person", "distance + 1 AS distance")
+        by_chain = salted_join(shortcuts, frontier.toDF("start", "distance"), ["start"], salt_by="person")
+        offers = _nearest(by_film.union(by_chain.selectExpr("person", "distance + length")), "person")
+        nearer = offers.join(reached.toDF("who", "known"), F.expr("person = who AND known <= distance"), "left_anti")
+        frontier, n_nearer = materialize_counted(nearer, "frontier")
+        if not n_nearer:
             break
-        distances.append(remaining.where("reached").selectExpr("person", f"{distance} AS distance"))
-        remaining = materialize(_step(remaining), "credits-ahead")
-        if distance == _STEPS_BEFORE_PRUNING:
-            remaining = materialize(_still_reachable(remaining), "credits-ahead")
-    return reduce(DataFrame.union, distances).groupBy("person").agg(F.expr("min(distance) AS distance"))
+        reached = reached.union(frontier)
+        if step % _ITERATIONS_PER_CHECKPOINT == 0:
+            reached = materialize(reached, "reached")
+    return _nearest(reached.union(people.selectExpr("person", "NULL")), "person")
 
 
 def _numbered_edges(films: DataFrame) -> DataFrame:

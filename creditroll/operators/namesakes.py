@@ -1,54 +1,63 @@
 """Telling people who share a name apart, and joining up the spellings of one person.
 
-Credits under one name belong to the same *career* when their films have another crew member in common,
-directly or through further films. A rare spelling joins a career of a name one typing error away on the
-same evidence. Each name's longest career is one person. Another career is a second person if it holds a
-fair share of the name's films, and either has several films or no role in common with the longest. Anything
-less is taken for a few jobs away from the usual colleagues.
+Credits under one name belong to the same *career* when their films have a colleague in common, in the crew or
+the cast, directly or through further films. A rare spelling joins a career of a name one typing error away on the
+same evidence. Each name's longest career is one person. Another career is a second person if it holds a fair
+share of the name's films and has several of them. Anything less is taken for jobs away from the usual colleagues.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.sqltext import unpivot
-from creditroll.functions.text import distinct_lower
-from creditroll.model import ROLES
 from creditroll.operators.people import count_films_per_person, name_variants, role_names, roles_per_film
 from creditroll.plans.components import connected_components, relabel
-from creditroll.plans.ordering import first_per_group
+from creditroll.plans.ordering import first_per_group, top_per_group
 from creditroll.plans.scratch import materialize
 from creditroll.plans.skew import salted_join
 
 # A spelling may be a typing error if a name one edit away has at least this many times its films.
 _USUAL_SPELLING_RATIO = 2
-# What a second career needs to be a second person: this share of all films under the name and, if it
-# is in the same role, this many films.
+# What a second career needs to be a second person: this share of all films under the name, and this many films,
+# or one fewer if it has no role in common with the longest.
 _OWN_CAREER_SHARE = 0.2
 _OWN_CAREER_FILMS = 3
+# A film is known by this many of its people, so that its cost does not grow with the square of its crew.
+WITNESSES = 8
 
 
-def _usual_spellings(credits: DataFrame) -> DataFrame:
+def _usual_spellings(people: DataFrame) -> DataFrame:
     """``person, usual``: the much more common name that a spelling may stand for."""
     a, b = ("person_a", "n_films_a"), ("person_b", "n_films_b")
     likely = (
-        name_variants(count_films_per_person(credits))
+        name_variants(people)
         .selectExpr(unpivot("person, n_films, usual, n_usual", [a + b, b + a]))
         .where(f"n_usual >= {_USUAL_SPELLING_RATIO} * n_films")
     )
     return first_per_group(likely, ["person"], ["n_usual DESC", "usual"]).select("person", "usual")
 
 
-def _with_careers(credits: DataFrame) -> DataFrame:
-    """Tie each credit to the first one with the same name and colleague, and follow the ties."""
-    spellings = materialize(_usual_spellings(credits), "usual-spellings")
-    evidence = materialize(
-        salted_join(credits, spellings, ["person"], salt_by="page_id", how="left")
-        .selectExpr("credit", "person", "crew", "explode(nvl2(usual, array(person, usual), array(person))) AS name")
-        .selectExpr("credit", "person", "name", "explode(crew) AS colleague")
+def teams(credits: DataFrame) -> DataFrame:
+    """``b, team``: for each ``credit`` that may have company under its name, a key for that name with each witness.
+
+    A film's witnesses are those of its people who have the fewest other films, but at least one. Meeting them
+    again says most, and two films of one circle tend to choose the same.
+    """
+    people = materialize(count_films_per_person(credits), "people")
+    known = people.join(_usual_spellings(people), "person", "left").where("n_films > 1 OR usual IS NOT NULL")
+    recurring = materialize(salted_join(credits, known, ["person"], salt_by="page_id"), "recurring-credits")
+    witnesses = top_per_group(recurring.where("n_films > 1"), ["page_id"], ["n_films", "person"], WITNESSES)
+    return (
+        recurring.join(witnesses.selectExpr("page_id", "person AS colleague"), "page_id")
+        .selectExpr("*", "explode(nvl2(usual, array(person, usual), array(person))) AS name")
         .where("colleague NOT IN (person, name)")
-        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team"),
-        "teams",
+        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team")
     )
+
+
+def _with_careers(credits: DataFrame) -> DataFrame:
+    """Tie each credit to the first one with the same name and colleague, and follow the ties."""
+    evidence = materialize(teams(credits), "teams")
     firsts = materialize(
         evidence.groupBy("team").agg(F.expr("min(b) AS a"), F.expr("count(*) AS count")).where("count > 1"), "firsts"
     )
@@ -79,7 +88,7 @@ def _identify(careers: DataFrame) -> DataFrame:
     )
     someone_else = (
         f"n_films >= {_OWN_CAREER_SHARE} * n_under_name "
-        f"AND (n_films >= {_OWN_CAREER_FILMS} OR roles & longest.roles = 0)"
+        f"AND n_films >= {_OWN_CAREER_FILMS} - int(roles & longest.roles = 0)"
     )
     return salted_join(careers, names, ["person"], salt_by="career").selectExpr(
         "career", "person", f"person || '#' || if({someone_else}, first_page_id, longest.first_page_id) AS person_id"
@@ -92,11 +101,8 @@ def separate_namesakes(films: DataFrame) -> DataFrame:
     ``person`` is that individual's usual spelling. ``person_id`` adds the id of one of their films,
     which tells namesakes apart.
     """
-    crew = distinct_lower(f"concat({', '.join(ROLES)})")
     # The ids are arbitrary, but unique and fixed once the table is written.
-    numbered = roles_per_film(films.selectExpr("*", f"{crew} AS crew"), "crew").selectExpr(
-        "*", "monotonically_increasing_id() AS credit"
-    )
+    numbered = roles_per_film(films).selectExpr("*", "monotonically_increasing_id() AS credit")
     credits = materialize(_with_careers(materialize(numbered, "credits")), "career-credits")
     identities = _identify(materialize(_describe(credits), "careers"))
     identified = salted_join(credits.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id")

@@ -1,11 +1,13 @@
 """The network of credits and namesakes, on small made-up catalogues."""
 
 import random
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import pytest
 
 from creditroll.operators.graph import collaboration_distance, credit_graph_pagerank
-from creditroll.operators.namesakes import separate_namesakes
+from creditroll.operators.namesakes import WITNESSES, separate_namesakes, teams
 from creditroll.operators.similarity import similar_films
 from creditroll.plans.sizing import ROWS_PER_TASK_SETTING
 from creditroll.queries import people
@@ -21,6 +23,16 @@ def test_a_long_chain_is_followed_to_its_end_beside_many_unreachable_people(spar
     assert_rows(found, [(f"p{n}", n) for n in range(901)] + [(f"hermit {n}", None) for n in range(3_000)])
 
 
+def test_chains_and_rings_give_the_shortest_way(cluster_like):
+    def chain(*people):
+        return [f"music={one}, {other}" for one, other in pairwise(people)]
+
+    texts = chain("s", *"abcdefg", "t") + chain("s", "x", "t") + chain("t", *"ijklm", "t") + chain(*"pqrp")
+    found = collaboration_distance(films_of(cluster_like, [("Film", text) for text in texts]), source="s")
+    expected = zip("sxtabcdefgijklmpqr", [0, 1, 2, 1, 2, 3, 4, 5, 4, 3, 3, 4, 5, 4, 3, None, None, None], strict=True)
+    assert_rows(found, expected)
+
+
 def test_pagerank_needs_an_even_number_of_iterations(spark):
     with pytest.raises(ValueError, match="even"):
         credit_graph_pagerank(films_of(spark, []), iterations=3)
@@ -50,11 +62,37 @@ def test_namesakes_are_split_and_misspellings_joined(spark):
     assert dict(rows_of(found.select("page_id", "person_id"))) == {
         **dict.fromkeys([1, 2, 3, 4, 8, 9, 10], "sam stone#1"),
         **dict.fromkeys([5, 6, 7], "sam stone#5"),
-        11: "pam stone#11",
-        12: "pam stone#12",
+        **dict.fromkeys([11, 12], "pam stone#11"),
     }
 
 
+def test_a_shared_cast_keeps_someone_in_two_roles_one_person(spark):
+    texts = [f"{role}=Sam Stone|movie cast|Al as A; Bo as B; Cy as C" for role in ("director", "producer")] * 3
+    found = separate_namesakes(films_of(spark, [("Film", text) for text in texts])).where("name = 'sam stone'")
+    assert_rows(found.select("person_id"), [("sam stone#1",)] * 6)
+
+
+def test_people_merged_under_one_name_are_told_apart(spark):
+    """Thirty circles of fifteen people each work among themselves. Each shares one of its names with the next."""
+    chance = random.Random(4)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=10)) for _ in range(14 * 30 + 1)]
+    circles = [number % 30 for number in range(600)]
+    casts = [chance.sample(names[14 * circle : 14 * circle + 15], 6) for circle in circles]
+    records = [("Film", "|movie cast|" + "; ".join(f"{name} as Cook" for name in cast)) for cast in casts]
+    credits = defaultdict(list)
+    for page_id, name, *_, person_id in rows_of(separate_namesakes(films_of(spark, records))):
+        credits[name].append((circles[page_id - 1], person_id))
+    pairs = [(a[0] != b[0], a[1] != b[1]) for of_name in credits.values() for a, b in combinations(of_name, 2)]
+    n_right = pairs.count((True, True))
+    assert n_right >= 0.95 * sum(told_apart for _, told_apart in pairs)
+    assert n_right >= 0.9 * sum(different for different, _ in pairs)
+
+
+def test_a_huge_crew_costs_namesakes_linear_work(spark):
+    credits = spark.range(2_000).selectExpr("id AS credit", "id % 2 AS page_id", "md5(string(id div 2)) AS person")
+    assert 2_000 < teams(credits).count() <= 2_000 * WITNESSES
+
+
 def test_every_credit_gets_exactly_one_person(spark, odd):
     found = people.separate_namesakes(spark, odd.folder).where("startswith(person_id, person || '#')")
     expected = [(page_id, person, roles) for person, page_id, _, roles, _ in person_filmography(odd)]
