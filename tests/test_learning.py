@@ -1,11 +1,14 @@
 """Models: their labels and splits, and their accuracy on held-out rows."""
 
+import json
+import logging
 from collections import Counter, defaultdict
 
 import pytest
 
 from creditroll.learning import casting, classifiers
-from creditroll.queries import inputs
+from creditroll.queries import inputs, models
+from creditroll.sources.files import HadoopPath
 from creditroll.sources.tables import read_table
 from tests.brute_force import pages
 from tests.brute_force.catalogue import catalogue
@@ -88,3 +91,20 @@ def test_recommended_actors(spark, tables, sample):
     }
     if tables is sample:
         assert learned.quality["hits"] >= 1.5 * learned.quality["hits_by_popularity"]
+
+
+@pytest.mark.parametrize(
+    ("query", "figure"),
+    [
+        (models.classify_film_pages, "area_under_roc"),
+        (models.classify_cast_mentions, "area_under_roc"),
+        (models.predict_search_field, "errors"),
+        (models.recommend_actors, "hits"),
+    ],
+)
+def test_a_model_query_saves_its_quality(spark, tiny, caplog, query, figure):
+    with caplog.at_level(logging.INFO, models.log.name):
+        assert query(spark, tiny.folder).count() > 0
+    model, path, quality = caplog.records[-1].args
+    assert json.loads(HadoopPath(spark, path).read_text()) == {"model": model, **quality}
+    assert quality[figure] > 0
