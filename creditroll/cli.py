@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 from creditroll.jobs import end_to_end, indexing, parsing, searching, snapshots
 from creditroll.model import INDEXED_FIELDS, MAX_HITS, MENU_FIELDS
 from creditroll.operators.single_search import search_term, search_text
+from creditroll.plans.scratch import scratch_path
 from creditroll.queries.listing import QUERIES
 from creditroll.session import create_session
+from creditroll.sources.commits import Commits
 from creditroll.sources.dumps import stream_dump
 from creditroll.sources.files import replace_table
 from creditroll.sources.index_store import load_index
@@ -62,19 +64,25 @@ def summarize(spark: SparkSession, dump: str, csv: str, parts: int = DEFAULT_PAR
 @_command
 def export_report(spark: SparkSession, dump: str, output: str) -> None:
     """Turn XML dumps into a plain-text credit report and a JSON title directory."""
-    print(f"{parsing.export_credit_report(spark, dump, output)} films")
+    print(f"{parsing.export_credit_report(spark, dump, output).count()} films")
 
 
 @_command
-def combine(spark: SparkSession, parts: list[str], csv: str, split: bool = False) -> None:
-    """Merge the film CSVs of several runs into one with one record per page. For --split see index-csv."""
-    indexing.combine_packed_csv(spark, parts, csv, split)
+def combine(spark: SparkSession, parts: list[str], csv: str) -> None:
+    """Merge the film CSVs of several runs into one with one record per page."""
+    indexing.combine_packed_csv(spark, parts, csv)
 
 
 @_command
-def index_csv(spark: SparkSession, csv: list[str], index: str, split: bool = False) -> None:
-    """Build the keyword index from film CSVs. If no cell spans lines, --split lets many tasks share a file."""
-    indexing.index_packed_csv(spark, csv, index, split)
+def migrate(spark: SparkSession, parts: list[str], csv: str) -> None:
+    """Rewrite the backslash-escaped film CSVs of earlier runs in today's dialect and record layout."""
+    indexing.migrate_legacy_csv(spark, parts, csv)
+
+
+@_command
+def index_csv(spark: SparkSession, csv: list[str], index: str) -> None:
+    """Build the keyword index from film CSVs."""
+    indexing.index_packed_csv(spark, csv, index)
     indexing.check_index(spark, index)
 
 
@@ -84,6 +92,19 @@ def index_snapshot(spark: SparkSession, snapshot: str, index: str) -> None:
     indexing.index_snapshot(read_as(spark, snapshot, "wiki_pages"), index)
 
 
+@_command
+def release_facts(spark: SparkSession, snapshot: str, table: str) -> None:
+    """Write a table of the release date, running time, budget, countries and studios of a snapshot's films."""
+    snapshots.load_release_facts(read_as(spark, snapshot, "wiki_pages"), table)
+
+
+@_command
+def superseded(spark: SparkSession, path: str) -> None:
+    """List the earlier copies of an index or stored table, which can be deleted once nothing reads them."""
+    for folder in Commits(spark, path).superseded():
+        print(folder)
+
+
 @_command
 def refresh(spark: SparkSession, edits: str, index: str) -> None:
     """Update a saved index with a Parquet table of page edits."""
@@ -118,17 +139,23 @@ def search_batch(spark: SparkSession, index: str, clauses: str, output: str) ->
 
 
 @_command
-def answer_log(spark: SparkSession, index: str, requests: str, output: str) -> None:
-    """Answer a Parquet log of menu searches. The output gets the tables "hits" and "requests"."""
-    hits = searching.answer_menu_searches(read_as(spark, requests, "search_requests"), index, f"{output}/requests")
-    replace_table(hits, f"{output}/hits")
+def answer_log(spark: SparkSession, index: str, requests: str, output: str, operators: bool = False) -> None:
+    """Answer a Parquet log of searches into the tables "hits" and "requests"; --operators reads the full language."""
+    answer = searching.answer_full_syntax if operators else searching.answer_menu_searches
+    replace_table(answer(read_as(spark, requests, "search_requests"), index, f"{output}/requests"), f"{output}/hits")
 
 
 @_command
-def lookup(spark: SparkSession, reports: str, title: str) -> None:
-    """Show the credits that saved reports list for one whole title."""
-    request = spark.sql("SELECT 0L AS request_id, :title AS title", args={"title": title})
-    print(searching.lookup_report_titles(request, reports).first().answer or f"No film is titled {title!r}.")
+def lookup(spark: SparkSession, reports: str, title: str, directories: str = "") -> None:
+    """Show the credits that saved reports list for one whole title. With --directories, only one report is read."""
+    if directories:
+        request, problems = searching.title_request(spark, title), scratch_path(spark, "problems")
+        answers = searching.lookup_by_directory(request, reports, directories, problems)
+    else:
+        answers = searching.lookup_report_title(spark, title, reports)
+    found = answers.first()
+    missing = "No film is titled" if found.file_id is None else "The directory has a stale entry for"
+    print(found.answer or f"{missing} {title!r}.")
 
 
 @_command
@@ -138,6 +165,13 @@ def lookup_batch(spark: SparkSession, reports: str, requests: str, output: str)
     replace_table(answers, output)
 
 
+@_command
+def lookup_by_directory(spark: SparkSession, reports: str, directories: str, requests: str, output: str) -> None:
+    """Answer a Parquet table of title requests by saved offsets, into "answers", "stale" and "unreadable"."""
+    answers = searching.lookup_by_directory(read_as(spark, requests, "title_requests"), reports, directories, output)
+    replace_table(answers, f"{output}/answers")
+
+
 @_command
 def run(spark: SparkSession, dump: str, clauses: str, work: str) -> None:
     """Parse, index and search in one go. A second start keeps the stages that have finished."""

@@ -1,7 +1,4 @@
-"""Jobs that build the saved index and keep it up to date.
-
-``split`` promises that no CSV cell holds a line break, so that many tasks can share one huge file.
-"""
+"""Jobs that build the saved index from film CSVs or pages, and keep it up to date."""
 
 import logging
 from collections.abc import Sequence
@@ -9,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators.edits import PAGE_KEY, edit_versions, snapshot_versions
-from creditroll.operators.films import as_records, combine_records, parse_films, rejected_records, unpack_films
+from creditroll.operators.films import REJECTION, as_records, combine_records, pack_films, parse_films, unpack_films
 from creditroll.operators.pages import filter_by_infobox
 from creditroll.operators.single_search import search_term
 from creditroll.plans.scratch import materialize, run_together
@@ -17,25 +14,41 @@ from creditroll.plans.sizing import spread
 from creditroll.plans.versions import effective_changes
 from creditroll.sources.files import check_apart, replacing
 from creditroll.sources.index_store import indexed_versions, load_index, save_index, update_index
-from creditroll.sources.packed_csv import read_packed_csv, write_packed_csv
+from creditroll.sources.packed_csv import BACKSLASHED, COLUMNS, read_csv_rows, write_packed_csv
 
 log = logging.getLogger(__name__)
 
 REJECTED = "_rejected"
 
 
-def _set_rejected_aside(records: DataFrame, output_path: str) -> None:
+def _sort_out(spark: SparkSession, paths: Sequence[str], escape: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV parts once, into the usable records and the others with their ``reason``."""
+    reason = f"nvl2(unreadable, 'unreadable', {REJECTION}) AS reason"
+    rows = materialize(read_csv_rows(spark, *paths, escape=escape).selectExpr("*", reason), "csv-rows")
+    return rows.where("reason IS NULL").select(*COLUMNS), rows.where("reason IS NOT NULL")
+
+
+def _set_aside(rejected: DataFrame, output_path: str) -> None:
     path = f"{output_path}/{REJECTED}"
-    replacing(rejected_records(records), path).parquet(path)
+    replacing(rejected, path).parquet(path)
 
 
-def combine_packed_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str, split: bool = False) -> None:
+def combine_packed_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str) -> None:
     """Merge the CSV output of several parse runs into one CSV folder with one record per page."""
     for path in part_paths:
         check_apart(spark, path, csv_path)
-    records = read_packed_csv(spark, *part_paths, split=split)
+    records, rejected = _sort_out(spark, part_paths)
     write_packed_csv(as_records(combine_records(records)), csv_path, parts=None)
-    _set_rejected_aside(records, csv_path)
+    _set_aside(rejected, csv_path)
+
+
+def migrate_legacy_csv(spark: SparkSession, part_paths: Sequence[str], csv_path: str) -> None:
+    """Rewrite the backslash-escaped parts of earlier parse runs in today's dialect and record layout. Repeats stay."""
+    for path in part_paths:
+        check_apart(spark, path, csv_path)
+    records, rejected = _sort_out(spark, part_paths, BACKSLASHED)
+    write_packed_csv(pack_films(unpack_films(records)), csv_path, parts=None)
+    _set_aside(rejected, csv_path)
 
 
 def check_index(spark: SparkSession, index_path: str) -> None:
@@ -48,13 +61,13 @@ def check_index(spark: SparkSession, index_path: str) -> None:
         log.info("The index at %s has %d hits for the title %r", index_path, n_hits, document.title_term)
 
 
-def index_packed_csv(spark: SparkSession, csv_paths: Sequence[str], index_path: str, split: bool = False) -> None:
+def index_packed_csv(spark: SparkSession, csv_paths: Sequence[str], index_path: str) -> None:
     """Index the films of all CSV parts and save the index in place of any earlier one."""
-    records = read_packed_csv(spark, *csv_paths, split=split)
+    records, rejected = _sort_out(spark, csv_paths)
     run_together(
         spark,
         lambda: save_index(unpack_films(combine_records(records)), index_path),
-        lambda: _set_rejected_aside(records, index_path),
+        lambda: _set_aside(rejected, index_path),
     )
 
 

@@ -14,7 +14,7 @@ from creditroll.sources.directories import write_title_directory
 from creditroll.sources.dumps import DAMAGED, cut_dump_values, parse_records, read_dump
 from creditroll.sources.files import check_apart, replace_table, replacing
 from creditroll.sources.packed_csv import DEFAULT_PARTS, write_packed_csv
-from creditroll.sources.reports import write_credit_report
+from creditroll.sources.reports import ONE_LINE_TITLE, write_credit_report
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 QUARANTINE = "_quarantine"
 REPORT = "report"
 DIRECTORY = "directory"
+ALTERED_TITLES = "_altered_titles"
 
 
 def films_and_damage(records: DataFrame) -> DataFrame:
@@ -77,18 +78,25 @@ def summarize_dump_to_csv(
     _dump_to_csv(spark, dump_path, csv_path, parts, summarize_films)
 
 
-def export_credit_report(spark: SparkSession, dump_path: str, output_path: str) -> int:
-    """Write the credit report and the title directory of the dumps' films, and return the number of films."""
-    report, directory, quarantine = (f"{output_path}/{name}" for name in (REPORT, DIRECTORY, QUARANTINE))
-    check_apart(spark, dump_path, report, directory, quarantine)
-    with cached(parse_films(films_and_damage(read_dump(spark, dump_path))).drop("movie_cast")) as parsed:
-        films = parsed.where("status = 'usable'")
-        n_films = films.count()
-        run_together(
-            spark,
-            lambda: write_credit_report(films, report),
-            lambda: write_title_directory(title_directory(films), directory),
-            lambda: _write_quarantine(parsed, quarantine),
-        )
+def export_credit_report(spark: SparkSession, dump_path: str, output_path: str) -> DataFrame:
+    """Write the credit report and the title directory of the dumps' films, and return those films.
+
+    A report cannot hold a line break in a title. Such films are listed in a table of their own as well.
+    """
+    outputs = [f"{output_path}/{name}" for name in (REPORT, DIRECTORY, QUARANTINE, ALTERED_TITLES)]
+    check_apart(spark, dump_path, *outputs)
+    report, directory, quarantine, altered = outputs
+    parsed = materialize(parse_films(films_and_damage(read_dump(spark, dump_path))).drop("movie_cast"), "films")
+    films = parsed.where("status = 'usable'")
+    n_films, n_altered, *_ = run_together(
+        spark,
+        films.count,
+        lambda: replace_table(films.where(f"title != {ONE_LINE_TITLE}").select("page_id", "title"), altered).count(),
+        lambda: write_credit_report(films, report),
+        lambda: write_title_directory(title_directory(films), directory),
+        lambda: _write_quarantine(parsed, quarantine),
+    )
     log.info("Parsed %d films into %s", n_films, output_path)
-    return n_films
+    if n_altered:
+        log.warning("%d titles are written without their line breaks; see %s", n_altered, altered)
+    return films

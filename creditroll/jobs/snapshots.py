@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators.edits import PAGE_KEY, PAGE_VERSION_SCHEMA, edit_versions, snapshot_versions
 from creditroll.operators.films import parse_films
+from creditroll.operators.infoboxes import release_facts
 from creditroll.operators.pages import film_pages
 from creditroll.plans.versions import newest
 from creditroll.sources.files import replace_table
@@ -15,6 +16,11 @@ def load_film_table(snapshot: DataFrame, table_path: str, cast_from: str = "ment
     return replace_table(parse_films(film_pages(snapshot), cast_from), table_path)
 
 
+def load_release_facts(snapshot: DataFrame, table_path: str) -> DataFrame:
+    """Replace the table at ``table_path`` by the typed release facts of the snapshot's films, and return it."""
+    return replace_table(release_facts(film_pages(snapshot)), table_path)
+
+
 def page_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored table of current pages: ``page_id, title, text, rev_id``."""
     return VersionedTable(spark, path, PAGE_KEY, PAGE_VERSION_SCHEMA)

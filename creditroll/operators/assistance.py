@@ -11,7 +11,7 @@ from creditroll.operators.terms import near_terms
 from creditroll.plans.ordering import first_per_group, top_per_group
 from creditroll.plans.scratch import materialize, reusable
 from creditroll.plans.sizing import spread
-from creditroll.plans.skew import salted_join
+from creditroll.plans.skew import salted_join, tiled_join
 
 COMPLETIONS = 10
 LONGEST_PREFIX = 5
@@ -22,8 +22,8 @@ _SEARCH = ["field", "value"]
 def search_title_words(films: DataFrame, resolved: DataFrame, k: int = MAX_HITS) -> DataFrame:
     """For each distinct title search, the ``k`` best films whose title has all its words, in any order.
 
-    A search meets only the titles that hold its rarest word, so a word such as "the" costs nothing
-    unless it is all that was typed. Searches with the same words are answered once.
+    A search meets only the titles that hold its two rarest words, or its only one. Searches with the same words
+    are answered once, so only those of three or more words can meet a title under the same key.
     """
     titles = materialize(films.selectExpr("page_id", f"{words(title_term('title'))} AS title_words"), "title-words")
     n_docs, avgdl = titles.where("size(title_words) > 0").selectExpr("count(*)", "avg(size(title_words))").first()
@@ -37,15 +37,19 @@ def search_title_words(films: DataFrame, resolved: DataFrame, k: int = MAX_HITS)
         salted_join(wanted_words, word_stats, ["word"], salt_by="wanted")
         .groupBy("wanted")
         .agg(
-            # The word becomes a shuffle key, so a task that runs again has to break ties the same way.
-            F.expr("min(struct(df, word)).word AS word"),
+            # The words become a shuffle key, so a task that runs again has to break ties the same way.
+            F.expr("slice(sort_array(collect_list(struct(df, word))).word, 1, 2) AS rarest"),
             F.expr(f"sum({IDF}) AS idf"),
             F.expr("count(*) AS n_known"),
         )
         .where("n_known = size(wanted)")
+        .selectExpr("wanted", "idf", "rarest[0] AS word", "element_at(rarest, -1) AS second_word")
     )
+    rarest = materialize(rarest, "search-keys")
+    leading = salted_join(postings, rarest.select("word").distinct(), ["word"], salt_by="page_id")
+    word_pairs = leading.selectExpr("*", "explode(title_words) AS second_word")
     matches = (
-        salted_join(postings, rarest, ["word"], salt_by="page_id")
+        tiled_join(word_pairs, rarest, ["word", "second_word"], left_by="page_id", right_by="wanted")
         .where("size(array_except(wanted, title_words)) = 0")
         .withColumns({"dl": F.size("title_words"), "avgdl": F.lit(avgdl)})
         .selectExpr("wanted", "page_id", f"{bm25('idf')} AS score")

@@ -87,11 +87,6 @@ def combine_records(records: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that :func:`combine_records` leaves out, each with its ``reason``."""
-    return records.selectExpr("*", f"{REJECTION} AS reason").where("reason IS NOT NULL")
-
-
 def credit_rows(films: DataFrame) -> DataFrame:
     """One row per film and credited name, crew and cast together. Only the cast has ``character_name``."""
     crew = [(quote(role), role, "NULL") for role in ROLES]

@@ -5,6 +5,8 @@ of their own, so a co-producer is found by name.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -76,14 +78,13 @@ def count_terms(postings: DataFrame) -> DataFrame:
 
 def count_fields(postings: DataFrame) -> DataFrame:
     """The ``field_stats`` of postings. A film has ``dl`` postings, so films are counted without their ids."""
-    by_length = postings.groupBy("field", "dl").count()
-    return by_length.groupBy("field").agg(F.expr("sum(count div dl) AS n_docs"), F.expr("sum(count) AS n_postings"))
+    return sum_up_lengths(postings.withColumn("count", F.lit(1)))
 
 
-def index_view(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> SearchIndex:
-    """An index of ``fields`` that is computed as far as a search asks. It suits one search, not many."""
-    postings = build_postings(documents, fields)
-    return SearchIndex(documents, postings, count_terms(postings), count_fields(postings))
+def sum_up_lengths(counted: DataFrame) -> DataFrame:
+    """The ``field_stats`` of rows that each stand for a ``count`` of postings with one ``field`` and ``dl``."""
+    by_length = counted.groupBy("field", "dl").agg(F.expr("sum(count) AS count"))
+    return by_length.groupBy("field").agg(F.expr("sum(count div dl) AS n_docs"), F.expr("sum(count) AS n_postings"))
 
 
 def build_index(documents: DataFrame) -> SearchIndex:
@@ -114,6 +115,13 @@ def postings_of(terms: DataFrame, index: SearchIndex) -> DataFrame:
     return salted_join(index.postings, terms, TERM_KEY, salt_by="page_id", key_counts=sizes)
 
 
+def within_reach(index: SearchIndex, terms: DataFrame) -> SearchIndex:
+    """The index with only the postings from the first to the last of ``terms`` in each field. Scans skip the rest."""
+    spans = terms.groupBy("field").agg(F.min("term"), F.max("term")).take(len(INDEXED_FIELDS))
+    wanted = ((F.col("field") == field) & F.col("term").between(first, last) for field, first, last in spans)
+    return index._replace(postings=index.postings.where(reduce(or_, wanted, F.lit(False))))
+
+
 def postings_with_stats(index: SearchIndex) -> DataFrame:
     """Every posting with the statistics of its term and its field."""
     return with_field_stats(postings_of(index.term_stats, index), index)

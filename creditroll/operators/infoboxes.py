@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions import facts
 from creditroll.functions.infobox import (
     FILM_TEMPLATE,
     infobox_body,
@@ -53,6 +54,30 @@ def extract_credits(pages: DataFrame, roles: Sequence[str] = ROLES, template: st
     )
 
 
+def _joined_items(value: str) -> str:
+    return f"nullif(array_join({list_items(value)}, '; '), '')"
+
+
+def release_facts(film_pages: DataFrame) -> DataFrame:
+    """Each film's release date, running time, budget, countries and studios, or nulls. Needs no shuffle.
+
+    Of a repeated infobox key the first counts.
+    """
+    readers = {
+        "released": (facts.film_date, "released"),
+        "runtime": (facts.minutes, "runtime_minutes"),
+        "budget": (facts.amount, "budget"),
+        "country": (_joined_items, "countries"),
+        "studio": (_joined_items, "studios"),
+    }
+    values = (f"get(filter(entries, entry -> entry.key = '{key}'), 0).value AS {key}" for key in readers)
+    return (
+        film_pages.selectExpr("page_id", "title", f"{infobox_entries(infobox_body('text'))} AS entries")
+        .selectExpr("page_id", "title", *values)
+        .selectExpr("page_id", "title", *(f"{read(key)} AS {name}" for key, (read, name) in readers.items()))
+    )
+
+
 def role_coverage(film_pages: DataFrame) -> DataFrame:
     """For each crew role, how many films state it, how many yield a name, and how many people hold it."""
     lists = materialize(film_pages.selectExpr(f"{infobox_lists('text', ROLES)} AS lists"), "crew-lists")

@@ -8,7 +8,7 @@ from creditroll.functions.text import LINE_SPACE, after, before, title_key, trim
 from creditroll.model import ROLES
 from creditroll.operators.titles import join_requests
 from creditroll.plans.ordering import first_per_group
-from creditroll.sources.reports import CREDIT_SEPARATOR
+from creditroll.sources.reports import CREDIT_SEPARATOR, pieces_of_values, placed_blocks
 
 _TITLE_KEY = f"{title_key('title')} AS title_key"
 
@@ -53,16 +53,34 @@ def collect_credits(credits: DataFrame) -> DataFrame:
 
 def lookup_blocks(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Answer every title request with the latest block of that title, or say that there is none."""
-    latest = first_per_group(
-        blocks.selectExpr(_TITLE_KEY, "file_id", "byte_offset", "block"),
-        ["title_key"],
-        ["file_id DESC", "byte_offset DESC", "block"],
-    )
+    keyed = blocks.selectExpr(_TITLE_KEY, "file_id", "file", "place", "block")
+    latest = first_per_group(keyed, ["title_key"], ["file_id DESC", "file DESC", "place DESC"])
     return join_requests(requests, latest, "left").selectExpr(
         "request_id", "block IS NOT NULL AS found", "file_id", "block AS answer"
     )
 
 
+def requested_entries(requests: DataFrame, offsets: DataFrame) -> DataFrame:
+    """For each distinct requested title, its entry in the latest directory that lists it."""
+    asked = offsets.join(requests.selectExpr(_TITLE_KEY).distinct(), "title_key", "left_semi")
+    return first_per_group(asked, ["title_key"], ["file_id DESC"])
+
+
+def follow_entries(entries: DataFrame, report_files: DataFrame) -> DataFrame:
+    """Each entry with the ``block`` of its title that starts at its offset, or null. Other reports are not cut."""
+    named = report_files.join(entries.select("file_id").distinct(), "file_id", "left_semi")
+    blocks = placed_blocks(pieces_of_values(named)).selectExpr(_TITLE_KEY, "file_id", "byte_offset", "block")
+    return entries.join(blocks, ["title_key", "file_id", "byte_offset"], "left")
+
+
+def answer_by_entries(requests: DataFrame, followed: DataFrame) -> DataFrame:
+    """Every request as 'found', 'stale' or 'unknown', from the result of :func:`follow_entries`."""
+    status = "CASE WHEN block IS NOT NULL THEN 'found' WHEN file_id IS NOT NULL THEN 'stale' ELSE 'unknown' END"
+    return join_requests(requests, followed, "left").selectExpr(
+        "request_id", f"{status} AS status", "file_id", "byte_offset", "block AS answer"
+    )
+
+
 def audit_offsets(offsets: DataFrame, blocks: DataFrame) -> DataFrame:
     """Compare each saved byte offset with where the last block of that title really starts."""
     true_offsets = blocks.groupBy("file_id", F.expr(_TITLE_KEY)).agg(F.expr("max(byte_offset) AS true_offset"))

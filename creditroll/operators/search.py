@@ -1,6 +1,7 @@
 """Matching, scoring and ranking films, for whole tables of searches."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,22 +9,25 @@ from pyspark.sql import functions as F
 from creditroll.functions.scoring import HIT_ORDER, IDF, bm25
 from creditroll.model import MAX_HITS, PEOPLE_FIELDS
 from creditroll.operators.films import with_lists_as_text
-from creditroll.operators.index import TERM_KEY, SearchIndex, postings_of, with_field_stats
+from creditroll.operators.index import TERM_KEY, SearchIndex, postings_of, with_field_stats, within_reach
+from creditroll.operators.ranges import search_ranges
 from creditroll.operators.terms import matching_terms
 from creditroll.plans.ordering import top_per_group
-from creditroll.plans.scratch import reusable
-from creditroll.plans.sizing import partition_by
+from creditroll.plans.scratch import materialize, run_together
+from creditroll.plans.sizing import partition_by, shuffle_partitions
 from creditroll.plans.skew import salted_join
 
 FACETS_PER_FIELD = 10
 
 _POSTING_SCORE = f"coalesce({bm25('idf')}, 1.0D)"
+_CLAUSE = ("query_id", "clause_id", "occur", "n_must")
+# About how many postings a film has. A search starts from its rarest must clause if that reads fewer of them.
+_POSTINGS_PER_FILM = 10
 
 
-def _scored_postings(index: SearchIndex, clauses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per clause and posting that it accepts. A film can occur once for each of its terms."""
-    terms = matching_terms(index, clauses, keys)
-    return postings_of(terms, index).selectExpr(*keys, "page_id", f"weight * {_POSTING_SCORE} AS score")
+def _scored(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The score of each posting that has met a term of a clause. A film can occur once for each of its terms."""
+    return postings.selectExpr(*keys, "page_id", f"weight * {_POSTING_SCORE} AS score")
 
 
 def _best_per_film(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +41,15 @@ def match_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence[str] =
     A term clause scores by BM25, a fuzzy clause by the similarity of the film's closest term, and all
     other kinds score 1. Each score is multiplied by the clause's boost.
     """
-    return _best_per_film(_scored_postings(index, clauses, keys), keys)
+    return _best_per_film(_scored(postings_of(matching_terms(index, clauses, keys), index), keys), keys)
+
+
+def match_every_film(films: DataFrame, clauses: DataFrame) -> DataFrame:
+    """The matches of clauses that match all films, which needs no index. Each clause goes to every share of the ids."""
+    n_shares = shuffle_partitions(films.sparkSession)
+    shares = films.selectExpr("page_id", f"pmod(xxhash64(page_id), {n_shares}) AS share")
+    copies = clauses.selectExpr("*", f"explode(sequence(0L, {n_shares - 1})) AS share")
+    return shares.join(copies, "share").selectExpr("clause_id", "page_id", "coalesce(boost, 1.0D) AS score")
 
 
 def satisfying(clause_matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,15 +67,19 @@ def satisfying(clause_matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def match_boolean(index: SearchIndex, clauses: DataFrame) -> DataFrame:
-    """The films that each search matches, where a search is the clauses with one ``query_id``.
-
-    Intersection, union and difference all happen in one shuffle on search and film.
-    """
+def _terms_of_searches(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     required = clauses.groupBy("query_id").agg(F.expr("count_if(occur = 'must') AS n_must"))
-    keys = ("query_id", "clause_id", "occur", "n_must")
-    scored = _scored_postings(index, salted_join(clauses, required, ["query_id"], salt_by="clause_id"), keys)
-    return satisfying(_best_per_film(partition_by(scored, "query_id", "page_id"), keys), ["query_id", "page_id"])
+    return matching_terms(index, salted_join(clauses, required, ["query_id"], salt_by="clause_id"), _CLAUSE)
+
+
+def _combined(scored: DataFrame) -> DataFrame:
+    """Intersection, union and difference all happen in one shuffle on search and film."""
+    return satisfying(_best_per_film(partition_by(scored, "query_id", "page_id"), _CLAUSE), ["query_id", "page_id"])
+
+
+def match_boolean(index: SearchIndex, clauses: DataFrame) -> DataFrame:
+    """The films that each search matches, where a search is the clauses with one ``query_id``."""
+    return _combined(_scored(postings_of(_terms_of_searches(index, clauses), index), _CLAUSE))
 
 
 def top_k_per_query(matches: DataFrame, keys: Sequence[str] = ("query_id",), k: int = MAX_HITS) -> DataFrame:
@@ -77,48 +93,93 @@ def fetch_hits(hits: DataFrame, index: SearchIndex) -> DataFrame:
     return with_lists_as_text(fetched)
 
 
-def search_batch(index: SearchIndex, clauses: DataFrame, k: int = MAX_HITS) -> DataFrame:
-    """The ``k`` best films of every search in ``clauses``, with their stored fields."""
-    return fetch_hits(reusable(top_k_per_query(match_boolean(index, clauses), k=k), "hits"), index)
+def _best_postings(index: SearchIndex, terms: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best postings for each distinct row of ``terms`` (field, term, ranked, weight, idf, avgdl)."""
+    way = [*TERM_KEY, "ranked", "weight"]
+    return top_k_per_query(_scored(postings_of(terms, index), way), way, k)
 
 
-def _best_postings(index: SearchIndex, terms: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best postings for each distinct row of ``terms`` (field, term, ranked, idf, avgdl)."""
-    scored = postings_of(terms, index).selectExpr(*TERM_KEY, "ranked", "page_id", f"{_POSTING_SCORE} AS score")
-    return top_k_per_query(scored, [*TERM_KEY, "ranked"], k)
+def _best_of_each_term(index: SearchIndex, terms: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The scored postings that can be among the ``k`` best of clauses that are whole searches, with no negative boost.
 
+    A film can only be among a clause's best if it is among the best of its best term. So each term is
+    cut to ``k`` postings first, and a thousand patterns that all fit one prolific name stay cheap.
+    """
+    terms, way = terms.selectExpr("*", "idf IS NOT NULL AS ranked"), [*TERM_KEY, "ranked", "weight"]
+    best = _best_postings(index, terms.select(*way, "idf", "avgdl").distinct(), k)
+    return salted_join(terms, best, way, salt_by=", ".join(keys), fan_out=k).select(*keys, "page_id", "score")
 
-def _best_by_score(index: SearchIndex, term_stats: DataFrame, k: int) -> DataFrame:
-    weighted = with_field_stats(term_stats, index).selectExpr(*TERM_KEY, "true AS ranked", f"{IDF} AS idf", "avgdl")
-    return _best_postings(index, weighted, k).drop("ranked")
+
+def _with_routes(terms: DataFrame) -> DataFrame:
+    """Mark the terms of searches in which one clause stands ``alone``, and of those that a ``lead`` clause narrows."""
+    routes = (
+        terms.groupBy(*_CLAUSE)
+        .agg(F.expr("sum(df) AS size"), F.expr("min(weight) AS weight"))
+        .groupBy("query_id")
+        .agg(
+            F.expr("count(*) = 1 AND min(weight) >= 0 AS alone"),
+            F.expr("min(struct(size, clause_id)) FILTER (WHERE occur = 'must') AS rarest"),
+            F.expr("sum(size) AS size"),
+        )
+        .selectExpr("query_id", "alone", f"if({_POSTINGS_PER_FILM} * rarest.size < size, rarest.clause_id, NULL) AS lead")
+    )
+    return materialize(salted_join(terms, routes, ["query_id"], salt_by="term"), "routed-terms")
+
+
+def _of_films_of_lead(index: SearchIndex, terms: DataFrame) -> DataFrame:
+    """The scored postings of only those films that the lead clause of their search matches."""
+    films = postings_of(terms.where("clause_id = lead"), index).select("query_id", "page_id").distinct()
+    return _scored(index.postings.join(films, "page_id").join(terms, ["query_id", *TERM_KEY]), _CLAUSE)
+
+
+def deciding_postings(index: SearchIndex, clauses: DataFrame, k: int = MAX_HITS) -> DataFrame:
+    """The scored postings that decide the ``k`` best films of each search, which are far fewer than all it matches."""
+    terms = _terms_of_searches(index, clauses)
+    index, terms = run_together(clauses.sparkSession, partial(within_reach, index, terms), partial(_with_routes, terms))
+    return (
+        _best_of_each_term(index, terms.where("alone"), _CLAUSE, k)
+        .union(_of_films_of_lead(index, terms.where("lead IS NOT NULL")))
+        .union(_scored(postings_of(terms.where("NOT alone AND lead IS NULL"), index), _CLAUSE))
+    )
+
+
+def search_batch(index: SearchIndex, clauses: DataFrame, k: int = MAX_HITS) -> DataFrame:
+    """The ``k`` best films of every search in ``clauses``, with their stored fields."""
+    hits = top_k_per_query(_combined(deciding_postings(index, clauses, k)), k=k)
+    return fetch_hits(materialize(hits, "hits"), index)
+
+
+def known_terms(term_stats: DataFrame, terms: DataFrame) -> DataFrame:
+    """The statistics of each distinct ``field, term`` of ``terms`` that is indexed, however often it is listed."""
+    return term_stats.join(terms.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
 
 
 def search_terms(index: SearchIndex, terms: DataFrame, k: int = MAX_HITS) -> DataFrame:
-    """The ``k`` best films for each distinct ``field, term`` of ``terms``, however often it is listed."""
-    known = index.term_stats.join(terms.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
-    return _best_by_score(index, known, k)
+    """The ``k`` best films for each of the :func:`known_terms`."""
+    weighted = with_field_stats(known_terms(index.term_stats, terms), index).selectExpr(
+        *TERM_KEY, "true AS ranked", "1.0D AS weight", f"{IDF} AS idf", "avgdl"
+    )
+    return _best_postings(index, weighted, k).drop("ranked", "weight")
 
 
-def short_answers(index: SearchIndex, k: int = MAX_HITS) -> DataFrame:
-    """For every term of the index, the number of hits and the best film of a search for it."""
-    best = _best_by_score(index, index.term_stats, 1).join(index.term_stats, list(TERM_KEY))
+def short_answers(index: SearchIndex, terms: DataFrame, k: int = MAX_HITS) -> DataFrame:
+    """For each of the :func:`known_terms`, the number of hits and the best film of a search for it."""
+    asked = materialize(known_terms(index.term_stats, terms), "asked-terms")
+    best = search_terms(within_reach(index, asked)._replace(term_stats=asked), asked, 1).join(asked, list(TERM_KEY))
     return best.join(index.documents, "page_id").selectExpr(
         *TERM_KEY, f"int(least(df, {k})) AS n_hits", "page_id AS best_page_id", "title AS best_title"
     )
 
 
 def search_single_clauses(index: SearchIndex, clauses: DataFrame, keys: Sequence[str], k: int = MAX_HITS) -> DataFrame:
-    """The ``k`` best films of clauses that are whole searches and have no boost.
-
-    A film can only be among a clause's best if it is among the best of its best term. So each term is
-    cut to ``k`` postings first, and a thousand patterns that all fit one prolific name stay cheap.
-    """
-    terms = matching_terms(index, clauses, keys).selectExpr("*", "idf IS NOT NULL AS ranked")
-    best = _best_postings(index, terms.select(*TERM_KEY, "ranked", "idf", "avgdl").distinct(), k)
-    scored = salted_join(terms, best, [*TERM_KEY, "ranked"], salt_by=", ".join(keys), fan_out=k).selectExpr(
-        *keys, "page_id", "weight * score AS score"
+    """The ``k`` best films of any number of clauses that are whole searches and have no negative boost."""
+    clauses = materialize(clauses, "single-clauses")
+    terms, of_ranges = run_together(
+        clauses.sparkSession,
+        partial(matching_terms, index, clauses.where("kind != 'range'"), keys),
+        partial(search_ranges, index, clauses.where("kind = 'range'"), keys, k),
     )
-    return top_k_per_query(_best_per_film(scored, keys), keys, k)
+    return top_k_per_query(_best_per_film(_best_of_each_term(index, terms, keys, k), keys), keys, k).union(of_ranges)
 
 
 def count_hits(clauses: DataFrame, matches: DataFrame, k: int = MAX_HITS) -> DataFrame:

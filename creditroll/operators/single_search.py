@@ -7,7 +7,7 @@ scan and skip every row group that cannot hold a match. For a table of searches
 Every ``match_*`` function returns ``page_id, score``. Values are compared in lower case, regexes as written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -18,10 +18,19 @@ from creditroll.functions import patterns, spelling
 from creditroll.functions.scoring import HIT_ORDER, bm25
 from creditroll.functions.sqltext import once
 from creditroll.model import MAX_HITS
-from creditroll.operators.index import TERM_KEY, SearchIndex, with_field_stats
-from creditroll.operators.query_language import read_search
+from creditroll.operators.films import combine_records, unpack_films
+from creditroll.operators.index import (
+    TERM_KEY,
+    SearchIndex,
+    build_postings,
+    search_documents,
+    sum_up_lengths,
+    with_field_stats,
+)
+from creditroll.operators.query_language import LEVELS_PER_PLAN, read_search
 from creditroll.operators.search import fetch_hits, satisfying
 from creditroll.plans.ordering import sort_columns
+from creditroll.plans.scratch import materialize
 
 
 def _lower(value: str) -> Column:
@@ -130,19 +139,26 @@ _MATCHERS = {
 }
 
 
-def _match_group(index: SearchIndex, clauses: list[dict], depth: int) -> DataFrame:
-    if len(clauses[0]["path"]) == depth:
-        arguments = {name: value for name, value in clauses[0].items() if name not in ("kind", "path")}
-        return _MATCHERS[clauses[0]["kind"]](index, **arguments)
-    operands: dict[str, list[DataFrame]] = {}
-    for step, inner in groupby(clauses, key=lambda clause: clause["path"][depth]):
-        operands.setdefault(step["occur"], []).append(_match_group(index, list(inner), depth + 1))
-    return match_boolean(**operands)
+def _close_groups(parts: list[tuple[list[dict], DataFrame]], depth: int) -> Iterator[tuple[list[dict], DataFrame]]:
+    """Combine the matches whose paths end in the same group at ``depth``."""
+    for (is_deep, path), members in groupby(parts, lambda part: (len(part[0]) == depth, part[0][: depth - 1])):
+        if not is_deep:
+            yield from members
+            continue
+        operands: dict[str, list[DataFrame]] = {}
+        for own_path, matches in members:
+            operands.setdefault(own_path[-1]["occur"], []).append(matches)
+        combined = match_boolean(**operands)
+        yield path, combined if depth % LEVELS_PER_PLAN else materialize(combined, "group-matches")
 
 
 def match_text(index: SearchIndex, field: str, text: str) -> DataFrame:
     """The matches of a search in the language of :mod:`creditroll.operators.query_language`."""
-    return _match_group(index, read_search(text, field), 0)
+    clauses = read_search(text, field)
+    parts = [(clause.pop("path"), _MATCHERS[clause.pop("kind")](index, **clause)) for clause in clauses]
+    for depth in range(max(len(path) for path, _ in parts), 0, -1):
+        parts = list(_close_groups(parts, depth))
+    return parts[0][1]
 
 
 def top_k(matches: DataFrame, k: int = MAX_HITS) -> DataFrame:
@@ -159,3 +175,20 @@ def search_term(index: SearchIndex, field: str, value: str, k: int = MAX_HITS) -
 def search_text(index: SearchIndex, field: str, text: str, k: int = MAX_HITS) -> DataFrame:
     """The ``k`` best films of a typed search whose default field is ``field``, with their stored fields."""
     return fetch_hits(top_k(match_text(index, field, text), k), index)
+
+
+def search_records(records: DataFrame, field: str, value: str, k: int = MAX_HITS) -> DataFrame:
+    """:func:`search_term` on packed records, without an index.
+
+    One pass decodes nothing but ``field``, and keeps of all other films just their number by length. Only the
+    records of the winners are then decoded in full.
+    """
+    postings = build_postings(search_documents(unpack_films(combine_records(records))), [field])
+    own_id = F.when(F.col("term") == _lower(value), F.col("page_id")).alias("page_id")
+    counted = materialize(postings.groupBy("field", "dl", own_id).count(), "lengths")
+    found = counted.where("page_id IS NOT NULL").withColumn("term", _lower(value))
+    term_stats = found.groupBy(*TERM_KEY).agg(F.expr("count(*) AS df"))
+    index = SearchIndex(None, found, term_stats, sum_up_lengths(counted))
+    hits = F.broadcast(materialize(top_k(match_term(index, field, value), k), "hits"))
+    winners = records.join(hits, F.expr("try_cast(id AS bigint) = page_id"), "left_semi")
+    return fetch_hits(hits, index._replace(documents=search_documents(unpack_films(combine_records(winners)))))

@@ -8,7 +8,7 @@ from creditroll.plans.scratch import scratch_path
 from creditroll.plans.skew import salted_join
 from creditroll.sources.directories import read_title_directory
 from creditroll.sources.packed_csv import read_packed_csv
-from creditroll.sources.reports import read_report_blocks
+from creditroll.sources.reports import credit_block
 from creditroll.sources.staging import stage_dumps
 from creditroll.sources.tables import read_table
 
@@ -44,11 +44,10 @@ def summarize_dump_to_csv(spark: SparkSession, tables: str) -> DataFrame:
 def export_credit_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each block of the exported credit report, with the page that the exported directory gives its title."""
     output = scratch_path(spark, "export")
-    parsing.export_credit_report(spark, _dump_folder(spark, tables), output)
-    report = read_report_blocks(spark, f"{output}/{parsing.REPORT}")
-    blocks = report.selectExpr("*", f"{title_key('title')} AS title_key")
+    films = parsing.export_credit_report(spark, _dump_folder(spark, tables), output)
+    blocks = films.selectExpr("title", f"{credit_block('title')} AS block", f"{title_key('title')} AS title_key")
     directory = read_title_directory(spark, f"{output}/{parsing.DIRECTORY}")
-    listed = salted_join(blocks, directory, ["title_key"], salt_by="file_id, block_no", how="left")
+    listed = salted_join(blocks, directory, ["title_key"], salt_by="block", how="left")
     return listed.selectExpr("title", "block", "page_id AS directory_page_id")
 
 

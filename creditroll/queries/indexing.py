@@ -7,7 +7,7 @@ from creditroll.operators import films, index, repairs
 from creditroll.plans.scratch import scratch_path
 from creditroll.queries import inputs
 from creditroll.sources.index_store import load_index
-from creditroll.sources.packed_csv import read_packed_csv
+from creditroll.sources.packed_csv import BACKSLASHED, read_packed_csv
 from creditroll.sources.staging import stage_records
 from creditroll.sources.tables import read_table
 
@@ -19,6 +19,14 @@ def combine_packed_csv(spark: SparkSession, tables: str) -> DataFrame:
     return read_packed_csv(spark, csv_path).selectExpr("bigint(id) AS page_id", "title", "text")
 
 
+def migrate_legacy_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of backslash-escaped CSV parts, rewritten in the dialect and layout that indexing expects."""
+    csv_path = scratch_path(spark, "migrated")
+    parts = stage_records(read_table(spark, tables, "packed_films"), BACKSLASHED)
+    indexing.migrate_legacy_csv(spark, [parts], csv_path)
+    return read_packed_csv(spark, csv_path)
+
+
 def index_packed_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Every posting of the index that was built from the CSV, saved and reopened."""
     path = scratch_path(spark, "index")

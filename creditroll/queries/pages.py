@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.jobs.snapshots import load_film_table
+from creditroll.jobs.snapshots import load_film_table, load_release_facts
 from creditroll.operators import cast, films, infoboxes, pages, redirects, repairs, titles
 from creditroll.plans.scratch import scratch_path
 from creditroll.plans.sizing import spread
@@ -97,6 +97,11 @@ def parse_films(spark: SparkSession, tables: str) -> DataFrame:
     return films.with_lists_as_text(table)
 
 
+def extract_release_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """The written table of release dates, running times, budgets, countries and studios, which tell remakes apart."""
+    return load_release_facts(read_table(spark, tables, "wiki_pages"), scratch_path(spark, "release-facts"))
+
+
 def production_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One normalised line of production facts per film."""
     return films.production_summary(inputs.film_pages(spark, tables))

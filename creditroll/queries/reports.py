@@ -1,20 +1,16 @@
 """Queries over the saved credit reports and title directories in ``report_files``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.jobs import searching
 from creditroll.operators import reports
 from creditroll.operators.films import with_lists_as_text
 from creditroll.plans.scratch import scratch_path
-from creditroll.sources.directories import saved_offsets, unreadable_offsets
-from creditroll.sources.reports import blocks_of_values, read_report_blocks
-from creditroll.sources.staging import stage_reports
+from creditroll.sources.directories import saved_offsets
+from creditroll.sources.reports import pieces_of_values, placed_blocks, read_pieces
+from creditroll.sources.staging import stage_texts
 from creditroll.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _report_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "report_files")
@@ -22,32 +18,37 @@ def _report_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_credit_report(spark: SparkSession, tables: str) -> DataFrame:
     """One row per credit line of the reports, read from text files."""
-    return reports.report_credits(read_report_blocks(spark, stage_reports(_report_files(spark, tables))))
+    folder = stage_texts(_report_files(spark, tables), "report")
+    return reports.report_credits(placed_blocks(read_pieces(spark, folder)))
 
 
 def collect_credits(spark: SparkSession, tables: str) -> DataFrame:
     """One crew row per reported film, with the names of each role in order."""
-    credits = reports.report_credits(blocks_of_values(_report_files(spark, tables)))
+    credits = reports.report_credits(placed_blocks(pieces_of_values(_report_files(spark, tables))))
     return with_lists_as_text(reports.collect_credits(credits))
 
 
 def lookup_report_titles(spark: SparkSession, tables: str) -> DataFrame:
     """For each title request, the latest report block of that film, if there is one."""
     requests = read_table(spark, tables, "title_requests")
-    return searching.lookup_report_titles(requests, stage_reports(_report_files(spark, tables)))
+    return searching.lookup_report_titles(requests, stage_texts(_report_files(spark, tables), "report"))
+
+
+def lookup_by_directory(spark: SparkSession, tables: str) -> DataFrame:
+    """For each title request, the block that the saved directories point to, or that their entry is stale."""
+    folders = (stage_texts(_report_files(spark, tables), column) for column in ("report", "offsets"))
+    requests = read_table(spark, tables, "title_requests")
+    return searching.lookup_by_directory(requests, *folders, scratch_path(spark, "directory-problems"))
 
 
 def read_title_directory(spark: SparkSession, tables: str) -> DataFrame:
     """The titles and byte offsets of the saved directories. Unreadable directories are listed aside."""
     files = _report_files(spark, tables)
-    path = scratch_path(spark, "unreadable-directories")
-    unreadable_offsets(files).write.json(path)
-    if n_unreadable := spark.read.text(path).count():
-        log.warning("%d title directories are unreadable; they are listed in %s", n_unreadable, path)
+    searching.list_unreadable_directories(files, scratch_path(spark, "unreadable-directories"))
     return saved_offsets(files)
 
 
 def audit_title_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Each saved title offset next to the true one."""
     files = _report_files(spark, tables)
-    return reports.audit_offsets(saved_offsets(files), blocks_of_values(files))
+    return reports.audit_offsets(saved_offsets(files), placed_blocks(pieces_of_values(files)))

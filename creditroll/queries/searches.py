@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators import search, single_search
-from creditroll.operators.index import build_index, index_view
+from creditroll.operators.films import combine_records
+from creditroll.operators.index import build_index
 from creditroll.queries import inputs
 from creditroll.sources.tables import read_table
 
@@ -43,7 +44,8 @@ def match_range(spark: SparkSession, tables: str) -> DataFrame:
 
 def match_all(spark: SparkSession, tables: str) -> DataFrame:
     """Every film for each clause that matches all, the base of "everything except" searches."""
-    return _match_kind(spark, tables, "all")
+    films = combine_records(read_table(spark, tables, "packed_films"))
+    return search.match_every_film(films, _clauses(spark, tables).where("kind = 'all'"))
 
 
 def match_fuzzy(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,5 +76,4 @@ def search_facets(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_films_of_director(spark: SparkSession, tables: str, director: str = "Orvel Tandrisk") -> DataFrame:
     """The 50 best films of one director, those directed alone first."""
-    index = index_view(inputs.stored_documents(spark, tables), ["director"])
-    return single_search.search_term(index, "director", director)
+    return single_search.search_records(read_table(spark, tables, "packed_films"), "director", director)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.model import MENU_FIELDS
 from creditroll.plans.scratch import materialize, scratch_path
-from creditroll.plans.sizing import is_small
 from creditroll.queries import inputs
 from creditroll.sources.dumps import cut_dump_values, parse_records
 from creditroll.sources.tables import read_table, stream_table
@@ -13,9 +12,8 @@ from creditroll.streaming.control import Stream
 
 
 def _follow(spark: SparkSession, tables: str, name: str) -> tuple[DataFrame, Stream]:
-    """A table's rows as they arrive, and a new stream for them. A small table gets one partition per core."""
-    partitions = spark.sparkContext.defaultParallelism if is_small(read_table(spark, tables, name)) else None
-    return stream_table(spark, tables, name), Stream(scratch_path(spark, "stream"), partitions=partitions)
+    """A table's rows as they arrive, and a new stream for them."""
+    return stream_table(spark, tables, name), Stream(scratch_path(spark, "stream"))
 
 
 def stream_parse_dump(spark: SparkSession, tables: str) -> DataFrame:

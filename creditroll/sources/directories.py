@@ -51,5 +51,5 @@ def saved_offsets(report_files: DataFrame) -> DataFrame:
 def unreadable_offsets(report_files: DataFrame) -> DataFrame:
     """The files for which :func:`saved_offsets` finds no JSON object, each with its ``reason``."""
     return report_files.where(f"{_members('offsets')} IS NULL").selectExpr(
-        "file_id", "if(offsets IS NULL, 'missing', 'not_a_json_object') AS reason"
+        "file_id", "if(nvl(offsets, '') = '', 'missing', 'not_a_json_object') AS reason"
     )

@@ -3,7 +3,8 @@
 Spark's XML source gives a whole file to one task, and a dump is often one huge file. So dumps are read
 as text that is cut at every ``<page>`` tag, which any number of tasks can do, and each record is then
 parsed on its own. Dumps escape ``<`` inside page text, so the tag occurs nowhere else, and a damaged
-record cannot harm its neighbours.
+record cannot harm its neighbours. A page tag with attributes starts a record too, but is no place at which
+tasks can share a file.
 
 Every reader returns one row per record, with ``page_id, title, n_revisions, text``, the raw ``record``
 and a ``status``:
@@ -16,7 +17,7 @@ and a ``status``:
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.functions.sqltext import matches, once
+from creditroll.functions.sqltext import matches, once, quote
 from creditroll.functions.text import before
 from creditroll.plans.sizing import partition_by
 from creditroll.sources.files import bounded_stream
@@ -28,8 +29,12 @@ PAGE_SCHEMA = "id string, title string, revision array<struct<text: string>>"
 STATUSES = ("truncated", "malformed", "incomplete", "usable")
 DAMAGED = "status IN ('truncated', 'malformed')"
 
-# What precedes the first page: blank space, or the root tag after any declarations and comments.
-_PROLOG = r"\A(?:\s*+\z|[^<]*+(?:<[?!][^>]*+>[^<]*+)*+<mediawiki)"
+# Stands before each of several dumps in one file. XML forbids it, so the next dump cannot complete a broken record.
+BETWEEN_DUMPS = "\f"
+
+# What precedes the first page: nothing, or the root tag after any declarations and comments.
+_PROLOG = rf"\A(?:\z|{BETWEEN_DUMPS}|[^<{BETWEEN_DUMPS}]*+(?:<[?!][^>]*+>[^<]*+)*+<mediawiki)"
+_BEFORE_PAGE = r"(?=<page(?:[ \t\r\n][^<>]*+(?<!/))?>)"
 _EPILOG = r"</mediawiki>\s*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -40,12 +45,12 @@ def closes_dump(text: str) -> str:
 
 
 def parse_records(pieces: DataFrame) -> DataFrame:
-    """Parse the column ``piece``, the text from after one ``<page>`` tag up to the next."""
+    """Parse the column ``record``, the text from one page start tag up to the next."""
     page = f"""from_xml(
-        '{PAGE_START}' || {before("piece", PAGE_END)} || '{PAGE_END}',
+        {before("record", PAGE_END)} || '{PAGE_END}',
         '{PAGE_SCHEMA}, _unparsed string',
         map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_unparsed'))"""
-    parsed = pieces.selectExpr("*", once(f"if(contains(piece, '{PAGE_END}'), {page}, NULL)") + " AS page")
+    parsed = pieces.selectExpr("*", once(f"if(contains(record, '{PAGE_END}'), {page}, NULL)") + " AS page")
     fields = parsed.selectExpr(
         "*",
         f"""if(page IS NULL OR page._unparsed IS NOT NULL, NULL, named_struct(
@@ -55,7 +60,7 @@ def parse_records(pieces: DataFrame) -> DataFrame:
             'text', try_element_at(page.revision, -1).text)) AS found""",
     )
     return fields.selectExpr(
-        "* EXCEPT (piece, page, found)",
+        "* EXCEPT (record, page, found)",
         """CASE
             WHEN page IS NULL THEN 'truncated'
             WHEN page._unparsed IS NOT NULL THEN 'malformed'
@@ -63,20 +68,27 @@ def parse_records(pieces: DataFrame) -> DataFrame:
             ELSE 'usable'
         END AS status""",
         "found.*",
-        f"'{PAGE_START}' || piece AS record",
+        "record",
     )
 
 
+def _records(xml: str) -> str:
+    return f"filter(split(' ' || {xml}, {quote(_BEFORE_PAGE)}), (record, record_no) -> record_no > 0)"
+
+
 def _records_of_text(text: DataFrame) -> DataFrame:
-    pieces = text.selectExpr("_metadata.file_path AS file", "value AS piece")
-    return parse_records(pieces.where(f"NOT {matches('piece', _PROLOG)}"))
+    xml = f"if({matches('value', _PROLOG)}, '', '{PAGE_START}') || value"
+    # Nearly every piece is one record, and needs no search for further start tags.
+    plain = f"NOT contains(value, '<page') AND NOT {matches('value', _PROLOG)}"
+    records = f"explode_outer(if({plain}, array('{PAGE_START}' || value), {_records(xml)})) AS record"
+    return parse_records(text.selectExpr("_metadata.file_path AS file", records).where("record IS NOT NULL"))
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """The page records of the dump files at ``path``, plain or compressed, each with its ``file``.
 
-    A bare ``<page>`` tag that breaks off before any content gives no row, since a task cannot tell it
-    from blank space at the start of a file.
+    A ``<page>`` tag without even white space between it and the next one, or the end of the file, gives no row.
+    A task cannot tell that from the start of a file or the end of its last line.
     """
     return _records_of_text(spark.read.text(path, lineSep=PAGE_START))
 
@@ -91,5 +103,5 @@ def cut_dump_values(dump_files: DataFrame) -> DataFrame:
 
     The pieces are dealt out evenly, so that one huge dump is not parsed by one task.
     """
-    pieces = dump_files.selectExpr("* EXCEPT (xml)", f"posexplode(split(xml, '{PAGE_START}')) AS (record_no, piece)")
-    return partition_by(pieces.where("record_no > 0"), "file_id", "record_no").drop("record_no")
+    records = dump_files.selectExpr("* EXCEPT (xml)", f"posexplode({_records('xml')}) AS (record_no, record)")
+    return partition_by(records, "file_id", "record_no").drop("record_no")

@@ -7,12 +7,15 @@ from pyspark.sql.streaming import DataStreamReader
 _WRITTEN_BY_SPARK = "{part-*,_*,.*.crc,status=*}"
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
+_made_in_this_run: set[str] = set()
+
 
 class HadoopPath:
     """A path on a local disk, HDFS or an object store. Only for metadata: Spark moves the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -23,11 +26,12 @@ class HadoopPath:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that fit a glob pattern; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path, self._glob_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds_only(self, pattern: str) -> bool:
         """Whether this is a folder in which every name fits a glob pattern."""
@@ -50,13 +54,24 @@ class HadoopPath:
         finally:
             stream.close()
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def create_folder(self) -> None:
+        """Create a new folder, which this run may remove again."""
         if self.exists():
             raise FileExistsError(str(self))
         self._files.mkdirs(self._path)
+        _made_in_this_run.add(str(self))
+
+    def create_temporary_folder(self) -> None:
+        """Create a new folder that is removed when the application ends."""
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
+    def remove_if_own(self) -> None:
+        """Remove this folder if :meth:`create_folder` made it in this run, and leave anything else alone."""
+        if str(self) in _made_in_this_run:
+            _made_in_this_run.remove(str(self))
+            self._files.delete(self._path, True)
+
 
 def bounded_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a backlog of files in batches, so that a stop loses little work."""

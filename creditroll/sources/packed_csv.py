@@ -1,55 +1,92 @@
 """The film CSV: UTF-8 parts with the header ``id,title,text``.
 
 Quotes are doubled, as RFC 4180 has it, so that readers other than Spark get whole cells. Commas,
-backslashes, line breaks and outer spaces are kept.
+backslashes, line breaks and outer spaces are kept. The parts of earlier parse runs put a backslash
+before quotes and backslashes instead, and are read as well.
 """
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditroll.functions.sqltext import matches
 from creditroll.operators.films import combine_parts
 from creditroll.sources.files import HadoopPath, replacing
 
 COLUMNS = ("id", "title", "text")
 DEFAULT_PARTS = 10
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Spark reads a quoted empty cell as null unless null has another spelling. This one is no valid character.
-_READING = {**_DIALECT, "nullValue": "\uffff", "enforceSchema": False}
+# The two dialects, by the character that escapes a quote.
+DOUBLED = '"'
+BACKSLASHED = "\\"
+
+_OPTIONS = {"header": True, "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CELLS = {DOUBLED: r'(?>"(?:[^"]++|"")*+"|[^",]*+)', BACKSLASHED: r'(?>"(?:[^"\\]++|\\["\\])*+"|[^",]*+)'}
+# Lists the parts of a folder that are known to double their quotes.
+_OWN_PARTS = "_DOUBLED_QUOTES"
 
 
-def write_packed_csv(records: DataFrame, path: str, parts: int | None = DEFAULT_PARTS) -> None:
+def write_packed_csv(records: DataFrame, path: str, parts: int | None = DEFAULT_PARTS, escape: str = DOUBLED) -> None:
     """Replace the folder at ``path`` by exactly ``parts`` CSV files.
 
     With ``parts=None`` every task writes its own file and nothing is shuffled, which suits a dump too
     large for a fixed number of files.
     """
-    rows = records.select(*COLUMNS)
-    if parts:
-        rows = rows.repartition(parts)
-    replacing(rows, path).csv(path, **_DIALECT)
-    if parts:
-        _add_empty_parts(records.sparkSession, path, parts)
-
-
-def _add_empty_parts(spark: SparkSession, path: str, parts: int) -> None:
-    """Spark writes no file for an empty partition, so a tiny result is filled up with bare headers."""
-    written = HadoopPath(spark, path).names()
-    for prefix in (f"part-{number:05d}-" for number in range(parts)):
+    spark, rows = records.sparkSession, records.select(*COLUMNS)
+    replacing(rows.repartition(parts) if parts else rows, path).csv(path, escape=escape, **_OPTIONS)
+    written = HadoopPath(spark, path).names("part-*")
+    if escape == DOUBLED:
+        HadoopPath(spark, f"{path}/{_OWN_PARTS}").write_text("\n".join(written))
+    # Spark writes no file for an empty partition, so a tiny result is filled up with bare headers.
+    for prefix in (f"part-{number:05d}-" for number in range(parts or 0)):
         if not any(name.startswith(prefix) for name in written):
             HadoopPath(spark, f"{path}/{prefix}empty.csv").write_text(",".join(COLUMNS) + "\n")
 
 
-def read_packed_csv(spark: SparkSession, *paths: str, split: bool = False) -> DataFrame:
-    """The records of all CSV files or folders in ``paths``, by column name.
+def _files_by_layout(spark: SparkSession, path: str, escape: str | None) -> dict[tuple[str, bool], list[str]]:
+    """The files at ``path`` by their dialect and whether a cell spans lines, from the lines that hold a quote.
+
+    The result has one entry per file, like the listing that Spark keeps for any scan.
+    """
+    whole = (matches("value", rf"\A{cell}(?:,{cell})*+\z") for cell in _CELLS.values())
+    misfits = (F.expr(f"""count_if(contains(value, '"') AND NOT {is_whole})""") for is_whole in whole)
+    listing = HadoopPath(spark, f"{path}/{_OWN_PARTS}")
+    own, layouts = set(listing.read_text().split("\n") if listing.exists() else ()), defaultdict(list)
+    for uri, *counts in spark.read.text(path).groupBy("_metadata.file_path").agg(*misfits).collect():
+        n_misfits = dict(zip(_CELLS, counts, strict=True))
+        dialect = escape or (DOUBLED if uri.rpartition("/")[2] in own else min(n_misfits, key=n_misfits.get))
+        layouts[dialect, n_misfits[dialect] > 0].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
+    return layouts
+
+
+def _read_files(spark: SparkSession, files: list[str], escape: str, multi_line: bool) -> DataFrame:
+    reader = spark.read.options(escape=escape, multiLine=multi_line, enforceSchema=False, **_OPTIONS)
+    schema = reader.csv(files[0]).schema.add("unreadable", "string")
+    cells = (F.coalesce(column, F.lit("")).alias(column) for column in COLUMNS)
+    return reader.csv(files, schema, columnNameOfCorruptRecord="unreadable").select(*cells, "unreadable")
+
+
+def read_csv_rows(spark: SparkSession, *paths: str, escape: str | None = None) -> DataFrame:
+    """``id, title, text`` of all CSV files or folders in ``paths``, and as ``unreadable`` any row with other cells.
 
-    Each path may order its columns as it likes. Files within one folder must agree, or reading fails.
-    A cell may span lines, so one task reads each file. If no cell does, ``split`` lets many share a file.
+    Each path may order its columns as it likes. Files within one folder must agree, or reading fails. Unless
+    ``escape`` is given, a file is read in the dialect that fits more of its lines. Many tasks share a file,
+    except one in which a cell spans lines. An empty cell is the empty string.
     """
-    parts = (spark.read.csv(path, multiLine=not split, **_READING) for path in paths)
-    return combine_parts(*(part.select(*COLUMNS) for part in parts))
+    parts = [
+        _read_files(spark, [path] if len(layouts) == 1 else files, *layout)
+        for path in paths
+        for layouts in [_files_by_layout(spark, path, escape)]
+        for layout, files in layouts.items()
+    ]
+    if not parts:
+        raise FileNotFoundError(f"There is no CSV header in {', '.join(paths)}.")
+    return combine_parts(*parts)
+
+
+def read_packed_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """The readable records of :func:`read_csv_rows`."""
+    return read_csv_rows(spark, *paths).where("unreadable IS NULL").drop("unreadable")

@@ -4,80 +4,118 @@
     director = Ada Archer
     producer = Boris Brandt
 
-A block starts at a title line and ends before the next empty line or title line. Reports are cut at
-their title lines, so many tasks can share one large file. Both readers return *blocks*: ``file_id,
-block_no, byte_offset, title`` and ``block``, the block's lines joined by line feeds.
+A block starts at a title line and ends before the next empty line or title line. Reports in files or in table
+cells are first cut into *pieces* at their title lines, so many tasks can share one large file. A piece has its
+``file_id`` and ``file``, its ``place`` in the file, whether it ``is_first`` there, and the ``line_end`` cut off it.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from creditroll.functions.sqltext import find_first, quote
+from creditroll.functions.sqltext import quote
 from creditroll.model import ROLES
-from creditroll.plans.ordering import FIRST, SUM, with_preceding
-from creditroll.plans.scratch import reusable
+from creditroll.plans.ordering import SUM, with_preceding
+from creditroll.plans.scratch import materialize
+from creditroll.sources.bundles import FILE_ID, holds_bundles, read_texts
 from creditroll.sources.files import replacing
 
 # The fixed parts of a title line and of a credit line.
 TITLE_PREFIX = "MOVIE NAME: "
 CREDIT_SEPARATOR = " = "
 
+# A title as the format can hold it.
+ONE_LINE_TITLE = r"translate(title, '\r\n', '  ')"
+
 _BEFORE_TITLE = "\n" + TITLE_PREFIX
-# The number of a folder "file_id=7", or else the first one in a file name such as "report-7.txt".
-_FILE_NUMBER = r"(?<=/file_id=)-?[0-9]+(?=/[^/]*\z)|(?:(?<![A-Za-z0-9])-)?[0-9]+(?=[^/]*\z)"
+_PIECE_BYTES = f"octet_length(piece) + {len(_BEFORE_TITLE)}"
+_BYTE_ORDER_MARK = "﻿"
 
 
-def write_credit_report(films: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` by a report on ``films``. A block never spans two files."""
+def credit_block(title: str) -> str:
+    """The block of a film that has one array per role."""
     credits = ", ".join(f"transform({role}, name -> '{role}{CREDIT_SEPARATOR}' || name)" for role in ROLES)
-    blocks = films.selectExpr(rf"concat_ws('\n', '{TITLE_PREFIX}' || title, {credits})")
-    replacing(blocks, path).text(path, lineSep="\n\n")
+    return rf"concat_ws('\n', '{TITLE_PREFIX}' || {title}, {credits})"
 
 
-def _blocks(pieces: DataFrame, file: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Blocks from the pieces between title prefixes. ``line_end`` is the line feed cut off a piece."""
-    placed = with_preceding(
-        pieces,
-        file,
-        order,
-        piece_no=(SUM, "1"),
-        piece_start=(SUM, f"octet_length(piece) + {len(_BEFORE_TITLE)}"),
-        opens_with_block=(FIRST, f"startswith(piece, '{TITLE_PREFIX}')"),
-    )
-    # A file's first piece still has its prefix if it is a block at all. All others have lost theirs.
-    lines = f"if(piece_no > 0, '{TITLE_PREFIX}', '') || piece || line_end"
+def write_credit_report(films: DataFrame, path: str) -> None:
+    """Replace the folder at ``path`` by a report on ``films``. Line breaks in a title are written as spaces."""
+    replacing(films.selectExpr(credit_block(ONE_LINE_TITLE)), path).text(path, lineSep="\n\n")
+
+
+def pieces_of_values(report_files: DataFrame) -> DataFrame:
+    """The pieces of a table with one whole report per ``report`` value."""
     return (
-        placed.where(f"piece_no > 0 OR startswith(piece, '{TITLE_PREFIX}')")
-        .selectExpr(
-            "file_id",
-            "int(piece_no - if(NOT opens_with_block, 1, 0)) AS block_no",
-            f"greatest(piece_start - {len(TITLE_PREFIX)}, 0) AS byte_offset",
-            rf"substring_index(replace({lines}, '\r\n', '\n') || '\n\n', '\n\n', 1) AS block",
-        )
-        .selectExpr("*", rf"substr(substring_index(block, '\n', 1), {len(TITLE_PREFIX) + 1}) AS title")
+        report_files.selectExpr("file_id", f"split(report, {quote(_BEFORE_TITLE)}) AS pieces")
+        .selectExpr("file_id", "size(pieces) AS n_pieces", "pieces")
+        .selectExpr("file_id", "'' AS file", "n_pieces", "posexplode_outer(pieces) AS (place, piece)")
+        .selectExpr("* EXCEPT (n_pieces)", "place = 0 AS is_first", r"if(place + 1 < n_pieces, '\n', '') AS line_end")
     )
 
 
-def read_report_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """The blocks of the report files at ``path``. ``file_id`` is the file's number, or 0 without one."""
+def _may_have_title(title: str) -> Column:
+    return F.lower(F.substring_index("piece", "\n", 1)).contains(F.lower(F.lit(title)))
+
+
+def _pieces_of_files(spark: SparkSession, path: str, title: str | None) -> DataFrame:
     pieces = spark.read.text(path, lineSep=_BEFORE_TITLE).selectExpr(
+        FILE_ID,
         "_metadata.file_path AS file",
-        f"coalesce(try_cast({find_first('_metadata.file_path', _FILE_NUMBER)} AS bigint), 0) AS file_id",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
+        "_metadata.file_size AS file_size",
+        "named_struct('split', _metadata.file_block_start, 'row', monotonically_increasing_id()) AS place",
         "value AS piece",
-        r"'\n' AS line_end",
     )
-    return _blocks(reusable(pieces, "report-pieces"), ["file_id", "file"], ["split_start", "read_order"])
+    pieces = pieces.withColumn("size", F.expr(_PIECE_BYTES))
+    if title is not None:
+        # All other pieces of a file shrink to one row without text, before anything is shuffled.
+        pieces = (
+            pieces.withColumn("piece", F.when(_may_have_title(title), F.col("piece")))
+            .groupBy("file_id", "file", "file_size", "piece", F.expr("nvl2(piece, place, NULL) AS own_place"))
+            .agg(F.expr("min(place) AS place"), F.expr("sum(size) AS size"))
+        )
+    pieces = materialize(pieces, "report-pieces")
+    # Hadoop drops a byte order mark, which shows in the bytes that are missing from the file's size.
+    n_missing, n_mark = f"max(file_size) - sum(size) + {len(_BEFORE_TITLE)}", len(_BYTE_ORDER_MARK.encode())
+    firsts = pieces.groupBy("file").agg(
+        F.expr("min(place) AS place"),
+        F.expr(f"if({n_missing} IN ({n_mark}, {n_mark + len(_BEFORE_TITLE)}), '{_BYTE_ORDER_MARK}', '') AS mark"),
+    )
+    return pieces.join(firsts, ["file", "place"], "left").selectExpr(
+        "file_id", "file", "place", "nvl(mark, '') || piece AS piece", "mark IS NOT NULL AS is_first", r"'\n' AS line_end"
+    )
 
 
-def blocks_of_values(report_files: DataFrame) -> DataFrame:
-    """The blocks of a table with one whole report per ``report`` value."""
-    pieces = (
-        report_files.selectExpr("file_id", f"split(report, {quote(_BEFORE_TITLE)}) AS pieces")
-        .selectExpr("file_id", "size(pieces) AS n_pieces", "pieces")
-        .selectExpr("file_id", "n_pieces", "posexplode_outer(pieces) AS (read_order, piece)")
-        .selectExpr("file_id", "read_order", "piece", r"if(read_order + 1 < n_pieces, '\n', '') AS line_end")
+def read_pieces(spark: SparkSession, path: str, title: str | None = None) -> DataFrame:
+    """The pieces of the report files or bundles at ``path``; given a ``title``, only those that may have it."""
+    if not holds_bundles(spark, path):
+        return _pieces_of_files(spark, path, title)
+    pieces = pieces_of_values(read_texts(spark, path, "report"))
+    return pieces if title is None else pieces.where(_may_have_title(title))
+
+
+# A file's first piece still has its prefix if it is a block at all. All others have lost theirs.
+_IS_BLOCK = f"piece IS NOT NULL AND (NOT is_first OR startswith(piece, '{TITLE_PREFIX}'))"
+
+
+def cut_blocks(pieces: DataFrame) -> DataFrame:
+    """The pieces that start a block, with its ``title`` and the ``block``, which is its lines joined by line feeds."""
+    lines = f"if(is_first, '', '{TITLE_PREFIX}') || piece || line_end"
+    block = rf"substring_index(replace({lines}, '\r\n', '\n') || '\n\n', '\n\n', 1) AS block"
+    return (
+        pieces.where(_IS_BLOCK)
+        .selectExpr("* EXCEPT (piece, is_first, line_end)", block)
+        .selectExpr("*", rf"substr(substring_index(block, '\n', 1), {len(TITLE_PREFIX) + 1}) AS title")
+    )
+
+
+def placed_blocks(pieces: DataFrame) -> DataFrame:
+    """``file_id, block_no, byte_offset, title, block``: the blocks of whole reports, and where they stand."""
+    placed = with_preceding(
+        pieces, ["file_id", "file"], ["place"], n_before=(SUM, f"int({_IS_BLOCK})"), start=(SUM, _PIECE_BYTES)
+    )
+    return cut_blocks(placed).selectExpr(
+        "file_id",
+        "int(n_before) AS block_no",
+        f"greatest(start - {len(TITLE_PREFIX)}, 0) AS byte_offset",
+        "title",
+        "block",
     )
-    return _blocks(pieces, ["file_id"], ["read_order"])

@@ -1,21 +1,12 @@
 """Turning tables of raw file contents back into files, for the jobs that read folders."""
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from creditroll.plans.scratch import scratch_path
 from creditroll.plans.sizing import spread
-from creditroll.sources.files import HadoopPath
-from creditroll.sources.packed_csv import write_packed_csv
-
-# XML forbids the form feed, so a record that breaks off can never be completed by the next dump.
-_BETWEEN_DUMPS = "\n\f\n"
-# This ends a report's last line without changing it, even if that line breaks off after a carriage return.
-_REPORT_END = "\r\n"
+from creditroll.sources.bundles import write_bundles
+from creditroll.sources.dumps import BETWEEN_DUMPS
+from creditroll.sources.packed_csv import DOUBLED, write_packed_csv
 
 
 def stage_dumps(dump_files: DataFrame) -> str:
@@ -24,51 +15,20 @@ def stage_dumps(dump_files: DataFrame) -> str:
     Each task writes its dumps back to back, which saves opening a file for every small export.
     """
     folder = scratch_path(dump_files.sparkSession, "dumps")
-    spread(dump_files.select("xml").where("xml IS NOT NULL")).write.text(folder, lineSep=_BETWEEN_DUMPS)
+    dumps = spread(dump_files.select("xml").where("xml IS NOT NULL"))
+    dumps.selectExpr(f"'{BETWEEN_DUMPS}' || xml").write.text(folder)
     return folder
 
 
-def stage_records(packed_films: DataFrame) -> str:
+def stage_records(packed_films: DataFrame, escape: str = DOUBLED) -> str:
     """Write packed film records to a new folder of CSV parts and return it."""
     folder = scratch_path(packed_films.sparkSession, "records")
-    write_packed_csv(spread(packed_films), folder, parts=None)
+    write_packed_csv(spread(packed_films), folder, parts=None, escape=escape)
     return folder
 
 
-def write_report_folders(reports: DataFrame, folder: str) -> None:
-    """Write each ``report`` into a subfolder ``file_id=<file_id>``, on any file system."""
-    reports.write.mode("append").partitionBy("file_id").text(folder, lineSep=_REPORT_END)
-
-
-def _write_report_files(reports: DataFrame, folder: str) -> None:
-    """Write each ``report`` to ``report-<file_id>.txt`` in a folder that every executor has mounted.
-
-    A file gets its name only when it is complete, so a task that runs again replaces files by equal ones.
-    """
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, report in zip(*batch.columns, strict=True):
-                unfinished = Path(folder, f".{uuid.uuid4().hex}")
-                unfinished.write_bytes((report.as_py() + _REPORT_END).encode())
-                unfinished.replace(Path(folder, f"report-{file_id}.txt"))
-            yield batch.select(["file_id"])
-
-    reports.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()
-
-
-def stage_reports(report_files: DataFrame) -> str:
-    """Write each ``report`` value to a text file of its own in a new folder, and return the folder.
-
-    On a mounted file system, Hadoop may start several processes for every file that it creates. There the
-    tasks write the files themselves, which is many times faster.
-    """
-    spark = report_files.sparkSession
-    folder = HadoopPath(spark, scratch_path(spark, "reports"))
-    folder.create_temporary_folder()
-    reports = report_files.where("report IS NOT NULL").select("file_id", "report")
-    if str(folder).startswith("file:"):
-        _write_report_files(reports, str(folder).removeprefix("file:"))
-    else:
-        write_report_folders(reports, str(folder))
-    return str(folder)
+def stage_texts(report_files: DataFrame, column: str) -> str:
+    """Write the reports or the directories of a table to a new folder of bundles and return it."""
+    folder = scratch_path(report_files.sparkSession, column)
+    write_bundles(report_files, column, folder)
+    return folder

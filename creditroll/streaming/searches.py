@@ -1,10 +1,10 @@
 """Following the stream of search requests: their answers, and hourly counts.
 
-By default a request counts once however late it comes, which means remembering every id. A ``lateness``
-such as "3 days" bounds that state: older ids are forgotten, and requests that arrive later still are dropped.
+A request counts once however late it comes, which means remembering every id.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditroll.operators.index import TERM_KEY, SearchIndex
 from creditroll.operators.requests import chosen_requests
-from creditroll.operators.search import short_answers
-from creditroll.plans.scratch import cached, materialize
+from creditroll.operators.search import known_terms, short_answers
+from creditroll.plans.scratch import cached
 from creditroll.plans.skew import salted_join
 from creditroll.sources.files import HadoopPath, replace_table
 from creditroll.sources.versioned_table import VersionedTable
@@ -26,42 +26,33 @@ _VOLUME_SCHEMA = (
 )
 
 
-def _first_arrivals(requests: DataFrame, lateness: str | None) -> DataFrame:
-    asked = chosen_requests(requests).selectExpr("request_id", "asked_at", "field", "value AS term")
-    if lateness:
-        return asked.withWatermark("asked_at", lateness).dropDuplicates(["request_id", "asked_at"])
-    return asked.dropDuplicates(["request_id"])
-
+def _each_batch(
+    requests: DataFrame, look_up: Callable[[DataFrame], DataFrame], handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Call ``handle`` with every batch of new requests, joined to what ``look_up`` finds for the batch's terms."""
 
-def _each_batch(requests: DataFrame, per_term: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``handle`` with every batch of requests, joined to the row that ``per_term`` has for each, if any."""
-
-    def look_up(batch: DataFrame, batch_id: int) -> None:
+    def with_terms(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # Once counted, a batch has a known size. If it is small, the large table is scanned but not shuffled.
+            # Once counted, a batch has a known size. If it is small, the index is scanned but not shuffled.
             if batch.count():
-                asked_for = per_term.join(batch.select(*TERM_KEY).distinct(), list(TERM_KEY), "left_semi")
-                handle(salted_join(batch, asked_for, TERM_KEY, salt_by="request_id", how="left"), batch_id)
+                handle(salted_join(batch, look_up(batch), TERM_KEY, salt_by="request_id", how="left"), batch_id)
 
-    return requests.writeStream.foreachBatch(look_up)
+    asked = chosen_requests(requests).selectExpr("request_id", "asked_at", "field", "value AS term")
+    return asked.dropDuplicates(["request_id"]).writeStream.foreachBatch(with_terms)
 
 
-def start_answers(
-    requests: DataFrame, index: SearchIndex, stream: Stream, lateness: str | None = None
-) -> StreamingQuery:
+def start_answers(requests: DataFrame, index: SearchIndex, stream: Stream) -> StreamingQuery:
     """Write the number of hits and the best film of each request whose menu option selects a field.
 
-    The index stands still, so the answer for each of its terms is worked out once, at the start. Every
-    batch has a partition of the output to itself, which a repeat of that batch replaces.
+    Each batch answers the distinct terms that it asks for. It has a partition of the output to itself, which
+    a repeat of that batch replaces.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         answers = batch.selectExpr("request_id", "field", "coalesce(n_hits, 0) AS n_hits", "best_page_id", "best_title")
         replace_table(answers, f"{stream.output}/batch={batch_id}")
 
-    per_term = materialize(short_answers(index), "short-answers")
-    writer = _each_batch(_first_arrivals(requests, lateness), per_term, write)
-    return stream.start(requests.sparkSession, writer)
+    return stream.start(requests.sparkSession, _each_batch(requests, partial(short_answers, index), write))
 
 
 def read_answers(spark: SparkSession, stream: Stream) -> DataFrame:
@@ -83,9 +74,7 @@ def _hourly_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_volume(
-    requests: DataFrame, term_stats: DataFrame, stream: Stream, lateness: str | None = None
-) -> StreamingQuery:
+def start_volume(requests: DataFrame, term_stats: DataFrame, stream: Stream) -> StreamingQuery:
     """Count requests, and those that find nothing, per UTC hour and field. Late ones count in their own hour.
 
     A stored count remembers the last batch that went into it, so a repeated batch is not added twice.
@@ -106,5 +95,4 @@ def start_volume(
             )
         )
 
-    writer = _each_batch(_first_arrivals(requests, lateness), term_stats, add)
-    return stream.start(requests.sparkSession, writer)
+    return stream.start(requests.sparkSession, _each_batch(requests, partial(known_terms, term_stats), add))

@@ -7,7 +7,7 @@ from functools import cache
 from xml.etree import ElementTree
 
 from tests.brute_force import ROLE_COLUMNS, ROLES, expects, markup
-from tests.brute_force.catalogue import Catalogue
+from tests.brute_force.catalogue import Catalogue, unpack
 from tests.brute_force.searches import ranked, saved_search_scores
 
 
@@ -20,7 +20,7 @@ def _record(piece):
     if "</page>" not in piece:
         return "truncated", None
     try:
-        page = ElementTree.fromstring(f"<page>{piece.split('</page>')[0]}</page>")
+        page = ElementTree.fromstring(f"{piece.split('</page>')[0]}</page>")
     except ElementTree.ParseError:
         return "malformed", None
     key, revisions = _content(page, "id") or "", page.findall("revision")
@@ -29,13 +29,13 @@ def _record(piece):
     return "incomplete" if None in row else "usable", row
 
 
-def dump_records(xml):
-    return [_record(piece) for piece in (xml or "").split("<page>")[1:]]
+def dump_records(xml, unless=None):
+    return [_record(piece) for piece in re.split(r"(?=<page(?:\s[^<>]*)?>)", xml or "")[1:] if piece != unless]
 
 
-def records_with_content(xml):
-    """What a reader of files sees: all records but the bare tags."""
-    return [_record(piece) for piece in (xml or "").split("<page>")[1:] if piece.strip()]
+def records_of_file(xml):
+    """What a reader of files sees: all records but the tags that nothing at all follows."""
+    return dump_records(re.sub(r"<page>(?=<page>|\Z)", "<page>\0", xml or ""), unless="<page>\0")
 
 
 @cache
@@ -167,6 +167,30 @@ def read_title_directory(tables):
             yield file["file_id"], key, value if type(value) is int and -(2**63) <= value < 2**63 else None
 
 
+@expects("request_id bigint, status string, file_id bigint, byte_offset bigint, answer string")
+def lookup_by_directory(tables):
+    entries = {key: (file_id, at) for file_id, key, at in sorted(read_title_directory(tables), key=lambda row: row[0])}
+    blocks = {
+        (title.lower(), file["file_id"], offset): "\n".join(lines)
+        for file in tables["report_files"]
+        for offset, title, lines in report_blocks(file["report"])
+    }
+    for request in tables["title_requests"]:
+        key = request["title"] and request["title"].lower()
+        entry = entries.get(key, (None, None))
+        block = blocks.get((key, *entry))
+        yield request["request_id"], "found" if block else "stale" if key in entries else "unknown", *entry, block
+
+
+@expects("id string, title string, text string")
+def migrate_legacy_csv(tables):
+    for key, title, text in (row.values() for row in tables["packed_films"]):
+        if title and text and re.fullmatch("[0-9]{1,18}", key or ""):
+            credits = unpack(text)
+            crew = "|".join(f"{role}={', '.join(name for name, _ in credits[role])}" for role in ROLES)
+            yield key, title, f"{crew}|movie cast|{markup.cast_line(credits['cast'])}"
+
+
 @expects("file_id bigint, title_key string, saved_offset bigint, true_offset bigint, status string")
 def audit_title_offsets(tables):
     saved_offsets = {(file_id, key): offset for file_id, key, offset in read_title_directory(tables)}

@@ -1,6 +1,9 @@
 """Expected results over the snapshot and its edits."""
 
+import math
+import re
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import groupby
 
 from tests.brute_force import ROLE_COLUMNS, ROLES, expects, markup
@@ -26,6 +29,42 @@ def _film_texts(tables):
     return [(page_id, text) for page_id, _, text in filter_by_infobox(tables)]
 
 
+def _release_date(value):
+    for template in value.split("{{")[1:]:
+        name, *parts = (part.strip(" ") for part in template.split("}")[0].split("|"))
+        if name.lower() == "film date" and parts:
+            try:
+                return date(*(int(part) if part.isascii() and part.isdigit() else None for part in parts[:3]))
+            except (TypeError, ValueError, OverflowError):
+                break
+    return None
+
+
+def _number_and_rest(value):
+    number = re.search(r"[0-9]+(,[0-9]{3}(?![0-9]))*(\.[0-9]+)?", value)
+    if not number:
+        return math.inf, ""
+    return float(number[0].replace(",", "")), value[number.end() :].lower().replace("&nbsp;", " ").lstrip(" ")
+
+
+@expects(
+    "page_id bigint, title string, released date, runtime_minutes int, budget double, countries string, studios string"
+)
+def extract_release_facts(tables):
+    for page_id, title, text in filter_by_infobox(tables):
+        fields = defaultdict(str, reversed(markup.fields(text)))
+        (runtime, unit), (budget, word) = _number_and_rest(fields["runtime"]), _number_and_rest(fields["budget"])
+        budget *= {"million": 1e6, "billion": 1e9}.get(word[:7], 1)
+        yield (
+            page_id,
+            title,
+            _release_date(fields["released"]),
+            int(runtime) if unit.startswith("min") and runtime.is_integer() and runtime < 2**31 else None,
+            budget if budget < math.inf else None,
+            *("; ".join(markup.items(fields[key])) or None for key in ("country", "studio")),
+        )
+
+
 @expects("n_pages bigint, n_complete bigint, n_films bigint")
 def count_films(tables):
     return [(len(tables["wiki_pages"]), len(flatten_pages(tables)), len(filter_by_infobox(tables)))]

@@ -83,6 +83,20 @@ PAGE_TEXTS = [
     "#REDIRECT [[Nowhere]]",
     " #REDIRECT [[Red Moon]]",
 ]
+DATES = _choices(
+    "{{Film date|1979|5|25}}¦on {{ film DATE | 2000 | 02 | 29 |Cannes}}¦{{Film date|1900|2|29}}¦{{Film date|1979|5}}¦"
+    "{{Film date|df=y|1979|5|25}}¦{{Film date|1979}}{{Film date|1980|1|1}}¦{{Film date|99999999999|1|1}}¦25 May 1979¦"
+    "{{Film date|1979|5|2x}}¦{{Film date|987|13|1}}¦{{Film date|987|12|1}}¦"
+)
+AMOUNTS = _choices(
+    "117 minutes¦c. 1,200&nbsp; MIN¦95.5 min¦2 h 5 min¦99999999999 min¦$1.25&nbsp;Million¦£3 billion¦12,345,678¦1,23¦"
+    f"5-7 million¦١٢ min¦{'9' * 400}¦"
+)
+FACT_TEXTS = [
+    f"{{{{Infobox film|released={DATES[n % len(DATES)]}|Runtime={amount}|budget={amount}|budget=1"
+    f"|country={'{{ubl|[[France]]|Peru|France}}' * (n % 2)}|studio=A<br>B}}}}"
+    for n, amount in enumerate(AMOUNTS)
+]
 MISTYPED = _choices("red moon ¦cut\r¦Late¦Gone¦sun¦Red Mono¦crimson mon¦who")
 TYPED = _choices(
     '¦ ¦"¦""¦*:*¦title:*:*¦red*¦*moon¦r?d m*n*¦/red.*/¦/[a-/¦/a.c|al/¦/¦//¦'
@@ -129,7 +143,8 @@ def _wiki_pages(chance: random.Random) -> list[tuple]:
     rows = [(title, [(at(9), "older"), (chance.choice([at(0), at(5), None]), text)]) for title, text in pages]
     rows += [("Gone", revisions) for revisions in (None, [], [None], [(at(0), "{{Infobox film}}"), (at(5), None)])]
     rows += [(None, [(at(5), "{{Infobox film}}")])]
-    return [(page_id, *row) for page_id, row in enumerate(reversed(rows), -2)]
+    facts = [("Remake", [(at(0), text)]) for text in FACT_TEXTS]
+    return [(page_id, *row) for page_id, row in enumerate([*reversed(rows), *facts], -2)]
 
 
 def _page_edits(chance: random.Random) -> list[tuple]:
@@ -171,6 +186,8 @@ def _dump_files(chance: random.Random) -> list[tuple]:
         dumps.append(chance.choice([whole, whole[: chance.randrange(len(whole))]]))
     sound = "<title>Green Star (film)</title><id>500</id><revision><text>{{Infobox film|music=Al}}</text></revision>"
     dumps.append(f"<mediawiki><page>{sound}</page></mediawiki>")
+    other = sound.replace("Green Star (film)", "Two\n\nLines").replace("500", "501")
+    dumps.append(f"<mediawiki><page\nlang='en'>{other}</page><page><page >{other}</page><page a=b></page><page>")
     return [(file_id, "same-name.xml", xml) for file_id, xml in enumerate(dumps, -1)]
 
 
@@ -205,7 +222,9 @@ def _report_files(chance: random.Random) -> list[tuple]:
     ]
     offsets += [None, "", "{}", '{"late": 1', '{"a": 1} x', '[{"a": 1}]']
     offsets += ["{'a': 1}", '{"a": NaN}', "null", '{"a": 1}, null']
-    return [(file_id, report, offsets[(file_id - 1) % 12]) for file_id, report in enumerate(reports + reports[1:], -1)]
+    rows = [(file_id, report, offsets[(file_id - 1) % 12]) for file_id, report in enumerate(reports + reports[1:], -1)]
+    marked = "\ufeffMOVIE NAME: Who?\nstory = Al\n\nMOVIE NAME: Луна 🌙\r\nmusic = Bo\r\n\r\nMOVIE NAME: 1984"
+    return [*rows, (30, marked, json.dumps({"who?": 3, "луна 🌙": 32, "1984": 73, "null": None}))]
 
 
 def _search_requests(chance: random.Random) -> list[tuple]:

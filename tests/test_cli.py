@@ -12,10 +12,13 @@ def places(spark, odd, tmp_path_factory):
     for kind, table, column in (("dumps", "dump_files", "xml"), ("reports", "report_files", "report")):
         (folder / kind).mkdir()
         (folder / kind / "all-1.txt").write_bytes("".join(row[column] or "" for row in odd[table]).encode())
+    (folder / "1.json").write_text('{"cut": 0}')
+    (folder / "old.csv").write_text("id,title,text\n1,Red Moon,[director=Al]\n")
     tables = {table: f"{odd.folder}/{table}.*" for table in SCHEMAS}
     assert main(["index-snapshot", tables["wiki_pages"], str(folder / "index")], spark) == 0
     assert main(["refresh", tables["page_edits"], str(folder / "index")], spark) == 0
-    return tables | {kind: str(folder / kind) for kind in ("dumps", "reports", "index")}
+    files = {"directory": str(folder / "1.json"), "csv": str(folder / "old.csv")}
+    return tables | files | {kind: str(folder / kind) for kind in ("dumps", "reports", "index")}
 
 
 @pytest.mark.parametrize(
@@ -27,6 +30,9 @@ def places(spark, odd, tmp_path_factory):
         "merge-edits {wiki_pages} {page_edits}",
         "search-batch {index} {search_clauses}",
         "lookup-batch {reports} {title_requests}",
+        "lookup-by-directory {reports} {directory} {title_requests}",
+        "migrate {csv}",
+        "release-facts {wiki_pages}",
         "run {dumps} {search_clauses}",
         "follow-dumps {dumps}",
         "follow-edits {wiki_pages} {page_edits}",

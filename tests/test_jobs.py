@@ -13,6 +13,7 @@ from creditroll.sources.index_store import load_index, save_index
 from creditroll.sources.packed_csv import read_packed_csv
 from creditroll.sources.tables import read_table
 from tests.brute_force import files, pages, searches
+from tests.odd_tables import at, write_rows
 from tests.support import Stop, assert_rows, films_of, rows_of, stop
 
 
@@ -35,7 +36,7 @@ def test_from_dump_to_answers_on_the_command_line(spark, odd, dumps, tmp_path, c
     (tmp_path / "csv" / "part-left-over.csv").write_text("id,title,text\n1,Stale,x\n")
     assert main(["parse", dumps, csv], spark) == 0
     assert_rows(read_packed_csv(spark, csv), files.parse_dump_to_csv(odd))
-    statuses = record_statuses(odd, files.records_with_content)
+    statuses = record_statuses(odd, files.records_of_file)
     damaged = [(status,) for status in statuses if status in ("truncated", "malformed")]
     assert_rows(spark.read.parquet(f"{csv}/{parsing.QUARANTINE}").select("reason"), damaged)
 
@@ -56,6 +57,30 @@ def test_an_exported_report_answers_title_lookups(spark, odd, dumps, tmp_path, c
     assert capsys.readouterr().out == "MOVIE NAME: Green Star (film)\nmusic = Al\n"
 
 
+def test_a_title_with_line_breaks_keeps_its_block_whole_and_is_reported(spark, dumps, tmp_path):
+    parsing.export_credit_report(spark, dumps, str(tmp_path))
+    report = "".join(part.read_text() for part in (tmp_path / parsing.REPORT).glob("part-*"))
+    assert report.count("MOVIE NAME: Two  Lines\nmusic = Al\n\n") == 2
+    assert_rows(spark.read.parquet(str(tmp_path / parsing.ALTERED_TITLES)), [(501, "Two\n\nLines")] * 2)
+
+
+def test_a_log_is_answered_in_the_full_language_with_stored_fields(spark, tmp_path):
+    titles = ['The "Red" Sun', "a\\b (film)", "Moon"]
+    save_index(films_of(spark, [(title, "director=Al") for title in titles]), str(tmp_path / "index"))
+    texts = ['the "red" sun', "A\\b", "director:al NOT moon", "(moon", "nothing"]
+    write_rows(tmp_path / "log.parquet", "search_requests", [(n, 1, at(n), "1", text) for n, text in enumerate(texts)])
+    arguments = (str(tmp_path / name) for name in ("index", "log.parquet", "out"))
+    assert main(["answer-log", "--operators", *arguments], spark) == 0
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/hits")).select("request_id", "title", "director"),
+        [(0, titles[0], "Al"), (1, titles[1], "Al"), (2, titles[0], "Al"), (2, titles[1], "Al")],
+    )
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/requests")).select("request_id", "n_hits", "error"),
+        [(0, 1, None), (1, 1, None), (2, 2, None), (3, 0, "a parenthesis is never closed"), (4, 0, None)],
+    )
+
+
 def test_a_failed_write_ends_with_a_failure_status(spark, dumps, tmp_path):
     (tmp_path / "file").write_text("")
     assert main(["parse", dumps, str(tmp_path / "file" / "csv")], spark) == 1

@@ -1,14 +1,18 @@
 """Single searches, the search language, and their agreement with searches in bulk."""
 
 import random
+from itertools import islice
 
 import pytest
 
 from creditroll.operators import single_search
 from creditroll.operators.compound import search_full_syntax
 from creditroll.operators.query_language import QuerySyntaxError, read_search
+from creditroll.operators.ranges import range_candidates, search_ranges
+from creditroll.operators.search import deciding_postings, short_answers
 from creditroll.queries import inputs
 from creditroll.sources.index_store import load_index, save_index
+from creditroll.sources.tables import SCHEMAS
 from tests.brute_force.catalogue import catalogue
 from tests.brute_force.searches import clause_scores, combine, ranked
 from tests.support import assert_rows, films_of, frame, plan_of, rows_of
@@ -69,7 +73,15 @@ def test_a_log_of_searches_gets_the_same_hits_and_names_the_unreadable(spark, in
         for rank, hit in enumerate(hits.items(), 1)
     ]
     assert [(*hit[:3], round(hit[3], 6)) for hit in sorted(rows_of(answers.hits))] == expected
-    assert_rows(answers.unreadable.select("text"), [(text,) for text in UNREADABLE])
+    assert_rows(answers.requests.where("error IS NOT NULL").select("text"), [(text,) for text in UNREADABLE])
+
+
+def test_groups_nest_to_any_depth(spark, index):
+    texts = ["(" * 5_000 + "red moons" + ")" * 5_000, "-blue* (" * 40 + "red*" + ")" * 40 + ' -"red moon"']
+    hits = search_full_syntax(index, as_requests(spark, texts)).hits
+    assert_rows(hits.select("request_id", "page_id"), [(0, 3), (1, 3)])
+    for text in texts:
+        assert_rows(single_search.match_text(index, "title", text).select("page_id"), [(3,)])
 
 
 @pytest.mark.parametrize("text", UNREADABLE, ids=lambda text: text[:10])
@@ -126,4 +138,47 @@ def test_standing_in_for_broad_clauses_changes_no_hit(cluster_like, odd):
     texts, scores = zip(*(random_search(chance, catalogue(odd), 3) for _ in range(300)), strict=True)
     index = inputs.index(cluster_like, odd.folder)
     hits = search_full_syntax(index, as_requests(cluster_like, texts), k=4, broad_above=15).hits
+    hits = hits.select("request_id", "rank", "page_id", "score")
     assert_rows(hits, [(request_id, *hit) for request_id, found in enumerate(scores) for hit in ranked(found, 4)])
+
+
+N_FILMS = 3_000
+
+
+def title_of(page_id):
+    return f"{page_id * 7 % N_FILMS:04d}"
+
+
+@pytest.fixture(scope="module")
+def large_index(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("index"))
+    save_index(films_of(spark, [(title_of(page_id), "director=Al") for page_id in range(1, N_FILMS + 1)]), path)
+    return load_index(spark, path)
+
+
+def test_thousands_of_ranges_each_meet_few_films(spark, large_index):
+    chance, titles = random.Random(6), [title_of(page_id) for page_id in range(1, N_FILMS + 1)]
+    bounds = [None] * 100 + titles + [title[:2] for title in titles[:500]]
+    ranges = [(n, *chance.choices(bounds, k=2), *chance.choices([True, False], k=2)) for n in range(4_000)]
+    clauses = frame(spark, SCHEMAS["search_clauses"], [(n, n, "title", "range", *r, 0, "", 2.0) for n, *r in ranges])
+
+    def first_ids(low, high, with_low, with_high):
+        above = ((n, t) for n, t in enumerate(titles, 1) if low is None or t > low or with_low and t == low)
+        return islice((n for n, t in above if high is None or t < high or with_high and t == high), 3)
+
+    expected = [(n, rank, page_id, 2.0) for n, *r in ranges for rank, page_id in enumerate(first_ids(*r), 1)]
+    assert_rows(search_ranges(large_index, clauses, ["clause_id"], 3), expected)
+    assert range_candidates(large_index, clauses, ["clause_id"], 3).count() < 25 * len(ranges)
+
+
+def test_a_batch_ranks_few_postings_and_its_scan_skips_other_terms(spark, large_index):
+    searches = [(1, "director", "term", "al"), (2, "director", "prefix", "a"), (2, "title", "term", "0007")]
+    rows = [(n, *search, None, None, None, None, "must", 2.0) for n, search in enumerate(searches)]
+    deciding = deciding_postings(large_index, frame(spark, SCHEMAS["search_clauses"], rows), k=5)
+    assert_rows(deciding.groupBy("query_id").count(), [(1, 5), (2, 2)])
+    assert "GreaterThanOrEqual(term," in plan_of(deciding)
+
+
+def test_short_answers_cover_only_the_terms_asked(spark, large_index):
+    asked = frame(spark, "field string, term string", [("director", "al"), ("director", "al"), ("title", "unknown")])
+    assert_rows(short_answers(large_index, asked), [("director", "al", 50, 1, title_of(1))])

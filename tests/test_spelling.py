@@ -31,7 +31,7 @@ def one_edit_away(text):
 
 
 @pytest.mark.parametrize("n_values", [1, 1_000, 10**9])
-def test_keys_miss_no_pair_however_many_segments_are_used(spark, n_values):
+def test_keys_miss_no_pair_however_the_sides_are_joined(spark, n_values):
     chance = random.Random(3)
     terms = ["abcdefghijklmnopqrstuvwxyz"[:length] for length in range(1, 27)]
     values = set()

@@ -8,7 +8,7 @@ from creditroll.sources.tables import read_table, stream_as
 from creditroll.streaming import dumps, edits, searches
 from creditroll.streaming.control import Stream
 from tests.brute_force import expectations
-from tests.brute_force.files import records_with_content
+from tests.brute_force.files import records_of_file
 from tests.odd_tables import at, odd_rows, write_rows
 from tests.support import assert_rows, frame
 
@@ -50,7 +50,7 @@ def test_dump_files(spark, odd, tmp_path):
         dumps.start_dump_parsing(stream_dump(spark, str(tmp_path / "input")), stream).awaitTermination()
         forget_last_commit(tmp_path / "stream")
     assert_rows(dumps.parsed_records(spark, stream).drop("file"), expected("parse_dump_to_csv", odd))
-    damaged = [(status,) for file in odd["dump_files"] for status, row in records_with_content(file["xml"]) if not row]
+    damaged = [(status,) for file in odd["dump_files"] for status, row in records_of_file(file["xml"]) if not row]
     assert_rows(dumps.damaged_records(spark, stream).select("status"), damaged)
 
 
@@ -79,12 +79,13 @@ def test_hourly_volume_leaves_the_session_settings_alone(spark, odd, run_with_st
     assert spark.conf.getAll == settings
 
 
-def test_a_lateness_forgets_old_requests(spark, tmp_path):
+def test_a_request_counts_once_however_late_it_comes(spark, tmp_path):
     stream = Stream(str(tmp_path / "stream"), partitions=1)
     terms = frame(spark, "field string, term string, df bigint", [("title", "red moon", 1)])
-    for part, minutes in enumerate([[0, 300], [0, 1, 290, 300]]):
+    for part, minutes in enumerate([[0, 600_000], [0, 1, 290, 600_000]]):
         rows = [(minute, 1, at(minute), "1", "Red Moon") for minute in minutes]
         write_rows(tmp_path / "input" / f"{part}.parquet", "search_requests", rows)
         arriving = stream_as(spark, str(tmp_path / "input"), "search_requests")
-        searches.start_volume(arriving, terms, stream, lateness="1 hour").awaitTermination()
-    assert_rows(searches.volume_table(spark, stream).read(), [(at(minute), "title", 1, 0) for minute in (0, 240, 300)])
+        searches.start_volume(arriving, terms, stream).awaitTermination()
+    counts = [(at(minute), "title", n_requests, 0) for minute, n_requests in {0: 2, 240: 1, 600_000: 1}.items()]
+    assert_rows(searches.volume_table(spark, stream).read(), counts)
