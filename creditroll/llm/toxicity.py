@@ -172,10 +172,18 @@ def _by_token(bigrams: DataFrame, token: str, measure: str, size: int) -> np.nda
     return dense
 
 
+def _worth_listing(grams: DataFrame, most: int) -> pa.Table:
+    """At most ``most`` n-grams, telling ones first and then by frequency. A histogram tells tasks which to send."""
+    worth = F.expr("ceil(100 * ln(n_0 + n_1)) + if(telling, 5000, 0)")
+    sizes = grams.groupBy(worth.alias("worth")).count().toArrow().sort_by([("worth", "descending")])
+    left_out = sizes["worth"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > most]
+    listed = grams.where(worth > int(left_out.max(initial=-1))).select("gram", "telling", "n_0", "n_1")
+    return listed.toArrow().sort_by([("telling", "descending"), ("gram", "ascending")])
+
+
 def _fit_pair(examples: DataFrame, telling: Column, max_tokens: int, max_bigrams: int) -> KneserNeyPair:
-    by_worth = [F.desc("telling"), F.expr("n_0 + n_1").desc(), "gram"]
-    tokens = _gram_counts(examples).withColumn("telling", telling).where("docs_0 + docs_1 > 1")
-    tokens = tokens.orderBy(by_worth).limit(max_tokens).toArrow()
+    tokens = _gram_counts(examples).where("docs_0 + docs_1 > 1").withColumn("telling", telling)
+    tokens = _worth_listing(materialize(tokens, "tokens"), max_tokens)
     vocabulary, is_telling = tokens["gram"].combine_chunks(), np.append(False, tokens["telling"].to_numpy())
     size = len(is_telling)
 
@@ -186,8 +194,8 @@ def _fit_pair(examples: DataFrame, telling: Column, max_tokens: int, max_bigrams
 
     followed = _by_token(bigrams, "token", "count_if({} > 0)", size)
     of_token, _ = _interpolate(followed, is_telling, np.zeros(size, int), followed.sum(axis=0)[None], 1 / size)
-    listed = bigrams.orderBy(by_worth).limit(max_bigrams).toArrow()
-    context, token = _columns(listed, "context", "token").T
+    listed = _worth_listing(bigrams, max_bigrams)
+    context, token = np.divmod(listed["gram"].to_numpy(), 2**32)
     of_bigram, backoff = _interpolate(
         _columns(listed, "n_0", "n_1"),
         listed["telling"].to_numpy(),
