@@ -128,7 +128,9 @@ def _needed_windows(truth: DataFrame, vector_places: DataFrame, query_places: Da
     return needed.toArrow()["window"].to_numpy()
 
 
-def _scan_windows(vectors: DataFrame, queries: DataFrame, window: int, k: int) -> DataFrame:
+def _scan_windows(
+    vectors: DataFrame, vector_places: DataFrame, queries: DataFrame, query_places: DataFrame, window: int, k: int
+) -> DataFrame:
     """Bring each block of consecutive vectors together with the queries whose windows reach into it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,15 +139,19 @@ def _scan_windows(vectors: DataFrame, queries: DataFrame, window: int, k: int) -
             ahead = held["place"].to_numpy() - asked["place"].to_numpy()[:, None]
             yield _nearest(asked, held, k, (-window <= ahead) & (ahead < window))
 
-    packed = F.collect_list(F.struct("vec_id", "place", "embedding"))
     first, last = f"greatest(place - {window}, 0) div {_BLOCK_VECTORS}", f"(place + {window} - 1) div {_BLOCK_VECTORS}"
-    blocks = vectors.groupBy("curve", F.expr(f"place div {_BLOCK_VECTORS} AS block")).agg(packed.alias("held"))
-    visits = queries.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+    visits = query_places.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
     # A block is copied to each batch of its visitors, so that they need not all come to one task.
     meetings = ["curve", "block", "batch"]
-    copies = blocks.join(visits.select(meetings).distinct(), ["curve", "block"])
-    met = visits.groupBy(meetings).agg(packed.alias("asked")).join(copies.hint("merge"), meetings)
-    return met.select("asked", "held").mapInArrow(scan, _FINDS)
+    in_blocks = vector_places.selectExpr("*", f"place div {_BLOCK_VECTORS} AS block")
+    copies = in_blocks.join(visits.select(meetings).distinct(), ["curve", "block"])
+    asked, held = (
+        places.join(rows, "vec_id").selectExpr(*meetings, f"struct(vec_id, place, embedding) AS {side}")
+        for side, places, rows in (("asked", visits, queries), ("held", copies, vectors))
+    )
+    met = asked.unionByName(held, allowMissingColumns=True).repartition(*meetings).groupBy(meetings)
+    packed = met.agg(*(F.collect_list(side).alias(side) for side in ("asked", "held")))
+    return packed.where("size(held) > 0").select("asked", "held").mapInArrow(scan, _FINDS)
 
 
 def search(
@@ -168,5 +174,5 @@ def search(
     needed = _needed_windows(materialize(truth, "true-neighbours"), vector_places, query_places)
     needed = needed if len(needed) else np.zeros(1)
     window = window or max(k + 1, int(np.quantile(needed, target_recall, method="higher")))
-    finds = _scan_windows(index.vectors.join(vector_places, "vec_id"), queries.join(query_places, "vec_id"), window, k)
+    finds = _scan_windows(index.vectors, vector_places, queries, query_places, window, k)
     return Search(_ranked(finds.distinct(), k), window, float((needed <= window).mean()))
