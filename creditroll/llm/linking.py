@@ -1,9 +1,9 @@
 """Finding out which members of a group are connected, without listing its pairs or holding it in one task.
 
 A search through a block of members tests each against those not reached yet, and yields one link per member.
-A large group is dealt into several blocks, and a few of its members, the anchors, are copied into all of them.
+A large group is dealt into several blocks, and its few lowest nodes, the anchors, are copied into all of them.
 In a group of near copies nearly everything reaches the same anchor, and needs no further test. The remaining
-strays are then tested against every block, so that no link that would join two parts is left untried.
+strays are then tested against all members, pack by pack, so that no link is left untried.
 """
 
 from collections.abc import Callable
@@ -14,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions.sqltext import unpivot
 from creditroll.llm.arrays import lengths_of, lists_of, offsets_of
 from creditroll.llm.signatures import Test
 from creditroll.plans.scratch import materialize
 
+# The most that a block or pack holds. Every pack meets every other, so packs are filled up to this.
 BLOCK_BYTES = 2**21
 
-_ANCHORS = 8
+_BLOCK_MEMBERS = 80
+_ANCHOR_SHARE = 0.08
+_GROUP = ("group", "n_members", "n_blocks", "n_packs")
 
 
 def _search(test: Test, size: int, n_strays: int) -> np.ndarray:
@@ -60,44 +64,51 @@ def _blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     payload = [name for name in members.columns if name not in ("group", "n_members", "n_bytes", "node")]
     own_block = "array(pmod(xxhash64(node), n_blocks))"
     return (
-        members.selectExpr("*", f"least(ceil(n_bytes / {block_bytes}), n_members) AS n_blocks")
-        .selectExpr("*", f"n_blocks = 1 OR pmod(xxhash64('anchor', node), n_members) >= {_ANCHORS} AS is_local")
+        members.selectExpr("*", f"n_bytes / {block_bytes} AS n_packs")
+        .selectExpr("*", f"least(ceil(greatest(n_packs, n_members / {_BLOCK_MEMBERS})), n_members) AS n_blocks")
+        .selectExpr("*", f"n_blocks = 1 OR (node / pow(2, 64) + 0.5D) * n_blocks >= {_ANCHOR_SHARE}D AS is_local")
         .selectExpr("*", f"explode(if(is_local, {own_block}, sequence(0L, n_blocks - 1))) AS block")
         .repartition("group", "block")
-        .groupBy("group", "block", "n_blocks")
+        .groupBy(*_GROUP, "block")
         .agg(F.sort_array(F.collect_list(F.struct("is_local", "node", *payload))).alias("members"))
     )
 
 
 def _stray_tiles(blocks: DataFrame) -> DataFrame:
-    """``strays, others``: every pack of a split group's strays next to every block of that group."""
-    reached = blocks.selectExpr("group", "n_blocks", "explode(links.a) AS root").groupBy("group", "n_blocks", "root")
+    """``strays, others``: each pack of a split group's strays next to itself and every later pack of the group."""
+    anchor_roots = "array_distinct(filter(links, (link, place) -> place = 0 OR NOT members[place].is_local).a)"
+    n_reached = "size(filter(links, (link, place) -> link.a = root AND (members[place].is_local OR block = 0)))"
     plans = (
-        reached.count()
-        .groupBy("group", "n_blocks")
-        .agg(
-            F.expr("max(struct(count, root)).root AS main_root"),
-            F.expr("ceil(n_blocks * (sum(count) - max(count)) / sum(count)) AS n_packs"),
+        blocks.selectExpr("*", f"explode({anchor_roots}) AS root")
+        .groupBy(*_GROUP, "root")
+        .agg(F.expr(f"sum({n_reached}) / n_members AS share"))
+        .groupBy(*_GROUP)
+        .agg(F.expr("max(struct(share, root)) AS main"))
+        .where("main.share < 1")
+        .selectExpr(
+            "group",
+            "main.root AS main_root",
+            "ceil(n_packs * (1 - main.share)) AS n_stray",
+            "greatest(ceil(n_packs * main.share), 1) AS n_settled",
+            "explode(sequence(0L, n_blocks - 1)) AS block",
         )
-        .where("n_packs > 0")
-        .selectExpr("group", "main_root", "n_packs", "explode(sequence(0L, n_blocks - 1)) AS block")
-    )
-    sorted_out = blocks.join(materialize(plans, "stray-plans"), ["group", "block"]).selectExpr(
-        "*",
-        "block % n_packs AS own_pack",
-        "filter(members, (member, place) -> links[place].a = main_root) AS settled",
-        "filter(members, (member, place) -> links[place].a != main_root) AS strays",
     )
+    # One copy of an anchor is enough.
+    chosen = "filter(members, (member, place) -> (member.is_local OR block = 0) AND links[place].a {} main_root)"
+    sides = [("block % n_stray", chosen.format("!=")), ("n_stray + block % n_settled", chosen.format("="))]
     packs = (
-        sorted_out.groupBy("group", "n_blocks", F.col("own_pack").alias("pack"))
-        .agg(F.flatten(F.collect_list("strays")).alias("strays"))
-        .selectExpr("group", "pack", "explode(sequence(0L, n_blocks - 1)) AS block", "strays")
+        blocks.join(materialize(plans, "stray-plans"), ["group", "block"])
+        .selectExpr("*", unpivot("pack, some", sides))
+        .groupBy("group", "n_stray", "n_settled", "pack")
+        .agg(F.flatten(F.collect_list("some")).alias("members"))
+    )
+    strays = packs.where("pack < n_stray").selectExpr(
+        "group", "pack AS one", "explode(sequence(pack, n_stray + n_settled - 1)) AS other", "members AS strays"
     )
-    # Two packs need to meet only once.
-    opposite = sorted_out.selectExpr("*", "explode(sequence(0L, n_packs - 1)) AS pack").selectExpr(
-        "group", "pack", "block", "if(own_pack >= pack, members, settled) AS others"
+    others = packs.selectExpr(
+        "group", "explode(sequence(0L, least(pack, n_stray - 1))) AS one", "pack AS other", "members AS others"
     )
-    return packs.join(opposite.where("size(others) > 0").hint("merge"), ["group", "pack", "block"])
+    return strays.join(others.hint("merge"), ["group", "one", "other"]).where("size(strays) > 0")
 
 
 def spanning_links(
@@ -105,13 +116,14 @@ def spanning_links(
 ) -> DataFrame:
     """Edges ``a, b`` that connect the same nodes as all links within the groups would.
 
-    ``members`` has a ``group`` with its ``n_members`` and ``n_bytes``, an integer ``node``, and the columns that
-    the test reads. The work is linear for a group that is one set of near copies, and grows by the number of
+    ``members`` has a ``group`` with its ``n_members`` and ``n_bytes``, a ``node``, and the columns that the test
+    reads. Nodes should be scattered over all 64-bit integers; as links lead to the lowest, groups that overlap then
+    yield mostly the same. The work is linear for a group that is one set of near copies, and grows by the number of
     strays times the group's size otherwise.
     """
     searched = _blocks(members, block_bytes).withColumn("links", _links(make_test, F.col("members"), F.lit(0)))
     blocks = materialize(searched.withColumn("members", F.expr("if(n_blocks > 1, members, NULL)")), "blocks")
     tiles = _stray_tiles(blocks.where("n_blocks > 1"))
     across = tiles.select(_links(make_test, F.concat("strays", "others"), F.size("strays")))
-    edges = blocks.select("links").union(across).select(F.inline("links")).where("a != b")
+    edges = blocks.select("links").union(across).selectExpr("inline(filter(links, link -> link.a != link.b))")
     return materialize(edges.distinct(), "links")

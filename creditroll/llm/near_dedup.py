@@ -27,7 +27,7 @@ from creditroll.plans.skew import salted_join
 
 DEFAULT_MINHASH = MinHash()
 
-# What a member counts for in a block besides its text. This bounds the members of a block, and so its tests.
+# What a member counts for in a pack besides its text. This bounds the members of a pack, and so its tests.
 _MEMBER_BYTES = 1024
 
 
@@ -44,8 +44,8 @@ def _distinct_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("digest", "length", "signed.n_shingles", "signed.signature")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
     )
-    # The numbers are arbitrary, but unique and fixed once the table is written.
-    return materialize(texts.withColumn("node", F.monotonically_increasing_id()), "signatures")
+    # The numbers are fixed once the table is written. They stay unique, as this hash only permutes 64-bit integers.
+    return materialize(texts.withColumn("node", F.xxhash64(F.monotonically_increasing_id())), "signatures")
 
 
 def hamming_clusters(signed: DataFrame, minhash: MinHash, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -68,10 +68,9 @@ def corpus():
 
 def test_components_equal_those_of_all_pairs(cluster_like, corpus):
     rows, sets, firsts = corpus
-    assert_rows(
-        find_near_copies(documents(cluster_like, rows), block_bytes=SMALL_BLOCKS),
-        [(rows[row][0], len(sets[row]), first, rows[row][0] == first) for group, first in firsts.items() for row in group],
-    )
+    expected = ((rows[row][0], len(sets[row]), first) for group, first in firsts.items() for row in group)
+    found = find_near_copies(documents(cluster_like, rows), block_bytes=SMALL_BLOCKS)
+    assert_rows(found, [(doc_id, size, first, doc_id == first) for doc_id, size, first in expected])
 
 
 def test_one_unchanged_row_of_each_group_stays(spark, corpus):
@@ -104,12 +103,12 @@ def test_the_join_finds_every_pair_within_the_distance_and_none_beyond(spark, mi
 def test_a_hot_group_yields_about_one_link_per_member(spark):
     size = 3_000
     members = spark.range(size).selectExpr(
-        "1 AS group", f"{size} AS n_members", f"{size} AS n_bytes", "id AS node", "5L AS n_shingles"
+        "1 AS group", f"{size} AS n_members", f"{size} AS n_bytes", "xxhash64(id) AS node", "5L AS n_shingles"
     )
     members = members.selectExpr("*", "array_repeat(7L, 20) AS signature")
     links = rows_of(spanning_links(members, MinHash().signature_test, block_bytes=100))
     assert len(links) < 1.2 * size
-    assert len(parts(range(size), links)) == 1
+    assert list(map(len, parts({node for link in links for node in link}, links))) == [size]
 
 
 def test_signatures_estimate_the_similarity():
