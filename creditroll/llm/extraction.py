@@ -1,8 +1,8 @@
 """The main text of web pages as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-A page is a sequence of words and tags. A word scores the probability that its kind is main text, which is
-positive, and a tag the logarithm of that probability, which is negative. One linear scan finds the contiguous
-region with the highest sum. Its text, without the page furniture in it, is the result.
+A page is a sequence of words and tags. A word scores the probability that such a token in such a place is main
+text, which is positive, and a tag the logarithm of that probability, which is negative. One linear scan finds the
+contiguous region with the highest sum. Its text, without the page furniture in it, is the result.
 
 The probabilities are counted on labelled pages. A page that marks its article with ``<article>`` or ``<main>`` can
 label itself. Each labelled page is also counted as if it had no such mark, which gives the weights for pages
@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from creditroll.llm.arrays import array_function
 from creditroll.llm.page_tokens import (
+    APART,
     FURNITURE,
     INLINE,
     INSIDE,
     LINKED_WORDS,
     LIST_BLOCKS,
+    NO_HEADLINE,
     OUTSIDE,
     TAG_KINDS,
     TEXT_BLOCKS,
-    UNMARKED,
+    WITH_HEADLINE,
     WORDS,
     page_tokens,
 )
@@ -40,7 +42,7 @@ Weights = Mapping[tuple[str, str], float]
 MAX_PAGES = 1_000
 
 # How likely each kind of token is main text before any page is counted, and how many tokens that belief is worth.
-_PRIOR_BY_PLACE = {INSIDE: 1 - 1e-6, OUTSIDE: 1e-6}
+_PRIOR_BY_PLACE = {INSIDE: 1 - 1e-6, OUTSIDE: 1e-6, APART: 0.02}
 _PRIOR_BY_KIND = (
     dict.fromkeys(TAG_KINDS, 0.1)
     | dict.fromkeys(LIST_BLOCKS, 0.7)
@@ -90,7 +92,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for page in (row for batch in batches for row in zip(*batch.columns, strict=True)):
         html, start, end = (value.as_py() for value in page)
         for token in page_tokens(html):
-            for place in {token.place, UNMARKED}:
+            for place in {token.place, token.by_headline, NO_HEADLINE}:
                 counts[place, token.kind, start <= token.offset < end] += token.size
     if counts:
         yield pa.record_batch([*zip(*counts, strict=True), list(counts.values())], ["place", "kind", "is_main", "n"])
@@ -99,7 +101,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def weights_from(counts: Mapping[tuple[str, str, bool], int]) -> Weights:
     """The weights for numbers of tokens by place, kind and whether they were main text."""
     weights = {}
-    for place, kind in product((INSIDE, OUTSIDE, UNMARKED), _PRIOR_BY_KIND):
+    for place, kind in product((*_PRIOR_BY_PLACE, WITH_HEADLINE, NO_HEADLINE), _PRIOR_BY_KIND):
         main, other = (counts.get((place, kind, is_main), 0) for is_main in (True, False))
         prior = _PRIOR_BY_PLACE.get(place, _PRIOR_BY_KIND[kind])
         chance = (main + _PRIOR_TOKENS * prior) / (main + other + _PRIOR_TOKENS)

@@ -8,8 +8,11 @@ from typing import NamedTuple
 
 # The kinds of tokens that are no plain tag. An element of page furniture is a single token, whatever it holds.
 WORDS, LINKED_WORDS, FURNITURE, INLINE = "words", "linked words", "furniture", "inline"
-# Where a token lies, if the page marks its article.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Where a token lies with respect to the article, if the page marks one, and to the box around the headline.
+INSIDE, OUTSIDE = "inside", "outside"
+WITH_HEADLINE, APART, NO_HEADLINE = "with headline", "apart", "no headline"
+# That box is the smallest with a third of the page's words, or with more than a subtitle and a byline have.
+_BOX_WORDS = 80
 
 # HTML elements by what they do.
 TEXT_BLOCKS = frozenset("p br h1 h2 h3 h4 h5 h6 hgroup blockquote pre figure figcaption address".split())
@@ -50,12 +53,18 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 class Token(NamedTuple):
     """``size`` words or one tag, at character ``offset`` of the page. A tag that ends a block has no ``text``."""
 
-    place: str
+    by_markup: str | None
+    by_headline: str
     kind: str
     size: int
     text: str | None
     offset: int
 
+    @property
+    def place(self) -> str:
+        """The best that is known of where the token lies."""
+        return self.by_markup or self.by_headline
+
 
 @dataclass(eq=False)
 class _Element:
@@ -64,7 +73,6 @@ class _Element:
     block_depth: int = 0
     is_furniture: bool = False
     marks: str | None = None
-    is_inside: bool = False
     is_linked: bool = False
     n_words: int = 0
     holds: frozenset[str] = frozenset()
@@ -96,7 +104,7 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
 
     def add_text(stop: int) -> None:
         text = html[end:stop]
-        text = unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
+        text = unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
         events.append((stack[-1], text, n_words := len(text.split()), end))
         stack[-1].n_words += n_words
 
@@ -130,47 +138,69 @@ def _read(html: str) -> tuple[list[_Element], list[tuple[_Element, str | None, i
     return elements, events
 
 
-def _settle(elements: list[_Element]) -> bool:
-    """Decide what is furniture and what lies inside the marked article. Tell whether the page marks one."""
-    page, *others = elements
-    for element in reversed(others):
-        element.parent.n_words += element.n_words
-        if element.holds:
+def _settle_furniture(page: _Element, others: list[_Element]) -> None:
+    """Decide what is furniture, and leave each element with the words and landmarks that it holds besides."""
+    own = [(element, element.n_words, element.holds) for element in (page, *others)]
+
+    def add_up(elements: list[_Element]) -> None:
+        for element, n_words, holds in own:
+            element.n_words, element.holds = n_words, holds
+        for element in reversed(elements):
+            element.parent.n_words += element.n_words
             element.parent.holds |= element.holds
+
+    add_up(others)
     for element in others:
         # Whatever it is called, something that wraps the article or carries its headline is no furniture.
         if element.is_furniture and (element.holds or element.name == "header"):
             headline = "h1" in element.holds and ("article" in element.holds or 2 * element.n_words > page.n_words)
-            article_head = element.parent.marks == "article" and "article" not in element.holds
+            article_head = element.parent.marks and "article" not in element.holds
             element.is_furniture = not (headline or article_head or "main" in element.holds)
         element.is_furniture = element.parent.is_furniture or element.is_furniture and element.name not in _PAGE
-    free_words = page.n_words - sum(one.n_words for one in others if one.is_furniture and not one.parent.is_furniture)
-    marked = [element for element in others if element.marks and not element.is_furniture]
-    articles = [element for element in marked if element.marks == "article"]
-    chosen = [element for element in articles if "h1" in element.holds]
-    for some in (articles, marked):
-        if not chosen and 4 * sum(element.n_words for element in some) >= free_words:
-            chosen = some
-    for element in chosen:
-        element.is_inside = True
-    for element in others:
-        element.is_inside |= element.parent.is_inside
-    return bool(chosen)
+    add_up([element for element in others if not element.is_furniture])
+
+
+def _marked_articles(page: _Element, free: list[_Element]) -> list[_Element]:
+    """The articles with a headline, or else all articles or the main element, unless they are mere teasers."""
+    articles, mains = ([element for element in free if element.marks == mark] for mark in ("article", "main"))
+    if with_headline := [element for element in articles if "h1" in element.holds]:
+        return with_headline
+    large = (some for some in (articles, mains) if 4 * sum(element.n_words for element in some) >= page.n_words)
+    return next(large, [])
+
+
+def _headline_boxes(page: _Element, free: list[_Element]) -> list[_Element]:
+    enough = min(page.n_words / 3, _BOX_WORDS)
+    boxes = [box for box in free if "h1" in box.holds and box.name != "h1" and box.n_words >= enough]
+    outer = {box.parent for box in boxes}
+    return [box for box in boxes if box not in outer]
+
+
+def _with_descendants(roots: list[_Element], free: list[_Element]) -> set[_Element]:
+    found = set(roots)
+    for element in free:
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def page_tokens(html: str) -> list[Token]:
     """The tokens of a page in order. Scripts, styles, the title and markup comments leave none."""
-    elements, events = _read(html)
-    elsewhere, tokens = OUTSIDE if _settle(elements) else UNMARKED, []
+    (page, *others), events = _read(html)
+    _settle_furniture(page, others)
+    free, tokens = [element for element in others if not element.is_furniture], []
+    marked, boxed = (_with_descendants(find(page, free), free) for find in (_marked_articles, _headline_boxes))
     for element, text, n_words, offset in events:
         holder = element if text is not None else element.parent
         if holder.is_furniture:
             continue
-        place = INSIDE if holder.is_inside else elsewhere
+        by_markup = INSIDE if holder in marked else OUTSIDE if marked else None
+        by_headline = WITH_HEADLINE if holder in boxed else APART if boxed else NO_HEADLINE
         if text is not None:
-            tokens.append(Token(place, LINKED_WORDS if holder.is_linked else WORDS, n_words, text, offset))
+            kind, size = LINKED_WORDS if holder.is_linked else WORDS, n_words
         else:
             is_block = element.name in _BLOCKS
             kind = FURNITURE if element.is_furniture else element.name if is_block or element.name == "a" else INLINE
-            tokens.append(Token(place, kind, 1, None if is_block else "", offset))
+            size, text = 1, None if is_block else ""
+        tokens.append(Token(by_markup, by_headline, kind, size, text, offset))
     return tokens

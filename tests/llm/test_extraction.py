@@ -11,7 +11,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from creditroll.llm import queries
-from creditroll.llm.extraction import best_region, extract_main_text, fit_weights, label_by_markup, main_text, weights_from
+from creditroll.llm.extraction import (
+    best_region,
+    extract_main_text,
+    fit_weights,
+    label_by_markup,
+    main_text,
+    weights_from,
+)
 from creditroll.llm.tables import read_table
 from tests.llm.corpus import made_up_words, with_clashes
 from tests.support import assert_rows, frame, plan_of, schema_of
@@ -31,11 +38,12 @@ LAYOUTS = [
     f"<div>{OTHER}</div><article>{BODY}</article><div><p>{OTHER}</p></div>",
     f"<article>{BODY}<section id=comments><article><p>{OTHER}</article></section><form>{OTHER}</form></article>",
     f"<article>{BODY.replace('<p>', f'<div class=ad-slot>{OTHER}</div><!-- <p>{OTHER} --><p>')}</article>",
-    f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}<footer>{OTHER}</footer></article>",
+    f"<article>{BODY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}<footer>{OTHER}</footer>",
     f"<body class='sidebar'><form><div class='page with-sidebar'><article class='comments-open'>{BODY}</article>",
     f"<nav>{MENU}<article>{BODY}</article><article><h2>Teaser</h2><p>Read this too</article>",
     f"<div>{MENU}</div><div class='cookie-notice'>{OTHER}</div><div>{BODY}</div><div>{MENU}</div><div>Imprint</div>",
-    f"<p hidden>{OTHER}<div style='display: none'>{OTHER}</div><div id=content>{BODY}</div><div role=banner>{OTHER}</div>",
+    f"<p hidden>{OTHER}<div style='display: none'>{OTHER}</div><div id=content>{BODY}</div><div role=banner>{OTHER}",
+    f"<div class=a1><p>{FIRST}</div><div><div class=a2>{BODY}</div><div class=a3><p>{FIRST}<p>{FIRST}</div></div>",
     f"<table><tr><td class=menu>{OTHER}<td>{BODY}<td><div class=widget>{OTHER}</div></table><style>{OTHER}",
 ]
 
@@ -70,7 +78,7 @@ def test_words_score_positive_and_tags_negative(weights):
     assert all((weight > 0) == kind.endswith("words") for (_, kind), weight in weights.items())
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#!-?", "p", "a", "nav", "article", "script", "<!--", "h1", "main", "9" * 5000])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &#!-?pa", "nav", "article", "script", "<!--", "h1", "main", "9" * 5_000])))
 def test_any_string_is_a_page(weights, pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces), weights).split("\n"))
 
