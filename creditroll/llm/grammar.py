@@ -50,7 +50,7 @@ class Grammar(NamedTuple):
 
 
 def _frequent_pairs(keys: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that occur at least ``min_uses`` times, rarest first, and each place's number among them from 1, or 0."""
+    """The keys with at least ``min_uses`` places, rarest first, and each place's number among them from 1, or 0."""
     in_order = np.sort(keys)
     repeated = in_order[min_uses - 1 :].compress(in_order[min_uses - 1 :] == in_order[: len(keys) - min_uses + 1])
     frequent, counts = np.unique(repeated, return_counts=True)

@@ -86,8 +86,8 @@ def preference_pairs(labels: DataFrame, column: str = "quality", max_pairs: int
         for label in (1, 0)
     )
     size = min(max_pairs, len(better) * len(worse))
-    pairs = {"better_id": np.resize(better, size), "worse_id": np.random.default_rng(0).permuted(np.resize(worse, size))}
-    return labels.sparkSession.createDataFrame(pa.table(pairs))
+    partners = np.random.default_rng(0).permuted(np.resize(worse, size))
+    return labels.sparkSession.createDataFrame(pa.table({"better_id": np.resize(better, size), "worse_id": partners}))
 
 
 def _minimise_logistic_loss(differences: np.ndarray, penalty: float) -> np.ndarray:

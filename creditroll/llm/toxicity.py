@@ -252,7 +252,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 that passes ``threshold`` at the model's cut, and ``predicted`` 1 from there.
+    """``docs`` with a ``score`` from 0 to 1 and ``predicted``, which is 1 from ``threshold``, the model's cut, on.
 
     Each row is scored on its own whole text, without a shuffle. A null text, or one without letters or digits,
     scores 0.

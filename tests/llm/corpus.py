@@ -21,11 +21,11 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE",
-    "Éa ÉA éa İ ǅ ΣΑΣ é ́e",
+    "Éa ÉA éa İ ǅ ΣΑΣ e\u0301 \u0301e",
     "it's we'LL they'd 'tis . , ...wait!?; a.b,c 3.14 1,000",
     "  two  spaces \n\n newlines\n \tand tabs \n",
-    "no break  wide　 thin \nnext\u0085 line      \x1c \x00 end",
-    "日本語のテキスト、句読点。 한국어 مرحبا 🎬🎞️ \U00011db0࢏",
+    "no\u00a0break\u00a0 wide\u3000 thin\u2009\nnext\u0085 line\u2028 \u205f \u1680 \x1c \x00 end",
+    "日本語のテキスト、句読点。 한국어 مرحبا 🎬🎞️ \U00011db0\u088f",
     "a <|endoftext|> b<|endoftext|><|endoftext|>\n<|startoftext|>c <|endoftext",
     "a" * 1_001 + " " + "=" * 500 + " " * 300 + "x",
 ]

@@ -17,7 +17,7 @@ BYTE_LIBRARY = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
 WORD_LIBRARY = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
 ENCODE_BY_WORDS = library_encoder(tokenizer_file(queries.WORD_TOKENIZER), by_words=True)()
 
-PIECES = st.sampled_from([*" \n\t.,'!1aAsé  　́\u0085", "  ", "'ll", "the", "<|endoftext|>"])
+PIECES = st.sampled_from([*" \n\t.,'!1aAsé\u00a0\u2003\u3000\u0301\u0085", "  ", "'ll", "the", "<|endoftext|>"])
 TEXT_LISTS = st.lists(st.lists(PIECES | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=6)
 
 
@@ -79,7 +79,5 @@ def test_the_query_hashes_ids_and_text_without_a_shuffle(spark, tiny):
     result = queries.bpe_round_trip(spark, tiny.folder)
     assert schema_of(result) == "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     assert "Exchange" not in plan_of(result)
-    encoded = ((doc, ids_of(doc["text"])) for doc in docs)
-    assert_rows(
-        result, [(doc["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(doc["text"])) for doc, ids in encoded]
-    )
+    encoded = ((doc["doc_id"], doc["text"], ids_of(doc["text"])) for doc in docs)
+    assert_rows(result, [(key, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for key, text, ids in encoded])

@@ -19,7 +19,8 @@ ODD_ROWS = [*enumerate(ODD_TEXTS, 5_000), (None, "no id"), (6_000, "twice"), (6_
 
 def label_table(spark, column, label_of):
     rows = [(doc_id, label_of(doc_id)) for doc_id in range(N_LABELLED)]
-    return frame(spark, f"doc_id int, {column} int", [*rows, *rows[:5], (None, 1), (5_000, None), (9_999, 1), (6_000, 7)])
+    useless = [(None, 1), (5_000, None), (9_999, 1), (6_000, 7)]
+    return frame(spark, f"doc_id int, {column} int", [*rows, *rows[:5], *useless])
 
 
 def is_good(doc_id):
@@ -37,7 +38,7 @@ def held_out_accuracy(rows, label_of):
 @pytest.fixture(scope="module")
 def graded_docs(spark):
     rng = random.Random(0)
-    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text[:9] * 40, lambda text: " | ".join(text)]
+    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text[:9] * 40, " | ".join]
     texts = (prose(rng, rng.randint(20, 300)) for _ in range(N_DOCS))
     rows = [(doc_id, text if is_good(doc_id) else rng.choice(spoilers)(text)) for doc_id, text in enumerate(texts)]
     return documents(spark, [*rows, *ODD_ROWS, (7_000, prose(rng, 200_000))])
@@ -65,7 +66,8 @@ def test_a_quantile_rejects_that_share_of_all_documents(graded_docs, ranker, sha
 
 def test_graded_preferences_give_a_whole_ranking(spark):
     rng = random.Random(1)
-    texts = [" ".join(word + "#" * (rng.random() < noise / 100) for word in made_up_words(rng, 400)) for noise in range(100)]
+    spoiled = ([word + "#" * (rng.random() < noise / 100) for word in made_up_words(rng, 400)] for noise in range(100))
+    texts = list(map(" ".join, spoiled))
     pairs = [*(sorted(rng.sample(range(0, 100, 2), 2)) for _ in range(500)), (None, 1), (2, 777)]
     ranker = quality.fit_ranker(documents(spark, enumerate(texts)), frame(spark, PAIRS, pairs), max_pairs=400)
     unseen = ranker.strengths(pa.array(texts[1::2])).to_numpy()
@@ -88,7 +90,8 @@ def rude_docs(cluster_like):
 
 @pytest.fixture(scope="module")
 def model(cluster_like, rude_docs):
-    return toxicity.fit_toxicity(rude_docs, label_table(cluster_like, "toxic", is_toxic), max_tokens=300, max_bigrams=900)
+    labels = label_table(cluster_like, "toxic", is_toxic)
+    return toxicity.fit_toxicity(rude_docs, labels, max_tokens=300, max_bigrams=900)
 
 
 def test_insulting_words_and_phrases_are_found_without_labels(rude_docs, model):
@@ -108,6 +111,14 @@ def test_unseen_forms_and_the_ends_of_long_texts_count(model):
     assert (model.pair.margins(pa.array(texts)).to_numpy() > model.cut).tolist() == [True, False, True, False]
 
 
+def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(cluster_like, rude_docs):
+    harmless = " ".join(f"rare{number}" for number in range(60))
+    copies = [(doc_id, f"{harmless} dolt dolt edit{doc_id}") for doc_id in range(10_000, 10_400)]
+    labels = label_table(cluster_like, "toxic", is_toxic).union(cluster_like.range(10_000, 10_400).selectExpr("*", "1"))
+    model = toxicity.fit_toxicity(rude_docs.union(documents(cluster_like, copies)), labels)
+    assert (model.pair.margins(pa.array([harmless, copies[0][1]])).to_numpy() > model.cut).tolist() == [False, True]
+
+
 def test_both_models_are_probability_distributions(model):
     pair = model.pair
     contexts, tokens = np.divmod(pair.bigrams.to_numpy(), 2**32)

@@ -8,7 +8,8 @@ from creditroll.llm.key_filter import KeyFilter
 from tests.llm.corpus import ascii_lower, documents, mixed_texts
 from tests.support import assert_rows, plan_of, rows_of, schema_of
 
-TEXTS = [*mixed_texts(), *mixed_texts()[::3], "x" * 100 + "a", "X" * 100 + "b", "X" * 100 + "A", "É", "é", *["Hot"] * 70]
+SAME_OUTLINE = ["x" * 100 + "a", "X" * 100 + "b", "X" * 100 + "A"]
+TEXTS = [*mixed_texts(), *mixed_texts()[::3], *SAME_OUTLINE, "É", "é", *["Hot"] * 70]
 ROWS = [*enumerate(TEXTS), (None, "one"), (None, "only null ids"), (None, "Only null IDs"), *[(-1, "repeated")] * 3]
 
 
