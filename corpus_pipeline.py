@@ -4,12 +4,15 @@ A stage takes the session, the documents that the stage before it kept, and the
 return rows of their input unchanged. A null text is an empty one, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm import bpe, exact_dedup, mixing, near_dedup, queries, toxicity
 from creditroll.llm.tables import read_table, whole_text
 from creditroll.plans.scratch import materialize
+from creditroll.session import create_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.tables).write.parquet(arguments.output)
