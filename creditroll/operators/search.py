@@ -112,6 +112,7 @@ def _best_of_each_term(index: SearchIndex, terms: DataFrame, keys: Sequence[str]
 
 def _with_routes(terms: DataFrame) -> DataFrame:
     """Mark the terms of searches in which one clause stands ``alone``, and of those that a ``lead`` clause narrows."""
+    lead = f"if({_POSTINGS_PER_FILM} * rarest.size < size, rarest.clause_id, NULL)"
     routes = (
         terms.groupBy(*_CLAUSE)
         .agg(F.expr("sum(df) AS size"), F.expr("min(weight) AS weight"))
@@ -121,7 +122,7 @@ def _with_routes(terms: DataFrame) -> DataFrame:
             F.expr("min(struct(size, clause_id)) FILTER (WHERE occur = 'must') AS rarest"),
             F.expr("sum(size) AS size"),
         )
-        .selectExpr("query_id", "alone", f"if({_POSTINGS_PER_FILM} * rarest.size < size, rarest.clause_id, NULL) AS lead")
+        .selectExpr("query_id", "alone", f"{lead} AS lead")
     )
     return materialize(salted_join(terms, routes, ["query_id"], salt_by="term"), "routed-terms")
 

@@ -28,7 +28,7 @@ ONE_LINE_TITLE = r"translate(title, '\r\n', '  ')"
 
 _BEFORE_TITLE = "\n" + TITLE_PREFIX
 _PIECE_BYTES = f"octet_length(piece) + {len(_BEFORE_TITLE)}"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def credit_block(title: str) -> str:
@@ -79,9 +79,8 @@ def _pieces_of_files(spark: SparkSession, path: str, title: str | None) -> DataF
         F.expr("min(place) AS place"),
         F.expr(f"if({n_missing} IN ({n_mark}, {n_mark + len(_BEFORE_TITLE)}), '{_BYTE_ORDER_MARK}', '') AS mark"),
     )
-    return pieces.join(firsts, ["file", "place"], "left").selectExpr(
-        "file_id", "file", "place", "nvl(mark, '') || piece AS piece", "mark IS NOT NULL AS is_first", r"'\n' AS line_end"
-    )
+    restored = ("nvl(mark, '') || piece AS piece", "mark IS NOT NULL AS is_first", r"'\n' AS line_end")
+    return pieces.join(firsts, ["file", "place"], "left").selectExpr("file_id", "file", "place", *restored)
 
 
 def read_pieces(spark: SparkSession, path: str, title: str | None = None) -> DataFrame:

@@ -80,7 +80,8 @@ def test_prose_keeps_unclosed_templates(spark):
 @pytest.mark.parametrize("rule", [wikitext.prose, infobox.infobox_entries])
 def test_templates_take_time_in_proportion_to_the_page(spark, rule):
     def seconds(n_templates):
-        page = spark.range(1).selectExpr(f"repeat('{'word ' * 10}{{{{a|{{{{b}}}}}}}}', int(id) + {n_templates}) AS text")
+        unit = "word " * 10 + "{{a|{{b}}}}"
+        page = spark.range(1).selectExpr(f"repeat('{unit}', int(id) + {n_templates}) AS text")
         return min(timeit.repeat(lambda: page.selectExpr(f"hash({rule('text')})").collect(), number=1, repeat=3))
 
     assert seconds(40_000) < 20 * seconds(4_000)

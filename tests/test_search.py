@@ -6,6 +6,7 @@ from itertools import islice
 import pytest
 
 from creditroll.operators import single_search
+from creditroll.operators.clauses import prepare_clauses
 from creditroll.operators.compound import search_full_syntax
 from creditroll.operators.query_language import QuerySyntaxError, read_search
 from creditroll.operators.ranges import range_candidates, search_ranges
@@ -182,3 +183,11 @@ def test_a_batch_ranks_few_postings_and_its_scan_skips_other_terms(spark, large_
 def test_short_answers_cover_only_the_terms_asked(spark, large_index):
     asked = frame(spark, "field string, term string", [("director", "al"), ("director", "al"), ("title", "unknown")])
     assert_rows(short_answers(large_index, asked), [("director", "al", 50, 1, title_of(1))])
+
+
+def test_ranges_and_alternatives_have_anchors_of_their_own(spark):
+    searches = [("regex", "al|b[o|x].*|.*(y|z)c", None), ("range", "ab", "ad z")]
+    rows = [(n, n, "title", *search, None, None, None, None, None) for n, search in enumerate(searches)]
+    prepared = prepare_clauses(frame(spark, SCHEMAS["search_clauses"], rows), ["clause_id"])
+    anchors = [("start", "al"), ("start", "b"), ("end", "c"), ("range", "ab"), ("range", "ac"), ("range", "ad")]
+    assert_rows(prepared.select("side", "anchor"), anchors)
