@@ -70,6 +70,11 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return coded.indices.to_numpy(), coded.dictionary
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(strings.cast(pa.binary()))), np.uint64, len(strings))
+
+
 def count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of two columns of 31-bit numbers, in order, and how often each occurs."""
     keys, counts = np.unique(firsts.astype(np.int64) << 32 | seconds, return_counts=True)
@@ -86,8 +91,7 @@ class Items(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct string."""
-        strings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
+        return hashes_of(self.distinct)
 
 
 def items_of(lists: pa.ListArray) -> Items:

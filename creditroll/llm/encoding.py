@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from creditroll.llm.arrays import Kernel, bytes_of, lengths_of, lists_of, numbered, strings_of
+from creditroll.llm.arrays import Kernel, bytes_of, hashes_of, lengths_of, lists_of, numbered, strings_of
 
 # Large slices, since the distinct words of each are looked up one by one.
 ENCODING_SLICE = 2**22
@@ -52,26 +52,32 @@ def joined_lists(lists: pa.ListArray, per_row: np.ndarray) -> pa.ListArray:
 class WordCache:
     """Turns texts into lists of ids, and calls ``encode_words`` only for words that it has not met.
 
-    Beyond ``capacity`` bytes of words it remembers no more; by then it has met the frequent ones.
+    Beyond ``capacity`` bytes it remembers no more; by then it has met the frequent words. They are kept in
+    arrays and found through a table of hash slots, in a third of the memory of a dictionary.
     """
 
-    def __init__(self, encode_words: Kernel, capacity: int = 12 * 2**20) -> None:
-        self._encode_words, self._room = encode_words, capacity
-        self._places: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_words: Kernel, capacity: int = 40 * 2**20) -> None:
+        self._encode_words, self._capacity = encode_words, capacity
+        # A free slot points to the empty word, which no text has.
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._slots = np.zeros(1 + capacity // 8, np.int32)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        slots, ids = hashes_of(words) % len(self._slots), self._ids
+        places = self._slots[slots]
+        if len(new := np.flatnonzero(pc.not_equal(self._words.take(places), words))):
+            unplaced, new_words = np.flatnonzero(places == 0), words.take(new)
+            places[new] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, self._encode_words(new_words)])
+            if self._words.nbytes + new_words.nbytes + ids.nbytes <= self._capacity:
+                self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+                self._slots[slots[unplaced]] = places[unplaced]
+        return ids.take(places)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        words, ids = cut_words(texts), self._ids
+        words = cut_words(texts)
         codes, distinct = numbered(words.values)
-        spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, spelled, repeat(-1)), np.int32, len(spelled))
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(ids) + np.arange(len(new))
-            ids = pa.concat_arrays([ids, self._encode_words(distinct.take(new))])
-            if (size := lengths_of(distinct)[new].sum()) <= self._room:
-                self._places.update(zip(spelled[new], places[new].tolist(), strict=True))
-                self._ids, self._room = ids, self._room - size
-        return joined_lists(ids.take(places).take(codes), lengths_of(words))
+        return joined_lists(self._ids_of(distinct).take(codes), lengths_of(words))
 
 
 def once_per_worker(spark: SparkSession, start: Callable[[], Kernel]) -> Callable[[], Kernel]:
@@ -94,7 +100,8 @@ def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.ListArray:
 def _word_encoder(tokenizer: Tokenizer) -> Kernel:
     """Plain words are encoded many to a line, in half the time, if the tokens show where each of them ends."""
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    word_ends = np.array([number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+    vocabulary = tokenizer.get_vocab() if suffix else {}
+    word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
 
     def encode(words: pa.Array) -> pa.ListArray:
         strings, is_plain = np.asarray(words), np.asarray(pc.match_substring_regex(words, r"^\s*\pL+$")) & bool(suffix)
