@@ -8,14 +8,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3_900_000
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session has chosen a size.
+
+    Every task keeps several copies of a batch outside the heap, and by default one can hold 64 MB of text.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+
 def lengths_of(values: pa.Array) -> np.ndarray:
     """The bytes in each string, or the items in each list."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -23,8 +34,10 @@ def lengths_of(values: pa.Array) -> np.ndarray:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Runs of whole rows with about ``size`` bytes or items each, which bounds a task's working memory."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths_of(values)) // size)) + 1
+    """Even runs of whole rows with up to about ``size`` bytes or items each, which bounds a task's working memory."""
+    offsets = offsets_of(lengths_of(values))
+    total = max(offsets[-1], 1)
+    cuts = np.flatnonzero(np.diff((offsets[1:] - 1).clip(0) * -(-total // size) // total)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]) if start < stop)
 
 
@@ -36,6 +49,7 @@ def array_function(start_task: Callable[[], Kernel], returns: str, size: int = S
         for batch in batches:
             kernel = kernel or start_task()
             yield from (kernel(batch[rows]) for rows in slices(batch, size))
+        pa.default_memory_pool().release_unused()
 
     # The result never varies. The mark only keeps Spark from computing it again for a filter.
     return F.arrow_udf(convert, returns).asNondeterministic()

@@ -19,6 +19,7 @@ from creditroll.llm import (
     token_store,
     toxicity,
 )
+from creditroll.llm.arrays import limit_batches
 from creditroll.llm.encoding import library_encoder
 from creditroll.llm.labels import held_out
 from creditroll.llm.signatures import MinHash
@@ -39,6 +40,12 @@ TOPIC_WORDS = {
 logger = logging.getLogger(__name__)
 
 
+def _texts(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
+    """A table whose texts will pass through Python."""
+    limit_batches(spark)
+    return read_table(spark, tables, name)
+
+
 def byte_tokenizer() -> bpe.ByteBpe:
     """The tokenizer by which texts are encoded, counted and mixed."""
     return bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
@@ -79,7 +86,7 @@ def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page, with weights from the pages that mark their article."""
-    pages = read_table(spark, tables, "pages")
+    pages = _texts(spark, tables, "pages")
     weights = extraction.fit_weights(extraction.label_by_markup(pages))
     return extraction.extract_main_text(pages, weights).select("page_id", "url", "text", "n_chars")
 
@@ -87,7 +94,7 @@ def main_texts(spark: SparkSession, tables: str) -> DataFrame:
 def token_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
     path, encoder = scratch_path(spark, "token-store"), library_encoder(tokenizer_file(WORD_TOKENIZER), by_words=True)
-    token_store.write_tokens(read_table(spark, tables, "documents"), path, encoder, END_OF_DOCUMENT)
+    token_store.write_tokens(_texts(spark, tables), path, encoder, END_OF_DOCUMENT)
     stored = token_store.read_documents(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
@@ -100,7 +107,7 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and hashes of both results."""
-    return bpe.encode_and_decode(read_table(spark, tables, "documents"), byte_tokenizer()).selectExpr(
+    return bpe.encode_and_decode(_texts(spark, tables), byte_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
@@ -110,29 +117,29 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the first of those that chains of 80% shared four-word shingles connect it with."""
-    return near_dedup.find_near_copies(read_table(spark, tables, "documents"), MinHash(shingle_words=4))
+    return near_dedup.find_near_copies(_texts(spark, tables), MinHash(shingle_words=4))
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's quality from 0 to 1; good from 0.7 on. The labels of ``held_out`` rows are not used."""
-    docs, labels = read_table(spark, tables, "documents"), training_labels(spark, tables)
+    docs, labels = _texts(spark, tables), training_labels(spark, tables)
     scored = quality.score_quality(docs, quality.fit_ranker(docs, quality.preference_pairs(labels)), labels)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "strength")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's toxicity from 0 to 1; toxic from 0.3 on. The labels of ``held_out`` rows are not used."""
-    docs = read_table(spark, tables, "documents")
+    docs = _texts(spark, tables)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, tables)))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def token_lengths(spark: SparkSession, tables: str) -> DataFrame:
     """The histogram of the documents' encoded lengths, with totals, quantiles and truncated totals."""
-    return token_counts.length_histogram(bpe.count_tokens(read_table(spark, tables, "documents"), byte_tokenizer()))
+    return token_counts.length_histogram(bpe.count_tokens(_texts(spark, tables), byte_tokenizer()))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's probability in :func:`even_mix`, and whether it is sampled."""
-    sizes = token_sizes(read_table(spark, tables, "documents"))
+    sizes = token_sizes(_texts(spark, tables))
     return mixing.draw(sizes, even_mix(sizes))
