@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from creditroll.llm.arrays import Kernel, array_function, bytes_of, lengths_of, lists_of, offsets_of, strings_of
-from creditroll.llm.encoding import ENCODING_SLICE, WordCache, joined_lists, once_per_worker
+from creditroll.llm.encoding import CUT_MARKS, ENCODING_SLICE, WordCache, joined_lists, once_per_worker
 from creditroll.llm.tables import whole_text
 
 # Scanning takes time by the square of a word's bytes. Longer words find the same minima through a heap.
@@ -45,7 +45,7 @@ def _check_supported(definition: dict) -> None:
         any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))),
         any(chr(character) not in model["vocab"] for character in _BYTE_OF_CHARACTER),
         any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or re.search(r"[\s.,;:!?]", token["content"])
+            any(map(token.get, ("single_word", "lstrip", "rstrip"))) or re.search(rf"[\s{CUT_MARKS}]", token["content"])
             for token in definition["added_tokens"]
         ),
     )

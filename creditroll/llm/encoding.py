@@ -17,11 +17,14 @@ from creditroll.llm.arrays import Kernel, bytes_of, hashes_of, lengths_of, lists
 # Large slices, since the distinct words of each are looked up one by one.
 ENCODING_SLICE = 2**22
 
+# Punctuation that is cut off a word. The marks that special tokens are made of are not among it.
+CUT_MARKS = '.,;:!?"#$%&()*+=@'
+
 _WORDS_PER_LINE = 200
 _OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
 _BYTE_KINDS = np.full(256, _OTHER, np.uint8)
 _BYTE_KINDS[list(ascii_letters.encode())] = _LETTER
-_BYTE_KINDS[list(b".,;:!?")] = _PUNCTUATION
+_BYTE_KINDS[list(CUT_MARKS.encode())] = _PUNCTUATION
 _BYTE_KINDS[list(whitespace.encode())] = _SPACE
 # The last byte but one of every white space character beyond ASCII.
 _INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from creditroll.llm import bpe, queries
-from creditroll.llm.encoding import WordCache, cut_words, library_encoder
+from creditroll.llm.encoding import CUT_MARKS, WordCache, cut_words, library_encoder
 from creditroll.llm.tables import tokenizer_file
 from tests.llm.corpus import documents, mixed_texts
 from tests.support import assert_rows, frame, plan_of, schema_of
@@ -17,7 +17,7 @@ BYTE_LIBRARY = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
 WORD_LIBRARY = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
 ENCODE_BY_WORDS = library_encoder(tokenizer_file(queries.WORD_TOKENIZER), by_words=True)()
 
-PIECES = st.sampled_from([*" \n\t.,'!1aAsé\u00a0\u2003\u3000\u0301\u0085", "  ", "'ll", "the", "<|endoftext|>"])
+PIECES = st.sampled_from([*" \n\t.,'!1aAsé\u00a0\u2003\u3000\u0301\u0085", *CUT_MARKS, "  ", "'ll", "the", "<|endoftext|>"])
 TEXT_LISTS = st.lists(st.lists(PIECES | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=6)
 
 
