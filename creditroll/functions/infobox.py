@@ -1,7 +1,7 @@
 """Infoboxes: finding one, cutting it into fields and reading list values.
 
 Templates nest without limit, which no regular expression can follow. So the text is first cut into
-a few coarse pieces, and a fold over those pieces keeps count of the open braces.
+a few coarse pieces, and the open braces are counted over those.
 """
 
 import re
@@ -10,13 +10,10 @@ from collections.abc import Iterable
 from creditroll.functions.sqltext import find_all, find_first, let, matches, quote, quote_all, replace_all
 from creditroll.functions.text import WHITE_SPACE, after, before, occurrences, trim
 from creditroll.functions.wikitext import (
-    CLOSE_MARK,
-    OPEN_MARK,
     TEMPLATE_END,
     TEMPLATE_START,
-    UNMARKED,
-    USUAL_DEPTH,
     rewrite_templates,
+    stretches,
     with_braces,
     with_link_labels,
     with_marks,
@@ -30,8 +27,6 @@ FILM_TEMPLATE = "film"
 LIST_TEMPLATES = ("plainlist", "ubl", "unbulleted list")
 
 _GAP = r"[ \t\r\n]*+"
-_USUAL_TEMPLATE = f"{OPEN_MARK}(?:{UNMARKED}|" * USUAL_DEPTH + "(?!)" + f")*+{CLOSE_MARK}" * USUAL_DEPTH
-_UP_TO_MARK = f"(?:{UNMARKED})*+(?:{OPEN_MARK}|{CLOSE_MARK})?"
 _UP_TO_PIPE_OUTSIDE_LINKS = r"((?>[^|\[]+|\[\[[^\[\]]*+\]\]|\[)*+)\|"
 _LINE_BREAK_TAG = r"(?i)<br *+/? *+>"
 _LIST_ITEM = r"[^* \t\r\n](?:[^\n]*[^ \t\r\n])?"
@@ -64,16 +59,8 @@ def infobox_body(text: str, template: str = FILM_TEMPLATE) -> str:
 
 def _with_inner_pipes_hidden(body: str) -> str:
     """``body`` with the pipes of nested templates written as "~p", and its own tildes as "~t"."""
-    tokens = find_all(with_marks(body), f"{_USUAL_TEMPLATE}|(?:{UNMARKED})++|{OPEN_MARK}|{CLOSE_MARK}")
-    is_template = f"startswith(token, '{OPEN_MARK}') AND token != '{OPEN_MARK}'"
-    usual_hidden = f"transform({tokens}, token -> if({is_template}, replace({with_braces('token')}, '|', '~p'), token))"
-    return f"""aggregate(
-        {find_all(f"array_join({usual_hidden}, '')", _UP_TO_MARK)},
-        named_struct('depth', 0, 'text', ''),
-        (walk, stretch) -> named_struct(
-            'depth', walk.depth + int(endswith(stretch, '{OPEN_MARK}')) - int(endswith(stretch, '{CLOSE_MARK}')),
-            'text', walk.text || if(walk.depth > 0, replace(stretch, '|', '~p'), stretch)),
-        walk -> {with_braces("walk.text")})"""
+    hidden = "if(stretch.depth > 0, replace(stretch.text, '|', '~p'), stretch.text)"
+    return with_braces(f"array_join(transform({stretches(with_marks(body))}, stretch -> {hidden}), '')")
 
 
 def _restored(piece: str) -> str:

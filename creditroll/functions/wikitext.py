@@ -24,9 +24,10 @@ _REDIRECT = r"(?i)\A#redirect *+" + _LINK
 # In marked text these stand for a template's braces, so that taking a template out cannot pair up lone ones.
 OPEN_MARK = "~o"
 CLOSE_MARK = "~c"
-UNMARKED = "[^~]++|~[^oc]"
+_UNMARKED = "[^~]++|~[^oc]"
+_UP_TO_MARK = f"(?:{_UNMARKED})*+(?:{OPEN_MARK}|{CLOSE_MARK})?"
 # A fold copies all its text at every step. So templates up to this depth are left to patterns, which take linear time.
-USUAL_DEPTH = 4
+_USUAL_DEPTH = 4
 
 _FEW_TAGS = 100
 
@@ -82,6 +83,35 @@ def with_braces(marked: str) -> str:
     return f"replace(replace({marked}, '{OPEN_MARK}', '{TEMPLATE_START}'), '{CLOSE_MARK}', '{TEMPLATE_END}')"
 
 
+def stretches(marked: str) -> str:
+    """Marked text cut after every mark, as an array of (place, depth, text); ``depth`` counts the open templates.
+
+    No running count is needed: a stretch's place among those that end alike tells how many of each came before it.
+    """
+
+    def with_depth(ending: str, depth: str) -> str:
+        stretch = f"named_struct('place', cut.place, 'depth', {depth}, 'text', cut.text)"
+        return f"transform(filter(cuts, cut -> {ending}), (cut, n_alike) -> {stretch})"
+
+    closes = f"endswith(cut.text, '{CLOSE_MARK}')"
+    closing = with_depth(closes, "cut.place - 2 * n_alike")
+    opening = with_depth(f"NOT {closes}", "2 * n_alike - cut.place")
+    cuts = f"transform({find_all(marked, _UP_TO_MARK)}, (cut, place) -> named_struct('place', place, 'text', cut))"
+    return let("cuts", cuts, f"sort_array({opening} || {closing})")
+
+
+def _without_lone_marks(marked: str) -> str:
+    """Marked text with braces for the marks that have no partner. Sorted by level, partners are neighbours."""
+    by_level = f"""sort_array(transform({stretches(marked)}, stretch -> named_struct(
+        'level', stretch.depth - int(endswith(stretch.text, '{CLOSE_MARK}')),
+        'place', stretch.place,
+        'text', stretch.text)))"""
+    partner = f"get(by_level, mark_no + if(endswith(mark.text, '{CLOSE_MARK}'), -1, 1))"
+    text = f"if({partner}.level = mark.level, mark.text, {with_braces('mark.text')})"
+    settled = f"transform(by_level, (mark, mark_no) -> named_struct('place', mark.place, 'text', {text}))"
+    return let("by_level", by_level, f"array_join(sort_array({settled}).text, '')")
+
+
 def rewrite_templates(text: str, names: Sequence[str], rewrite: Callable[[str], str]) -> str:
     """Replace the closed ``{{...}}`` templates with these lower-case ``names`` and drop all others, innermost first.
 
@@ -89,13 +119,13 @@ def rewrite_templates(text: str, names: Sequence[str], rewrite: Callable[[str],
     stay. What patterns cannot remove goes through a fold, which keeps the text of the innermost open template and
     a stack of the texts around it.
     """
-    named = rf"[ \t\r\n]*+(?i:{'|'.join(names) or '(?!)'})[ \t\r\n]*+(?:\||{CLOSE_MARK}|\z)"
+    named = rf"[ \t\r\n]*+(?i:{'|'.join(names)})[ \t\r\n]*+(?:\||{CLOSE_MARK}|\z)"
     marked = with_marks(text)
-    for _ in range(USUAL_DEPTH):
-        marked = replace_all(marked, f"{OPEN_MARK}(?!{named})(?:{UNMARKED})*+{CLOSE_MARK}", "")
+    for _ in range(_USUAL_DEPTH):
+        marked = replace_all(marked, f"{OPEN_MARK}(?!{named})(?:{_UNMARKED})*+{CLOSE_MARK}", "")
     replacement = f"if({matches('open.text', '^' + named)}, {rewrite(after('open.text', '|'))}, '')"
     rewritten = f"""aggregate(
-        {find_all(marked, f"{OPEN_MARK}|{CLOSE_MARK}|(?:{UNMARKED})++")},
+        {find_all(marked, f"{OPEN_MARK}|{CLOSE_MARK}|(?:{_UNMARKED})++")},
         named_struct('text', '', 'around', CAST(array() AS array<string>)),
         (open, token) -> CASE
             WHEN token = '{OPEN_MARK}' THEN named_struct('text', '', 'around', array(open.text) || open.around)
@@ -109,5 +139,7 @@ def rewrite_templates(text: str, names: Sequence[str], rewrite: Callable[[str],
 
 
 def prose(text: str) -> str:
-    """What is left of a page once its comments and closed templates are gone."""
-    return rewrite_templates(without_comments(text), [], lambda arguments: "''")
+    """What is left of a page once its comments and closed templates are gone, however deep they nest."""
+    paired = _without_lone_marks(with_marks(without_comments(text)))
+    outside = f"array_join(filter({stretches(paired)}, stretch -> stretch.depth = 0).text, '')"
+    return f"replace(replace({outside}, '{OPEN_MARK}', ''), '~t', '~')"

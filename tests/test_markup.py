@@ -1,6 +1,7 @@
 """The extraction rules on single pages. The pages, broken ones included, are made up."""
 
 import timeit
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -87,6 +88,34 @@ def test_templates_take_time_in_proportion_to_the_page(spark, rule):
     assert seconds(40_000) < 20 * seconds(4_000)
 
 
+@pytest.mark.parametrize("rule", [wikitext.prose, infobox.infobox_entries])
+@pytest.mark.parametrize("ending", ["", "}}"])
+def test_deep_and_unclosed_templates_take_time_in_proportion_too(spark, rule, ending):
+    def seconds(depth):
+        nested = " || ".join(f"repeat('{unit}', int(id) + {depth})" for unit in ("{{a|some words ", ending))
+        page = spark.range(1).selectExpr(f"{nested} AS text")
+        return min(timeit.repeat(lambda: page.selectExpr(f"hash({rule('text')})").collect(), number=1, repeat=3))
+
+    assert seconds(40_000) < 20 * seconds(4_000)
+
+
+def test_prose_pairs_braces_in_every_order(spark):
+    def innermost_first(pieces):
+        open_texts = [""]
+        for piece in pieces:
+            if piece == "{{":
+                open_texts.append(piece)
+            elif piece == "}}" and len(open_texts) > 1:
+                open_texts.pop()
+            else:
+                open_texts[-1] += piece
+        return "".join(open_texts)
+
+    orders = [pieces for size in range(7) for pieces in product(["{{", "}}", "~c", "o"], repeat=size)]
+    found = pages_with(spark, None, *map("".join, orders)).selectExpr("page_id", wikitext.prose("text"))
+    assert_rows(found, enumerate([None, *map(innermost_first, orders)]))
+
+
 def test_long_prose_loses_nothing_but_its_templates(spark):
     text = "".join(f"{number} {{{{a|{{{{b}}}}}}}}" for number in range(5_000))
     page = pages_with(spark, text + "{{" + text + "}}{{" + text)
