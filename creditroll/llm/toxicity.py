@@ -11,6 +11,10 @@ in a token that is. For the others, both models back off to the same pooled coun
 ``own`` and ``shared`` are discounted relative counts. As Kneser and Ney (1995) propose, single tokens are counted
 by the number of different tokens that they follow.
 
+A kind of abuse that few labels show, such as insults in a minor language, would drown among all toxic documents. So
+tokens are tested again on just those toxic documents that hold no telling token yet, until no more are found.
+A token is also telling if it *recurs* in significantly more of them, as a stray use in ordinary text seldom does.
+
 Tokens are lower-cased runs of letters and digits. A long word is preceded by its stem, so that the models also
 recognise forms of it that they have never seen.
 """
@@ -42,7 +46,7 @@ from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
 from creditroll.llm.signatures import MinHash
 from creditroll.llm.tables import whole_text
-from creditroll.plans.scratch import materialize
+from creditroll.plans.scratch import materialize, materialize_counted
 
 THRESHOLD = 0.3
 MAX_TOKENS = 20_000
@@ -58,7 +62,9 @@ _UNKNOWN = 0
 _MARGIN_PER_LOGIT = 0.01
 # Texts with one label belong to a family if any of these few minimum hashes is the same.
 _FAMILIES = MinHash(n_chunks=5, chunk_symbols=1, chunk_errors=0, bits=32)
-_COUNTS = "n_0 bigint, n_1 bigint, docs_0 bigint, docs_1 bigint"
+_COUNTS = ("n_0", "n_1", "docs_0", "docs_1", "recurs_0", "recurs_1")
+# Only such n-grams are listed. Those of a single text would raise its margin, and the cut, above what new texts reach.
+_SHARED = "docs_0 + docs_1 > 1"
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
@@ -84,11 +90,13 @@ def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
 
 
 def _count_by_class(lengths: np.ndarray, codes: np.ndarray, names: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """For each n-gram, its occurrences ``n_`` and its documents ``docs_`` with either label."""
+    """For each n-gram and either label: its occurrences ``n_``, its ``docs_``, and those in which it ``recurs_``."""
     rows, codes, counts = count_pairs(np.repeat(np.arange(len(lengths)), lengths), codes)
     cells = 2 * codes + labels[rows]
-    totals, docs = (np.bincount(cells, by, 2 * len(names)).astype(np.int64).reshape(-1, 2) for by in (counts, None))
-    counted = pa.record_batch([names, *totals.T, *docs.T], ["gram", "n_0", "n_1", "docs_0", "docs_1"])
+    totals, docs, recurs = (
+        np.bincount(cells, by, 2 * len(names)).astype(np.int32).reshape(-1, 2) for by in (counts, None, counts > 1)
+    )
+    counted = pa.record_batch([names, *totals.T, *docs.T, *recurs.T], ["gram", *_COUNTS])
     return counted.filter(docs.any(axis=1))
 
 
@@ -105,19 +113,22 @@ def _gram_counts(examples: DataFrame, vocabulary: pa.Array | None = None) -> Dat
                 codes, names = numbered(context.astype(np.int64) << 32 | current)
             yield _count_by_class(lengths, codes, names, some["label"].to_numpy())
 
-    counted = examples.mapInArrow(count, f"gram {'string' if vocabulary is None else 'bigint'}, {_COUNTS}")
-    return counted.groupBy("gram").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
+    fields = ["gram string" if vocabulary is None else "gram bigint", *(f"{name} int" for name in _COUNTS)]
+    counted = examples.mapInArrow(count, ", ".join(fields))
+    return counted.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _is_telling(n_docs: tuple[int, int]) -> Column:
+def _is_telling(n_docs: tuple[int, int], by: str = "docs") -> Column:
     """A likelihood-ratio test of the document counts, which gets stricter as a larger corpus offers more n-grams."""
-    share = (F.col("docs_0") + F.col("docs_1")) / sum(n_docs)
+    if not all(n_docs):
+        return F.lit(False)
+    ordinary, toxic = F.col(f"{by}_0"), F.col(f"{by}_1")
+    share = (ordinary + toxic) / sum(n_docs)
     evidence = F.lit(0.0)
-    for label, size in enumerate(n_docs):
-        with_gram = F.col(f"docs_{label}")
+    for with_gram, size in zip((ordinary, toxic), n_docs, strict=True):
         for seen, expected in ((with_gram, size * share), (size - with_gram, size * (1 - share))):
             evidence += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    lifted = F.col("docs_1") / n_docs[1] >= _MIN_LIFT * F.col("docs_0") / n_docs[0]
+    lifted = toxic / n_docs[1] >= _MIN_LIFT * ordinary / n_docs[0]
     return lifted & (evidence > math.log(10 * sum(n_docs)))
 
 
@@ -181,20 +192,46 @@ def _worth_listing(grams: DataFrame, most: int) -> pa.Table:
     return listed.toArrow().sort_by([("telling", "descending"), ("gram", "ascending")])
 
 
-def _fit_pair(examples: DataFrame, telling: Column, max_tokens: int, max_bigrams: int) -> KneserNeyPair:
-    tokens = _gram_counts(examples).where("docs_0 + docs_1 > 1").withColumn("telling", telling)
-    tokens = _worth_listing(materialize(tokens, "tokens"), max_tokens)
-    vocabulary, is_telling = tokens["gram"].combine_chunks(), np.append(False, tokens["telling"].to_numpy())
+def _holds_any(wanted: pa.Array) -> Column:
+    def holds(texts: pa.Array) -> pa.Array:
+        lengths, _, current = _bigrams(texts, wanted)
+        rows = np.repeat(np.arange(len(texts)), lengths)
+        return pa.array(np.bincount(rows[current != _UNKNOWN], minlength=len(texts)) > 0)
+
+    return array_function(lambda: holds, "boolean", ENCODING_SLICE // 2)(F.col("text"))
+
+
+def _telling_tokens(toxic: DataFrame, tokens: DataFrame, n_docs: tuple[int, int], most: int) -> pa.Array:
+    """At most ``most`` telling tokens. Each pass reads only the ``toxic`` texts that earlier ones left unexplained."""
+    telling, counts = pa.array([], pa.string()), tokens
+    while all(n_docs):
+        significant = counts.withColumn("telling", _is_telling(n_docs) | _is_telling(n_docs, "recurs")).where("telling")
+        found = _worth_listing(materialize(significant, "telling"), most - len(telling))["gram"].combine_chunks()
+        if not len(found):
+            break
+        telling = pa.concat_arrays([telling, found])
+        toxic, n_toxic = materialize_counted(toxic.where(~_holds_any(found)), "unexplained")
+        n_docs, in_toxic = (n_docs[0], n_toxic), _gram_counts(toxic).select("gram", "docs_1", "recurs_1")
+        counts = tokens.where("docs_1 > 1").drop("docs_1", "recurs_1").join(in_toxic.hint("merge"), "gram")
+    return telling
+
+
+def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], max_tokens: int, max_bigrams: int) -> KneserNeyPair:
+    tokens = materialize(_gram_counts(examples).where(_SHARED), "tokens")
+    telling = _telling_tokens(examples.where("label = 1"), tokens, n_docs, max_tokens)
+    frequent = _worth_listing(tokens.withColumn("telling", F.lit(False)), max_tokens - len(telling))
+    vocabulary = pc.unique(pa.concat_arrays([telling, frequent["gram"].combine_chunks()]))
+    is_telling = np.append(False, np.arange(len(vocabulary)) < len(telling))
     size = len(is_telling)
 
-    # Telling tokens come first in the vocabulary.
-    ends_tellingly = F.col("token").between(1, int(is_telling.sum()))
+    ends_tellingly = F.col("token").between(1, len(telling))
     bigrams = _gram_counts(examples, vocabulary).selectExpr("*", "gram >> 32 AS context", "gram & 4294967295 AS token")
-    bigrams = materialize(bigrams.withColumn("telling", telling | ends_tellingly), "bigrams")
+    marked = bigrams.withColumns({"telling": _is_telling(n_docs) | ends_tellingly, "shared": F.expr(_SHARED)})
+    bigrams = materialize(marked.select("gram", "context", "token", "telling", "shared", "n_0", "n_1"), "bigrams")
 
     followed = _by_token(bigrams, "token", "count_if({} > 0)", size)
     of_token, _ = _interpolate(followed, is_telling, np.zeros(size, int), followed.sum(axis=0)[None], 1 / size)
-    listed = _worth_listing(bigrams, max_bigrams)
+    listed = _worth_listing(bigrams.where("shared"), max_bigrams)
     context, token = np.divmod(listed["gram"].to_numpy(), 2**32)
     of_bigram, backoff = _interpolate(
         _columns(listed, "n_0", "n_1"),
@@ -246,8 +283,10 @@ def fit_toxicity(
     """
     examples = _examples(docs, materialize(binary_labels(labels, column), "labels"))
     n_docs = tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    pair = _fit_pair(examples, _is_telling(n_docs) if all(n_docs) else F.lit(False), max_tokens, max_bigrams)
-    cut = histogram_of(examples.select("label", _margin(pair).alias("raw")).dropna()).best_cut()
+    pair = _fit_pair(examples, n_docs, max_tokens, max_bigrams)
+    margins = examples.select("label", _margin(pair).alias("raw")).dropna()
+    # A toxic label on a text that the ordinary model explains better would only drag the cut among ordinary texts.
+    cut = histogram_of(margins.selectExpr("if(raw > 0, label, 0) AS label", "raw")).best_cut()
     return ToxicityModel(pair, math.inf if cut is None else cut)
 
 

@@ -119,6 +119,28 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(cluster_like,
     assert (model.pair.margins(pa.array([harmless, copies[0][1]])).to_numpy() > model.cut).tolist() == [False, True]
 
 
+def test_an_insult_that_few_labels_show_is_learned_beside_the_common_ones(cluster_like, rude_docs):
+    rng = random.Random(6)
+
+    def using_it(times):
+        return " ".join(f"{' '.join(made_up_words(rng, 120 // times))} tölpel" for _ in range(times))
+
+    rare = [(doc_id, using_it(4), 1) for doc_id in range(10_000, 10_003)]
+    rare += [(doc_id, using_it(1), 0) for doc_id in range(10_003, 10_008)]
+    docs = rude_docs.union(documents(cluster_like, [row[:2] for row in rare]))
+    labels = frame(cluster_like, "doc_id int, toxic int", [row[::2] for row in rare])
+    model = toxicity.fit_toxicity(docs, labels.union(label_table(cluster_like, "toxic", is_toxic)))
+    margins = model.pair.margins(pa.array([using_it(4), " ".join(made_up_words(rng, 120))]))
+    assert (margins.to_numpy() > model.cut).tolist() == [True, False]
+
+
+def test_toxic_labels_that_no_expression_explains_reject_nothing(spark):
+    rng = random.Random(7)
+    docs = documents(spark, [(doc_id, prose(rng, 50)) for doc_id in range(12)])
+    labels = spark.range(12).selectExpr("id AS doc_id", "int(id > 2) AS toxic")
+    assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).count() == 12
+
+
 def test_both_models_are_probability_distributions(model):
     pair = model.pair
     contexts, tokens = np.divmod(pair.bigrams.to_numpy(), 2**32)
@@ -138,7 +160,7 @@ def test_without_bad_examples_nothing_is_rejected(spark, rows, labels):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "column", "least"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.96)]
 )
 def test_the_queries_predict_held_out_labels_without_reading_them(spark, sample, tmp_path, query, column, least):
     labels = pq.read_table(f"{sample.folder}/labels.parquet").to_pylist()
