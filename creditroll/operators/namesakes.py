@@ -14,7 +14,7 @@ from creditroll.operators.people import count_films_per_person, name_variants, r
 from creditroll.plans.components import connected_components, relabel
 from creditroll.plans.ordering import first_per_group, top_per_group
 from creditroll.plans.scratch import materialize
-from creditroll.plans.skew import salted_join
+from creditroll.plans.skew import salted_join, tiled_join
 
 # A spelling may be a typing error if a name one edit away has at least this many times its films.
 _USUAL_SPELLING_RATIO = 2
@@ -22,41 +22,87 @@ _USUAL_SPELLING_RATIO = 2
 # or one fewer if it has no role in common with the longest.
 _OWN_CAREER_SHARE = 0.2
 _OWN_CAREER_FILMS = 3
-# A film is known by this many of its people, so that its cost does not grow with the square of its crew.
-WITNESSES = 8
+# People with the very same films tie the same credits. A tie rules out at most three of them as the colleague, namely
+# the name and its two spellings, so this many give the same ties as all.
+_STAND_INS = 4
 
 
 def _usual_spellings(people: DataFrame) -> DataFrame:
-    """``person, usual``: the much more common name that a spelling may stand for."""
+    """``person, usual, n_usual``: the much more common name that a spelling may stand for, and its films."""
     a, b = ("person_a", "n_films_a"), ("person_b", "n_films_b")
     likely = (
         name_variants(people)
         .selectExpr(unpivot("person, n_films, usual, n_usual", [a + b, b + a]))
         .where(f"n_usual >= {_USUAL_SPELLING_RATIO} * n_films")
     )
-    return first_per_group(likely, ["person"], ["n_usual DESC", "usual"]).select("person", "usual")
+    return first_per_group(likely, ["person"], ["n_usual DESC", "usual"]).select("person", "usual", "n_usual")
+
+
+def _colleagues(recurring: DataFrame) -> DataFrame:
+    """``page_id, colleague`` for the people with several films. Those with the very same films share stand-ins."""
+    credits = recurring.where("n_films > 1").select("page_id", "person")
+    checksums = (F.expr(f"bit_xor(xxhash64({seed}, page_id)) AS films_{seed}") for seed in (0, 1))
+    film_sets = materialize(credits.groupBy("person").agg(F.expr("count(*) AS count"), *checksums), "film-sets")
+    stand_ins = top_per_group(film_sets, ["count", "films_0", "films_1"], ["person"], _STAND_INS).select("person")
+    chosen = salted_join(credits, stand_ins, ["person"], salt_by="page_id", key_counts=film_sets)
+    return materialize(chosen.selectExpr("page_id", "person AS colleague"), "colleagues")
+
+
+def _large_films(recurring: DataFrame, colleagues: DataFrame) -> DataFrame:
+    """The films whose people have fewer credits in all than there are pairs among them. This only picks the plan."""
+    reach = recurring.groupBy("page_id").agg(
+        F.expr("count(*) AS n_people"), F.expr("sum(n_films + coalesce(n_usual, 0)) AS n_credits")
+    )
+    large = reach.join(colleagues.groupBy("page_id").count(), "page_id").where("n_credits < n_people * count")
+    return materialize(large.select("page_id"), "large-films")
+
+
+def _teams_by_colleague(named: DataFrame, colleagues: DataFrame) -> DataFrame:
+    """A team for each name with each colleague."""
+    return (
+        tiled_join(named, colleagues, ["page_id"], left_by="credit", right_by="colleague")
+        .where("colleague NOT IN (person, name)")
+        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team")
+    )
+
+
+def _teams_by_film(named: DataFrame, colleagues: DataFrame, films: DataFrame) -> DataFrame:
+    """A team for each credit of ``films``: all credits under its name whose film shares a colleague with its own."""
+    own_colleagues = colleagues.join(films, "page_id").selectExpr("page_id AS film", "colleague")
+    shared = (
+        tiled_join(own_colleagues, colleagues, ["colleague"], left_by="film", right_by="page_id")
+        .groupBy("film", "page_id")
+        .agg(F.expr(f"slice(collect_list(colleague), 1, {_STAND_INS}) AS shared"))
+    )
+    own = named.join(films, "page_id").selectExpr("page_id AS film", "credit AS a", "person AS spelling", "name")
+    return (
+        tiled_join(own, named, ["name"], left_by="a", right_by="credit")
+        .join(shared, ["film", "page_id"])
+        .where("exists(shared, colleague -> colleague NOT IN (person, spelling, name))")
+        .selectExpr("credit AS b", "xxhash64(a) AS team")
+    )
 
 
 def teams(credits: DataFrame) -> DataFrame:
-    """``b, team``: for each ``credit`` that may have company under its name, a key for that name with each witness.
+    """``b, team``: keys that connect each ``credit`` with all those of its name that have a colleague in common.
 
-    A film's witnesses are those of its people who have the fewest other films, but at least one. Meeting them
-    again says most, and two films of one circle tend to choose the same.
+    Every colleague counts. A film is either split into the pairs of its people or compared with their other films,
+    whichever makes fewer rows, so that a huge crew need not cost its square.
     """
     people = materialize(count_films_per_person(credits), "people")
     known = people.join(_usual_spellings(people), "person", "left").where("n_films > 1 OR usual IS NOT NULL")
     recurring = materialize(salted_join(credits, known, ["person"], salt_by="page_id"), "recurring-credits")
-    witnesses = top_per_group(recurring.where("n_films > 1"), ["page_id"], ["n_films", "person"], WITNESSES)
-    return (
-        recurring.join(witnesses.selectExpr("page_id", "person AS colleague"), "page_id")
-        .selectExpr("*", "explode(nvl2(usual, array(person, usual), array(person))) AS name")
-        .where("colleague NOT IN (person, name)")
-        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team")
+    named = recurring.selectExpr(
+        "credit", "page_id", "person", "explode(nvl2(usual, array(person, usual), array(person))) AS name"
     )
+    colleagues = _colleagues(recurring)
+    large = _large_films(recurring, colleagues)
+    of_small_films = _teams_by_colleague(named.join(large, "page_id", "left_anti"), colleagues)
+    return of_small_films.union(_teams_by_film(named, colleagues, large))
 
 
 def _with_careers(credits: DataFrame) -> DataFrame:
-    """Tie each credit to the first one with the same name and colleague, and follow the ties."""
+    """Tie each credit to the first one of each of its teams, and follow the ties."""
     evidence = materialize(teams(credits), "teams")
     firsts = materialize(
         evidence.groupBy("team").agg(F.expr("min(b) AS a"), F.expr("count(*) AS count")).where("count > 1"), "firsts"

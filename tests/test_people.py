@@ -7,12 +7,12 @@ from itertools import combinations, pairwise
 import pytest
 
 from creditroll.operators.graph import collaboration_distance, credit_graph_pagerank
-from creditroll.operators.namesakes import WITNESSES, separate_namesakes, teams
+from creditroll.operators.namesakes import separate_namesakes, teams
 from creditroll.operators.similarity import similar_films
 from creditroll.plans.sizing import ROWS_PER_TASK_SETTING
 from creditroll.queries import people
 from tests.brute_force.catalogue import Catalogue, person_filmography
-from tests.support import assert_rows, films_of, rows_of
+from tests.support import assert_rows, films_of, frame, rows_of
 
 
 def test_a_long_chain_is_followed_to_its_end_beside_many_unreachable_people(spark):
@@ -90,7 +90,50 @@ def test_people_merged_under_one_name_are_told_apart(spark):
 
 def test_a_huge_crew_costs_namesakes_linear_work(spark):
     credits = spark.range(2_000).selectExpr("id AS credit", "id % 2 AS page_id", "md5(string(id div 2)) AS person")
-    assert 2_000 < teams(credits).count() <= 2_000 * WITNESSES
+    assert 2_000 < teams(credits).count() <= 2_000 * 4
+
+
+def test_a_huge_crew_of_people_with_different_films_costs_linear_work(spark):
+    credits = spark.range(2_000).selectExpr("id AS credit", "id % 2 * id AS page_id", "md5(string(id div 2)) AS person")
+    assert teams(credits).count() <= 2_000
+
+
+def test_regular_partners_stay_one_person_each_across_two_troupes(spark):
+    casts = ["; ".join(f"{letter * 5} as Cook" for letter in troupe) for troupe in ("ABCDEFGH", "IJKLMNOP")]
+    records = [("Film", f"director=Nina North|producer=Sam Stone|movie cast|{cast}") for cast in casts * 3]
+    found = separate_namesakes(films_of(spark, records)).where("name IN ('nina north', 'sam stone')")
+    assert_rows(found.select("person_id"), [("nina north#1",), ("sam stone#1",)] * 6)
+
+
+def test_teams_connect_the_same_credits_as_a_comparison_of_all_pairs(cluster_like):
+    def connected(pairs):
+        groups = {}
+        for a, b in pairs:
+            merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+            groups.update(dict.fromkeys(merged, merged))
+        return set(groups.values())
+
+    # The names and their misspellings are made up for the test.
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=10)) for _ in range(900)]
+    crews = [set(chance.sample(names[20:], size)) for size in [3, 5, 12, 25] * 20 + [150, 200]]
+    for crew in chance.sample(crews, 3):
+        crew.update(names[5:20])
+    usual = {name + "x": name for name in names[:5]}
+    for person, n_films in [*((name, 25) for name in names[:5]), *zip(usual, [1, 1, 2, 3, 4], strict=True)]:
+        for crew in chance.sample(crews, n_films):
+            crew.add(person)
+    credits = list(enumerate((film, person) for film, crew in enumerate(crews) for person in sorted(crew)))
+    recurring = {person for one, other in combinations(crews, 2) for person in one & other}
+    expected = connected(
+        (a, b)
+        for (a, (film_a, one)), (b, (film_b, other)) in combinations(credits, 2)
+        for name in {one, usual.get(one, one)} & {other, usual.get(other, other)}
+        if (crews[film_a] & crews[film_b] & recurring) - {one, other, name}
+    )
+    table = frame(cluster_like, "credit bigint, page_id bigint, person string", [(n, *row) for n, row in credits])
+    members = rows_of(teams(table).groupBy("team").agg({"b": "collect_set"}))
+    assert connected(pair for _, team in members for pair in pairwise(team)) == expected
 
 
 def test_every_credit_gets_exactly_one_person(spark, odd):
