@@ -3,7 +3,8 @@
 Targets give, for each of several columns such as source, language and topic, the share of tokens that its values
 should have. The tokens are summed by cell, that is by combination of values. The cells' sampling rates are then
 raked: scaled to one column's targets after the other until all hold together. Each document is kept with the rate
-of its cell. No text is shuffled, and a source of any size is just a few cells.
+of its cell. No text is shuffled, and a source of any size is just a few cells. Only the cells that occur are
+collected, as a few numbers each.
 """
 
 import math
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.llm.tables import uniform
@@ -20,15 +21,13 @@ from creditroll.llm.tables import uniform
 # By column and value, a weight. The value None stands for null and all values not named, which otherwise get 0.
 Targets = Mapping[str, Mapping[str | None, float]]
 
-# The targets alone decide how many cells there can be. This bounds what is collected and broadcast.
-MAX_CELLS = 1_000_000
-
 _TOKENS = "sum(greatest(n_tokens, 0)) AS tokens"
 
 
 class Mix(NamedTuple):
     """The sampling rate of each cell, the tokens that they yield, and the token shares to expect.
 
+    ``cells`` has a row for each cell, with its level in each column.
     ``converged`` is false if the corpus cannot meet all targets together, as when one source has a single language.
     """
 
@@ -44,27 +43,34 @@ def _named(weights: Mapping[str | None, float]) -> list[str]:
     return [value for value in weights if value is not None]
 
 
-def _cell(targets: Targets) -> Column:
-    """The number of a row's cell. In each column, level 0 holds the values not named."""
-    cell = F.lit(0).cast("bigint")
-    for column, weights in targets.items():
-        level = F.array_position(F.lit(_named(weights)).cast("array<string>"), F.col(column).cast("string"))
-        cell = cell * (len(_named(weights)) + 1) + F.coalesce(level, F.lit(0))
-    return cell
+def _levels(targets: Targets) -> list[str]:
+    return [f"level_{place}" for place in range(len(targets))]
+
+
+def _in_cells(docs: DataFrame, targets: Targets) -> DataFrame:
+    """Each whole ``row`` as a struct, and its level in each column. Level 0 holds the values not named."""
+    levels = _levels(targets)
+    values = (F.col(column).cast("string").alias(f"of_{level}") for column, level in zip(targets, levels, strict=True))
+    rows = docs.select(F.struct("*").alias("row"), *values)
+    for level, named in zip(levels, map(_named, targets.values()), strict=True):
+        numbers = pa.table({f"of_{level}": pa.array(named, pa.string()), level: np.arange(len(named)) + 1})
+        rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(numbers)), f"of_{level}", "left")
+    return rows.select("row", *levels).fillna(0, levels)
 
 
 def tempered_targets(
-    docs: DataFrame, columns: Sequence[str], exponent: float = 0.7, max_boost: float = 2.0, n_named: int = 99
+    docs: DataFrame, columns: Sequence[str], exponent: float = 0.7, max_boost: float = 2.0, n_named: int | None = None
 ) -> Targets:
     """Targets that even out each column: a value's weight is its ``n_tokens`` to the power of ``exponent``.
 
     No value is favoured more than ``max_boost`` times over the largest, so a tiny one cannot starve the others.
-    The ``n_named`` largest values get a target each; null and the rest share one.
+    Every value gets a target, and so does null. Given ``n_named``, all but that many largest share the one of null.
     """
     total, targets = docs.selectExpr(_TOKENS).first().tokens or 0, {}
     for column in columns:
         sizes = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.expr(_TOKENS))
-        tokens = dict(sizes.where("value IS NOT NULL").orderBy(F.desc("tokens"), "value").take(n_named))
+        named = sorted(sizes.where("value IS NOT NULL").collect(), key=lambda size: (-size.tokens, size.value))
+        tokens = dict(named[:n_named])
         tokens[None] = total - sum(tokens.values())
         largest = max(tokens.values())
         targets[column] = {
@@ -85,16 +91,17 @@ def fit_mix(
     No document is repeated, so no rate exceeds 1, and fewer tokens are kept if a value could not fill its share.
     The weight of a value without tokens goes to the others. A null length is 0.
     """
-    shape = [len(_named(weights)) + 1 for weights in targets.values()]
-    if not targets or math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets must name between one and {MAX_CELLS} combinations of values.")
+    if not targets:
+        raise ValueError("The targets must name at least one column.")
     if not 0 < token_share <= 1 or any(weight < 0 for weights in targets.values() for weight in weights.values()):
         raise ValueError("Weights cannot be negative, and the token share must be above 0 and at most 1.")
-    table = docs.groupBy(_cell(targets).alias("cell")).agg(F.expr(_TOKENS)).toArrow().sort_by("cell")
-    cells, tokens = table["cell"].to_numpy(), table["tokens"].to_numpy().astype(float)
+    keys = _levels(targets)
+    sizes = _in_cells(docs, targets).select(*keys, "row.n_tokens").groupBy(*keys).agg(F.expr(_TOKENS))
+    table = sizes.toArrow().sort_by([(key, "ascending") for key in keys])
+    cells, tokens = np.column_stack([table[key].to_numpy() for key in keys]), table["tokens"].to_numpy().astype(float)
 
     budget, margins = token_share * tokens.sum(), []
-    for levels, weights in zip(np.unravel_index(cells, shape), targets.values(), strict=True):
+    for levels, weights in zip(cells.T, targets.values(), strict=True):
         wanted = np.array([weights.get(value, 0) for value in (None, *_named(weights))], float)
         available = np.bincount(levels, tokens, len(wanted))
         wanted = _shares(wanted * (available > 0))
@@ -119,10 +126,11 @@ def fit_mix(
 
 
 def _rated(docs: DataFrame, mix: Mix, seed: int) -> DataFrame:
-    rates = docs.sparkSession.createDataFrame(pa.table({"cell": mix.cells, "probability": mix.rates}))
+    cells = dict(zip(_levels(mix.targets), mix.cells.T, strict=True))
+    rates = docs.sparkSession.createDataFrame(pa.table(cells | {"probability": mix.rates}))
     return (
-        docs.select(F.struct("*").alias("row"), _cell(mix.targets).alias("cell"))
-        .join(F.broadcast(rates), "cell", "left")
+        _in_cells(docs, mix.targets)
+        .join(F.broadcast(rates), list(cells), "left")
         .fillna(0.0, ["probability"])
         .withColumn("sampled", uniform(F.lit(seed), "row.doc_id") < F.col("probability"))
     )

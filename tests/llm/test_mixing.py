@@ -77,6 +77,16 @@ def test_tempered_targets_lift_small_values_within_a_bound(spark):
     assert targets == {"source": {"a": 1_000, "b": 500, "c": 6, None: 12}}
 
 
+def test_each_of_very_many_small_sources_and_languages_gains(spark):
+    small = [(number, f"s{number}", f"l{number}", 10) for number in range(1_500)]
+    table = frame(spark, SCHEMA, [(-1, "big", "x", 5_000), *small]).withColumn("topic", F.lit("general"))
+    mix = queries.even_mix(table)
+    rates = dict(rows_of(draw(table, mix).select("source", "probability")))
+    assert mix.converged
+    assert mix.targets["source"].keys() == {None, *rates}
+    assert [rates[source] for _, source, *_ in small] == pytest.approx([2 * rates["big"]] * len(small))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a", "x", 0)]])
 def test_a_corpus_without_tokens_gives_an_empty_sample(spark, rows):
     table = frame(spark, SCHEMA, rows)
