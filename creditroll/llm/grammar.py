@@ -1,7 +1,8 @@
 """Re-Pair (Larsson and Moffat, 1999) for the token ids of one shard.
 
 Frequent pairs of neighbouring symbols are replaced by new symbols, again and again. A pass replaces many pairs at
-once; where two overlap the more frequent one goes first, as it would one pair at a time.
+once; where two overlap the more frequent one goes first, as it would one pair at a time. Passes go on until no pair
+is frequent. A rare pair stays rare whatever its symbols become part of, so each pass reads less than the last.
 """
 
 from typing import NamedTuple
@@ -14,8 +15,6 @@ from creditroll.llm.arrays import numbered, offsets_of
 
 # A rule costs two symbols and a length, so one with fewer uses would make a shard larger.
 MIN_USES = 5
-# Passes end with the first that shortens the sequence by less than this share.
-MIN_GAIN = 0.03
 
 
 class Grammar(NamedTuple):
@@ -66,28 +65,39 @@ def _places_to_replace(pairs: np.ndarray, min_uses: int) -> np.ndarray:
     repeats = np.flatnonzero((pairs[1:] == pairs[:-1]) & (pairs[1:] > 0)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     priority[repeats[(repeats - run_starts) % 2 == 0] + 1] = 0
+    # A pair that is frequent only by overlapping itself must not hold back its neighbours.
+    if len(repeats):
+        priority *= (np.bincount(priority) >= min_uses).take(priority)
     places = np.flatnonzero((priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:]))
     winners = pairs[places]
     return places[np.bincount(winners).take(winners) >= min_uses]
 
 
-def compress(ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GAIN) -> Grammar:
-    """A grammar that expands to exactly ``ids``."""
+def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
+    """A grammar that expands to exactly ``ids``, and whose sequence has no pair ``min_uses`` times without overlap."""
     sequence, terminals = numbered(ids)
     sequence, lengths = sequence.astype(np.uint32), np.ones(len(terminals), np.uint32)
     lefts = rights = sequence[:0]
-    while len(sequence) > min_uses:
-        keys = sequence[:-1].astype(np.uint32 if len(lengths) < 2**16 else np.uint64) * len(lengths) + sequence[1:]
-        frequent, pairs = _frequent_pairs(keys, min_uses)
+    stays = np.ones(len(sequence), bool)
+    # The places of the symbols that may still be paired, and whether each may be paired with the next.
+    active = np.arange(len(sequence))
+    is_open = active < len(sequence) - 1
+    while len(starts := np.flatnonzero(is_open)) >= min_uses:
+        symbols = sequence.take(active)
+        keys = symbols[:-1].astype(np.uint32 if len(lengths) < 2**16 else np.uint64) * len(lengths) + symbols[1:]
+        pairs = np.zeros(len(active), np.int32)
+        frequent, pairs[starts] = _frequent_pairs(keys.take(starts), min_uses)
         places = _places_to_replace(pairs, min_uses)
+        if not len(places):
+            break
         is_rule = np.bincount(pairs[places], minlength=len(frequent) + 1) > 0
         left, right = np.divmod(frequent[is_rule[1:]], len(lengths))
-        sequence[places] = (len(lengths) - 1 + np.cumsum(is_rule)).take(pairs[places])
+        sequence[active[places]] = (len(lengths) - 1 + np.cumsum(is_rule)).take(pairs[places])
+        stays[active[places + 1]] = False
         lefts, rights = np.concatenate([lefts, left]), np.concatenate([rights, right])
         lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        sequence = sequence.compress(stays)
-        if len(places) <= min_gain * len(stays):
-            break
-    return Grammar(terminals.to_numpy(), lefts, rights, lengths[len(terminals) :], sequence)
+        is_open = pairs > 0
+        goes_on = is_open | np.roll(is_open, 1)
+        goes_on[places + 1], is_open[places] = False, is_open[places + 1]
+        active, is_open = active.compress(goes_on), is_open.compress(goes_on)
+    return Grammar(terminals.to_numpy(), lefts, rights, lengths[len(terminals) :], sequence.compress(stays))
