@@ -16,7 +16,8 @@ tokens are tested again on just those toxic documents that hold no telling token
 A token is also telling if it *recurs* in significantly more of them, as a stray use in ordinary text seldom does.
 
 Tokens are lower-cased runs of letters and digits. A long word is preceded by its stem, so that the models also
-recognise forms of it that they have never seen.
+recognise forms of it that they have never seen. Tokens are known by 64-bit hashes, and the models are tables
+that list every token and bigram found in more than one text.
 """
 
 import math
@@ -24,15 +25,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.llm.arrays import (
-    array_function,
     count_pairs,
+    hashes_of,
     items_of,
     lengths_of,
     lists_of,
@@ -42,22 +42,22 @@ from creditroll.llm.arrays import (
     words_of,
 )
 from creditroll.llm.encoding import ENCODING_SLICE, joined_lists
+from creditroll.llm.gram_weights import BROADCAST_GRAMS, Grams, GramWeights
 from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
 from creditroll.llm.signatures import MinHash
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize, materialize_counted
+from creditroll.plans.skew import salted_join
 
 THRESHOLD = 0.3
-MAX_TOKENS = 20_000
-MAX_BIGRAMS = 200_000
 
 _DISCOUNT = 0.75
 _STEM_LETTERS = 5
 # A telling n-gram is in at least this many times the share of toxic documents as of ordinary ones.
 _MIN_LIFT = 4
-# The number of every token outside the vocabulary, which also stands before the first token of a text.
-_UNKNOWN = 0
+# In place of a hash: what stands before the first token of a text, and the empty side of a key for a single token.
+_START, _ANY = 1, 0
 # The log-odds of the score rise by 1 for this much margin.
 _MARGIN_PER_LOGIT = 0.01
 # Texts with one label belong to a family if any of these few minimum hashes is the same.
@@ -79,43 +79,68 @@ def _tokens(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
     return joined_lists(of_word.take(words.code), words.per_row), pa.concat_arrays([runs.distinct, stems.dictionary])
 
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of tokens in each text, and for every token the one before it and itself, by vocabulary number."""
+def _key(context: np.ndarray | int, token: np.ndarray | int) -> np.ndarray:
+    """One number for two hashes, which depends on their order."""
+    return (context << 1 | context >> 63 & 1) ^ token
+
+
+def _key_column(context: str | int, token: str | int) -> str:
+    """:func:`_key` in SQL."""
+    return f"(shiftleft(bigint({context}), 1) | shiftrightunsigned(bigint({context}), 63)) ^ {token} AS key"
+
+
+def _single_tokens(texts: pa.Array) -> Grams:
     tokens, distinct = _tokens(texts)
-    known = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy() + 1
-    lengths, current = lengths_of(tokens), known[tokens.flatten().to_numpy()]
+    return Grams(lengths_of(tokens), [tokens.flatten().to_numpy()], hashes_of(distinct).view(np.int64))
+
+
+def _bigrams(tokens: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the bigram that ends in each token, and the context and token of each, by their codes.
+
+    The start of a text has the code after the last token's.
+    """
+    lengths, (current,), hashes = tokens
     context = np.roll(current, 1)
-    context[offsets_of(lengths[lengths > 0])[:-1]] = _UNKNOWN
-    return lengths, context, current
+    context[offsets_of(lengths[lengths > 0])[:-1]] = len(hashes)
+    codes, distinct = numbered(context.astype(np.int64) << 32 | current)
+    return codes, *np.divmod(distinct.to_numpy(), 2**32)
 
 
-def _count_by_class(lengths: np.ndarray, codes: np.ndarray, names: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
+def _terms(texts: pa.Array) -> Grams:
+    """What the log-likelihood ratio at each place is a sum of: terms for its token, its context and its bigram."""
+    tokens = _single_tokens(texts)
+    (codes, context, token), hashes = _bigrams(tokens), np.append(tokens.keys, _START)
+    keys = np.concatenate([_key(_ANY, hashes), _key(hashes, _ANY), _key(hashes[context], hashes[token])])
+    return Grams(tokens.lengths, [*tokens.codes, (context + len(hashes))[codes], codes + 2 * len(hashes)], keys)
+
+
+def _count_by_class(rows: np.ndarray, codes: np.ndarray, names: dict, labels: np.ndarray) -> pa.RecordBatch:
     """For each n-gram and either label: its occurrences ``n_``, its ``docs_``, and those in which it ``recurs_``."""
-    rows, codes, counts = count_pairs(np.repeat(np.arange(len(lengths)), lengths), codes)
-    cells = 2 * codes + labels[rows]
+    rows, codes, counts = count_pairs(rows, codes)
+    cells, size = 2 * codes + labels[rows], 2 * len(names["token"])
     totals, docs, recurs = (
-        np.bincount(cells, by, 2 * len(names)).astype(np.int32).reshape(-1, 2) for by in (counts, None, counts > 1)
+        np.bincount(cells, by, size).astype(np.int32).reshape(-1, 2) for by in (counts, None, counts > 1)
     )
-    counted = pa.record_batch([names, *totals.T, *docs.T, *recurs.T], ["gram", *_COUNTS])
+    counted = pa.record_batch([*names.values(), *totals.T, *docs.T, *recurs.T], [*names, *_COUNTS])
     return counted.filter(docs.any(axis=1))
 
 
-def _gram_counts(examples: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
-    """The counts of all tokens, or, given a vocabulary, of all bigrams as ``context << 32 | token``."""
+def _gram_counts(examples: DataFrame, of_bigrams: bool = False) -> DataFrame:
+    """The counts of every ``token``, or of every bigram ``context, token``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODING_SLICE)):
-            if vocabulary is None:
-                tokens, names = _tokens(some["text"])
-                lengths, codes = lengths_of(tokens), tokens.flatten().to_numpy()
-            else:
-                lengths, context, current = _bigrams(some["text"], vocabulary)
-                codes, names = numbered(context.astype(np.int64) << 32 | current)
-            yield _count_by_class(lengths, codes, names, some["label"].to_numpy())
-
-    fields = ["gram string" if vocabulary is None else "gram bigint", *(f"{name} int" for name in _COUNTS)]
+            tokens = _single_tokens(some["text"])
+            codes, names = tokens.codes[0], {"token": tokens.keys}
+            if of_bigrams:
+                codes, context, token = _bigrams(tokens)
+                names = {"context": np.append(tokens.keys, _START)[context], "token": tokens.keys[token]}
+            yield _count_by_class(tokens.rows(), codes, names, some["label"].to_numpy())
+
+    keys = ["context", "token"] if of_bigrams else ["token"]
+    fields = [*(f"{key} bigint" for key in keys), *(f"{name} int" for name in _COUNTS)]
     counted = examples.mapInArrow(count, ", ".join(fields))
-    return counted.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return counted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _is_telling(n_docs: tuple[int, int], by: str = "docs") -> Column:
@@ -132,119 +157,113 @@ def _is_telling(n_docs: tuple[int, int], by: str = "docs") -> Column:
     return lifted & (evidence > math.log(10 * sum(n_docs)))
 
 
-def _interpolate(
-    counts: np.ndarray, telling: np.ndarray, context: np.ndarray, totals: np.ndarray, lower: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One order of both models: the probabilities of the listed n-grams, and each context's weight for backing off.
+def _both(*templates: str) -> list[str]:
+    """Each of some SQL expressions for ordinary and for toxic text."""
+    return [template.format(label) for template in templates for label in (0, 1)]
 
-    ``counts``, ``lower`` and the contexts' ``totals`` have a column per class. What the totals hold beyond the
-    listed n-grams goes to the lower order.
-    """
 
-    def by_context(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(context, column, len(totals)) for column in values.T])
+def _interpolate(grams: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One order of both models: the listed n-grams with probabilities ``p_``, and each context's ``backoff_`` weights.
 
-    telling, pooled = telling[:, None], counts.sum(axis=1, keepdims=True)
-    pooled_totals = totals.sum(axis=1, keepdims=True) - by_context(pooled * telling)
-    own = telling * np.maximum(counts - _DISCOUNT, 0) / np.maximum(totals, 1)[context]
-    shared = ~telling * np.maximum(pooled - _DISCOUNT, 0) / np.maximum(pooled_totals, 1)[context]
-    after_own, after_shared = 1 - by_context(own), 1 - by_context(shared)
-    return own + after_own[context] * (shared + after_shared[context] * lower), after_own * after_shared
+    ``grams`` has ``context, token, telling``, counts ``n_`` and probabilities ``lower_`` of the next lower order.
+    What the ``total_`` of a context holds beyond the listed n-grams goes to that order.
+    """
+    pooled = f"if(telling, 0, greatest(n_0 + n_1 - {_DISCOUNT}D, 0))"
+    own = f"if(telling, greatest(n_{{0}} - {_DISCOUNT}D, 0), 0)"
+    sums = [*_both(f"sum({own}) AS own_{{0}}"), f"sum({pooled}) AS pooled", "sum(if(telling, n_0 + n_1, 0)) AS told"]
+    contexts = (
+        grams.groupBy("context")
+        .agg(F.count("*").alias("count"), *map(F.expr, sums))
+        .join(totals.hint("merge"), "context")
+        .selectExpr("*", "greatest(total_0 + total_1 - told, 1) AS pooled_total")
+        .selectExpr("*", "1 - pooled / pooled_total AS after_shared")
+        .selectExpr("*", *_both("1 - own_{0} / greatest(total_{0}, 1) AS after_own_{0}"))
+    )
+    contexts = materialize(contexts, "contexts")
+    after_own = f"after_own_{{0}} * ({pooled} / pooled_total + after_shared * lower_{{0}})"
+    listed = salted_join(grams, contexts.hint("merge"), ["context"], salt_by="token", key_counts=contexts)
+    backoffs = _both("after_own_{0} * after_shared AS backoff_{0}")
+    probabilities = _both(f"{own} / greatest(total_{{0}}, 1) + {after_own} AS p_{{0}}")
+    return listed.selectExpr(*grams.columns, *probabilities, *backoffs), contexts.selectExpr(*totals.columns, *backoffs)
 
 
 class KneserNeyPair(NamedTuple):
-    """Both models in backoff form. Probabilities have a column for ordinary and one for toxic text."""
-
-    vocabulary: pa.Array
-    of_token: np.ndarray
-    backoff: np.ndarray
-    bigrams: pd.Index
-    of_bigram: np.ndarray
-
-    def margins(self, texts: pa.Array) -> pa.Array:
-        """The mean log-likelihood ratio of the tokens of each text; null for a text without any."""
-        lengths, context, current = _bigrams(texts, self.vocabulary)
-        token, backoff, bigram = (np.log(p[:, 1] / p[:, 0]) for p in (self.of_token, self.backoff, self.of_bigram))
-        listed = self.bigrams.get_indexer(context.astype(np.int64) << 32 | current)
-        ratios = np.where(listed >= 0, np.append(bigram, 0)[listed], backoff[context] + token[current])
-        sums = np.bincount(np.repeat(np.arange(len(texts)), lengths), ratios, len(texts))
-        return pa.array(sums / np.maximum(lengths, 1), mask=lengths == 0)
-
-
-def _columns(table: pa.Table, *names: str) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names])
-
-
-def _by_token(bigrams: DataFrame, token: str, measure: str, size: int) -> np.ndarray:
-    """An aggregate of each class's bigram counts for every number of the vocabulary."""
-    table = bigrams.groupBy(token).agg(*(F.expr(measure.format(f"n_{label}")).alias(str(label)) for label in (0, 1)))
-    table, dense = table.toArrow(), np.zeros((size, 2))
-    dense[table[token].to_numpy()] = _columns(table, "0", "1")
-    return dense
-
-
-def _worth_listing(grams: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` n-grams, telling ones first and then by frequency. A histogram tells tasks which to send."""
-    worth = F.expr("ceil(100 * ln(n_0 + n_1)) + if(telling, 5000, 0)")
-    sizes = grams.groupBy(worth.alias("worth")).count().toArrow().sort_by([("worth", "descending")])
-    left_out = sizes["worth"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > most]
-    listed = grams.where(worth > int(left_out.max(initial=-1))).select("gram", "telling", "n_0", "n_1")
-    return listed.toArrow().sort_by([("telling", "descending"), ("gram", "ascending")])
-
-
-def _holds_any(wanted: pa.Array) -> Column:
-    def holds(texts: pa.Array) -> pa.Array:
-        lengths, _, current = _bigrams(texts, wanted)
-        rows = np.repeat(np.arange(len(texts)), lengths)
-        return pa.array(np.bincount(rows[current != _UNKNOWN], minlength=len(texts)) > 0)
-
-    return array_function(lambda: holds, "boolean", ENCODING_SLICE // 2)(F.col("text"))
+    """Both models in backoff form. Columns end in ``_0`` for ordinary and in ``_1`` for toxic text.
 
+    ``unknown`` has the probabilities of a token that is not listed. A context that is not listed backs off wholly.
+    """
 
-def _telling_tokens(toxic: DataFrame, tokens: DataFrame, n_docs: tuple[int, int], most: int) -> pa.Array:
-    """At most ``most`` telling tokens. Each pass reads only the ``toxic`` texts that earlier ones left unexplained."""
-    telling, counts = pa.array([], pa.string()), tokens
+    tokens: DataFrame
+    unknown: tuple[float, float]
+    contexts: DataFrame
+    bigrams: DataFrame
+
+    @property
+    def usual_ratio(self) -> float:
+        """The log-likelihood ratio of every single token that is not telling, be it listed or not."""
+        return math.log(self.unknown[1] / self.unknown[0])
+
+    def weights(self) -> DataFrame:
+        """``key, weight, uses``: what each of the :func:`_terms` adds to the usual ratio."""
+        ratio, backoff = "ln(p_1 / p_0)", "ln(backoff_1 / backoff_0)"
+        tokens = self.tokens.where("telling").selectExpr(
+            _key_column(_ANY, "token"), f"{ratio} - double('{self.usual_ratio}') AS weight", "uses"
+        )
+        contexts = self.contexts.selectExpr(_key_column("context", _ANY), backoff, "total_0 + total_1")
+        bigrams = self.bigrams.selectExpr(
+            _key_column("context", "token"), f"{ratio} - {backoff} - ln(lower_1 / lower_0)", "n_0 + n_1"
+        )
+        return tokens.union(contexts).union(bigrams).where("weight != 0")
+
+
+def _telling_tokens(toxic: DataFrame, tokens: DataFrame, n_docs: tuple[int, int], broadcast_grams: int) -> DataFrame:
+    """Every telling ``token``. Each pass reads only the ``toxic`` texts that earlier ones left unexplained."""
+    telling, counts = tokens.select("token").limit(0), tokens
     while all(n_docs):
-        significant = counts.withColumn("telling", _is_telling(n_docs) | _is_telling(n_docs, "recurs")).where("telling")
-        found = _worth_listing(materialize(significant, "telling"), most - len(telling))["gram"].combine_chunks()
-        if not len(found):
+        significant = counts.where(_is_telling(n_docs) | _is_telling(n_docs, "recurs"))
+        found, n_found = materialize_counted(significant.select("token", "docs_1"), "telling")
+        if not n_found:
             break
-        telling = pa.concat_arrays([telling, found])
-        toxic, n_toxic = materialize_counted(toxic.where(~_holds_any(found)), "unexplained")
-        n_docs, in_toxic = (n_docs[0], n_toxic), _gram_counts(toxic).select("gram", "docs_1", "recurs_1")
-        counts = tokens.where("docs_1 > 1").drop("docs_1", "recurs_1").join(in_toxic.hint("merge"), "gram")
+        telling = telling.union(found.select("token"))
+        marks = found.selectExpr("token AS key", "1D AS weight", "docs_1 AS uses")
+        shares = GramWeights(marks, _single_tokens, broadcast_grams).means(toxic)
+        toxic, n_toxic = materialize_counted(shares.where("coalesce(mean, 0) = 0").select("row.*"), "unexplained")
+        n_docs, in_toxic = (n_docs[0], n_toxic), _gram_counts(toxic).select("token", "docs_1", "recurs_1")
+        counts = tokens.where("docs_1 > 1").drop("docs_1", "recurs_1").join(in_toxic.hint("merge"), "token")
     return telling
 
 
-def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], max_tokens: int, max_bigrams: int) -> KneserNeyPair:
-    tokens = materialize(_gram_counts(examples).where(_SHARED), "tokens")
-    telling = _telling_tokens(examples.where("label = 1"), tokens, n_docs, max_tokens)
-    frequent = _worth_listing(tokens.withColumn("telling", F.lit(False)), max_tokens - len(telling))
-    vocabulary = pc.unique(pa.concat_arrays([telling, frequent["gram"].combine_chunks()]))
-    is_telling = np.append(False, np.arange(len(vocabulary)) < len(telling))
-    size = len(is_telling)
-
-    ends_tellingly = F.col("token").between(1, len(telling))
-    bigrams = _gram_counts(examples, vocabulary).selectExpr("*", "gram >> 32 AS context", "gram & 4294967295 AS token")
-    marked = bigrams.withColumns({"telling": _is_telling(n_docs) | ends_tellingly, "shared": F.expr(_SHARED)})
-    bigrams = materialize(marked.select("gram", "context", "token", "telling", "shared", "n_0", "n_1"), "bigrams")
-
-    followed = _by_token(bigrams, "token", "count_if({} > 0)", size)
-    of_token, _ = _interpolate(followed, is_telling, np.zeros(size, int), followed.sum(axis=0)[None], 1 / size)
-    listed = _worth_listing(bigrams.where("shared"), max_bigrams)
-    context, token = np.divmod(listed["gram"].to_numpy(), 2**32)
-    of_bigram, backoff = _interpolate(
-        _columns(listed, "n_0", "n_1"),
-        listed["telling"].to_numpy(),
-        context,
-        _by_token(bigrams, "context", "sum({})", size),
-        of_token[token],
+def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int) -> KneserNeyPair:
+    tokens, n_tokens = materialize_counted(_gram_counts(examples).where(_SHARED), "tokens")
+    telling = _telling_tokens(examples.where("label = 1"), tokens, n_docs, broadcast_grams)
+    # A bigram of a single text only counts as one more context that its token follows.
+    bigrams = _gram_counts(examples, of_bigrams=True).withColumns(
+        {"context": F.when(F.expr(_SHARED), F.col("context")), "telling": F.expr(_SHARED) & _is_telling(n_docs)}
     )
-    return KneserNeyPair(vocabulary, of_token, backoff, pd.Index(listed["gram"].to_numpy()), of_bigram)
-
-
-def _margin(pair: KneserNeyPair) -> Column:
-    return array_function(lambda: pair.margins, "double", ENCODING_SLICE // 2)(whole_text())
+    bigrams = materialize(bigrams.select("context", "token", "telling", "n_0", "n_1"), "bigrams")
+
+    followed = bigrams.groupBy("token").agg(*map(F.expr, _both("count_if(n_{0} > 0) AS n_{0}")))
+    singles = (
+        tokens.selectExpr(f"{_ANY} AS context", "token", "n_0 + n_1 AS uses")
+        .selectExpr("*", *_both(f"1 / {n_tokens + 1} AS lower_{{0}}"))
+        .join(followed.hint("merge"), "token")
+        .join(telling.withColumn("telling", F.lit(True)), "token", "left")
+        .fillna(False, ["telling"])
+    )
+    all_followed = bigrams.selectExpr(f"{_ANY} AS context", *_both("count_if(n_{0} > 0) AS total_{0}"))
+    of_token, left_over = _interpolate(materialize(singles, "followed"), all_followed)
+    unknown = tuple(mass / (n_tokens + 1) for mass in left_over.select("backoff_0", "backoff_1").first() or (1, 1))
+
+    as_lower = ["token", "telling AS ends_tellingly", *_both("p_{0} AS lower_{0}"), "n_0 + n_1 AS count"]
+    lower = materialize(of_token.selectExpr(*as_lower), "token-probabilities")
+    shared = bigrams.where("context IS NOT NULL")
+    listed = salted_join(shared, lower.hint("merge"), ["token"], salt_by="context", key_counts=lower).selectExpr(
+        "context", "token", "telling OR ends_tellingly AS telling", *_both("n_{0}", "lower_{0}")
+    )
+    starts = examples.sparkSession.range(1).select(F.lit(_START), *map(F.lit, n_docs))
+    totals = tokens.selectExpr("token AS context", *_both("n_{0} AS total_{0}")).union(starts)
+    of_bigram, contexts = _interpolate(materialize(listed, "shared-bigrams"), totals)
+    return KneserNeyPair(of_token, unknown, contexts, of_bigram)
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -262,45 +281,50 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 class ToxicityModel(NamedTuple):
-    """The two language models, and the margin from which a text is toxic."""
+    """The two language models, their weights ready for scoring, and the margin from which a text is toxic."""
 
     pair: KneserNeyPair
-    cut: float
+    weights: GramWeights
+    cut: float = math.inf
+
+    def margins(self, docs: DataFrame) -> DataFrame:
+        """``row, margin``: each whole row, and the mean log-likelihood ratio of its tokens; null if it has none."""
+        return self.weights.means(docs).select("row", (F.col("mean") + self.pair.usual_ratio).alias("margin"))
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    column: str = "toxic",
-    max_tokens: int = MAX_TOKENS,
-    max_bigrams: int = MAX_BIGRAMS,
+    docs: DataFrame, labels: DataFrame, column: str = "toxic", broadcast_grams: int = BROADCAST_GRAMS
 ) -> ToxicityModel:
     """Count the n-grams of the labelled documents, copies once, and choose the margin that separates them best.
 
-    The model lists at most ``max_tokens`` tokens and ``max_bigrams`` bigrams, telling ones first and then by
-    frequency, which bounds what is collected and sent to the tasks. Other tokens count as one unknown token, and
-    the counts of other bigrams go to the backoff. Without any toxic label, no text is toxic.
+    The model keeps every shared n-gram. At most ``broadcast_grams`` of them are collected and sent to the tasks,
+    and scoring joins the others, with the same result. Without any toxic label, no text is toxic.
     """
     examples = _examples(docs, materialize(binary_labels(labels, column), "labels"))
     n_docs = tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    pair = _fit_pair(examples, n_docs, max_tokens, max_bigrams)
-    margins = examples.select("label", _margin(pair).alias("raw")).dropna()
+    pair = _fit_pair(examples, n_docs, broadcast_grams)
+    model = ToxicityModel(pair, GramWeights(materialize(pair.weights(), "weights"), _terms, broadcast_grams))
+    margins = model.margins(examples).selectExpr("row.label", "margin AS raw").dropna()
     # A toxic label on a text that the ordinary model explains better would only drag the cut among ordinary texts.
     cut = histogram_of(margins.selectExpr("if(raw > 0, label, 0) AS label", "raw")).best_cut()
-    return ToxicityModel(pair, math.inf if cut is None else cut)
+    return model if cut is None else model._replace(cut=cut)
+
+
+def _judged(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    excess = F.coalesce((F.col("margin") - model.cut) / _MARGIN_PER_LOGIT, F.lit(-math.inf))
+    return with_decision(model.margins(docs), excess, threshold)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 and ``predicted``, which is 1 from ``threshold``, the model's cut, on.
 
-    Each row is scored on its own whole text, without a shuffle. A null text, or one without letters or digits,
-    scores 0.
+    Each row is scored on its own whole text, without a shuffle unless the model is too large to broadcast. A null
+    text, or one without letters or digits, scores 0.
     """
-    excess = F.coalesce((_margin(model.pair) - model.cut) / _MARGIN_PER_LOGIT, F.lit(-math.inf))
-    return with_decision(docs, excess, threshold)
+    own = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
+    return _judged(docs, model, threshold).select(*(own | {"score": "score", "predicted": "predicted"}).values())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that :func:`score_toxicity` predicts as 0, unchanged."""
-    scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where("predicted = 0").select("row.*")
+    return _judged(docs, model, THRESHOLD).where("predicted = 0").select("row.*")

@@ -91,7 +91,12 @@ def rude_docs(cluster_like):
 @pytest.fixture(scope="module")
 def model(cluster_like, rude_docs):
     labels = label_table(cluster_like, "toxic", is_toxic)
-    return toxicity.fit_toxicity(rude_docs, labels, max_tokens=300, max_bigrams=900)
+    return toxicity.fit_toxicity(rude_docs, labels, broadcast_grams=1_200)
+
+
+def above_cut(model, texts):
+    margins = model.margins(documents(model.pair.tokens.sparkSession, enumerate(texts)))
+    return [margin > model.cut for _, margin in sorted(rows_of(margins.select("row.doc_id", "margin")))]
 
 
 def test_insulting_words_and_phrases_are_found_without_labels(rude_docs, model):
@@ -108,7 +113,7 @@ def test_insulting_words_and_phrases_are_found_without_labels(rude_docs, model):
 def test_unseen_forms_and_the_ends_of_long_texts_count(model):
     ordinary = prose(random.Random(5), 100_000)
     texts = ["ta re nitwittery on", "ta re brandnewword on", ordinary + " dolt ta" * 5_000, ordinary]
-    assert (model.pair.margins(pa.array(texts)).to_numpy() > model.cut).tolist() == [True, False, True, False]
+    assert above_cut(model, texts) == [True, False, True, False]
 
 
 def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(cluster_like, rude_docs):
@@ -116,7 +121,7 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(cluster_like,
     copies = [(doc_id, f"{harmless} dolt dolt edit{doc_id}") for doc_id in range(10_000, 10_400)]
     labels = label_table(cluster_like, "toxic", is_toxic).union(cluster_like.range(10_000, 10_400).selectExpr("*", "1"))
     model = toxicity.fit_toxicity(rude_docs.union(documents(cluster_like, copies)), labels)
-    assert (model.pair.margins(pa.array([harmless, copies[0][1]])).to_numpy() > model.cut).tolist() == [False, True]
+    assert above_cut(model, [harmless, copies[0][1]]) == [False, True]
 
 
 def test_an_insult_that_few_labels_show_is_learned_beside_the_common_ones(cluster_like, rude_docs):
@@ -130,8 +135,30 @@ def test_an_insult_that_few_labels_show_is_learned_beside_the_common_ones(cluste
     docs = rude_docs.union(documents(cluster_like, [row[:2] for row in rare]))
     labels = frame(cluster_like, "doc_id int, toxic int", [row[::2] for row in rare])
     model = toxicity.fit_toxicity(docs, labels.union(label_table(cluster_like, "toxic", is_toxic)))
-    margins = model.pair.margins(pa.array([using_it(4), " ".join(made_up_words(rng, 120))]))
-    assert (margins.to_numpy() > model.cut).tolist() == [True, False]
+    assert above_cut(model, [using_it(4), " ".join(made_up_words(rng, 120))]) == [True, False]
+
+
+def test_a_phrase_of_two_rare_harmless_words_is_learned_from_a_large_vocabulary(spark):
+    rng = random.Random(8)
+    common = [f"{number:05}" for number in range(21_000)]
+    rows = [(doc_id, " ".join(rng.sample(common, len(common))), 0) for doc_id in range(50)]
+
+    def around(phrase):
+        return " ".join([*rng.sample(common, 5), phrase, *rng.sample(common, 5)])
+
+    rows += [(doc_id, around("mud hen"), 1) for doc_id in range(50, 70)]
+    rows += [(doc_id, f"{around('hen')} {around('mud')}", 0) for doc_id in range(70, 95)]
+    labels = frame(spark, "doc_id int, toxic int", [row[::2] for row in rows])
+    model = toxicity.fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
+    scored = toxicity.score_toxicity(documents(spark, enumerate(map(around, ["mud hen", "hen mud", "new duo"]))), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(0, 1), (1, 0), (2, 0)])
+
+
+def test_joined_weights_give_the_same_margins_as_broadcast_ones(cluster_like, rude_docs, model):
+    broadcast = toxicity.fit_toxicity(rude_docs, label_table(cluster_like, "toxic", is_toxic))
+    joined, sent = (one.margins(rude_docs).select("row.doc_id", "margin") for one in (model, broadcast))
+    assert model.pair.bigrams.count() > 1_200
+    assert_rows(joined, rows_of(sent))
 
 
 def test_toxic_labels_that_no_expression_explains_reject_nothing(spark):
@@ -143,9 +170,12 @@ def test_toxic_labels_that_no_expression_explains_reject_nothing(spark):
 
 def test_both_models_are_probability_distributions(model):
     pair = model.pair
-    contexts, tokens = np.divmod(pair.bigrams.to_numpy(), 2**32)
-    table = pair.backoff[:, None] * pair.of_token
-    table[contexts, tokens] = pair.of_bigram
+    of_token = {token: both for token, *both in rows_of(pair.tokens.select("token", "p_0", "p_1"))}
+    backoff = {context: both for context, *both in rows_of(pair.contexts.select("context", "backoff_0", "backoff_1"))}
+    row, column = ({key: place for place, key in enumerate(keys)} for keys in (backoff, of_token))
+    table = np.array([*backoff.values(), (1, 1)])[:, None] * np.array([*of_token.values(), pair.unknown])
+    for context, token, *both in rows_of(pair.bigrams.select("context", "token", "p_0", "p_1")):
+        table[row[context], column[token]] = both
     assert (table > 0).all()
     assert np.allclose(table.sum(axis=1), 1)
 
