@@ -45,7 +45,7 @@ from creditroll.llm.encoding import ENCODING_SLICE, joined_lists
 from creditroll.llm.gram_weights import BROADCAST_GRAMS, Grams, GramWeights
 from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
-from creditroll.llm.signatures import MinHash
+from creditroll.llm.originals import originals
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize, materialize_counted
 from creditroll.plans.skew import salted_join
@@ -60,8 +60,6 @@ _MIN_LIFT = 4
 _START, _ANY = 1, 0
 # The log-odds of the score rise by 1 for this much margin.
 _MARGIN_PER_LOGIT = 0.01
-# Texts with one label belong to a family if any of these few minimum hashes is the same.
-_FAMILIES = MinHash(n_chunks=5, chunk_symbols=1, chunk_errors=0, bits=32)
 _COUNTS = ("n_0", "n_1", "docs_0", "docs_1", "recurs_0", "recurs_1")
 # Only such n-grams are listed. Those of a single text would raise its margin, and the cut, above what new texts reach.
 _SHARED = "docs_0 + docs_1 > 1"
@@ -267,17 +265,13 @@ def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``label, text`` of the labelled documents, with one for each family of look-alike texts.
+    """``label, text`` of the labelled documents, without the copies and near copies of those that stay.
 
     Otherwise every word of a much-copied toxic text would seem telling.
     """
     doc_id = F.col("doc_id").cast("bigint")
     texts = KeyFilter(labels, doc_id).possible(docs.select("doc_id", "text"), doc_id).withColumn("text", whole_text())
-    families = texts.select("doc_id", F.posexplode_outer(_FAMILIES.of_text(F.col("text")).signature))
-    families = materialize(families.join(labels, "doc_id"), "families")
-    firsts = families.groupBy("label", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
-    chosen = firsts.groupBy("doc_id", "label").count().where(f"count >= {_FAMILIES.n_chunks}")
-    return materialize(texts.join(materialize(chosen, "chosen"), "doc_id").select("label", "text"), "examples")
+    return originals(texts.join(labels, "doc_id"))
 
 
 class ToxicityModel(NamedTuple):

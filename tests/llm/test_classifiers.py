@@ -124,6 +124,19 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(cluster_like,
     assert above_cut(model, [harmless, copies[0][1]]) == [False, True]
 
 
+def test_only_near_copies_of_a_text_that_stays_are_left_out_of_the_counts(cluster_like):
+    def words(start, stop):
+        return " ".join(f"w{number}" for number in range(start, stop))
+
+    same_footer = [f"{words(start, start + 50)} {words(0, 50)}" for start in range(100, 2_100, 100)]
+    # Each link is 85% similar to the next, and 71% to the one after that.
+    chain = [words(start, start + 100) for start in range(5_000, 5_040, 8)]
+    texts = [*same_footer, *chain, *[chain[0].upper()] * 30]
+    docs = documents(cluster_like, [*enumerate(texts), (0, texts[0]), (-1, chain[0])])
+    labels = cluster_like.range(-1, len(texts)).selectExpr("id AS doc_id", "int(id >= 0) AS label")
+    assert_rows(toxicity._examples(docs, labels), [(0, chain[0]), *((1, text) for text in same_footer + chain[::2])])
+
+
 def test_an_insult_that_few_labels_show_is_learned_beside_the_common_ones(cluster_like, rude_docs):
     rng = random.Random(6)
 
