@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -59,6 +60,15 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled(result: DataFrame) -> tuple[float, float]:
+    """Run ``result``, and give the rows and bytes in the shuffles of its final plan."""
+    result.collect()
+    stages = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)\w*, rowCount=([\d.E+]+)", plan_of(result))
+    assert stages
+    n_bytes = sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit, _ in stages)
+    return sum(float(n_rows) for *_, n_rows in stages), n_bytes
+
+
 class Stop(Exception):
     """Stands for whatever ends a job halfway."""
 
