@@ -5,6 +5,7 @@ import random
 import pytest
 
 from creditroll.operators import terms
+from creditroll.operators.assistance import suggest_spelling
 from creditroll.operators.compound import search_full_syntax
 from creditroll.operators.index import build_index, search_documents
 from tests.brute_force.catalogue import within_edits
@@ -45,3 +46,10 @@ def test_stored_fields_are_shuffled_once_per_film_and_not_per_hit(unbroadcast):
     hits = search_full_syntax(index, title_searches(unbroadcast, ["red" + "*" * n for n in range(1, 101)])).hits
     assert shuffled(hits)[1] < 5 * len(cast)
     assert [(hit.page_id, hit.movie_cast.count("Cook")) for hit in hits.collect()] == [(1, 10_000)] * 100
+
+
+def test_spelling_suggestions_shuffle_few_rows_per_search(unbroadcast):
+    vocabulary = frame(unbroadcast, "field string, term string, df bigint", [("title", title, 1) for title in TITLES])
+    found = suggest_spelling(vocabulary, title_searches(unbroadcast, MISTYPED))
+    assert shuffled(found)[0] < ROWS_PER_SEARCH * len(MISTYPED)
+    assert_rows(found.collect(), [("title", *pair, 2, 1) for pair in zip(MISTYPED, TITLES, strict=True)])
