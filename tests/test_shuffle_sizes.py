@@ -8,6 +8,7 @@ from creditroll.operators import terms
 from creditroll.operators.assistance import suggest_spelling
 from creditroll.operators.compound import search_full_syntax
 from creditroll.operators.index import build_index, search_documents
+from creditroll.operators.repairs import rescue_missing_titles
 from tests.brute_force.catalogue import within_edits
 from tests.support import assert_rows, films_of, frame, shuffled
 
@@ -53,3 +54,11 @@ def test_spelling_suggestions_shuffle_few_rows_per_search(unbroadcast):
     found = suggest_spelling(vocabulary, title_searches(unbroadcast, MISTYPED))
     assert shuffled(found)[0] < ROWS_PER_SEARCH * len(MISTYPED)
     assert_rows(found.collect(), [("title", *pair, 2, 1) for pair in zip(MISTYPED, TITLES, strict=True)])
+
+
+def test_rescuing_titles_shuffles_few_rows_per_request(unbroadcast):
+    films = [(page_id, title, "{{Infobox film\n| director = Al\n}}") for page_id, title in enumerate(TITLES)]
+    requests = frame(unbroadcast, "request_id bigint, title string", enumerate(MISTYPED))
+    found = rescue_missing_titles(requests, frame(unbroadcast, "page_id bigint, title string, text string", films))
+    assert shuffled(found)[0] < ROWS_PER_SEARCH * len(MISTYPED)
+    assert_rows(found.collect(), [(number, number, title, "title", 2) for number, title in enumerate(TITLES)])
