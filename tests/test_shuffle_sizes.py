@@ -9,6 +9,8 @@ from creditroll.operators.assistance import suggest_spelling
 from creditroll.operators.compound import search_full_syntax
 from creditroll.operators.index import build_index, search_documents
 from creditroll.operators.repairs import rescue_missing_titles
+from creditroll.operators.requests import search_typed_operators
+from creditroll.plans.scratch import materialize
 from tests.brute_force.catalogue import within_edits
 from tests.support import assert_rows, films_of, frame, shuffled
 
@@ -62,3 +64,18 @@ def test_rescuing_titles_shuffles_few_rows_per_request(unbroadcast):
     found = rescue_missing_titles(requests, frame(unbroadcast, "page_id bigint, title string, text string", films))
     assert shuffled(found)[0] < ROWS_PER_SEARCH * len(MISTYPED)
     assert_rows(found.collect(), [(number, number, title, "title", 2) for number, title in enumerate(TITLES)])
+
+
+def test_fuzzy_operators_shuffle_few_rows_per_search(unbroadcast, monkeypatch):
+    n_rows = []
+
+    def measured(rows, purpose):
+        if purpose == "matching-terms":
+            n_rows.append(shuffled(rows)[0])
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(terms, "materialize", measured)
+    index = build_index(search_documents(films_of(unbroadcast, [(title, "director=Al") for title in TITLES])))
+    found = search_typed_operators(index, title_searches(unbroadcast, [f"{text}~" for text in MISTYPED]))
+    assert 0 < sum(n_rows) < ROWS_PER_SEARCH * len(MISTYPED)
+    assert_rows(found.select("request_id", "page_id"), [(number + 1,) * 2 for number in range(len(TITLES))])
