@@ -6,16 +6,22 @@ same evidence. Each name's longest career is one person. Another career is a sec
 share of the name's films and has several of them. Anything less is taken for jobs away from the usual colleagues.
 """
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.functions import ties
 from creditroll.functions.sqltext import unpivot
 from creditroll.operators.people import count_films_per_person, name_variants, role_names, roles_per_film
-from creditroll.plans.components import connected_components, relabel
+from creditroll.plans.components import connected_components
 from creditroll.plans.ordering import first_per_group, top_per_group
 from creditroll.plans.scratch import materialize
+from creditroll.plans.sizing import rows_per_task
 from creditroll.plans.skew import salted_join, tiled_join
 
+# The merging travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(ties)
+
 # A spelling may be a typing error if a name one edit away has at least this many times its films.
 _USUAL_SPELLING_RATIO = 2
 # What a second career needs to be a second person: this share of all films under the name, and this many films,
@@ -54,32 +60,55 @@ def _large_films(recurring: DataFrame, colleagues: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_people"), F.expr("sum(n_films + coalesce(n_usual, 0)) AS n_credits")
     )
     large = reach.join(colleagues.groupBy("page_id").count(), "page_id").where("n_credits < n_people * count")
-    return materialize(large.select("page_id"), "large-films")
+    n_parts = f"ceil(n_credits / {rows_per_task(recurring.sparkSession)}) AS n_parts"
+    return materialize(large.selectExpr("page_id", n_parts), "large-films")
 
 
 def _teams_by_colleague(named: DataFrame, colleagues: DataFrame) -> DataFrame:
-    """A team for each name with each colleague."""
+    """The teams of each name with each colleague, merged where they overlap.
+
+    A credit takes its film's colleagues along as one array, so the pairs of a film's people never become rows.
+    """
+    crews = colleagues.groupBy("page_id").agg(F.expr("collect_list(colleague) AS crew"))
+    n_shares = f"ceil(if(name = person, n_films, n_usual) / {rows_per_task(named.sparkSession)}) AS n_shares"
     return (
-        tiled_join(named, colleagues, ["page_id"], left_by="credit", right_by="colleague")
-        .where("colleague NOT IN (person, name)")
-        .selectExpr("credit AS b", "xxhash64(name, colleague) AS team")
+        named.selectExpr("credit", "page_id", "person", "name", n_shares)
+        .join(crews.hint("merge"), "page_id")
+        .selectExpr(
+            "credit",
+            "name",
+            "n_shares",
+            "pmod(xxhash64(credit), n_shares) AS share",
+            "array_remove(array_remove(crew, person), name) AS colleagues",
+        )
+        .repartition("name", "share")
+        .sortWithinPartitions("name", "share")
+        .mapInArrow(ties.merged_teams, "b bigint, team bigint")
     )
 
 
-def _teams_by_film(named: DataFrame, colleagues: DataFrame, films: DataFrame) -> DataFrame:
-    """A team for each credit of ``films``: all credits under its name whose film shares a colleague with its own."""
-    own_colleagues = colleagues.join(films, "page_id").selectExpr("page_id AS film", "colleague")
-    shared = (
-        tiled_join(own_colleagues, colleagues, ["colleague"], left_by="film", right_by="page_id")
-        .groupBy("film", "page_id")
-        .agg(F.expr(f"slice(collect_list(colleague), 1, {_STAND_INS}) AS shared"))
+def _teams_by_film(named: DataFrame, films: DataFrame) -> DataFrame:
+    """A team for each credit of ``films``: all credits under its name whose film shares a colleague with its own.
+
+    The people that two films share are among the names that they share, so one join finds both.
+    """
+    own = named.join(films, "page_id").selectExpr(
+        "page_id AS film", "n_parts", "credit AS a", "name", "person = name AND n_films > 1 AS recurs"
     )
-    own = named.join(films, "page_id").selectExpr("page_id AS film", "credit AS a", "person AS spelling", "name")
+    others = named.selectExpr("page_id", "credit AS b", "name", "person = name AS as_spelt")
+    is_third_person = "other -> other.a != a AND other.b != b AND other.name != name"
     return (
-        tiled_join(own, named, ["name"], left_by="a", right_by="credit")
-        .join(shared, ["film", "page_id"])
-        .where("exists(shared, colleague -> colleague NOT IN (person, spelling, name))")
-        .selectExpr("credit AS b", "xxhash64(a) AS team")
+        tiled_join(own, others, ["name"], left_by="a", right_by="b")
+        # The rows of a credit are much alike, and compress well if they stay together.
+        .selectExpr("*", "pmod(xxhash64(page_id), n_parts) AS part", "recurs AND as_spelt AS is_colleague")
+        .repartition("film", "part")
+        .groupBy("film", "part", "page_id")
+        .agg(F.expr("collect_list(struct(a, b, name, is_colleague)) AS shared"))
+        .where("size(shared) > 1")
+        .selectExpr("shared", f"slice(filter(shared, one -> one.is_colleague), 1, {_STAND_INS}) AS colleagues")
+        .selectExpr("colleagues", "inline(shared)")
+        .where(f"exists(colleagues, {is_third_person})")
+        .selectExpr("b", "xxhash64(a) AS team")
     )
 
 
@@ -91,25 +120,27 @@ def teams(credits: DataFrame) -> DataFrame:
     """
     people = materialize(count_films_per_person(credits), "people")
     known = people.join(_usual_spellings(people), "person", "left").where("n_films > 1 OR usual IS NOT NULL")
-    recurring = materialize(salted_join(credits, known, ["person"], salt_by="page_id"), "recurring-credits")
-    named = recurring.selectExpr(
-        "credit", "page_id", "person", "explode(nvl2(usual, array(person, usual), array(person))) AS name"
+    film_counts = people.withColumnRenamed("n_films", "count")
+    hashed = salted_join(credits, known, ["person"], salt_by="page_id", key_counts=film_counts).withColumns(
+        {"person": F.xxhash64("person"), "usual": F.expr("nvl2(usual, xxhash64(usual), NULL)")}
     )
+    recurring = materialize(hashed.select("credit", "page_id", *known.columns), "recurring-credits")
+    named = recurring.selectExpr("*", "explode(nvl2(usual, array(person, usual), array(person))) AS name")
     colleagues = _colleagues(recurring)
     large = _large_films(recurring, colleagues)
-    of_small_films = _teams_by_colleague(named.join(large, "page_id", "left_anti"), colleagues)
-    return of_small_films.union(_teams_by_film(named, colleagues, large))
+    of_small_films = _teams_by_colleague(*(rows.join(large, "page_id", "left_anti") for rows in (named, colleagues)))
+    return of_small_films.union(_teams_by_film(named, large))
 
 
 def _with_careers(credits: DataFrame) -> DataFrame:
-    """Tie each credit to the first one of each of its teams, and follow the ties."""
+    """Tie each credit to the first one of each of its teams, and follow the ties. Without any, ``career`` is null."""
     evidence = materialize(teams(credits), "teams")
     firsts = materialize(
         evidence.groupBy("team").agg(F.expr("min(b) AS a"), F.expr("count(*) AS count")).where("count > 1"), "firsts"
     )
-    ties = salted_join(evidence, firsts, ["team"], salt_by="b", key_counts=firsts).where("a != b")
-    careers = connected_components(ties.select("a", "b").distinct())
-    return relabel(credits.selectExpr("page_id", "person", "roles", "credit AS career"), "career", careers, "page_id")
+    tied = salted_join(evidence, firsts, ["team"], salt_by="b", key_counts=firsts).where("a != b")
+    careers = connected_components(tied.select("a", "b").distinct())
+    return credits.join(careers.toDF("credit", "career"), "credit", "left").drop("credit")
 
 
 def _describe(credits: DataFrame) -> DataFrame:
@@ -128,17 +159,23 @@ def _describe(credits: DataFrame) -> DataFrame:
     )
 
 
-def _identify(careers: DataFrame) -> DataFrame:
-    names = careers.groupBy("person").agg(
-        F.expr("min(struct(-n_films, first_page_id, roles)) AS longest"), F.expr("sum(n_films) AS n_under_name")
+def _names(careers: DataFrame) -> DataFrame:
+    """Each name's ``longest`` career, its films, and its ``count`` of careers."""
+    return careers.groupBy("person").agg(
+        F.expr("min(struct(-n_films, first_page_id, roles)) AS longest"),
+        F.expr("sum(n_films) AS n_under_name"),
+        F.expr("count(*) AS count"),
     )
+
+
+def _identify(careers: DataFrame, names: DataFrame) -> DataFrame:
     someone_else = (
         f"n_films >= {_OWN_CAREER_SHARE} * n_under_name "
         f"AND n_films >= {_OWN_CAREER_FILMS} - int(roles & longest.roles = 0)"
     )
-    return salted_join(careers, names, ["person"], salt_by="career").selectExpr(
-        "career", "person", f"person || '#' || if({someone_else}, first_page_id, longest.first_page_id) AS person_id"
-    )
+    person_id = f"person || '#' || if({someone_else}, first_page_id, longest.first_page_id) AS person_id"
+    compared = salted_join(careers, names, ["person"], salt_by="first_page_id", key_counts=names)
+    return compared.selectExpr(*careers.columns, person_id)
 
 
 def separate_namesakes(films: DataFrame) -> DataFrame:
@@ -150,6 +187,15 @@ def separate_namesakes(films: DataFrame) -> DataFrame:
     # The ids are arbitrary, but unique and fixed once the table is written.
     numbered = roles_per_film(films).selectExpr("*", "monotonically_increasing_id() AS credit")
     credits = materialize(_with_careers(materialize(numbered, "credits")), "career-credits")
-    identities = _identify(materialize(_describe(credits), "careers"))
-    identified = salted_join(credits.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id")
+    tied = credits.where("career IS NOT NULL")
+    careers = materialize(_describe(tied), "careers")
+    # A credit without ties is a whole career, so it need not be grouped and joined back.
+    lone = credits.where("career IS NULL").selectExpr("*", "page_id AS first_page_id", "1L AS n_films")
+    names = materialize(_names(careers.union(lone.select(*careers.columns))), "names")
+    identities = _identify(careers, names).select("career", "person", "person_id")
+    lengths = careers.withColumnRenamed("n_films", "count")
+    identified = salted_join(
+        tied.withColumnRenamed("person", "name"), identities, ["career"], salt_by="page_id", key_counts=lengths
+    )
+    identified = identified.union(_identify(lone, names).selectExpr("*", "person AS name").select(*identified.columns))
     return identified.selectExpr("page_id", "name", f"{role_names('roles')} AS roles", "person", "person_id")

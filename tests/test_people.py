@@ -98,6 +98,15 @@ def test_a_huge_crew_of_people_with_different_films_costs_linear_work(spark):
     assert teams(credits).count() <= 2_000
 
 
+def test_crews_of_busy_people_make_no_row_for_each_pair(spark):
+    chance = random.Random(6)
+    rows = [(film, f"{person:03}" * 3) for film in range(200) for person in chance.sample(range(40), 20)]
+    credits = frame(spark, "credit bigint, page_id bigint, person string", [(n, *row) for n, row in enumerate(rows)])
+    members = rows_of(teams(credits))
+    assert sorted(credit for credit, _ in members) == list(range(len(rows)))
+    assert len({team for _, team in members}) == len({(rows[credit][1], team) for credit, team in members}) == 40
+
+
 def test_regular_partners_stay_one_person_each_across_two_troupes(spark):
     casts = ["; ".join(f"{letter * 5} as Cook" for letter in troupe) for troupe in ("ABCDEFGH", "IJKLMNOP")]
     records = [("Film", f"director=Nina North|producer=Sam Stone|movie cast|{cast}") for cast in casts * 3]
