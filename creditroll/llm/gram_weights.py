@@ -1,7 +1,7 @@
 """Adding up the weights of the n-grams in each text, from a table of weights of any size.
 
-The most used weights are sent to the tasks. If there are more, the other n-grams of each text are joined with the
-rest of the table. Where the table is split changes the cost, never a sum.
+The most used weights are sent to the tasks. If there are more, the tasks also get a Bloom filter of those, and only
+the n-grams that pass it are joined with the rest of the table. Where the table is split changes the cost, never a sum.
 """
 
 from collections.abc import Callable
@@ -9,11 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.llm.arrays import array_function, count_pairs, lists_of
-from creditroll.llm.key_filter import KeyFilter
+from creditroll.llm.key_filter import KeyFilter, filter_words, may_hold
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize
 
@@ -43,6 +43,10 @@ def _looked_up(keys: np.ndarray, listed: np.ndarray, weights: np.ndarray) -> np.
     return found
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 class GramWeights:
     """A written ``table`` of ``key, weight, uses``, for the n-grams that ``grams_of`` finds. Others weigh 0."""
 
@@ -50,51 +54,71 @@ class GramWeights:
         # A histogram tells the tasks which rows to send. The hash spreads the many rows with equally few uses.
         worth = F.expr("ceil(100 * ln(uses + 1 + pmod(xxhash64(key), 64) / 64))")
         sizes = table.groupBy(worth.alias("worth")).count().toArrow().sort_by([("worth", "descending")])
-        beyond = sizes["worth"].to_numpy()[np.cumsum(sizes["count"].to_numpy()) > broadcast_grams]
-        is_sent = worth > int(beyond.max(initial=-1))
+        counts = sizes["count"].to_numpy()
+        fits = np.cumsum(counts) <= broadcast_grams
+        is_sent = worth > int(sizes["worth"].to_numpy()[~fits].max(initial=-1))
+        broadcast = table.sparkSession.sparkContext.broadcast
         sent = table.where(is_sent).select("key", "weight").toArrow().sort_by("key")
-        self._sent = table.sparkSession.sparkContext.broadcast([column.to_numpy() for column in sent.columns])
-        self._rest = table.where(~is_sent).select("key", "weight") if len(beyond) else None
+        self._sent = broadcast([column.to_numpy() for column in sent.columns])
+        self._rest = None if fits.all() else table.where(~is_sent).select("key", "weight")
+        self._rest_filter = None if self._rest is None else broadcast(filter_words(self._rest))
         self._grams_of = grams_of
 
-    def _sums_of_rest(self, texts: DataFrame) -> DataFrame:
-        """``digest, rest``: what the weights that were not sent add to each distinct text."""
-        sent, grams_of = self._sent, self._grams_of
+    def _added_up(self) -> Column:
+        """A text's ``sum`` of the sent weights, its ``length``, and the n-grams that the ``rest`` may list."""
+        sent, rest_filter, grams_of = self._sent, self._rest_filter, self._grams_of
 
-        def unsent(some: pa.Array) -> pa.Array:
+        def add_up(some: pa.Array) -> pa.Array:
             grams = grams_of(some)
-            keys, code_of = np.unique(grams.keys, return_inverse=True)
-            codes = code_of[np.concatenate(grams.codes)]
-            missed = np.isnan(_looked_up(keys, *sent.value))[codes]
-            rows, codes, counts = count_pairs(np.tile(grams.rows(), len(grams.codes))[missed], codes[missed])
-            counted = pa.StructArray.from_arrays([keys[codes], counts], ["key", "count"])
-            return lists_of(counted, np.bincount(rows, minlength=len(some)))
-
-        found = array_function(lambda: unsent, "array<struct<key: bigint, count: bigint>>")(F.col("text"))
-        grams = texts.select("digest", found.alias("grams")).select("digest", F.inline("grams"))
-        weighted = KeyFilter(self._rest, "key").possible(grams, "key").join(self._rest.hint("merge"), "key")
-        sums = weighted.distinct().groupBy("digest").agg(F.expr("sum(count * weight) AS rest"))
-        return materialize(sums, "weight-sums")
+            rows, weights = grams.rows(), _looked_up(grams.keys, *sent.value)
+            known = np.nan_to_num(weights)
+            sums = np.bincount(rows, sum(known[codes] for codes in grams.codes), len(some))
+            found = {"sum": sums.astype(float), "length": grams.lengths.astype(np.int64)}
+            if rest_filter is not None:
+                codes = np.concatenate(grams.codes)
+                places = np.flatnonzero((np.isnan(weights) & may_hold(rest_filter.value, grams.keys))[codes])
+                rows, codes, counts = count_pairs(np.tile(rows, len(grams.codes))[places], codes[places])
+                counted = pa.StructArray.from_arrays([grams.keys[codes], counts], ["key", "count"])
+                found["rest"] = lists_of(counted, np.bincount(rows, minlength=len(some)))
+            return pa.StructArray.from_arrays(list(found.values()), list(found))
+
+        rest = "" if rest_filter is None else ", rest array<struct<key: bigint, count: bigint>>"
+        return array_function(lambda: add_up, f"sum double, length bigint{rest}")(whole_text()).alias("added")
+
+    def _joined_means(self, docs: DataFrame) -> DataFrame:
+        """``digest, mean`` of each distinct text, with the weights that were not sent. Each is taken apart once."""
+        # The numbers are arbitrary, but unique and fixed once the table is written.
+        texts = docs.select(_digest().alias("digest"), self._added_up()).select("digest", "added.*")
+        texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "sent-sums")
+        rests = (
+            texts.select("text_no", F.inline("rest"))
+            .join(self._rest.hint("merge"), "key")
+            .groupBy("text_no")
+            .agg(F.expr("sum(count * weight) AS rest"))
+        )
+        mean = F.expr("max(try_divide(sum + coalesce(rest, 0), length)) AS mean")
+        means = texts.drop("rest").join(rests.hint("merge"), "text_no", "left").groupBy("digest").agg(mean)
+        return materialize(means, "weight-means")
 
     def means(self, docs: DataFrame) -> DataFrame:
         """``row, mean``: each whole row as a struct, and the weight per place of its ``text``; null without any."""
-        sent, grams_of = self._sent, self._grams_of
-
-        def add_up(some: pa.Array) -> pa.Array:
-            grams = grams_of(some)
-            weights = np.nan_to_num(_looked_up(grams.keys, *sent.value))
-            sums = np.bincount(grams.rows(), sum(weights[codes] for codes in grams.codes), len(some))
-            return pa.StructArray.from_arrays([sums.astype(float), grams.lengths.astype(np.int64)], ["sum", "length"])
-
         # The columns stay apart until after the join, so that Spark shuffles only those that are used later.
         own = {f"own_{place}": name for place, name in enumerate(docs.columns)}
-        texts = docs.select("*", whole_text()).toDF(*own, "text")
-        texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-        added = array_function(lambda: add_up, "sum double, length bigint")(F.col("text"))
-        summed = texts.select(*own, "digest", added.alias("sent"))
-        if self._rest is None:
-            summed = summed.withColumn("rest", F.lit(0.0))
-        else:
-            summed = summed.join(self._sums_of_rest(texts), "digest", "left")
         row = F.struct(*(F.col(column).alias(name) for column, name in own.items())).alias("row")
-        return summed.select(row, F.expr("try_divide(sent.sum + coalesce(rest, 0), sent.length) AS mean"))
+        if self._rest is None:
+            summed = docs.select("*", self._added_up()).toDF(*own, "added")
+            return summed.select(row, F.expr("try_divide(added.sum, added.length) AS mean"))
+        texts = docs.select("*", _digest()).toDF(*own, "digest")
+        return texts.join(self._joined_means(docs).hint("merge"), "digest", "left").select(row, "mean")
+
+    def drop_predicted(self, docs: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of ``docs`` to whose ``mean`` the function adds a column ``predicted`` of 0.
+
+        Only rows that may have to go are shuffled.
+        """
+        if self._rest is None:
+            return predict(self.means(docs)).where("predicted = 0").select("row.*")
+        dropped = predict(self._joined_means(docs)).where("predicted != 0").select("digest")
+        suspects = KeyFilter(dropped, "digest")
+        rows = suspects.possible(docs, _digest()).select(F.struct("*").alias("row"), _digest().alias("digest"))
+        return suspects.impossible(docs, _digest()).union(rows.join(dropped, "digest", "left_anti").select("row.*"))

@@ -1,5 +1,6 @@
 """A Bloom filter made of built-in functions, so that texts that cannot match a join never enter its shuffle."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,8 @@ from creditroll.plans.scratch import materialize
 
 # The filter is a table with one row per 64-bit word that has a bit set. So no broadcast is longer than this.
 _WORDS = 2**20
-_BITS_OF_KEY = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {shift}) & 63))" for shift in (40, 46, 52))
+_SHIFTS = (40, 46, 52)
+_BITS_OF_KEY = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(key, {shift}) & 63))" for shift in _SHIFTS)
 
 
 def _probes(rows: DataFrame, keys: tuple[Column | str, ...], *others: Column) -> DataFrame:
@@ -38,3 +40,18 @@ class KeyFilter:
     def impossible(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """The rows that :meth:`possible` leaves out."""
         return self.marked(rows, *keys).where("NOT possible").select("row.*")
+
+
+def filter_words(hashes: DataFrame) -> np.ndarray:
+    """The same kind of filter as an array of fixed size, for a column ``key`` that holds 64-bit hashes already."""
+    filled = hashes.groupBy(F.expr(f"int(pmod(key, {_WORDS})) AS word")).agg(F.expr(f"bit_or({_BITS_OF_KEY}) AS bits"))
+    words = np.zeros(_WORDS, np.int64)
+    for batch in filled.toArrow().to_batches():
+        words[batch["word"].to_numpy()] = batch["bits"].to_numpy()
+    return words
+
+
+def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each of ``keys`` may be in :func:`filter_words`. A task can ask this before it makes rows of them."""
+    found = words[keys % _WORDS]
+    return np.all([found >> (keys >> shift & 63) & 1 for shift in _SHIFTS], axis=0)

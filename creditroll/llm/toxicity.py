@@ -281,9 +281,13 @@ class ToxicityModel(NamedTuple):
     weights: GramWeights
     cut: float = math.inf
 
+    def margin(self) -> Column:
+        """The margin of a text, from the ``mean`` of its weights."""
+        return (F.col("mean") + self.pair.usual_ratio).alias("margin")
+
     def margins(self, docs: DataFrame) -> DataFrame:
         """``row, margin``: each whole row, and the mean log-likelihood ratio of its tokens; null if it has none."""
-        return self.weights.means(docs).select("row", (F.col("mean") + self.pair.usual_ratio).alias("margin"))
+        return self.weights.means(docs).select("row", self.margin())
 
 
 def fit_toxicity(
@@ -304,9 +308,9 @@ def fit_toxicity(
     return model if cut is None else model._replace(cut=cut)
 
 
-def _judged(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    excess = F.coalesce((F.col("margin") - model.cut) / _MARGIN_PER_LOGIT, F.lit(-math.inf))
-    return with_decision(model.margins(docs), excess, threshold)
+def _judged(means: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    excess = F.coalesce((model.margin() - model.cut) / _MARGIN_PER_LOGIT, F.lit(-math.inf))
+    return with_decision(means, excess, threshold)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -316,9 +320,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     text, or one without letters or digits, scores 0.
     """
     own = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
-    return _judged(docs, model, threshold).select(*(own | {"score": "score", "predicted": "predicted"}).values())
+    judged = _judged(model.weights.means(docs), model, threshold)
+    return judged.select(*(own | {"score": "score", "predicted": "predicted"}).values())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that :func:`score_toxicity` predicts as 0, unchanged."""
-    return _judged(docs, model, THRESHOLD).where("predicted = 0").select("row.*")
+    return model.weights.drop_predicted(docs, lambda means: _judged(means, model, THRESHOLD))
