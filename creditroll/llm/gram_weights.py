@@ -20,6 +20,8 @@ from creditroll.plans.scratch import materialize
 # Each takes 16 bytes in every Python worker.
 BROADCAST_GRAMS = 2**21
 
+_FETCHED_AT_ONCE = 2**18
+
 
 class Grams(NamedTuple):
     """The ``lengths`` of some texts, and for each kind of n-gram the ``codes`` of all places among the ``keys``."""
@@ -43,6 +45,18 @@ def _looked_up(keys: np.ndarray, listed: np.ndarray, weights: np.ndarray) -> np.
     return found
 
 
+def _fetched(table: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of ``table`` and their weights. They come range by range, so that no second copy is held."""
+    keys, weights, done = np.empty(n_rows, np.int64), np.empty(n_rows), 0
+    n_ranges = -(-n_rows // _FETCHED_AT_ONCE)
+    for number in range(n_ranges):
+        low, beyond = (2**64 * edge // n_ranges - 2**63 for edge in (number, number + 1))
+        some = table.where(f"key BETWEEN {low}L AND {beyond - 1}L").select("key", "weight").toArrow().sort_by("key")
+        keys[done : done + len(some)], weights[done : done + len(some)] = (part.to_numpy() for part in some.columns)
+        done += len(some)
+    return keys, weights
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
@@ -58,11 +72,11 @@ class GramWeights:
         fits = np.cumsum(counts) <= broadcast_grams
         is_sent = worth > int(sizes["worth"].to_numpy()[~fits].max(initial=-1))
         broadcast = table.sparkSession.sparkContext.broadcast
-        sent = table.where(is_sent).select("key", "weight").toArrow().sort_by("key")
-        self._sent = broadcast([column.to_numpy() for column in sent.columns])
+        self._sent = broadcast(_fetched(table.where(is_sent), int(counts[fits].sum())))
         self._rest = None if fits.all() else table.where(~is_sent).select("key", "weight")
         self._rest_filter = None if self._rest is None else broadcast(filter_words(self._rest))
         self._grams_of = grams_of
+        pa.default_memory_pool().release_unused()
 
     def _added_up(self) -> Column:
         """A text's ``sum`` of the sent weights, its ``length``, and the n-grams that the ``rest`` may list."""

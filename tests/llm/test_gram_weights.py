@@ -29,3 +29,18 @@ def test_harmless_texts_are_not_shuffled_when_weights_are_joined(cluster_like):
     kept = toxicity.drop_toxic(docs, model)
     assert shuffled(kept)[1] < len(harmless[0][1])
     assert_rows(kept.collect(), harmless)
+
+
+def test_the_weights_for_the_tasks_are_fetched_in_pieces(spark, monkeypatch):
+    table = weight_table(spark).union(spark.range(700_000).selectExpr("xxhash64(id)", "1D", "1L"))
+    to_arrow, sizes = type(table).toArrow, []
+
+    def counted(rows):
+        fetched = to_arrow(rows)
+        sizes.append(len(fetched))
+        return fetched
+
+    monkeypatch.setattr(type(table), "toArrow", counted)
+    weights = GramWeights(table, toxicity._single_tokens, 2**20)
+    assert max(sizes) < 300_000 < 700_000 < sum(sizes)
+    assert_rows(weights.means(frame(spark, DOCS, enumerate(WEIGHTS))).select("row.text", "mean"), WEIGHTS.items())
