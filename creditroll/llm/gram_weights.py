@@ -5,6 +5,7 @@ the n-grams that pass it are joined with the rest of the table. Where the table
 """
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from creditroll.llm.arrays import array_function, count_pairs, lists_of
 from creditroll.llm.key_filter import KeyFilter, filter_words, may_hold
 from creditroll.llm.tables import whole_text
-from creditroll.plans.scratch import materialize
+from creditroll.plans.scratch import materialize, scratch_folder, short_lived_shuffles
 
 # Each takes 16 bytes in every Python worker.
 BROADCAST_GRAMS = 2**21
 
 _FETCHED_AT_ONCE = 2**18
+# The more weights are not sent, the more n-grams of each text are joined. All of them take several times the disk
+# of the texts, so the texts are scored in portions: one for so many such weights, up to a fixed number.
+_JOINED_PER_PORTION = 2**22
+_MOST_PORTIONS = 8
 
 
 class Grams(NamedTuple):
@@ -75,6 +80,7 @@ class GramWeights:
         self._sent = broadcast(_fetched(table.where(is_sent), int(counts[fits].sum())))
         self._rest = None if fits.all() else table.where(~is_sent).select("key", "weight")
         self._rest_filter = None if self._rest is None else broadcast(filter_words(self._rest))
+        self._n_portions = min(-(-int(counts[~fits].sum()) // _JOINED_PER_PORTION), _MOST_PORTIONS)
         self._grams_of = grams_of
         pa.default_memory_pool().release_unused()
 
@@ -101,9 +107,17 @@ class GramWeights:
 
     def _joined_means(self, docs: DataFrame) -> DataFrame:
         """``digest, mean`` of each distinct text, with the weights that were not sent. Each is taken apart once."""
+        spark, portions = docs.sparkSession, []
+        portion = F.pmod(F.xxhash64(whole_text()), self._n_portions) if self._n_portions > 1 else F.lit(0)
+        for number in range(self._n_portions):
+            with short_lived_shuffles(spark), scratch_folder(spark, "portion") as folder:
+                portions.append(self._means_of_portion(docs.where(portion == number), folder))
+        return reduce(DataFrame.union, portions)
+
+    def _means_of_portion(self, docs: DataFrame, folder: str) -> DataFrame:
         # The numbers are arbitrary, but unique and fixed once the table is written.
         texts = docs.select(_digest().alias("digest"), self._added_up()).select("digest", "added.*")
-        texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "sent-sums")
+        texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), "sent-sums", folder)
         rests = (
             texts.select("text_no", F.inline("rest"))
             .join(self._rest.hint("merge"), "key")
@@ -114,16 +128,23 @@ class GramWeights:
         means = texts.drop("rest").join(rests.hint("merge"), "text_no", "left").groupBy("digest").agg(mean)
         return materialize(means, "weight-means")
 
-    def means(self, docs: DataFrame) -> DataFrame:
-        """``row, mean``: each whole row as a struct, and the weight per place of its ``text``; null without any."""
-        # The columns stay apart until after the join, so that Spark shuffles only those that are used later.
-        own = {f"own_{place}": name for place, name in enumerate(docs.columns)}
-        row = F.struct(*(F.col(column).alias(name) for column, name in own.items())).alias("row")
+    def with_means(self, docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """A table with the ``mean`` of each row of ``docs``, and the columns that select the row's own from it.
+
+        They stay apart, so that Spark shuffles only those that are used later. A struct would take the text along.
+        """
+        own = [f"own_{place}" for place in range(len(docs.columns))]
+        named = [F.col(column).alias(name) for column, name in zip(own, docs.columns, strict=True)]
         if self._rest is None:
             summed = docs.select("*", self._added_up()).toDF(*own, "added")
-            return summed.select(row, F.expr("try_divide(added.sum, added.length) AS mean"))
+            return summed.select(*own, F.expr("try_divide(added.sum, added.length) AS mean")), named
         texts = docs.select("*", _digest()).toDF(*own, "digest")
-        return texts.join(self._joined_means(docs).hint("merge"), "digest", "left").select(row, "mean")
+        return texts.join(self._joined_means(docs).hint("merge"), "digest", "left").drop("digest"), named
+
+    def means(self, docs: DataFrame) -> DataFrame:
+        """``row, mean``: each whole row as a struct, and the weight per place of its ``text``; null without any."""
+        means, own = self.with_means(docs)
+        return means.select(F.struct(*own).alias("row"), "mean")
 
     def drop_predicted(self, docs: DataFrame, predict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows of ``docs`` to whose ``mean`` the function adds a column ``predicted`` of 0.

@@ -51,11 +51,14 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": pa.array(copies, pa.int64())})
 
 
-def originals(labelled: DataFrame) -> DataFrame:
-    """``label, text`` of the rows ``doc_id, label, text`` that stay. Lower ids come first; a text needs a word."""
+def originals(labelled: DataFrame, folder: str | None = None) -> DataFrame:
+    """``label, text`` of the rows ``doc_id, label, text`` that stay. Lower ids come first; a text needs a word.
+
+    The texts are written once, to the scratch ``folder`` if one is given.
+    """
     # The numbers are arbitrary, but unique and fixed once the table is written.
     numbered = labelled.where(F.col("text").rlike(r"\S")).withColumn("node", F.monotonically_increasing_id())
-    texts = materialize(numbered.selectExpr("*", "struct(doc_id, xxhash64(text)) AS turn"), "labelled-texts")
+    texts = materialize(numbered.selectExpr("*", "struct(doc_id, xxhash64(text)) AS turn"), "labelled-texts", folder)
     chains = find_near_copies(texts.selectExpr("node AS doc_id", "text")).selectExpr("doc_id AS node", "component_id")
     members = materialize(texts.select("node", "label", "turn").join(chains, "node"), "family-members")
     keys = ["component_id", "label"]
@@ -71,5 +74,5 @@ def originals(labelled: DataFrame) -> DataFrame:
     copies = materialize(copies.mapInArrow(_copies, "node bigint"), "copies")
 
     suspects, rows = KeyFilter(copies, "node"), texts.select("node", "label", "text")
-    cleared = materialize(suspects.possible(rows, "node").join(copies, "node", "left_anti"), "cleared")
+    cleared = materialize(suspects.possible(rows, "node").join(copies, "node", "left_anti"), "cleared", folder)
     return suspects.impossible(rows, "node").union(cleared).select("label", "text")

@@ -22,6 +22,7 @@ that list every token and bigram found in more than one text.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
 from creditroll.llm.originals import originals
 from creditroll.llm.tables import whole_text
-from creditroll.plans.scratch import materialize, materialize_counted
+from creditroll.plans.scratch import materialize, materialize_counted, scratch_folder, short_lived_shuffles
 from creditroll.plans.skew import salted_join
 
 THRESHOLD = 0.3
@@ -63,6 +64,10 @@ _MARGIN_PER_LOGIT = 0.01
 _COUNTS = ("n_0", "n_1", "docs_0", "docs_1", "recurs_0", "recurs_1")
 # Only such n-grams are listed. Those of a single text would raise its margin, and the cut, above what new texts reach.
 _SHARED = "docs_0 + docs_1 > 1"
+# A shuffle of all bigrams takes several times the disk of their texts. So they are counted in parts: one for so many
+# tokens of text, up to a fixed number, since each part reads all texts.
+_TOKENS_PER_PART = 2**21
+_MOST_PARTS = 3
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
@@ -123,8 +128,8 @@ def _count_by_class(rows: np.ndarray, codes: np.ndarray, names: dict, labels: np
     return counted.filter(docs.any(axis=1))
 
 
-def _gram_counts(examples: DataFrame, of_bigrams: bool = False) -> DataFrame:
-    """The counts of every ``token``, or of every bigram ``context, token``."""
+def _gram_counts(examples: DataFrame, of_bigrams: bool = False, part: int = 0, n_parts: int = 1) -> DataFrame:
+    """The counts of every ``token``, or of every bigram ``context, token``, whose hash falls into one ``part``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODING_SLICE)):
@@ -133,7 +138,8 @@ def _gram_counts(examples: DataFrame, of_bigrams: bool = False) -> DataFrame:
             if of_bigrams:
                 codes, context, token = _bigrams(tokens)
                 names = {"context": np.append(tokens.keys, _START)[context], "token": tokens.keys[token]}
-            yield _count_by_class(tokens.rows(), codes, names, some["label"].to_numpy())
+            in_part = (_key(names.get("context", _ANY), names["token"]) % n_parts == part)[codes]
+            yield _count_by_class(tokens.rows()[in_part], codes[in_part], names, some["label"].to_numpy())
 
     keys = ["context", "token"] if of_bigrams else ["token"]
     fields = [*(f"{key} bigint" for key in keys), *(f"{name} int" for name in _COUNTS)]
@@ -231,14 +237,23 @@ def _telling_tokens(toxic: DataFrame, tokens: DataFrame, n_docs: tuple[int, int]
     return telling
 
 
-def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int) -> KneserNeyPair:
-    tokens, n_tokens = materialize_counted(_gram_counts(examples).where(_SHARED), "tokens")
+def _bigram_table(examples: DataFrame, n_uses: int, n_docs: tuple[int, int], folder: str) -> DataFrame:
+    """``context, token, telling, n_0, n_1`` of every bigram in texts that hold about ``n_uses`` tokens."""
+    n_parts, parts = min(n_uses // _TOKENS_PER_PART + 1, _MOST_PARTS), []
+    for part in range(n_parts):
+        # A bigram of a single text only counts as one more context that its token follows.
+        counts = _gram_counts(examples, of_bigrams=True, part=part, n_parts=n_parts).withColumns(
+            {"context": F.when(F.expr(_SHARED), F.col("context")), "telling": F.expr(_SHARED) & _is_telling(n_docs)}
+        )
+        parts.append(materialize(counts.select("context", "token", "telling", "n_0", "n_1"), f"bigrams-{part}", folder))
+    return reduce(DataFrame.union, parts)
+
+
+def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int, folder: str) -> KneserNeyPair:
+    tokens = materialize(_gram_counts(examples).where(_SHARED), "tokens")
+    n_tokens, n_uses = tokens.selectExpr("count(*)", "coalesce(sum(n_0 + n_1), 0)").first()
     telling = _telling_tokens(examples.where("label = 1"), tokens, n_docs, broadcast_grams)
-    # A bigram of a single text only counts as one more context that its token follows.
-    bigrams = _gram_counts(examples, of_bigrams=True).withColumns(
-        {"context": F.when(F.expr(_SHARED), F.col("context")), "telling": F.expr(_SHARED) & _is_telling(n_docs)}
-    )
-    bigrams = materialize(bigrams.select("context", "token", "telling", "n_0", "n_1"), "bigrams")
+    bigrams = _bigram_table(examples, n_uses, n_docs, folder)
 
     followed = bigrams.groupBy("token").agg(*map(F.expr, _both("count_if(n_{0} > 0) AS n_{0}")))
     singles = (
@@ -264,14 +279,14 @@ def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int
     return KneserNeyPair(of_token, unknown, contexts, of_bigram)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, folder: str | None = None) -> DataFrame:
     """``label, text`` of the labelled documents, without the copies and near copies of those that stay.
 
     Otherwise every word of a much-copied toxic text would seem telling.
     """
     doc_id = F.col("doc_id").cast("bigint")
     texts = KeyFilter(labels, doc_id).possible(docs.select("doc_id", "text"), doc_id).withColumn("text", whole_text())
-    return originals(texts.join(labels, "doc_id"))
+    return originals(texts.join(labels, "doc_id"), folder)
 
 
 class ToxicityModel(NamedTuple):
@@ -298,13 +313,16 @@ def fit_toxicity(
     The model keeps every shared n-gram. At most ``broadcast_grams`` of them are collected and sent to the tasks,
     and scoring joins the others, with the same result. Without any toxic label, no text is toxic.
     """
-    examples = _examples(docs, materialize(binary_labels(labels, column), "labels"))
-    n_docs = tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-    pair = _fit_pair(examples, n_docs, broadcast_grams)
-    model = ToxicityModel(pair, GramWeights(materialize(pair.weights(), "weights"), _terms, broadcast_grams))
-    margins = model.margins(examples).selectExpr("row.label", "margin AS raw").dropna()
-    # A toxic label on a text that the ordinary model explains better would only drag the cut among ordinary texts.
-    cut = histogram_of(margins.selectExpr("if(raw > 0, label, 0) AS label", "raw")).best_cut()
+    with short_lived_shuffles(docs.sparkSession), scratch_folder(docs.sparkSession, "fitting") as folder:
+        examples = _examples(docs, materialize(binary_labels(labels, column), "labels"), folder)
+        n_docs = tuple(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+        with scratch_folder(docs.sparkSession, "counting") as counts_folder:
+            pair = _fit_pair(examples, n_docs, broadcast_grams, counts_folder)
+        model = ToxicityModel(pair, GramWeights(materialize(pair.weights(), "weights"), _terms, broadcast_grams))
+        means, (label, _) = model.weights.with_means(examples)
+        margins = means.select(label, model.margin().alias("raw")).dropna()
+        # A toxic label on a text that the ordinary model explains better would only drag the cut among ordinary texts.
+        cut = histogram_of(margins.selectExpr("if(raw > 0, label, 0) AS label", "raw")).best_cut()
     return model if cut is None else model._replace(cut=cut)
 
 
@@ -319,8 +337,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     Each row is scored on its own whole text, without a shuffle unless the model is too large to broadcast. A null
     text, or one without letters or digits, scores 0.
     """
-    own = {name.lower(): F.col("row")[name].alias(name) for name in docs.columns}
-    judged = _judged(model.weights.means(docs), model, threshold)
+    means, columns = model.weights.with_means(docs)
+    own = dict(zip(map(str.lower, docs.columns), columns, strict=True))
+    judged = _judged(means, model, threshold)
     return judged.select(*(own | {"score": "score", "predicted": "predicted"}).values())
 
 

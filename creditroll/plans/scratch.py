@@ -18,6 +18,7 @@ from creditroll.plans.sizing import is_small
 from creditroll.sources.files import HadoopPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +45,38 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now and return them as a plain table scan."""
-    spark = rows.sparkSession
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for large tables that nothing reads after the block, when it is removed."""
     path = scratch_path(spark, purpose)
+    folder = HadoopPath(spark, path)
+    folder.create_folder()
+    try:
+        yield path
+    finally:
+        folder.remove_if_own()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as it ends, unless the session has chosen.
+
+    By default they pile up until the JVM happens to collect its garbage.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
+def materialize(rows: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` now and return them as a plain table scan. It may be kept in a :func:`scratch_folder`."""
+    spark = rows.sparkSession
+    path = f"{folder}/{purpose}" if folder else scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
