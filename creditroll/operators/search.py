search_facets: count only people who can reach the top ten

Symptom: Tasks kept a counter for every search and every person in its matches, so their hash tables grew with the catalogue and had to spill.
Evidence: On 24 MB of films, 787k matches became 5.98M counters; the two counting stages peaked at 185 and 92 MB a task and shuffled 135 MB.
Fix: Count each field's most prolific people first, which gives a number that the last facet surely reaches, and skip everyone with fewer films in the whole index. The facets are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1631 -> 1218 s, shuffle 3.01 -> 2.13 GB, spill 1.25 -> 0.00 GB, read 1.00 -> 1.41 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 738 -> 239 MB; at 6 GB of input CPU 6384 -> 4524 s, shuffle 17.12 -> 12.78 GB, spill 6.86 -> 0.00 GB, read 6.01 -> 8.43 GB, longest task 90 -> 78 s, peak JVM execution memory of a task 2248 -> 906 MB; with hot keys, at 1 GB of input CPU 1365 -> 1185 s, shuffle 3.01 -> 2.13 GB, spill 1.25 -> 0.00 GB, read 1.00 -> 1.41 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 738 -> 239 MB.

@@ -23,6 +23,8 @@ _POSTING_SCORE = f"coalesce({bm25('idf')}, 1.0D)"
 _CLAUSE = ("query_id", "clause_id", "occur", "n_must")
 # About how many postings a film has. A search starts from its rarest must clause if that reads fewer of them.
 _POSTINGS_PER_FILM = 10
+# So many of a field's most prolific people are counted first for each facet. Any number gives the same facets.
+_PROLIFIC_PER_FACET = 10
 
 
 def _scored(postings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -200,10 +202,35 @@ def count_hits(clauses: DataFrame, matches: DataFrame, k: int = MAX_HITS) -> Dat
     )
 
 
+def _most_frequent(credits: DataFrame, per_field: int) -> DataFrame:
+    counts = credits.groupBy("query_id", *TERM_KEY).agg(F.expr("count(*) AS n_films"))
+    return top_per_group(counts, ["query_id", "field"], ["n_films DESC", "term"], per_field)
+
+
+def _facet_minimums(index: SearchIndex, names: DataFrame, matches: DataFrame, per_field: int) -> DataFrame:
+    """For each search, a column per field with a number of films that ``per_field`` people surely reach, or null.
+
+    Only the most prolific ``names`` are counted for this. Their number is fixed, so they are safe to broadcast.
+    """
+    prolific = top_per_group(names, ["field"], ["df DESC", "term"], _PROLIFIC_PER_FACET * per_field)
+    postings = index.postings.join(F.broadcast(prolific), list(TERM_KEY), "left_semi")
+    last = _most_frequent(matches.join(postings.hint("merge"), "page_id"), per_field).where(f"rank = {per_field}")
+    return materialize(last.groupBy("query_id").pivot("field", list(PEOPLE_FIELDS)).max("n_films"), "facet-minimums")
+
+
 def search_facets(index: SearchIndex, matches: DataFrame, per_field: int = FACETS_PER_FIELD) -> DataFrame:
-    """The most frequent people in each field among all the matches of each search."""
-    people = index.postings.where("field != 'title'")
-    counts = matches.join(people, "page_id").groupBy("query_id", *TERM_KEY).agg(F.expr("count(*) AS n_films"))
-    return top_per_group(counts, ["query_id", "field"], ["n_films DESC", "term"], per_field).select(
-        "query_id", "field", "rank", "term", "n_films"
+    """The most frequent people in each field among all the ``matches``, which list a film once per search.
+
+    A broad search meets nearly everyone, but most people have fewer films in the whole index than the search's last
+    facet has among its matches. They cannot be ranked, so no task keeps a count for them.
+    """
+    matches = materialize(matches.select("query_id", "page_id"), "matches")
+    names = index.term_stats.where("field != 'title'")
+    minimums = _facet_minimums(index, names, matches, per_field)
+    minimum = F.coalesce(*(F.when(F.col("field") == field, F.col(field)) for field in PEOPLE_FIELDS), F.lit(0))
+    contenders = (
+        salted_join(matches, minimums, ["query_id"], salt_by="page_id", how="left")
+        .join(postings_of(names, index).hint("merge"), "page_id")
+        .where(F.col("df") >= minimum)
     )
+    return _most_frequent(contenders, per_field).select("query_id", "field", "rank", "term", "n_films")
