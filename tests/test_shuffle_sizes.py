@@ -58,6 +58,16 @@ def test_spelling_suggestions_shuffle_few_rows_per_search(unbroadcast):
     assert_rows(found.collect(), [("title", *pair, 2, 1) for pair in zip(MISTYPED, TITLES, strict=True)])
 
 
+def test_a_long_log_shuffles_only_the_thirds_that_a_term_has(unbroadcast, monkeypatch):
+    monkeypatch.setattr(terms, "_BITMAP_WORDS", 2**10)
+    known = [("title", title, 1) for title in [*TITLES, TITLES[0], None]] + [(None, MISTYPED[0], 1)]
+    asked = title_searches(unbroadcast, [*MISTYPED, MISTYPED[0], TITLES[0], "", None, "🌙"])
+    found = suggest_spelling(frame(unbroadcast, "field string, term string, df bigint", known), asked)
+    assert shuffled(found)[0] < 10 * len(MISTYPED)
+    expected = [("title", *pair, 2, 1) for pair in zip(MISTYPED, TITLES, strict=True)]
+    assert_rows(found.collect(), [*expected, ("title", "🌙", None, None, None)])
+
+
 def test_rescuing_titles_shuffles_few_rows_per_request(unbroadcast):
     films = [(page_id, title, "{{Infobox film\n| director = Al\n}}") for page_id, title in enumerate(TITLES)]
     requests = frame(unbroadcast, "request_id bigint, title string", enumerate(MISTYPED))
