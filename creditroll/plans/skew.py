@@ -14,6 +14,8 @@ _SALTS_PER_PARTITION = 4
 _MOST_BROADCAST_ROWS = 1_000_000
 # Below this share of the broadcast limit, even a whole input is less work for a task than a count of its keys.
 _HARMLESS_SHARE = 0.25
+# With so many buckets of keys, one without a hot key stays well below a task's share of rows.
+_BUCKETS_PER_PARTITION = 256
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -121,6 +123,27 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_b
     return left.join(right.hint("merge"), keys).drop("_row", "_column")
 
 
+def _group_salts(sides: DataFrame) -> DataFrame | None:
+    """The shares ``_row, _column`` of each hot key among the rows ``_key, is_left``, or None if there is none.
+
+    Counting every key would shuffle about a row for each. So buckets of keys are counted first, and then only the
+    keys of the buckets that are full enough to hold a hot one.
+    """
+    spark, share = sides.sparkSession, rows_per_task(sides.sparkSession)
+
+    def crowded(rows: DataFrame, by: str) -> DataFrame:
+        sizes = F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+        return rows.groupBy(by).agg(*sizes).where(f"greatest(n_left, n_right) > {share}")
+
+    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    sides = sides.selectExpr("*", f"pmod(xxhash64(_key), {n_buckets}) AS _bucket")
+    buckets = _salt_table(materialize(crowded(sides, "_bucket").select("_bucket"), "crowded-buckets"))
+    if buckets is None:
+        return None
+    hot = materialize(crowded(sides.join(buckets, "_bucket"), "_key"), "hot-keys")
+    return _salt_table(hot.selectExpr("_key", f"ceil(n_left / {share}) AS _row", f"ceil(n_right / {share}) AS _column"))
+
+
 def tiled_groups(left: DataFrame, right: DataFrame, key: str, *, left_by: str, right_by: str) -> DataFrame:
     """``left, right``: for each ``key`` that both sides have, their distinct rows as two arrays, without the key.
 
@@ -134,15 +157,10 @@ def tiled_groups(left: DataFrame, right: DataFrame, key: str, *, left_by: str, r
     def together(*kept: str) -> DataFrame:
         return tagged(left, "left", *kept).unionByName(tagged(right, "right", *kept), allowMissingColumns=True)
 
-    keys, salts, share = [key], None, rows_per_task(left.sparkSession)
+    keys, salts = [key], None
     if not (is_small(left, _HARMLESS_SHARE) and is_small(right, _HARMLESS_SHARE)):
         sides = left.selectExpr(f"{key} AS _key", "true AS is_left").union(right.selectExpr(key, "false"))
-        salts = _salt_table(
-            sides.groupBy("_key")
-            .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-            .where(f"greatest(n_left, n_right) > {share}")
-            .selectExpr("_key", f"ceil(n_left / {share}) AS _row", f"ceil(n_right / {share}) AS _column")
-        )
+        salts = _group_salts(sides)
     if salts is not None:
         left, right = (
             _with_salt_counts(side, f"{key} AS _key", salts).where("_row > 0 AND _column > 0") for side in (left, right)
