@@ -49,7 +49,7 @@ from creditroll.llm.labels import binary_labels, histogram_of, with_decision
 from creditroll.llm.originals import originals
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize, materialize_counted, scratch_folder, short_lived_shuffles
-from creditroll.plans.skew import salted_join
+from creditroll.plans.skew import split_join
 
 THRESHOLD = 0.3
 
@@ -185,7 +185,7 @@ def _interpolate(grams: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFr
     )
     contexts = materialize(contexts, "contexts")
     after_own = f"after_own_{{0}} * ({pooled} / pooled_total + after_shared * lower_{{0}})"
-    listed = salted_join(grams, contexts.hint("merge"), ["context"], salt_by="token", key_counts=contexts)
+    listed = split_join(grams, contexts, "context", salt_by="token")
     backoffs = _both("after_own_{0} * after_shared AS backoff_{0}")
     probabilities = _both(f"{own} / greatest(total_{{0}}, 1) + {after_own} AS p_{{0}}")
     return listed.selectExpr(*grams.columns, *probabilities, *backoffs), contexts.selectExpr(*totals.columns, *backoffs)
@@ -270,7 +270,7 @@ def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int
     as_lower = ["token", "telling AS ends_tellingly", *_both("p_{0} AS lower_{0}"), "n_0 + n_1 AS count"]
     lower = materialize(of_token.selectExpr(*as_lower), "token-probabilities")
     shared = bigrams.where("context IS NOT NULL")
-    listed = salted_join(shared, lower.hint("merge"), ["token"], salt_by="context", key_counts=lower).selectExpr(
+    listed = split_join(shared, lower, "token", salt_by="context").selectExpr(
         "context", "token", "telling OR ends_tellingly AS telling", *_both("n_{0}", "lower_{0}")
     )
     starts = examples.sparkSession.range(1).select(F.lit(_START), *map(F.lit, n_docs))

@@ -16,6 +16,8 @@ _MOST_BROADCAST_ROWS = 1_000_000
 _HARMLESS_SHARE = 0.25
 # With so many buckets of keys, one without a hot key stays well below a task's share of rows.
 _BUCKETS_PER_PARTITION = 256
+# A key is common if it has more than one in so many rows. So there are never this many common keys.
+_MOST_COMMON_KEYS = 2**18
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -97,6 +99,19 @@ def salted_join(
     return _deal(rows, "_salt", salt_by).join(_copy(lookup, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_join(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str) -> DataFrame:
+    """An inner join for keys such as words, of which a small share is found in most ``rows``.
+
+    ``lookup`` has one row per key, with a ``count`` of its uses. Only the common keys are broadcast, and their rows
+    stay where they are; the others go through a :func:`salted_join`. Both sides are read more than once.
+    """
+    (total,) = lookup.selectExpr("coalesce(sum(count), 0)").first()
+    is_common = F.col("count") > total / _MOST_COMMON_KEYS
+    common, rare = F.broadcast(lookup.where(is_common)), lookup.where(~is_common)
+    rest = salted_join(rows.join(common, key, "left_anti"), rare.hint("merge"), [key], salt_by=salt_by, key_counts=rare)
+    return rows.join(common, key).unionByName(rest)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_by: str, right_by: str) -> DataFrame:
     """An inner join in which both sides may repeat a key very often.
 

@@ -4,7 +4,7 @@ import pytest
 
 from creditroll.plans import skew
 from creditroll.plans.scratch import materialize
-from tests.support import frame, shuffled
+from tests.support import assert_rows, frame, rows_of, shuffled
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +29,13 @@ def test_a_hot_key_is_found_without_shuffling_a_count_for_every_key(unbroadcast,
     assert 0 < sum(n_rows) < 10_000
     sizes = sorted(size for (size,) in groups.selectExpr("size(left) * size(right)").collect())
     assert (len(sizes), sum(sizes)) == (3, 60_001)
+
+
+def test_rows_of_common_keys_are_joined_without_a_shuffle(unbroadcast):
+    keys = [*[0] * 1_000, *range(1, 20), 5, None]
+    rows = frame(unbroadcast, "key bigint, id bigint", [(key, number % 7) for number, key in enumerate(keys)])
+    lookup = frame(unbroadcast, "key bigint, count bigint", [(0, 10**7), (None, 10**7), *((n, 1) for n in range(1, 9))])
+    joined = skew.split_join(rows, lookup, "key", salt_by="id")
+    assert shuffled(joined)[0] < 50
+    assert_rows(joined.collect(), rows_of(rows.join(lookup, "key")))
+    assert_rows(skew.split_join(rows, lookup.limit(0), "key", salt_by="id"), [])
