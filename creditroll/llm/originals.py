@@ -51,14 +51,18 @@ def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": pa.array(copies, pa.int64())})
 
 
-def originals(labelled: DataFrame, folder: str | None = None) -> DataFrame:
-    """``label, text`` of the rows ``doc_id, label, text`` that stay. Lower ids come first; a text needs a word.
+def numbered_texts(labelled: DataFrame, folder: str | None = None) -> DataFrame:
+    """The rows whose ``text`` has a word, each with a ``node`` number and a ``turn``. A lower ``doc_id`` comes first.
 
     The texts are written once, to the scratch ``folder`` if one is given.
     """
     # The numbers are arbitrary, but unique and fixed once the table is written.
     numbered = labelled.where(F.col("text").rlike(r"\S")).withColumn("node", F.monotonically_increasing_id())
-    texts = materialize(numbered.selectExpr("*", "struct(doc_id, xxhash64(text)) AS turn"), "labelled-texts", folder)
+    return materialize(numbered.selectExpr("*", "struct(doc_id, xxhash64(text)) AS turn"), "labelled-texts", folder)
+
+
+def originals(texts: DataFrame, folder: str | None = None) -> DataFrame:
+    """``label, text`` of the rows that stay, among :func:`numbered_texts` with a ``label``."""
     chains = find_near_copies(texts.selectExpr("node AS doc_id", "text")).selectExpr("doc_id AS node", "component_id")
     members = materialize(texts.select("node", "label", "turn").join(chains, "node"), "family-members")
     keys = ["component_id", "label"]

@@ -46,9 +46,10 @@ from creditroll.llm.encoding import ENCODING_SLICE, joined_lists
 from creditroll.llm.gram_weights import BROADCAST_GRAMS, Grams, GramWeights
 from creditroll.llm.key_filter import KeyFilter
 from creditroll.llm.labels import binary_labels, histogram_of, with_decision
-from creditroll.llm.originals import originals
+from creditroll.llm.originals import numbered_texts, originals
 from creditroll.llm.tables import whole_text
 from creditroll.plans.scratch import materialize, materialize_counted, scratch_folder, short_lived_shuffles
+from creditroll.plans.sizing import will_be_broadcast
 from creditroll.plans.skew import split_join
 
 THRESHOLD = 0.3
@@ -279,14 +280,30 @@ def _fit_pair(examples: DataFrame, n_docs: tuple[int, int], broadcast_grams: int
     return KneserNeyPair(of_token, unknown, contexts, of_bigram)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, folder: str | None = None) -> DataFrame:
+    """The :func:`numbered_texts` of the documents that have a row in ``labels``, with its ``label``.
+
+    Labels that are too many to broadcast are joined with the ids alone. That settles which texts are ordinary, as most
+    are, and only the others are shuffled to meet their labels.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    labelled = KeyFilter(labels, doc_id)
+    texts = labelled.possible(docs.select("doc_id", "text"), doc_id).withColumn("text", whole_text())
+    if will_be_broadcast(labels):
+        return numbered_texts(texts.join(labels, "doc_id"), folder)
+    others = labelled.possible(docs.select("doc_id"), doc_id).join(labels.where("label = 0"), "doc_id", "left_anti")
+    marked = KeyFilter(others, doc_id).marked(texts, doc_id)
+    texts = numbered_texts(marked.selectExpr("row.*", "NOT possible AS settled"), folder)
+    joined = materialize(texts.where("NOT settled").hint("merge").join(labels, "doc_id"), "joined-texts", folder)
+    return texts.where("settled").withColumn("label", F.lit(0)).unionByName(joined).drop("settled")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, folder: str | None = None) -> DataFrame:
     """``label, text`` of the labelled documents, without the copies and near copies of those that stay.
 
     Otherwise every word of a much-copied toxic text would seem telling.
     """
-    doc_id = F.col("doc_id").cast("bigint")
-    texts = KeyFilter(labels, doc_id).possible(docs.select("doc_id", "text"), doc_id).withColumn("text", whole_text())
-    return originals(texts.join(labels, "doc_id"), folder)
+    return originals(_labelled_texts(docs, labels, folder), folder)
 
 
 class ToxicityModel(NamedTuple):
