search_facets: group matches in as many tasks as their rows need

Symptom: Matching postings compress to about 10 bytes each, so Spark merged them into a few partitions whose hash tables were far larger than their shuffle size.
Evidence: On 24 MB of films, 1.88M postings were grouped in 9 tasks; the largest read 314k rows and held 126 MB.
Fix: The matching terms already tell how many postings there are. match_boolean now takes one partition for every 131,072 of them, and at least one per core.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1631 -> 1218 s, shuffle 3.01 -> 2.13 GB, spill 1.25 -> 0.00 GB, read 1.00 -> 1.41 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 738 -> 239 MB; at 6 GB of input CPU 6384 -> 4524 s, shuffle 17.12 -> 12.78 GB, spill 6.86 -> 0.00 GB, read 6.01 -> 8.43 GB, longest task 90 -> 78 s, peak JVM execution memory of a task 2248 -> 906 MB; with hot keys, at 1 GB of input CPU 1365 -> 1185 s, shuffle 3.01 -> 2.13 GB, spill 1.25 -> 0.00 GB, read 1.00 -> 1.41 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 738 -> 239 MB.

@@ -74,14 +74,17 @@ def _terms_of_searches(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     return matching_terms(index, salted_join(clauses, required, ["query_id"], salt_by="clause_id"), _CLAUSE)
 
 
-def _combined(scored: DataFrame) -> DataFrame:
+def _combined(scored: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Intersection, union and difference all happen in one shuffle on search and film."""
-    return satisfying(_best_per_film(partition_by(scored, "query_id", "page_id"), _CLAUSE), ["query_id", "page_id"])
+    keys = ["query_id", "page_id"]
+    return satisfying(_best_per_film(partition_by(scored, *keys, n_rows=n_rows), _CLAUSE), keys)
 
 
 def match_boolean(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     """The films that each search matches, where a search is the clauses with one ``query_id``."""
-    return _combined(_scored(postings_of(_terms_of_searches(index, clauses), index), _CLAUSE))
+    terms = _terms_of_searches(index, clauses)
+    (n_postings,) = terms.selectExpr("coalesce(sum(df), 0)").first()
+    return _combined(_scored(postings_of(terms, index), _CLAUSE), n_postings)
 
 
 def top_k_per_query(matches: DataFrame, keys: Sequence[str] = ("query_id",), k: int = MAX_HITS) -> DataFrame:

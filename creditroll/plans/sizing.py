@@ -1,10 +1,14 @@
 """Size checks that decide between the plan for a small input and the plan for a large one."""
 
+import math
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.creditroll.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 50_000
+# Grouping so many narrow rows takes some tens of megabytes, even if each is a group of its own.
+_ROWS_PER_PARTITION = 2**17
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -53,6 +57,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle ``rows`` by ``keys``. A small input keeps all cores busy, where Spark would merge its partitions."""
-    return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)
+def partition_by(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
+    """Shuffle ``rows`` by ``keys``. A small input keeps all cores busy, where Spark would merge its partitions.
+
+    Spark sizes partitions by their compressed bytes, which says little about the memory that narrow rows take. If
+    ``n_rows`` is known, the number of partitions follows it instead.
+    """
+    if n_rows is None:
+        return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, math.ceil(n_rows / _ROWS_PER_PARTITION)), *keys)
